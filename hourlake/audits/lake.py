@@ -1,0 +1,173 @@
+"""The health of the landed table: its partitions, columns, ids and hot keys."""
+
+import math
+from collections import Counter
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hourlake.functions.actions import KNOWN_USER, listed_ids
+from hourlake.functions.clock import HOUR_MS, epoch_ms, partition_keys, utc_date, utc_hour
+from hourlake.functions.sql import text
+from hourlake.operators.frames import aggregate, small_frame
+from hourlake.schemas import BAD_TIME_MS, BIGINT, EVENT_COLUMNS, NO_ID, PARTITION_KEYS, STRING, TEXT_FIELDS, schema_of
+from hourlake.sinks.lake import Hour, Lake
+from hourlake.sinks.table import DataFile
+
+_KEY_COLUMNS = ("user_id", "session_id", "click_product_id", "search_keyword")
+_SAME_HOUR = "dt <=> day AND hr <=> hour"
+
+
+def partition_summary(actions: DataFrame) -> DataFrame:
+    """Per stored hour: its rows, how many of them differ, and their first and last time."""
+    return aggregate(
+        aggregate(actions, actions.columns, "count(*) AS copies"),
+        PARTITION_KEYS,
+        "sum(copies) AS row_count",
+        "count(*) AS distinct_rows",
+        "min(action_time_ms) AS first_time_ms",
+        "max(action_time_ms) AS last_time_ms",
+    )
+
+
+def partition_growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per hour, the rows in two states of a table and the difference between them."""
+    states = before.selectExpr("dt", "hr", "false AS later").union(after.selectExpr("dt", "hr", "true"))
+    return aggregate(
+        states,
+        PARTITION_KEYS,
+        "count_if(NOT later) AS rows_before",
+        "count_if(later) - count_if(NOT later) AS rows_added",
+        "count_if(later) AS rows_after",
+    )
+
+
+def file_summary(stored: DataFrame) -> DataFrame:
+    """Per hour of rows read straight from files: the rows, the files and the largest file's size."""
+    files = stored.groupBy(*PARTITION_KEYS, "_metadata.file_name", "_metadata.file_size").count()
+    return aggregate(
+        files,
+        PARTITION_KEYS,
+        "sum(count) AS row_count",
+        "count(*) AS file_count",
+        "max(file_size) AS largest_file_bytes",
+    )
+
+
+def compaction_summary(lake: Lake, files_before: Iterable[DataFile]) -> DataFrame:
+    """Per hour of a compacted lake: its rows, how many of them differ, and its files then and now."""
+    before = Counter(file.partition for file in files_before)
+    after = Counter(file.partition for file in lake.files())
+    file_counts = small_frame(
+        lake.spark,
+        ((*hour, before[hour], after[hour]) for hour in after),
+        schema_of(day=STRING, hour=STRING, files_before=BIGINT, files_after=BIGINT),
+    )
+    hours = partition_summary(lake.read()).join(file_counts, F.expr(_SAME_HOUR))
+    return hours.select("dt", "hr", "row_count", "distinct_rows", "files_before", "files_after")
+
+
+def commit_summary(lake: Lake) -> DataFrame:
+    """Per hour in the ledger: the rows committed, the commits, and whether its marker is there."""
+    committed = aggregate(
+        lake.ledger(), PARTITION_KEYS, "sum(row_count) AS row_count", "count(*) AS commit_count"
+    )
+    marked = small_frame(lake.spark, lake.marked_hours(), schema_of(day=STRING, hour=STRING))
+    with_marks = committed.join(
+        marked.selectExpr("*", "true AS marked"), F.expr(_SAME_HOUR), "left"
+    )
+    return with_marks.selectExpr(*committed.columns, "marked IS NOT NULL AS has_marker")
+
+
+def column_profile(actions: DataFrame) -> DataFrame:
+    """Per stored day and column: nulls, stand-in values, exact distinct values and longest text."""
+    cells = ", ".join(
+        f"'{name}', NULL, {name}" if name in TEXT_FIELDS else f"'{name}', BIGINT({name}), NULL"
+        for name in EVENT_COLUMNS
+    )
+    values = aggregate(
+        actions.selectExpr("dt", f"stack({len(EVENT_COLUMNS)}, {cells}) AS (column_name, number, string)"),
+        ["dt", "column_name", "number", "string"],
+        "count(*) AS copies",
+    )
+    is_null = "number IS NULL AND string IS NULL"
+    is_stand_in = f"string = '' OR number = if(column_name = 'action_time_ms', {BAD_TIME_MS}, {NO_ID})"
+    return aggregate(
+        values,
+        ["dt", "column_name"],
+        "sum(copies) AS row_count",
+        f"sum(if({is_null}, copies, 0)) AS null_count",
+        f"sum(if({is_stand_in}, copies, 0)) AS sentinel_count",
+        f"count_if(NOT ({is_null})) AS distinct_count",
+        "max(length(string)) AS max_length",
+    )
+
+
+def missing_hours(actions: DataFrame, first: Hour, last: Hour) -> DataFrame:
+    """The runs of consecutive hours from ``first`` to ``last`` under which no row is stored."""
+    start, end = (epoch_ms(f"{hour.dt}T{hour.hr}:00") for hour in (first, last))
+    period = actions.sparkSession.range(start, end + 1, HOUR_MS, 1).selectExpr(
+        "id AS hour_ms", *partition_keys("id")
+    )
+    in_period = actions.where(f"dt >= {text(first.dt)} AND dt <= {text(last.dt)}")
+    missing = period.join(in_period.select(*PARTITION_KEYS).distinct(), list(PARTITION_KEYS), "left_anti")
+    # The window sees one row per missing hour, so the period bounds it.
+    run = f"hour_ms - {HOUR_MS}L * row_number() OVER (ORDER BY hour_ms) AS run"
+    runs = aggregate(
+        missing.selectExpr("hour_ms", run), ["run"], "min(hour_ms) AS first_ms", "max(hour_ms) AS last_ms"
+    )
+    return runs.selectExpr(
+        f"{utc_date('first_ms')} AS first_dt",
+        f"{utc_hour('first_ms')} AS first_hr",
+        f"{utc_date('last_ms')} AS last_dt",
+        f"{utc_hour('last_ms')} AS last_hr",
+        f"INT((last_ms - first_ms) div {HOUR_MS} + 1) AS hour_count",
+    )
+
+
+def orphan_ids(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
+    """The city and product ids that actions use but the lookups lack, per column that holds them."""
+    columns = f"""
+        stack(4, 'city_id', array(BIGINT(city_id)),
+                 'click_product_id', array(BIGINT(click_product_id)),
+                 'order_product_ids', {listed_ids("order_product_ids")},
+                 'pay_product_ids', {listed_ids("pay_product_ids")}) AS (column_name, ids)"""
+    used = (
+        actions.selectExpr("user_id", columns)
+        .selectExpr("*", "column_name = 'city_id' AS is_city", "explode(ids) AS orphan_id")
+        .where("orphan_id >= 0")
+    )
+    listed = cities.selectExpr("true AS is_city", "city_id AS orphan_id").union(
+        products.selectExpr("false", "product_id")
+    )
+    return aggregate(
+        used.join(listed, ["is_city", "orphan_id"], "left_anti"),
+        ["column_name", "orphan_id"],
+        "count(*) AS row_count",
+        f"count(DISTINCT {KNOWN_USER}) AS user_count",
+    )
+
+
+def hot_keys(actions: DataFrame, min_share: float = 0.004) -> DataFrame:
+    """The users, sessions, products and keywords estimated to hold ``min_share`` of all rows.
+
+    One pass fills a frequent-items sketch of fixed size per column, so no key is shuffled. An
+    estimate is off by at most a tenth of ``min_share`` of the rows.
+    """
+    most = math.ceil(1.1 / min_share)
+    tracked = math.ceil(35 / min_share)
+    sketches = actions.selectExpr(
+        "count(*) AS row_count",
+        *(f"approx_top_k({name}, {most}, {tracked}) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in _KEY_COLUMNS),
+    )
+    as_text = ", ".join(
+        f"'{name}', CAST({name} AS ARRAY<STRUCT<key_value: STRING, estimated_rows: BIGINT>>)"
+        for name in _KEY_COLUMNS
+    )
+    return (
+        sketches.selectExpr("row_count", f"stack({len(_KEY_COLUMNS)}, {as_text}) AS (column_name, items)")
+        .selectExpr("row_count", "column_name", "inline(items)")
+        .where(f"estimated_rows >= {min_share} * row_count")
+        .drop("row_count")
+    )

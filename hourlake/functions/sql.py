@@ -1,0 +1,29 @@
+"""Helpers for composing SQL expressions."""
+
+from collections.abc import Iterable
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_list(values: Iterable[str]) -> str:
+    """Comma-separated string literals, as for ``IN (...)``."""
+    return ", ".join(map(text, values))
+
+
+def let(body: str, **bindings: str) -> str:
+    """``body`` with each name bound to a value that is computed once; later ones see earlier."""
+    for name, value in reversed(bindings.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def fields_of(struct: str) -> str:
+    """A select item that turns a costly ``struct`` into columns and evaluates it once per row.
+
+    Catalyst copies a projected expression into every filter that it pushes below the projection,
+    which would parse a message again for each condition on it. Filters stay above a generator.
+    """
+    return f"inline(array({struct}))"

@@ -1,0 +1,48 @@
+"""A summary that follows the lake's commits and recomputes only the hours that they touch."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from hourlake.operators.frames import aggregate, small_frame
+from hourlake.reports.traffic import hourly_traffic
+from hourlake.schemas import BIGINT, PARTITION_KEYS, STRING, schema_of
+from hourlake.sinks.keyed import KeyedTable
+from hourlake.sinks.lake import Hour, Lake, ledger_entries
+from hourlake.streaming.runner import DRAIN, EVERY_MINUTE, Batch, Trigger, for_each_batch
+
+_COUNTS = ("row_count", "user_count", "session_count")
+AUDIENCE = schema_of(dt=STRING, hr=STRING, **dict.fromkeys(_COUNTS, BIGINT))
+
+
+class HourlyAudience:
+    """Rows, distinct users and distinct sessions per hour of a lake, stored at ``root``.
+
+    Distinct counts cannot be added up, so an hour that late rows reopen is counted afresh.
+    """
+
+    def __init__(self, lake: Lake, root: str):
+        self.lake = lake
+        self.table = KeyedTable(lake.spark, root, AUDIENCE, PARTITION_KEYS)
+
+    def read(self) -> DataFrame:
+        """The summary of every hour that has rows."""
+        return self.table.read().where("row_count > 0")
+
+    def follow(self, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+        """Keep refreshing as commits arrive."""
+        return for_each_batch(self.lake.commit_stream(), self._recount, self.table.checkpoint, trigger)
+
+    def refresh(self) -> DataFrame:
+        """Catch up with the commits since the last refresh and return the recomputed hours."""
+        before = self.table.last_version()
+        self.follow(DRAIN).awaitTermination()
+        return self.table.read(newer_than=before)
+
+    def _recount(self, batch: Batch) -> None:
+        touched = ledger_entries(batch.rows).select(*PARTITION_KEYS).distinct()
+        hours = [Hour(*row) for row in touched.collect()]
+        counted = hourly_traffic(self.lake.read_hours(hours)).select(*AUDIENCE.names)
+        # An hour that a commit has emptied gets zeros, which take the place of its old counts.
+        zeros = small_frame(self.lake.spark, ((*hour, 0, 0, 0) for hour in hours), AUDIENCE)
+        counts = (f"max({count}) AS {count}" for count in _COUNTS)
+        self.table.upsert(aggregate(counted.union(zeros), PARTITION_KEYS, *counts), batch.number)
