@@ -30,5 +30,7 @@ def stream_parquet(
     """A folder of Parquet files, or a single one, as a stream."""
     reader, location = watch_files(spark, max_files_per_batch).schema(schema), Folder(spark, path)
     if location.is_file():
-        reader = reader.option("basePath", posixpath.dirname(location.root))
+        # Spark streams folders and globs only, so a lone file is named by a glob of one choice.
+        parent, name = posixpath.split(location.root)
+        return reader.parquet(f"{parent}/{{{name}}}")
     return reader.parquet(location.root)
