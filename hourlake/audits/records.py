@@ -1,7 +1,9 @@
 """What the conversion of log records replaces, cuts off or drops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from hourlake.functions.basics import quotient
 from hourlake.functions.clock import DAY_MS, utc_date
 from hourlake.functions.coercion import (
     has_fraction,
@@ -10,7 +12,6 @@ from hourlake.functions.coercion import (
     parse_int,
     parse_time,
 )
-from hourlake.operators.frames import aggregate
 from hourlake.schemas import NUMBER_FIELDS, TIME_FIELDS
 
 _FATES = ("missing", "unreadable", "truncated", "clean")
@@ -21,39 +22,42 @@ def coercion_losses(raw: DataFrame) -> DataFrame:
 
     Conversion never fails, so this is the only place where a log writer gone wrong shows up.
     """
-    fates = raw.selectExpr(*(f"{_fate(name)} AS {name}" for name in NUMBER_FIELDS))
-    counts = fates.selectExpr(
-        *(
-            f"count_if({name} = {code}) AS {name}_{fate}"
-            for name in NUMBER_FIELDS
-            for code, fate in enumerate(_FATES)
+    fates = raw.select(*(_fate(name).alias(name) for name in NUMBER_FIELDS))
+    by_field = (
+        F.struct(
+            F.lit(name).alias("field_name"),
+            *(F.count_if(F.col(name) == fate).alias(f"{fate}_count") for fate in _FATES),
         )
+        for name in NUMBER_FIELDS
     )
-    rows = (f"'{name}', " + ", ".join(f"{name}_{fate}" for fate in _FATES) for name in NUMBER_FIELDS)
-    columns = ", ".join(f"{fate}_count" for fate in _FATES)
-    return counts.selectExpr(f"stack({len(NUMBER_FIELDS)}, {', '.join(rows)}) AS (field_name, {columns})")
+    return fates.agg(F.array(*by_field).alias("fields")).select(F.inline("fields"))
 
 
 def date_mismatches(actions: DataFrame) -> DataFrame:
-    """Per ``dt``, how the ``date`` field, which the lake drops, compares with the action's own day."""
-    bad_date, bad_time = "coalesce(date, -1) < 0", "coalesce(action_time, -1) < 0"
-    verdict = f"""
-        CASE WHEN {bad_date} AND {bad_time} THEN 'both_bad'
-             WHEN {bad_time} THEN 'bad_time'
-             WHEN {bad_date} THEN 'bad_date'
-             WHEN date div {DAY_MS} = action_time div {DAY_MS} THEN 'same_day'
-             WHEN date < action_time THEN 'date_earlier'
-             ELSE 'date_later'
-        END AS verdict"""
-    return aggregate(actions, [f"{utc_date('action_time')} AS dt", verdict], "count(*) AS row_count")
-
-
-def _fate(name: str) -> str:
-    """The position in ``_FATES`` of what happens to the field's value."""
-    parse, loses_part = (parse_time, has_sub_millisecond) if name in TIME_FIELDS else (parse_int, has_fraction)
-    return f"""
-        CASE WHEN {is_missing(name)} THEN 0
-             WHEN {parse(name)} IS NULL THEN 1
-             WHEN {loses_part(name)} THEN 2
-             ELSE 3
-        END"""
+    """Per ``dt``, how the ``date`` field, which the lake drops, compares with the action's day."""
+    date, time = F.col("date"), F.col("action_time")
+    bad_date, bad_time = date.isNull() | (date < 0), time.isNull() | (time < 0)
+    verdict = (
+        F.when(bad_date & bad_time, "both_bad")
+        .when(bad_time, "bad_time")
+        .when(bad_date, "bad_date")
+        .when(quotient(date, DAY_MS) == quotient(time, DAY_MS), "same_day")
+        .when(date < time, "date_earlier")
+        .otherwise("date_later")
+    )
+    by_verdict = actions.groupBy(utc_date(time).alias("dt"), verdict.alias("verdict"))
+    return by_verdict.agg(F.count("*").alias("row_count"))
+
+
+def _fate(name: str) -> Column:
+    text = F.col(name)
+    if name in TIME_FIELDS:
+        parsed, loses_a_part = parse_time(text), has_sub_millisecond(text)
+    else:
+        parsed, loses_a_part = parse_int(text), has_fraction(text)
+    return (
+        F.when(is_missing(text), "missing")
+        .when(parsed.isNull(), "unreadable")
+        .when(loses_a_part, "truncated")
+        .otherwise("clean")
+    )

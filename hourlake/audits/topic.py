@@ -1,21 +1,16 @@
-"""The health of a topic: validity, offsets, schema, lateness and delivery to the lake."""
-
-from collections.abc import Sequence
+"""The health of a topic: its messages, offsets and schema, and their delivery to the lake."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hourlake.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, epoch_ms, partition_keys, utc_date, utc_hour
-from hourlake.functions.json_text import is_lone_object, member_texts, member_type
-from hourlake.functions.sql import fields_of, text_list
+from hourlake.functions.actions import action_time, happened_between
+from hourlake.functions.clock import epoch_ms, partition_keys
+from hourlake.functions.json_text import member_types, skeleton
 from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.frames import aggregate, broadcast_if_few, settled
-from hourlake.operators.sequences import running_max
-from hourlake.operators.wire import IS_MALFORMED, decode, valid_actions
+from hourlake.operators.salting import look_up
+from hourlake.operators.wire import malformed_messages, repair, valid_actions
 from hourlake.schemas import ACTION_FIELDS, EVENT_COLUMNS
-
-_OFFSETS_PER_SLICE = 100_000
-# The rank of an estimated quantile is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+from hourlake.session import cut_lineage
 
 
 def strict_stops(messages: DataFrame) -> DataFrame:
@@ -24,58 +19,68 @@ def strict_stops(messages: DataFrame) -> DataFrame:
     Messages are decoded once, to find the stops. All that lies before a stop is valid or a
     tombstone, so the second pass only has to count.
     """
-    stops = aggregate(
-        decode(messages).where(IS_MALFORMED),
-        ["partition_id"],
-        "min(msg_offset) AS stop_offset",
-        "count(*) AS malformed_count",
+    stops = cut_lineage(
+        malformed_messages(messages)
+        .groupBy("partition_id")
+        .agg(F.min("msg_offset").alias("stop_offset"), F.count("*").alias("malformed"))
     )
-    placed = messages.join(broadcast_if_few(*settled(stops)), "partition_id", "left").selectExpr(
-        "*", "coalesce(msg_offset >= stop_offset, false) AS blocked"
+    passes = F.coalesce(F.col("msg_offset") < F.col("stop_offset"), F.lit(True))
+    return (
+        look_up(messages, stops, ["partition_id"], stops.count())
+        .groupBy("partition_id")
+        .agg(
+            F.min("stop_offset").alias("stop_offset"),
+            F.count_if(passes & F.col("value").isNotNull()).alias("passed_count"),
+            F.count_if(passes & F.col("value").isNull()).alias("tombstone_count"),
+            F.count_if(~passes).alias("blocked_count"),
+            F.coalesce(F.min("malformed"), F.lit(0)).alias("malformed_count"),
+        )
     )
-    return aggregate(
-        placed,
-        ["partition_id"],
-        "min(stop_offset) AS stop_offset",
-        "count_if(NOT blocked AND value IS NOT NULL) AS passed_count",
-        "count_if(NOT blocked AND value IS NULL) AS tombstone_count",
-        "count_if(blocked) AS blocked_count",
-        "coalesce(min(malformed_count), 0) AS malformed_count",
+
+
+def malformed_reasons(messages: DataFrame) -> DataFrame:
+    """Why messages are malformed, how often, and from when to when, to find the faulty sender.
+
+    The ``reason`` is ``not_an_object``, which is beyond repair, or ``wrong_type``, which is counted
+    once for each number field that does not fit.
+    """
+    reason = F.when(F.col("field_name").isNull(), "not_an_object").otherwise("wrong_type")
+    return (
+        repair(malformed_messages(messages))
+        .select("sent_at", F.explode_outer("misfits").alias("field_name"))
+        .groupBy(reason.alias("reason"), "field_name")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.unix_millis(F.min("sent_at")).alias("first_sent_ms"),
+            F.unix_millis(F.max("sent_at")).alias("last_sent_ms"),
+        )
     )
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per topic partition, the holes in its offsets, its tombstones and its resent messages.
 
-    A message is resent if its value was sent earlier, in any partition. Values are compared by
-    their SHA-256 digest, so the texts themselves are not shuffled.
+    A message is resent if its value was sent earlier, in any partition.
     """
-    totals = aggregate(
-        messages,
-        ["partition_id"],
-        "count(*) AS message_count",
-        "min(msg_offset) AS first_offset",
-        "max(msg_offset) AS last_offset",
-        "count_if(value IS NULL) AS tombstone_count",
+    totals = messages.groupBy("partition_id").agg(
+        F.count("*").alias("message_count"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count("value").alias("value_count"),
     )
-    first_sends = aggregate(
-        messages.where("value IS NOT NULL"),
-        ["unhex(sha2(value, 256))"],
-        "min(struct(sent_at, partition_id)) AS first",
-    )
-    originals = aggregate(first_sends, ["first.partition_id"], "count(*) AS originals")
+    offset_span = F.col("last_offset") - F.col("first_offset")
     return (
         totals.join(_offset_runs(messages), "partition_id")
-        .join(originals, "partition_id", "left")
-        .selectExpr(
+        .join(_first_sends(messages), "partition_id", "left")
+        .select(
             "partition_id",
             "message_count",
             "first_offset",
             "last_offset",
-            "runs - 1 AS gap_count",
-            "last_offset - first_offset - (message_count - 1) AS missing_offsets",
-            "tombstone_count",
-            "message_count - tombstone_count - coalesce(originals, 0) AS resent_count",
+            (F.col("runs") - 1).alias("gap_count"),
+            (offset_span - F.col("message_count") + 1).alias("missing_offsets"),
+            (F.col("message_count") - F.col("value_count")).alias("tombstone_count"),
+            (F.col("value_count") - F.coalesce("first_sends", F.lit(0))).alias("resent_count"),
         )
     )
 
@@ -83,77 +88,23 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level field name and JSON type that senders use, how often, and from when to when.
 
-    All standard JSON objects count, whether or not they fit the declared schema.
+    All standard JSON objects count, whether or not they fit the declared schema. Of a name that a
+    message repeats, the last counts. Messages of the same skeleton are parsed only once.
     """
-    parsed = f"struct(json_object_keys(value) AS names, {member_texts('value')} AS members)"
-    objects = messages.where(is_lone_object("value")).selectExpr("sent_at", fields_of(parsed))
-    is_last_of_name = "array_position(reverse(names), names[at]) = size(names) - at"
-    fields = (
-        objects.selectExpr("*", "size(array_distinct(names)) = size(names) AS names_differ")
-        .selectExpr("sent_at", "names", "names_differ", "posexplode(members) AS (at, member)")
-        .where(f"names_differ OR {is_last_of_name}")
+    skeletons = messages.groupBy(skeleton(F.col("value")).alias("skeleton")).agg(
+        F.count("*").alias("messages"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
     )
-    usage = aggregate(
-        fields,
-        ["names[at] AS field_name", f"{member_type('member')} AS json_type"],
-        "count(*) AS message_count",
-        "unix_millis(min(sent_at)) AS first_sent_ms",
-        "unix_millis(max(sent_at)) AS last_sent_ms",
+    members = skeletons.withColumn("digest", F.sha2("skeleton", 256)).select(
+        "*", F.posexplode(member_types(F.col("skeleton"))).alias("at", "member")
     )
-    declared = f"field_name IN ({text_list(ACTION_FIELDS)}) AS declared"
-    return usage.selectExpr(*usage.columns[:2], declared, *usage.columns[2:])
-
-
-def late_arrivals(messages: DataFrame) -> DataFrame:
-    """Per hourly partition, the rows that were sent after the hour had ended.
-
-    Partitions are committed once a minute, so ``reopen_count`` is the number of distinct minutes in
-    which late rows were sent.
-    """
-    is_late = f"sent_ms div {HOUR_MS} > action_time div {HOUR_MS}"
-    return aggregate(
-        _timed(messages),
-        partition_keys("action_time"),
-        "count(*) AS row_count",
-        f"count_if({is_late}) AS late_count",
-        f"count(DISTINCT if({is_late}, sent_ms div {MINUTE_MS}, NULL)) AS reopen_count",
-        "max(sent_ms - action_time) AS max_delay_ms",
-    )
-
-
-def lateness_losses(
-    messages: DataFrame, limits_seconds: Sequence[int] = (0, 60, 600, 3600, 86400)
-) -> DataFrame:
-    """Per topic partition and limit, the messages that a watermark of that lateness would drop.
-
-    Actions from clocks that run ahead are left out, since they would drag the watermark along.
-    """
-    used = _timed(messages).where("action_time <= sent_ms").drop("sent_ms")
-    watermarked = running_max(used, ["partition_id"], "msg_offset", "action_time", _OFFSETS_PER_SLICE)
-    limits = f"explode(array({', '.join(f'{limit:d}' for limit in limits_seconds)})) AS limit_seconds"
-    return aggregate(
-        watermarked.selectExpr("partition_id", "running_max - action_time AS disorder", limits),
-        ["partition_id", "limit_seconds"],
-        "count(*) AS message_count",
-        f"count_if(disorder > limit_seconds * {SECOND_MS}L) AS lost_count",
-    )
-
-
-def delay_quantiles(messages: DataFrame) -> DataFrame:
-    """Per hour of sending, the estimated median, 95th and 99th percentile of the sending delay."""
-    hours = aggregate(
-        _timed(messages),
-        [f"sent_ms - pmod(sent_ms, {HOUR_MS}) AS hour_ms"],
-        "count(*) AS message_count",
-        f"percentile_approx(sent_ms - action_time, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY}) AS delays",
-    )
-    return hours.selectExpr(
-        f"{utc_date('hour_ms')} AS sent_dt",
-        f"{utc_hour('hour_ms')} AS sent_hr",
-        "message_count",
-        "delays[0] AS p50_ms",
-        "delays[1] AS p95_ms",
-        "delays[2] AS p99_ms",
+    fields = members.groupBy(
+        "digest", "messages", "first", "last", F.col("member.name").alias("field_name")
+    ).agg(F.max_by("member.type", "at").alias("json_type"))
+    declared = F.col("field_name").isin(*ACTION_FIELDS).alias("declared")
+    return fields.groupBy("field_name", "json_type", declared).agg(
+        F.sum("messages").alias("message_count"),
+        F.unix_millis(F.min("first")).alias("first_sent_ms"),
+        F.unix_millis(F.max("last")).alias("last_sent_ms"),
     )
 
 
@@ -163,28 +114,34 @@ def reconcile(messages: DataFrame, actions: DataFrame, start: str, end: str) ->
     Copies count: an event sent twice and landed once is matched once and once in the topic only.
     Exactly-once delivery shows as zeros in both ``topic_only_count`` and ``lake_only_count``.
     """
-    sent = to_lake_rows(valid_actions(messages)).selectExpr(*EVENT_COLUMNS, "true AS in_topic")
-    landed = actions.selectExpr(*EVENT_COLUMNS, "false AS in_topic")
-    in_period = f"action_time_ms >= {epoch_ms(start)} AND action_time_ms < {epoch_ms(end)}"
-    copies = aggregate(
-        sent.union(landed).where(in_period),
-        EVENT_COLUMNS,
-        "count_if(in_topic) AS sent",
-        "count_if(NOT in_topic) AS landed",
+    copies = (
+        to_lake_rows(valid_actions(messages))
+        .withColumn("in_topic", F.lit(True))
+        .unionByName(actions.withColumn("in_topic", F.lit(False)))
+        .where(happened_between(epoch_ms(start), epoch_ms(end)))
+        .groupBy(*EVENT_COLUMNS)
+        .agg(F.count_if("in_topic").alias("sent"), F.count_if(~F.col("in_topic")).alias("landed"))
     )
-    return aggregate(
-        copies,
-        partition_keys("action_time_ms"),
-        "sum(least(sent, landed)) AS matched_count",
-        "sum(greatest(sent - landed, 0)) AS topic_only_count",
-        "sum(greatest(landed - sent, 0)) AS lake_only_count",
+    matched = F.least("sent", "landed")
+    return copies.groupBy(*partition_keys(action_time())).agg(
+        F.sum(matched).alias("matched_count"),
+        F.sum(F.col("sent") - matched).alias("topic_only_count"),
+        F.sum(F.col("landed") - matched).alias("lake_only_count"),
     )
 
 
-def _timed(messages: DataFrame) -> DataFrame:
-    """The valid messages whose action has a usable time."""
-    actions = valid_actions(messages).where("action_time >= 0")
-    return actions.selectExpr("partition_id", "msg_offset", "action_time", "unix_millis(sent_at) AS sent_ms")
+def _first_sends(messages: DataFrame) -> DataFrame:
+    """Per topic partition, how many values were sent there before anywhere else.
+
+    Values are compared by their SHA-256 digest, so the texts themselves are not shuffled.
+    """
+    return (
+        messages.where(F.col("value").isNotNull())
+        .groupBy(F.unhex(F.sha2("value", 256)))
+        .agg(F.min(F.struct("sent_at", "partition_id")).alias("first"))
+        .groupBy("first.partition_id")
+        .agg(F.count("*").alias("first_sends"))
+    )
 
 
 def _offset_runs(messages: DataFrame) -> DataFrame:
@@ -193,8 +150,12 @@ def _offset_runs(messages: DataFrame) -> DataFrame:
     Each offset flips a bit at its two edges. Edges that neighbours share cancel out, so two set
     bits remain per run. The bits are kept in words of 64, which is all that is shuffled.
     """
-    edges = messages.selectExpr("partition_id", "explode(array(msg_offset - 1, msg_offset)) AS edge")
-    words = aggregate(
-        edges, ["partition_id", "shiftright(edge, 6)"], "bit_xor(shiftleft(1L, INT(edge & 63))) AS bits"
+    offset, edge = F.col("msg_offset"), F.col("edge")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), edge.bitwiseAND(63).cast("int"))
+    return (
+        messages.select("partition_id", F.explode(F.array(offset - 1, offset)).alias("edge"))
+        .groupBy("partition_id", F.shiftright(edge, 6))
+        .agg(F.bit_xor(bit).alias("word"))
+        .groupBy("partition_id")
+        .agg(F.shiftright(F.sum(F.bit_count("word")), 1).alias("runs"))
     )
-    return aggregate(words, ["partition_id"], "sum(bit_count(bits)) div 2 AS runs")

@@ -1,4 +1,4 @@
-"""File operations on any file system that Spark is configured for: HDFS, S3A, a mount and so on."""
+"""File operations on any file system that Spark is configured for, such as HDFS or S3A."""
 
 import os
 import posixpath
@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Listing and renaming wait on the store, not on the processor, so many run at once.
-_CONCURRENT_REQUESTS = 16
+_CONCURRENT_REQUESTS = 32
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -45,13 +45,15 @@ class Folder:
         return f"{self.root}/{path}"
 
     def exists(self, path: str = "") -> bool:
+        """Whether there is a file or folder at this path."""
         return self._store.exists(self.uri(path))
 
     def is_file(self, path: str = "") -> bool:
+        """Whether there is a file, rather than a folder or nothing."""
         return self._store.is_file(self.uri(path))
 
     def names(self, path: str = "") -> list[str]:
-        """A folder's entries, sorted, without those that Spark hides; none if it does not exist."""
+        """A folder's entries, sorted, without those that Spark hides; none if it is not there."""
         names = self._store.names(self.uri(path)) if self.exists(path) else []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -63,8 +65,14 @@ class Folder:
         """Write an empty file into an existing folder."""
         self._store.write(self.uri(path), b"")
 
-    def read_text(self, path: str) -> str:
-        return self._store.read(self.uri(path)).decode()
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file, or None if it is not there."""
+        try:
+            return self._store.read(self.uri(path)).decode()
+        except (OSError, Py4JJavaError):
+            if self.exists(path):
+                return self._store.read(self.uri(path)).decode()
+            return None
 
     def write_once(self, path: str, content: str) -> None:
         """Make a small file appear whole. If it is already there, it keeps its content."""

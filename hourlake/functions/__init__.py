@@ -1,6 +1,4 @@
-"""Scalar expressions, all made of Spark built-ins.
+"""Column expressions, all made of Spark built-ins.
 
-Each function takes column names or SQL expressions and returns SQL text, so it works in
-``selectExpr``, ``where`` and ``F.expr`` as well as inside a SQL statement. None of them depends on
-the session's time zone or ANSI mode.
+None of them depends on the session's time zone or ANSI mode.
 """

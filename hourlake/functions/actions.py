@@ -1,42 +1,103 @@
 """What the columns of a landed action mean. Every report takes its definitions from here."""
 
-from hourlake.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-HAS_USER = "user_id >= 0"
-HAS_SESSION = "session_id != ''"
-HAS_TIME = "action_time_ms >= 0"
-IN_SESSION_TIMELINE = f"{HAS_SESSION} AND {HAS_TIME}"
+# One action may be of several kinds at once, or of none, which is a plain page view.
+KINDS = ("search", "click", "order", "payment")
 
-KNOWN_USER = f"if({HAS_USER}, user_id, NULL)"
-KNOWN_SESSION = f"if({HAS_SESSION}, session_id, NULL)"
+_ID_ENTRY = r"(?:\A|,) *+(\d{1,9}+) *+(?=,|\z)"
 
-# One action may be of several kinds at once, or of none, which is a plain page view.
-IS_SEARCH = "search_keyword IS NOT NULL"
-IS_CLICK = "click_product_id >= 0"
-IS_ORDER = "order_product_ids IS NOT NULL"
-IS_PAYMENT = "pay_product_ids IS NOT NULL"
-KINDS = {"search": IS_SEARCH, "click": IS_CLICK, "order": IS_ORDER, "payment": IS_PAYMENT}
 
-KIND_COUNTS = tuple(f"count_if({condition}) AS {kind}_count" for kind, condition in KINDS.items())
+def action_time() -> Column:
+    """When the action happened by the device's clock, in epoch milliseconds."""
+    return F.col("action_time_ms")
+
+
+def has_time() -> Column:
+    """Whether the time is usable: neither null nor negative, as the bad-time stand-in is."""
+    return action_time() >= 0
+
+
+def happened_between(start_ms: int, end_ms: int) -> Column:
+    """Whether the time lies from ``start_ms`` up to but excluding ``end_ms``."""
+    return (action_time() >= start_ms) & (action_time() < end_ms)
+
+
+def has_user() -> Column:
+    """Whether somebody was signed in."""
+    return F.col("user_id") >= 0
+
+
+def has_session() -> Column:
+    """Whether the session id is neither null nor empty."""
+    return F.col("session_id") != ""
+
+
+def in_session_timeline() -> Column:
+    """Whether the action can be put in order within a session."""
+    return has_session() & has_time()
+
+
+def known_user() -> Column:
+    """The user id, or null if nobody was signed in."""
+    return F.when(has_user(), F.col("user_id"))
+
 
-_ID_ENTRY = text(r"(?:\A|,) *+(\d{1,9}+) *+(?=,|\z)")
-_WHITE_SPACE = text(r"\s+")
+def known_session() -> Column:
+    """The session id, or null if it is empty."""
+    return F.when(has_session(), F.col("session_id"))
 
 
-def mentioned_ids(id_list: str) -> str:
-    """The ids in a comma-separated list, repeats included.
+def is_search() -> Column:
+    """Whether the action has a keyword, even an empty one."""
+    return F.col("search_keyword").isNotNull()
+
+
+def is_click() -> Column:
+    """Whether a product was clicked."""
+    return F.col("click_product_id") >= 0
+
+
+def is_order() -> Column:
+    """Whether the action has a list of ordered products, even an empty one."""
+    return F.col("order_product_ids").isNotNull()
+
+
+def is_payment() -> Column:
+    """Whether the action has a list of paid products, even an empty one."""
+    return F.col("pay_product_ids").isNotNull()
+
+
+def kind_tests() -> dict[str, Column]:
+    """For each of ``KINDS``, whether the action is of that kind."""
+    return dict(zip(KINDS, (is_search(), is_click(), is_order(), is_payment()), strict=True))
+
+
+def kind_counts() -> list[Column]:
+    """The aggregates ``search_count``, ``click_count``, ``order_count`` and ``payment_count``."""
+    return [F.count_if(test).alias(f"{kind}_count") for kind, test in kind_tests().items()]
+
+
+def mentioned_ids(id_list: Column) -> Column:
+    """The ids in a comma-separated list, repeats included; null for a null list.
 
     An id is an entry of one to nine digits, spaces aside. Entries such as ``12.0`` and ``-1`` are
     ignored.
     """
-    return f"CAST(regexp_extract_all({id_list}, {_ID_ENTRY}, 1) AS ARRAY<BIGINT>)"
+    return F.regexp_extract_all(id_list, F.lit(_ID_ENTRY), 1).cast("array<bigint>")
+
+
+def listed_ids(id_list: Column) -> Column:
+    """The distinct ids in a comma-separated list."""
+    return F.array_distinct(mentioned_ids(id_list))
 
 
-def listed_ids(id_list: str) -> str:
-    """The distinct ids in a comma-separated list; empty for a null list."""
-    return f"coalesce(array_distinct({mentioned_ids(id_list)}), array())"
+def single_id(id_column: Column) -> Column:
+    """An id column in the form that ``listed_ids`` gives. Negative values are no ids."""
+    return F.when(id_column >= 0, F.array(id_column.cast("bigint")))
 
 
-def folded_keyword(keyword: str) -> str:
+def folded_keyword(keyword: Column) -> Column:
     """Search text in lower case, with single spaces between its words and none around them."""
-    return f"lower(trim(regexp_replace({keyword}, {_WHITE_SPACE}, ' ')))"
+    return F.lower(F.trim(F.regexp_replace(keyword, r"\s+", " ")))

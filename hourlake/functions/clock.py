@@ -2,16 +2,22 @@
 
 from datetime import UTC, datetime, timedelta
 
-from hourlake.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hourlake.functions.basics import quotient
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+_HOUR_SECONDS = HOUR_MS // SECOND_MS
+_DAY_SECONDS = DAY_MS // SECOND_MS
+
 
 def epoch_ms(moment: str) -> int:
-    """Epoch milliseconds of an ISO date or time given as a job parameter; UTC unless it says so."""
+    """Epoch milliseconds of an ISO date or time given as a job parameter, by default in UTC."""
     parsed = datetime.fromisoformat(moment)
     since_epoch = parsed.replace(tzinfo=parsed.tzinfo or UTC) - datetime(1970, 1, 1, tzinfo=UTC)
     return since_epoch // timedelta(milliseconds=1)
@@ -22,35 +28,41 @@ FIRST_DATED_MS = epoch_ms("0001-01-01")
 LAST_DATED_MS = epoch_ms("9999-12-31 23:59:59.999")
 
 
-def _dated(millis: str) -> str:
-    return f"if({millis} >= {FIRST_DATED_MS} AND {millis} <= {LAST_DATED_MS}, {millis}, NULL)"
+def epoch_seconds(millis: Column) -> Column:
+    """Whole seconds, cut toward zero: -1 ms is still second 0 and so falls on 1970-01-01."""
+    return quotient(millis, SECOND_MS)
 
 
-def epoch_seconds(millis: str) -> str:
-    """Whole seconds, cut toward zero: -1 ms is still second 0 and so falls on 1970-01-01."""
-    return f"(({millis}) div {SECOND_MS})"
+def period_start(millis: Column, period_ms: int) -> Column:
+    """The time rounded down to a multiple of ``period_ms``."""
+    return millis - F.pmod(millis, F.lit(period_ms))
 
 
-def day_text(epoch_day: str) -> str:
+def day_text(epoch_day: Column) -> Column:
     """A count of days since 1970-01-01 as ``yyyy-MM-dd``."""
-    return f"CAST(date_from_unix_date(CAST({epoch_day} AS INT)) AS STRING)"
+    return F.date_from_unix_date(epoch_day.cast("int")).cast("string")
 
 
-def utc_date(millis: str) -> str:
+def utc_date(millis: Column) -> Column:
     """The UTC date as ``yyyy-MM-dd``."""
-    return day_text(f"floor({epoch_seconds(_dated(millis))} / 86400)")
+    return day_text(F.floor(epoch_seconds(_dated(millis)) / _DAY_SECONDS))
 
 
-def utc_hour(millis: str) -> str:
+def utc_hour(millis: Column) -> Column:
     """The UTC hour as ``00`` to ``23``."""
-    return f"lpad(CAST(pmod({epoch_seconds(_dated(millis))}, 86400) div 3600 AS STRING), 2, '0')"
+    second_of_day = F.pmod(epoch_seconds(_dated(millis)), F.lit(_DAY_SECONDS))
+    return F.lpad(quotient(second_of_day, _HOUR_SECONDS).cast("string"), 2, "0")
 
 
-def partition_keys(millis: str) -> tuple[str, str]:
-    """The select items ``dt`` and ``hr``."""
-    return f"{utc_date(millis)} AS dt", f"{utc_hour(millis)} AS hr"
+def partition_keys(millis: Column) -> tuple[Column, Column]:
+    """The columns ``dt`` and ``hr`` under which a row of this time is stored."""
+    return utc_date(millis).alias("dt"), utc_hour(millis).alias("hr")
 
 
-def wall_clock_ms(millis: str, zone: str) -> str:
+def wall_clock_ms(millis: Column, zone: str) -> Column:
     """The time shifted so that its UTC date and hour are what clocks in ``zone`` showed."""
-    return f"unix_millis(from_utc_timestamp(timestamp_millis({_dated(millis)}), {text(zone)}))"
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(_dated(millis)), zone))
+
+
+def _dated(millis: Column) -> Column:
+    return F.when(millis.between(FIRST_DATED_MS, LAST_DATED_MS), millis)

@@ -1,7 +1,16 @@
-"""Lenient reading of numbers and times from log text. What cannot be read gives null."""
+"""Lenient reading of numbers and times from log text.
 
-from hourlake.functions.clock import MINUTE_MS
-from hourlake.functions.sql import let, text, text_list
+Patterns decide what is readable, because Spark's own casts accept more (``1d``, ``2024-3``) and are
+slow to refuse the rest. The usual forms then need only a cast.
+"""
+
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hourlake.functions.basics import bind
+from hourlake.functions.clock import MINUTE_MS, SECOND_MS
 from hourlake.schemas import BAD_TIME_MS, NO_ID
 
 # The texts that stand for a missing value: those that pandas recognises by default.
@@ -13,98 +22,105 @@ MISSING_MARKERS = (
 # The span that 64 bits of nanoseconds cover on either side of 1970.
 LARGEST_TIME_MS = 9223372036854
 
-_PLAIN_INTEGER = text(r"\A-?\d{1,9}\z")
+_PLAIN_INTEGER = r"\A-?\d{1,9}\z"
 # Groups: sign, whole digits, fraction digits, exponent.
-_DECIMAL = text(r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z")
+_DECIMAL = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
+_DIGITS_BEYOND_32_BITS = 11
 
+# The usual form, in years that are certain to be in range.
+_PLAIN_TIME = r"\A(?:19|20)\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d\d\d)?)?\z"
 _DAY = r"\d{4}(?:-\d\d-|/\d\d/)\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME_OF_DAY = rf"[ T]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,9}})?"
 # Groups: day, time of day, offset.
-_TIME = text(rf"\A\s*+({_DAY})(?:({_TIME_OF_DAY})(?:Z|([+-]{_HOUR_MINUTE}))?)?\s*+\z")
-# The usual form, in years that are certain to be in range, needs no more than a cast.
-_PLAIN_TIME = text(r"\A(?:19|20)\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d\d\d)?)?\z")
-_DIGIT_BELOW_MILLISECOND = text(r"\.\d{3}0*[1-9]")
+_TIME = rf"\A\s*+({_DAY})(?:({_TIME_OF_DAY})(?:Z|([+-]{_HOUR_MINUTE}))?)?\s*+\z"
 
 
-def is_missing(value: str) -> str:
+def is_missing(text: Column) -> Column:
     """True for null, empty text and the missing markers. Case and padding matter."""
-    return f"({value} IS NULL OR {value} IN ({text_list(MISSING_MARKERS)}))"
+    return null_if_missing(text).isNull()
 
 
-def null_if_missing(value: str) -> str:
+def null_if_missing(text: Column) -> Column:
     """The text unchanged, or null where it stands for a missing value."""
-    return f"if({is_missing(value)}, NULL, {value})"
+    return F.when(~text.isin(_marker_literals()), text)
 
 
-def _with_decimal_parts(value: str, body: str) -> str:
-    """Bind ``digits`` (no leading zeros) and ``width``, the places before the decimal point.
+def parse_int(text: Column) -> Column:
+    """A decimal number such as ``12.7``, ``.5`` or ``1e3``, cut toward zero.
 
-    Working on the digits keeps the result exact: a double would make 1 of 0.99999999999999999.
+    Null for other text and for results beyond 32 bits. The cut is made on the digits, since a
+    double would turn 0.99999999999999999 into 1.
     """
-    return let(
-        body,
-        digits=f"trim(LEADING '0' FROM regexp_replace({value}, {_DECIMAL}, '$2$3'))",
-        exponent=f"regexp_extract({value}, {_DECIMAL}, 4)",
-        width=f"""length(digits) - length(regexp_extract({value}, {_DECIMAL}, 3))
-                  + if(exponent = '', 0, CAST(exponent AS DOUBLE))""",
-    )
 
+    def whole_part(digits: Column) -> Column:
+        places = F.least(_whole_places(text, digits), F.lit(_DIGITS_BEYOND_32_BITS)).cast("int")
+        sign = F.regexp_extract(text, _DECIMAL, 1)
+        return F.concat(sign, F.lit("0"), F.rpad(digits, places, "0")).try_cast("int")
 
-def parse_int(value: str) -> str:
-    """A decimal number such as ``12.7``, ``.5`` or ``1e3``, cut toward zero, if it fits 32 bits."""
-    whole_part = f"""
-        CASE WHEN digits = '' OR width <= 0 THEN 0
-             WHEN width <= 10 THEN try_cast(
-                 regexp_extract({value}, {_DECIMAL}, 1) || rpad(digits, CAST(width AS INT), '0')
-                 AS INT)
-        END"""
-    return f"""
-        CASE WHEN {value} RLIKE {_PLAIN_INTEGER} THEN CAST({value} AS INT)
-             WHEN {value} RLIKE {_DECIMAL} THEN {_with_decimal_parts(value, whole_part)}
-        END"""
+    return F.when(text.rlike(_PLAIN_INTEGER), text.cast("int")).when(
+        text.rlike(_DECIMAL), bind(_significant_digits(text), whole_part)
+    )
 
 
-def has_fraction(value: str) -> str:
+def has_fraction(text: Column) -> Column:
     """For text that ``parse_int`` reads: whether the part that it cuts off is other than zero."""
-    cut_off = "length(trim(TRAILING '0' FROM digits)) > greatest(width, 0)"
-    return f"(NOT {value} RLIKE {_PLAIN_INTEGER} AND {_with_decimal_parts(value, cut_off)})"
 
+    def goes_past_the_point(digits: Column) -> Column:
+        return F.length(F.rtrim(digits, F.lit("0"))) > _whole_places(text, digits)
 
-def parse_time(value: str) -> str:
+    return ~text.rlike(_PLAIN_INTEGER) & bind(_significant_digits(text), goes_past_the_point)
+
+
+def parse_time(text: Column) -> Column:
     """Epoch milliseconds, rounded down, of a date with an optional time of day and UTC offset.
 
     The date is ``yyyy-MM-dd`` or ``yyyy/MM/dd``. The time follows a space or ``T`` as
-    ``HH:mm:ss``, with up to nine fraction digits. Without ``Z`` or an offset it is UTC.
+    ``HH:mm:ss``, with up to nine fraction digits. Without ``Z`` or an offset it is UTC. Null for
+    other text, for impossible dates and for times beyond ``LARGEST_TIME_MS``.
     """
-    any_form = let(
-        f"if(abs(millis) <= {LARGEST_TIME_MS}, millis, NULL)",
-        wall_clock=f"replace(regexp_replace({value}, {_TIME}, '$1$2'), '/', '-')",
-        zone=f"try_cast(nullif(regexp_extract({value}, {_TIME}, 3), '') AS INTERVAL HOUR TO MINUTE)",
-        millis=f"{_as_utc('wall_clock')} - {MINUTE_MS} * coalesce(CAST(zone AS INT), 0)",
+    wall_clock = F.translate(F.regexp_replace(text, _TIME, "$1$2"), "/", "-")
+    offset = F.nullif(F.regexp_extract(text, _TIME, 3), F.lit("")).cast("interval hour to minute")
+    any_form = bind(
+        _as_utc(wall_clock) - F.coalesce(offset.cast("int"), F.lit(0)) * MINUTE_MS,
+        lambda millis: F.when(F.abs(millis) <= LARGEST_TIME_MS, millis),
     )
-    return f"""
-        CASE WHEN {value} RLIKE {_PLAIN_TIME} THEN {_as_utc(value)}
-             WHEN {value} RLIKE {_TIME} THEN {any_form}
-        END"""
-
-
-def _as_utc(wall_clock: str) -> str:
-    """Epoch milliseconds of a zoneless time; the added ``Z`` overrides the session's time zone."""
-    with_zone = f"{wall_clock} || if(octet_length({wall_clock}) = 10, ' 00:00:00Z', 'Z')"
-    return f"unix_millis(try_cast({with_zone} AS TIMESTAMP_LTZ))"
+    return F.when(text.rlike(_PLAIN_TIME), _as_utc(text)).when(text.rlike(_TIME), any_form)
 
 
-def has_sub_millisecond(value: str) -> str:
+def has_sub_millisecond(text: Column) -> Column:
     """For text that ``parse_time`` reads: whether the part that it cuts off is other than zero."""
-    return f"({value} RLIKE {_DIGIT_BELOW_MILLISECOND})"
+    return text.rlike(r"\.\d{3}0*[1-9]")
 
 
-def int_or_stand_in(value: str) -> str:
+def int_or_stand_in(text: Column) -> Column:
     """``parse_int``, with -1 for what is missing or unreadable."""
-    return f"coalesce({parse_int(value)}, {NO_ID})"
+    return F.coalesce(parse_int(text), F.lit(NO_ID))
 
 
-def time_or_stand_in(value: str) -> str:
+def time_or_stand_in(text: Column) -> Column:
     """``parse_time``, with -9223372036855 for what is missing or unreadable."""
-    return f"coalesce({parse_time(value)}, {BAD_TIME_MS})"
+    return F.coalesce(parse_time(text), F.lit(BAD_TIME_MS))
+
+
+@cache
+def _marker_literals() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
+def _significant_digits(decimal: Column) -> Column:
+    return F.ltrim(F.regexp_replace(decimal, _DECIMAL, "$2$3"), F.lit("0"))
+
+
+def _whole_places(decimal: Column, digits: Column) -> Column:
+    """How many places the number has before its point, once the exponent is applied."""
+    fraction = F.regexp_extract(decimal, _DECIMAL, 3)
+    exponent = F.nullif(F.regexp_extract(decimal, _DECIMAL, 4), F.lit("")).cast("double")
+    places = F.length(digits) - F.length(fraction) + F.coalesce(exponent, F.lit(0))
+    return F.greatest(places, F.lit(0))
+
+
+def _as_utc(wall_clock: Column) -> Column:
+    """Epoch milliseconds of a time without a zone; the session's own zone never comes into it."""
+    since_epoch = wall_clock.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.floor(since_epoch.cast("decimal(18, 6)") * SECOND_MS).cast("bigint")

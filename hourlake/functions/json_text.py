@@ -4,55 +4,82 @@
 ``12`` from ``"12"`` when it reads a member as text. The expressions here close those two gaps.
 """
 
-from collections.abc import Mapping
-
-from hourlake.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 ERROR_FIELD = "_error"
 
-_STANDARD_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                         'columnNameOfCorruptRecord', '{ERROR_FIELD}')"""
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": ERROR_FIELD,
+}
+
+_IN_BRACES = r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z"
+_ALL_BUT_BRACES = r'"(?:[^"\\]++|\\.)*+"?|[^"{}]++'
 
-_IN_BRACES = text(r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z")
-_ALL_BUT_BRACES = text(r'"(?:[^"\\]++|\\.)*+"?|[^"{}]++')
+_NAME = r' ?"\w++": ?'
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_INTEGER = r"-?(?:0|[1-9]\d*+)(?=[,}])"
+# Anchored where the last match ended, so that it can never start inside a string.
+_NEXT_PLAIN_VALUE = (
+    rf'\G(?<before>[{{,]{_NAME}(?:null,{_NAME})*+)(?:(?<quote>"){_STRING_CONTENT}"|{_INTEGER})'
+)
 
 
-def parse_fields(value: str, types: Mapping[str, str]) -> str:
-    """A struct of the named members, plus ``_error``, which is set where syntax or a type is wrong."""
-    columns = "".join(f"`{name}` {sql_type}, " for name, sql_type in types.items())
-    return f"from_json({value}, '{columns}{ERROR_FIELD} STRING', {_STANDARD_JSON})"
+def parse_members(text: Column, members: StructType) -> Column:
+    """A struct of the named members and ``_error``, which is set if syntax or a type is wrong."""
+    with_error = StructType([*members, StructField(ERROR_FIELD, StringType())])
+    return F.from_json(text, with_error, _STANDARD_JSON)
 
 
-def is_lone_object(value: str) -> str:
+def is_lone_object(text: Column) -> Column:
     """For text whose first JSON value parses: whether that is an object with nothing after it."""
-    ends_at_only_brace = f"""
-        startswith({value}, '{{')
-        AND octet_length(substring_index({value}, '}}', 1)) = octet_length({value}) - 1"""
+    before_first_close = F.octet_length(F.substring_index(text, "}", 1))
+    is_flat = text.startswith("{") & (before_first_close == F.octet_length(text) - 1)
+
     # Once the outer object has closed, any further brace turns the depth into null.
-    final_depth = f"""
-        aggregate(split(substr(regexp_replace({value}, {_ALL_BUT_BRACES}, ''), 2), ''), 1,
-                  (depth, brace) -> if(depth > 0, depth + if(brace = '{{', 1, -1), NULL))"""
-    return f"({ends_at_only_brace} OR {value} RLIKE {_IN_BRACES} AND {final_depth} <=> 0)"
+    later_braces = F.split(F.substr(F.regexp_replace(text, _ALL_BUT_BRACES, ""), F.lit(2)), "")
+    final_depth = F.aggregate(
+        later_braces,
+        F.lit(1),
+        lambda depth, brace: F.when(depth > 0, depth + F.when(brace == "{", 1).otherwise(-1)),
+    )
+    return is_flat | (text.rlike(_IN_BRACES) & final_depth.eqNullSafe(0))
 
 
-def member_texts(value: str) -> str:
-    """The object's top-level values in order, in a form that ``member_type`` can classify.
+def skeleton(text: Column) -> Column:
+    """The text with its plain strings and integers zeroed, up to the first unusual member.
 
-    A space after every quote leaves the JSON as valid as it was, and marks its strings: they are
-    the only values that then start with a space. Null if the object does not parse.
+    It is as valid as the text and has the same names and types, but most messages share theirs.
     """
-    spaced = f"""replace({value}, '"', '" ')"""
-    return f"map_values(from_json({spaced}, 'MAP<STRING, STRING>', {_STANDARD_JSON}))"
-
-
-def member_type(member: str) -> str:
-    """For an element of ``member_texts``: null, string, array, object, boolean, integer or decimal."""
-    return f"""
-        CASE WHEN {member} IS NULL THEN 'null'
-             WHEN startswith({member}, ' ') THEN 'string'
-             WHEN startswith({member}, '[') THEN 'array'
-             WHEN startswith({member}, '{{') THEN 'object'
-             WHEN {member} IN ('true', 'false') THEN 'boolean'
-             WHEN contains({member}, '.') OR contains({member}, 'Infinity') THEN 'decimal'
-             ELSE 'integer'
-        END"""
+    return F.regexp_replace(text, _NEXT_PLAIN_VALUE, "${before}${quote}0${quote}")
+
+
+def member_types(text: Column) -> Column:
+    """The ``name`` and ``type`` of each member, in order; null unless the text is one object.
+
+    A type is ``null``, ``string``, ``array``, ``object``, ``boolean``, ``integer`` or ``decimal``.
+    """
+    # A space after every quote leaves JSON as valid as it was and marks its strings: they are the
+    # only values that then start with a space.
+    marked = F.from_json(F.regexp_replace(text, '"', '" '), "map<string, string>", _STANDARD_JSON)
+    members = F.zip_with(
+        F.json_object_keys(text),
+        F.map_values(marked),
+        lambda name, value: F.struct(name.alias("name"), _type_of_marked(value).alias("type")),
+    )
+    return F.when(is_lone_object(text), members)
+
+
+def _type_of_marked(value: Column) -> Column:
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?\d+\z"), "integer")
+        .otherwise("decimal")
+    )

@@ -4,26 +4,26 @@ Spark's CSV reader guesses at broken quoting and drops surplus fields. A damaged
 recognised and set aside instead, so lines are read as text and split here.
 """
 
-from hourlake.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^\t]*+'
-_WELL_QUOTED_LINE = text(rf"\A(?:{_FIELD})(?:\t(?:{_FIELD}))*+\z")
-_FIELD_AND_TAB = text(rf"({_FIELD})\t")
-_TAB = r"'\t'"
+_WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:\t(?:{_FIELD}))*+\z"
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The line's fields as an array, or null if its quoting is broken.
 
     A field that starts with a double quote must end with one, may hold tabs and doubles its inner
     quotes. Any other quote, and every backslash, is ordinary text.
     """
-    return f"""
-        CASE WHEN NOT contains({line}, '"') THEN split({line}, {_TAB})
-             WHEN {line} RLIKE {_WELL_QUOTED_LINE} THEN transform(
-                 regexp_extract_all({line} || {_TAB}, {_FIELD_AND_TAB}, 1),
-                 field -> if(startswith(field, '"'),
-                             replace(substr(field, 2, length(field) - 2), '""', '"'),
-                             field))
-        END"""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"({_FIELD})\t"), 1)
+    return F.when(~line.contains('"'), F.split(line, "\t")).when(
+        line.rlike(_WELL_QUOTED_LINE), F.transform(as_written, _unquoted)
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.regexp_replace(inside, '""', '"')).otherwise(field)

@@ -4,9 +4,12 @@ Each job fills a new location in one commit of a fixed name. Running it again co
 interrupted run and otherwise changes nothing.
 """
 
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hourlake.functions.actions import HAS_TIME
+from hourlake.functions.actions import action_time, has_time
 from hourlake.functions.clock import partition_keys, wall_clock_ms
 from hourlake.operators.enrich import product_lines, with_lookups
 from hourlake.schemas import EVENT_COLUMNS, PARTITION_KEYS
@@ -19,9 +22,10 @@ def write_in_zone(actions: DataFrame, zone: str, target: str) -> Lake:
     An hour that daylight saving skips has no partition, and one that it repeats has one. Actions
     without a usable time get null keys.
     """
-    local_ms = wall_clock_ms(f"if({HAS_TIME}, action_time_ms, NULL)", zone)
-    shifted = actions.selectExpr(*EVENT_COLUMNS, f"{local_ms} AS local_ms")
-    return _write(shifted.selectExpr(*EVENT_COLUMNS, *partition_keys("local_ms")), target, "local-time")
+    local_ms = wall_clock_ms(F.when(has_time(), action_time()), ZoneInfo(zone).key)
+    shifted = actions.withColumn("local_ms", local_ms)
+    rows = shifted.select(*EVENT_COLUMNS, *partition_keys(F.col("local_ms")))
+    return _write(rows, target, "local-time")
 
 
 def write_enriched(actions: DataFrame, cities: DataFrame, products: DataFrame, target: str) -> Lake:

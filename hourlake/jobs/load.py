@@ -3,17 +3,21 @@
 import json
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.frames import aggregate, cached
-from hourlake.operators.log_scan import IS_RECORD, rejected_lines, scan_lines
+from hourlake.operators.frames import cached
+from hourlake.operators.log_scan import records, rejected_lines, scan_lines
 from hourlake.operators.normalize import normalize
-from hourlake.schemas import BIGINT, REJECTED_LINES, STRING, schema_of
+from hourlake.schemas import BIGINT, PARTITION_KEYS, REJECTED_LINES, STRING, schema_of
+from hourlake.sinks.commits import Commit, new_commit_id
 from hourlake.sinks.lake import Lake
-from hourlake.sinks.table import META, Commit, ParquetTable, new_commit_id
+from hourlake.sinks.table import META, ParquetTable
 from hourlake.sources.logs import list_logs, number_lines, read_logs
 
 FILE_COUNTS = schema_of(file_name=STRING, dt=STRING, hr=STRING, row_count=BIGINT)
+# Bounds what one commit has to keep on the executors, and to redo after a failure.
+LOG_FILES_PER_COMMIT = 5000
 
 _LOADS = f"{META}/loads"
 
@@ -33,36 +37,38 @@ def land_lines(lines: DataFrame, lake: Lake, commit_id: str) -> Commit:
 
     Repeating the call with the same lines and ``commit_id`` does only what is still undone.
     """
-    with cached(normalize(scan_lines(lines))) as converted:
-        rows = to_lake_rows(converted.where(IS_RECORD), "file_name")
+    with cached(normalize(scan_lines(lines)).drop("date")) as converted:
+        rows = to_lake_rows(records(converted), "file_name")
         commit = lake.append(rows.drop("file_name"), commit_id)
         rejected_table(lake).append(rejected_lines(number_lines(converted)), commit_id)
-        counts = aggregate(rows, ["file_name", "dt", "hr"], "count(*) AS row_count")
+        counts = rows.groupBy("file_name", *PARTITION_KEYS).agg(F.count("*").alias("row_count"))
         file_counts_table(lake).append(counts, commit_id)
     return commit
 
 
-def load_logs(location: str, lake: Lake, files_per_commit: int = 5000) -> list[Commit]:
+def load_logs(
+    location: str, lake: Lake, files_per_commit: int = LOG_FILES_PER_COMMIT
+) -> list[Commit]:
     """Load those files of a folder or glob that this lake has not had yet, known by their path.
 
     The list of files in a commit is saved before any of them is read. A load that is run again
     therefore completes interrupted commits with the same files, and then adds only new ones.
     """
-    plans = {
+    files_by_commit = {
         name.removesuffix(".json"): json.loads(lake.folder.read_text(f"{_LOADS}/{name}"))
         for name in lake.folder.names(_LOADS)
     }
-    known = set().union(*plans.values())
+    known = set().union(*files_by_commit.values())
     new = [path for path in list_logs(lake.spark, location) if path not in known]
     for start in range(0, len(new), files_per_commit):
-        commit_id = new_commit_id("load")
-        plans[commit_id] = new[start : start + files_per_commit]
-        lake.folder.write_once(f"{_LOADS}/{commit_id}.json", json.dumps(plans[commit_id]))
+        commit_id, paths = new_commit_id("load"), new[start : start + files_per_commit]
+        lake.folder.write_once(f"{_LOADS}/{commit_id}.json", json.dumps(paths))
+        files_by_commit[commit_id] = paths
 
     # The file counts are the last thing that a commit writes.
     done = set(file_counts_table(lake).commit_ids())
     return [
         land_lines(read_logs(lake.spark, paths), lake, commit_id)
-        for commit_id, paths in plans.items()
+        for commit_id, paths in files_by_commit.items()
         if commit_id not in done
     ]

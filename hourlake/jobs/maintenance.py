@@ -1,58 +1,23 @@
-"""Upkeep of a lake: compaction, deduplication, refiling and expiry.
+"""Mending a lake: deduplication, refiling and expiry.
 
 Each job works on the files that it finds when it starts, so ingestion may go on beside it. It can
-be stopped at any point and run again, and a second run changes nothing. Run one of them at a time.
-Where a job takes ``between``, a first and last hour, it looks at no other partition.
+be stopped at any point and run again, and a second run changes nothing. Run one of them, or a
+compaction, at a time. Where a job takes ``between``, it looks at no other hours.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.functions.actions import action_time
 from hourlake.functions.clock import partition_keys
-from hourlake.operators.frames import aggregate, broadcast_if_few, small_frame
-from hourlake.schemas import INT, PARTITION_KEYS, STRING, schema_of
+from hourlake.operators.etl import under_true_hour
+from hourlake.operators.frames import broadcast_if_few, small_frame
+from hourlake.schemas import PARTITION_KEYS, STRING, schema_of
 from hourlake.session import cut_lineage, save_working_copy
-from hourlake.sinks.lake import Hour, Lake
-from hourlake.sinks.table import Commit, DataFile
-from hourlake.sources.files import FILE_NAME
-
-HourRange = tuple[Hour, Hour]
-
-_FILE_TASKS = schema_of(file_dt=STRING, file_hr=STRING, file_name=STRING, task=INT)
-
-
-def compact(lake: Lake, between: HourRange | None = None, merges_per_commit: int = 5000) -> list[Commit]:
-    """Merge each partition's small files into files of about the lake's size limit.
-
-    Files that are already large are left alone. Small files shrink when they are merged, so the
-    results are merged in turn until no two files of a partition fit into one.
-    """
-    files, commits = set(_files(lake, between)), []
-    while merges := plan_merges(files, lake.max_file_bytes):
-        file_count = len(files)
-        for start in range(0, len(merges), merges_per_commit):
-            commit = _merge_files(lake, merges[start : start + merges_per_commit])
-            files = files.difference(commit.retired).union(commit.added)
-            commits.append(commit)
-        if len(files) >= file_count:
-            break
-    return commits
-
-
-def plan_merges(files: Iterable[DataFile], max_bytes: int) -> list[list[DataFile]]:
-    """Groups of two or more files of a partition that fit in ``max_bytes``, smallest files first."""
-    groups, open_group, used = [], {}, defaultdict(int)
-    for file in sorted(files, key=lambda file: (file.size, file.path)):
-        if file.folder not in open_group or used[file.folder] + file.size > max_bytes:
-            open_group[file.folder], used[file.folder] = [], 0
-            groups.append(open_group[file.folder])
-        open_group[file.folder].append(file)
-        used[file.folder] += file.size
-    return [group for group in groups if len(group) > 1]
+from hourlake.sinks.commits import Commit
+from hourlake.sinks.lake import HourRange, Lake
 
 
 def deduplicate(lake: Lake, between: HourRange | None = None) -> DataFrame:
@@ -60,18 +25,22 @@ def deduplicate(lake: Lake, between: HourRange | None = None) -> DataFrame:
 
     Returns the kept rows, each with the ``copy_count`` that it had.
     """
-    files = _files(lake, between)
-    kept = save_working_copy(
-        aggregate(lake.read_files(files), lake.schema.names, "count(*) AS copy_count"), "distinct-rows"
-    )
-    with_repeats = aggregate(kept, PARTITION_KEYS, "count(*) AS kept", "max(copy_count) AS copies")
-    repeating = {(row.dt, row.hr): row.kept for row in with_repeats.where("copies > 1").collect()}
+    files = lake.settled_files(between)
+    equal_rows = lake.read_files(files).groupBy(*lake.schema.names)
+    kept = save_working_copy(equal_rows.agg(F.count("*").alias("copy_count")), "distinct-rows")
+
+    by_hour = kept.groupBy(*PARTITION_KEYS).agg(F.count("*"), F.max("copy_count")).collect()
+    repeating = {(dt, hr): kept_rows for dt, hr, kept_rows, copies in by_hour if copies > 1}
     if repeating:
         hours = small_frame(lake.spark, repeating, schema_of(day=STRING, hour=STRING))
-        in_hours = F.expr("dt <=> day AND hr <=> hour")
+        in_hours = [F.col("dt").eqNullSafe(F.col("day")), F.col("hr").eqNullSafe(F.col("hour"))]
         rows = kept.join(broadcast_if_few(hours, len(repeating)), in_hours, "left_semi")
-        replaced = [file for file in files if file.partition in repeating]
-        lake.replace(replaced, lake.balanced(rows.drop("copy_count")), sum(repeating.values()), "dedup")
+        lake.replace(
+            [file for file in files if file.partition in repeating],
+            lake.balanced(rows.drop("copy_count")),
+            expected_rows=sum(repeating.values()),
+            purpose="deduplicate",
+        )
     return kept
 
 
@@ -81,19 +50,22 @@ def refile(lake: Lake, between: HourRange | None = None) -> DataFrame:
     Only files that hold such rows are rewritten. Returns the moves: ``from_dt``, ``from_hr``, the
     true ``dt`` and ``hr``, and ``row_count``.
     """
-    files = _files(lake, between)
-    true_keys = partition_keys("action_time_ms")
-    move = ["from_dt", "from_hr", *PARTITION_KEYS]
-    placed = lake.read_files(files).selectExpr(
-        "input_file_name() AS file", "dt AS from_dt", "hr AS from_hr", *true_keys
+    files = lake.settled_files(between)
+    placed = lake.read_files(files).select(
+        F.col("dt").alias("from_dt"),
+        F.col("hr").alias("from_hr"),
+        *partition_keys(action_time()),
+        F.input_file_name().alias("file"),
     )
-    misfiled = placed.where("NOT (from_dt <=> dt AND from_hr <=> hr)")
-    moves = cut_lineage(aggregate(misfiled, ["file", *move], "count(*) AS row_count"))
-    paths = {lake.path_of(row.file) for row in moves.select("file").distinct().collect()}
+    stays = F.col("from_dt").eqNullSafe(F.col("dt")) & F.col("from_hr").eqNullSafe(F.col("hr"))
+    moves = cut_lineage(placed.where(~stays).groupBy(*placed.columns).count())
+
+    paths = {lake.path_of(uri) for (uri,) in moves.select("file").distinct().collect()}
     if affected := [file for file in files if file.path in paths]:
-        rows = lake.read_files(affected).drop(*PARTITION_KEYS).selectExpr("*", *true_keys)
-        lake.replace(affected, lake.balanced(rows), sum(file.rows for file in affected), "refile")
-    return aggregate(moves, move, "sum(row_count) AS row_count")
+        rows = lake.balanced(under_true_hour(lake.read_files(affected)))
+        lake.replace(affected, rows, sum(file.rows for file in affected), "refile")
+    by_move = moves.groupBy("from_dt", "from_hr", *PARTITION_KEYS)
+    return by_move.agg(F.sum("count").alias("row_count"))
 
 
 def expire(lake: Lake, cutoff: str) -> Commit | None:
@@ -106,25 +78,3 @@ def expire(lake: Lake, cutoff: str) -> Commit | None:
     expired = lake.partitions(lambda dt: dt is not None and dt < first_kept)
     files = lake.files(list(expired.values()))
     return lake.retire(files, "expire") if files else None
-
-
-def _files(lake: Lake, between: HourRange | None) -> list[DataFile]:
-    lake.recover()
-    return lake.files(list(lake.partitions_between(*between).values())) if between else lake.files()
-
-
-def _merge_files(lake: Lake, merges: Sequence[Sequence[DataFile]]) -> Commit:
-    """Rewrite each group of files as one file, by sending its rows to a task of its own."""
-    files = [file for group in merges for file in group]
-    tasks = (
-        (*file.partition, file.name, task) for task, group in enumerate(merges) for file in group
-    )
-    is_its_file = F.expr("dt <=> file_dt AND hr <=> file_hr AND source = file_name")
-    rows = (
-        lake.read_files(files)
-        .selectExpr("*", f"{FILE_NAME} AS source")
-        .join(broadcast_if_few(small_frame(lake.spark, tasks, _FILE_TASKS), len(files)), is_its_file)
-        .repartitionById(len(merges), "task")
-        .select(*lake.schema.names)
-    )
-    return lake.replace(files, rows, sum(file.rows for file in files), "compact")

@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hourlake.functions.clock import partition_keys
-from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.frames import BROADCAST_ROW_LIMIT, aggregate, cached
+from hourlake.functions.actions import action_time
+from hourlake.operators.etl import to_lake_rows, under_true_hour
+from hourlake.operators.frames import are_few, cached
 from hourlake.operators.log_scan import records, scan_lines
 from hourlake.operators.normalize import normalize
 from hourlake.schemas import EVENT_COLUMNS, PARTITION_KEYS
+from hourlake.sinks.commits import Commit, new_commit_id
 from hourlake.sinks.lake import Hour, Lake
-from hourlake.sinks.table import Commit, new_commit_id
 
 # Beyond this many time ranges, the closest are joined so that the filter stays cheap.
 _MAX_TIME_RANGES = 12
@@ -27,60 +27,68 @@ def merge_new_events(
     Stored rows are never touched. They are looked for by their time, which Parquet's statistics
     narrow to few row groups, so a copy is found even under a wrong hour. With ``trust_partitions``
     only the hours of ``rows`` are looked at, which spares listing the rest of the lake.
+
+    ``rows`` is read up to three times, so cache it if it is costly to compute.
     """
     commit_id = commit_id or new_commit_id("merge")
     lake.recover()
-    if commit := lake.finish(commit_id):
-        return commit
-    with cached(rows):
-        hours = aggregate(
-            rows,
-            PARTITION_KEYS,
-            "count(*) AS row_count",
-            "min(action_time_ms) AS first",
-            "max(action_time_ms) AS last",
-        ).collect()
-        if trust_partitions:
-            stored = lake.read_hours([Hour(hour.dt, hour.hr) for hour in hours])
-        else:
-            stored = lake.read()
-        nearby = stored.where(_in_times_of(hours))
-        return lake.append(missing_events(rows, nearby, sum(h.row_count for h in hours)), commit_id)
+    if earlier := lake.finish(commit_id):
+        return earlier
+
+    by_hour = rows.groupBy(*PARTITION_KEYS).agg(
+        F.count("*").alias("row_count"),
+        F.min(action_time()).alias("first"),
+        F.max(action_time()).alias("last"),
+    )
+    hours = by_hour.collect()
+    if trust_partitions:
+        stored = lake.read_hours([Hour(hour.dt, hour.hr) for hour in hours])
+    else:
+        stored = lake.read()
+    row_count = sum(hour.row_count for hour in hours)
+    return lake.append(missing_events(rows, stored.where(_in_times_of(hours)), row_count), commit_id)
 
 
 def backfill(lines: DataFrame, lake: Lake) -> Commit:
     """Close holes in the lake from the original log lines."""
-    rows = to_lake_rows(normalize(records(scan_lines(lines))))
-    return merge_new_events(rows, lake, new_commit_id("backfill"))
+    with cached(to_lake_rows(normalize(records(scan_lines(lines))))) as rows:
+        return merge_new_events(rows, lake, new_commit_id("backfill"))
 
 
 def missing_events(rows: DataFrame, stored: DataFrame, row_count: int) -> DataFrame:
-    """One lake row for each event that is among ``rows`` but not among ``stored``.
+    """One lake row for each event that is among the ``row_count`` rows but not among ``stored``.
 
     Both sides go through one grouping, which treats nulls as equal and collapses copies before the
     shuffle, so even an event with millions of copies burdens no single task.
     """
-    events, known = rows.select(*EVENT_COLUMNS), stored.select(*EVENT_COLUMNS)
-    if row_count <= BROADCAST_ROW_LIMIT:
+    if are_few(row_count):
         # A small batch is compared with far more stored rows; few of them need to be shuffled.
         event_hash = F.xxhash64(*EVENT_COLUMNS)
-        hashes = F.broadcast(events.select(event_hash.alias("batch_hash")))
-        known = known.join(hashes, event_hash == F.col("batch_hash"), "left_semi")
-    both = events.selectExpr("*", "false AS known").unionByName(known.selectExpr("*", "true AS known"))
-    new = aggregate(both, EVENT_COLUMNS, "max(known) AS known").where("NOT known")
-    return new.selectExpr(*EVENT_COLUMNS, *partition_keys("action_time_ms"))
+        hashes = F.broadcast(rows.select(event_hash.alias("batch_hash")))
+        stored = stored.join(hashes, event_hash == F.col("batch_hash"), "left_semi")
+    events = (
+        rows.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy(*EVENT_COLUMNS)
+        .agg(F.max("is_stored").alias("is_stored"))
+    )
+    return under_true_hour(events.where(~F.col("is_stored")))
+
+
+def covering_ranges(spans: Sequence[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that together hold all ``spans``, parted at the widest gaps."""
+    if not spans:
+        return []
+    spans = sorted(spans)
+    widest_first = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = [0, *sorted(widest_first[: most - 1]), len(spans)]
+    return [(spans[a][0], max(last for _, last in spans[a:b])) for a, b in pairwise(cuts)]
 
 
-def _in_times_of(hours: Sequence[Row]) -> str:
+def _in_times_of(hours: Sequence[Row]) -> Column:
     """A filter that keeps at least every time between each hour's ``first`` and ``last``."""
-    spans = sorted((hour.first, hour.last) for hour in hours if hour.first is not None)
-    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
-    cuts = [0, *sorted(by_gap[: _MAX_TIME_RANGES - 1]), len(spans)] if spans else []
-    conditions = [
-        f"action_time_ms >= {spans[start][0]}L "
-        f"AND action_time_ms <= {max(last for _, last in spans[start:end])}L"
-        for start, end in pairwise(cuts)
-    ]
-    if any(hour.dt is None for hour in hours):
-        conditions.append("action_time_ms IS NULL")
-    return " OR ".join(conditions) or "false"
+    spans = [(hour.first, hour.last) for hour in hours if hour.first is not None]
+    wanted = action_time().isNull() if any(hour.dt is None for hour in hours) else F.lit(False)
+    for first, last in covering_ranges(spans, _MAX_TIME_RANGES):
+        wanted |= action_time().between(first, last)
+    return wanted

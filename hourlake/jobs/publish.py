@@ -1,20 +1,31 @@
 """The producer: log lines in, JSON messages out, and an account of every line."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.functions.clock import DAY_MS
-from hourlake.operators.frames import aggregate, cached
-from hourlake.operators.log_scan import IS_BLANK, IS_RECORD, IS_REJECTED, rejected_lines, scan_lines
+from hourlake.operators.etl import to_actions
+from hourlake.operators.frames import cached
+from hourlake.operators.log_scan import (
+    is_blank,
+    is_record,
+    is_rejected,
+    records,
+    rejected_lines,
+    scan_lines,
+)
 from hourlake.operators.normalize import normalize
 from hourlake.operators.wire import encode
 from hourlake.schemas import BAD_TIME_MS, BIGINT, NO_ID, REJECTED_LINES, STRING, schema_of
-from hourlake.sinks.table import ParquetTable, RowCountError, new_commit_id
+from hourlake.sinks.commits import new_commit_id
+from hourlake.sinks.table import ParquetTable, RowCountError
 from hourlake.sources.logs import number_lines, read_logs
 from hourlake.sources.topics import Topic
 
+log = logging.getLogger(__name__)
+
 DELIVERIES = schema_of(
     file_name=STRING,
     line_count=BIGINT,
@@ -56,40 +67,36 @@ class Producer:
         return self.publish_lines(read_logs(self.spark, location))
 
     def publish_lines(self, lines: DataFrame, run_id: str | None = None) -> Delivery:
-        """Publish one message per record. The account is written only once the topic has them all."""
+        """Publish one message per record. The account is written once the topic has them all."""
         run_id = run_id or new_commit_id("publish")
         with cached(normalize(scan_lines(lines))) as converted:
-            sent = self.topic.publish(encode(converted.where(IS_RECORD)), run_id)
-            if sent != (records := converted.where(IS_RECORD).count()):
-                raise RowCountError(f"{run_id} has {records} records, but {sent} were delivered")
-            failed = self.rejected.append(rejected_lines(number_lines(converted)), run_id)
+            actions = records(converted)
+            sent = self.topic.publish(encode(actions), run_id)
+            if sent != (expected := actions.count()):
+                raise RowCountError(f"{run_id} has {expected} records, but {sent} were delivered")
+            rejected = rejected_lines(number_lines(converted))
+            failed = self.rejected.append(rejected, run_id).rows_added
             account = self.deliveries.append(_account(converted, run_id), run_id)
-        return Delivery(sent, failed.rows_added, self.deliveries.read_files(account.added))
+        log.info("%s: %d records sent, %d lines failed", run_id, sent, failed)
+        return Delivery(sent, failed, self.deliveries.read_files(account.added))
 
 
 def republish(lake_rows: DataFrame, topic: Topic) -> int:
-    """Send landed rows to a topic again, to give a new consumer history. Returns their number.
-
-    The lake does not keep the ``date`` field, so it is rebuilt as the action's UTC midnight. For a
-    null or negative time it repeats that time.
-    """
-    actions = lake_rows.withColumnRenamed("action_time_ms", "action_time").selectExpr(
-        "*", f"action_time - if(action_time >= 0, action_time % {DAY_MS}, 0) AS date"
-    )
-    return topic.publish(encode(actions), new_commit_id("republish"))
+    """Send landed rows to a topic again, to give a new consumer history. Returns their number."""
+    return topic.publish(encode(to_actions(lake_rows)), new_commit_id("republish"))
 
 
 def _account(converted: DataFrame, run_id: str) -> DataFrame:
-    readable_time = f"if({IS_RECORD} AND action_time != {BAD_TIME_MS}, action_time, NULL)"
-    return aggregate(
-        converted,
-        ["file_name"],
-        "count(*) AS line_count",
-        f"count_if({IS_BLANK}) AS skipped_count",
-        f"count_if({IS_REJECTED}) AS failed_count",
-        f"count_if({IS_RECORD}) AS sent_count",
-        f"count_if({IS_RECORD} AND action_time = {BAD_TIME_MS}) AS bad_time_count",
-        f"count_if({IS_RECORD} AND user_id = {NO_ID}) AS no_user_count",
-        f"min({readable_time}) AS first_time_ms",
-        f"max({readable_time}) AS last_time_ms",
-    ).withColumn("run_id", F.lit(run_id))
+    time, user = F.when(is_record(), F.col("action_time")), F.when(is_record(), F.col("user_id"))
+    readable_time = F.nullif(time, F.lit(BAD_TIME_MS))
+    return converted.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_blank()).alias("skipped_count"),
+        F.count_if(is_rejected()).alias("failed_count"),
+        F.count_if(is_record()).alias("sent_count"),
+        F.count_if(time == BAD_TIME_MS).alias("bad_time_count"),
+        F.count_if(user == NO_ID).alias("no_user_count"),
+        F.min(readable_time).alias("first_time_ms"),
+        F.max(readable_time).alias("last_time_ms"),
+        F.lit(run_id).alias("run_id"),
+    )

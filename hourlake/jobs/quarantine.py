@@ -1,14 +1,16 @@
 """The malformed messages that ingestion sets aside, and their rescue."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourlake.operators.etl import to_lake_rows
 from hourlake.operators.frames import cached
 from hourlake.operators.wire import repair
 from hourlake.schemas import BIGINT, INT, LAKE, MESSAGES, TIMESTAMP, schema_of
+from hourlake.sinks.commits import new_commit_id
 from hourlake.sinks.lake import Lake
-from hourlake.sinks.table import ParquetTable, new_commit_id
+from hourlake.sinks.table import ParquetTable
 
 _MESSAGE_ID = ["partition_id", "msg_offset", "sent_at"]
 _REPAIR = schema_of(partition_id=BIGINT, msg_offset=BIGINT, sent_at=TIMESTAMP, repaired_fields=INT)
@@ -35,14 +37,22 @@ def repair_quarantine(lake: Lake) -> DataFrame:
     repairs.recover()
     files = quarantine.files()
     with cached(repair(quarantine.read_files(files).distinct())) as attempts:
-        rescued = attempts.where("repaired_fields IS NOT NULL")
-        new = rescued.join(repairs.read(), _MESSAGE_ID, "left_anti")
-        recorded = repairs.append(to_lake_rows(new, *_REPAIR.names), new_commit_id("repair"))
-        for commit_id in repairs.commit_ids():
-            if not lake.finish(commit_id):
-                lake.append(repairs.read_added([commit_id]).select(*LAKE.names), commit_id)
-
-        beyond_repair = attempts.where("repaired_fields IS NULL").select(*MESSAGES.names)
+        rescued = (
+            attempts.where(F.col("misfits").isNotNull())
+            .join(repairs.read(), _MESSAGE_ID, "left_anti")
+            .withColumn("repaired_fields", F.size("misfits"))
+        )
+        recorded = repairs.append(to_lake_rows(rescued, *_REPAIR.names), new_commit_id("repair"))
+        _land_recorded(repairs, lake)
+
+        beyond_repair = attempts.where(F.col("misfits").isNull()).select(*MESSAGES.names)
         if (kept := beyond_repair.count()) < sum(file.rows for file in files):
             quarantine.replace(files, quarantine.balanced(beyond_repair), kept, "repair")
     return repairs.read_files(recorded.added)
+
+
+def _land_recorded(repairs: ParquetTable, lake: Lake) -> None:
+    """Give each commit of repairs its namesake in the lake, unless it has one."""
+    for commit_id in repairs.commit_ids():
+        if not lake.finish(commit_id):
+            lake.append(repairs.read_added([commit_id]).select(*LAKE.names), commit_id)

@@ -2,25 +2,21 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hourlake.functions.actions import IN_SESSION_TIMELINE, KINDS, KNOWN_USER
-from hourlake.functions.clock import HOUR_MS, MINUTE_MS, epoch_ms
-from hourlake.operators.frames import aggregate
-from hourlake.operators.sequences import TIME_SLICE_MS, with_key_totals
+from hourlake.functions.actions import action_time, in_session_timeline, kind_tests, known_user
+from hourlake.functions.clock import MINUTE_MS, epoch_ms
+from hourlake.operators.frames import tasks_for
+from hourlake.operators.salting import with_key_totals
+from hourlake.schemas import NO_ID
 from hourlake.session import cut_lineage
 
-# A user's record starts as if they had had this many sessions, one in ten of them paid.
+# A user's record starts as if they had had this many sessions and paid in this share of them.
 _PRIOR_SESSIONS = 3
-
-_FEATURES = {
-    "actions": "log1p(actions)",
-    "searches": "log1p(search_count)",
-    "clicks": "log1p(click_count)",
-    "has_ordered": "DOUBLE(order_count > 0)",
-    "has_open_order": "DOUBLE(order_count > payment_count)",
-    "user_pay_rate": f"ln((other_paid + 0.1D * {_PRIOR_SESSIONS}) / (other_sessions + {_PRIOR_SESSIONS}))",
-}
+_PRIOR_PAY_RATE = 0.1
+# Rounding drops the noise that the order of a distributed sum leaves, so that reruns agree.
+_WEIGHT_DECIMALS = 6
 
 
 def score_sessions(actions: DataFrame, cutoff: str, opening_ms: int = MINUTE_MS) -> DataFrame:
@@ -29,51 +25,62 @@ def score_sessions(actions: DataFrame, cutoff: str, opening_ms: int = MINUTE_MS)
     The score is the predicted chance of a payment after the session's opening. It depends only on
     that opening and on rows before ``cutoff``, so ``paid`` can be used to evaluate it.
     """
-    sessions = cut_lineage(_sessions(actions, epoch_ms(cutoff), opening_ms))
-    examples = _with_user_record(sessions).selectExpr(
-        "session_id", "paid", "training", *(f"{value} AS {name}" for name, value in _FEATURES.items())
+    sessions = _with_user_record(cut_lineage(_sessions(actions, epoch_ms(cutoff), opening_ms)))
+    features = {
+        "actions": F.log1p("row_count"),
+        "searches": F.log1p("search_count"),
+        "clicks": F.log1p("click_count"),
+        "has_ordered": (F.col("order_count") > 0).cast("double"),
+        "has_open_order": (F.col("order_count") > F.col("payment_count")).cast("double"),
+        "user_record": F.log("user_pay_rate"),
+    }
+    examples = cut_lineage(
+        sessions.withColumns(features).select("session_id", "paid", "training", *features)
     )
-    examples = cut_lineage(examples)
-    score = _fit(examples.where("training"))
-    return examples.where("NOT training").selectExpr("session_id", "paid", f"{score} AS score")
+    score = _fit(examples.where("training"), list(features))
+    return examples.where(~F.col("training")).select("session_id", "paid", score.alias("score"))
 
 
 def _sessions(actions: DataFrame, cutoff_ms: int, opening_ms: int) -> DataFrame:
     """One row per session: what its opening holds and how it ends, as far as may be known."""
-    kinds = (f"{condition} AS is_{kind}" for kind, condition in KINDS.items())
-    rows = actions.where(IN_SESSION_TIMELINE).selectExpr("session_id", "action_time_ms", "user_id", *kinds)
-    start = {"start_ms": ("min", "action_time_ms")}
-    visible = (
-        with_key_totals(rows, "session_id", "action_time_ms", TIME_SLICE_MS, start)
-        .where(f"start_ms >= {cutoff_ms} OR action_time_ms < {cutoff_ms}")
-        .selectExpr("*", f"action_time_ms - start_ms < {opening_ms} AS opening")
-    )
-    return aggregate(
-        visible,
-        ["session_id", "start_ms", f"start_ms < {cutoff_ms} AS training"],
-        "max(is_payment AND NOT opening) AS paid",
-        f"coalesce(min({KNOWN_USER}) FILTER (WHERE opening), -1) AS user_id",
-        "count_if(opening) AS actions",
-        *(f"count_if(opening AND is_{kind}) AS {kind}_count" for kind in KINDS),
+    kinds = kind_tests()
+    timeline = actions.where(in_session_timeline()).withColumns(kinds)
+    training = F.col("start_ms") < cutoff_ms
+    opening = action_time() - F.col("start_ms") < opening_ms
+    return (
+        with_key_totals(timeline, ["session_id"], F.min(action_time()).alias("start_ms"))
+        .where(~training | (action_time() < cutoff_ms))
+        .groupBy("session_id", training.alias("training"))
+        .agg(
+            F.max(F.col("payment") & ~opening).alias("paid"),
+            F.coalesce(F.min(F.when(opening, known_user())), F.lit(NO_ID)).alias("user_id"),
+            F.count_if(opening).alias("row_count"),
+            *(F.count_if(opening & F.col(kind)).alias(f"{kind}_count") for kind in kinds),
+        )
     )
 
 
 def _with_user_record(sessions: DataFrame) -> DataFrame:
-    """Add how many other training sessions the user has had, and how many of those paid."""
-    own = {"sessions": "INT(training AND user_id >= 0)", "paid": "INT(training AND user_id >= 0 AND paid)"}
-    totals = {f"user_{name}": ("sum", value) for name, value in own.items()}
-    return with_key_totals(sessions, "user_id", "start_ms", HOUR_MS, totals).selectExpr(
-        "*", *(f"user_{name} - {value} AS other_{name}" for name, value in own.items())
-    )
+    """Add ``user_pay_rate``, the share of the user's other training sessions that paid."""
+    counts = (F.col("training") & (F.col("user_id") != NO_ID)).cast("int")
+    pays = counts * F.col("paid").cast("int")
+    other_sessions = F.col("user_sessions") - counts + _PRIOR_SESSIONS
+    other_paid = F.col("user_paid") - pays + _PRIOR_SESSIONS * _PRIOR_PAY_RATE
+    return with_key_totals(
+        sessions, ["user_id"], F.sum(counts).alias("user_sessions"), F.sum(pays).alias("user_paid")
+    ).withColumn("user_pay_rate", other_paid / other_sessions)
 
 
-def _fit(examples: DataFrame) -> str:
-    """The fitted model, as a SQL expression over the feature columns."""
-    sessions, paid = examples.selectExpr("count(*)", "count_if(paid)").first()
+def _fit(examples: DataFrame, features: list[str]) -> Column:
+    """The fitted model, as an expression over the feature columns."""
+    sessions, paid = examples.agg(F.count("*"), F.count_if("paid")).first()
     if paid in (0, sessions):
-        return f"{(paid + 1) / (sessions + 2)}D"
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=0.001).fit(vectors.selectExpr("features", "DOUBLE(paid) AS label"))
-    # Six decimals drop the noise that the order of a distributed sum leaves, so reruns agree.
-    terms = (f"({weight:.6f}D) * {name}" for name, weight in zip(_FEATURES, model.coefficients.toArray()))
-    return f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))"
+        return F.lit((paid + 1) / (sessions + 2))
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    labelled = vectors.select("features", F.col("paid").cast("double").alias("label"))
+    model = LogisticRegression(regParam=0.001).fit(labelled.coalesce(tasks_for(sessions)))
+
+    log_odds = F.lit(round(model.intercept, _WEIGHT_DECIMALS))
+    for name, weight in zip(features, model.coefficients.toArray().tolist(), strict=True):
+        log_odds += F.col(name) * round(weight, _WEIGHT_DECIMALS)
+    return 1 / (1 + F.exp(-log_odds))

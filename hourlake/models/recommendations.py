@@ -6,11 +6,12 @@ it, on whichever shelf gives more.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hourlake.functions.actions import HAS_TIME, HAS_USER, IS_CLICK
+from hourlake.functions.actions import happened_between, has_user, is_click
 from hourlake.functions.clock import epoch_ms
-from hourlake.operators.frames import aggregate, broadcast_if_few, settled
 from hourlake.operators.ranking import top_per_group
+from hourlake.operators.salting import look_up
 from hourlake.session import cut_lineage
 
 _WHOLE_SHOP = -1
@@ -20,58 +21,66 @@ _WHOLE_SHOP_INTEREST = 4
 
 
 def recommend(actions: DataFrame, cutoff: str, per_user: int = 10) -> DataFrame:
-    """For each user with clicks before ``cutoff``, the best products that they have not clicked.
+    """For each user with clicks before ``cutoff``, the best products that they have not clicked."""
+    category = F.when(F.col("click_category_id") >= 0, F.col("click_category_id"))
+    seen = cut_lineage(
+        actions.where(has_user() & is_click() & happened_between(0, epoch_ms(cutoff)))
+        .groupBy("user_id", F.col("click_product_id").cast("bigint").alias("product_id"))
+        .agg(F.max(category.otherwise(_NO_CATEGORY)).alias("category"))
+    )
+    unseen = (
+        _offers(seen, per_user)
+        .unionByName(seen, allowMissingColumns=True)
+        .groupBy("user_id", "product_id")
+        .agg(F.max("score").alias("score"), F.count("category").alias("times_seen"))
+        .where(F.col("times_seen") == 0)
+    )
+    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], per_user)
+    return best.select("user_id", "place", "product_id", "score")
+
+
+def _offers(seen: DataFrame, per_user: int) -> DataFrame:
+    """Scored products per user, among which their best unseen ones are sure to be.
 
     Users are not paired with all products. A user who has clicked ``n`` products of a shelf finds
     its best unseen ones among the first ``n + per_user``, so only those are scored.
     """
-    training = actions.where(f"{HAS_USER} AND {IS_CLICK} AND {HAS_TIME} AND action_time_ms < {epoch_ms(cutoff)}")
-    seen = cut_lineage(
-        aggregate(
-            training,
-            ["user_id", "BIGINT(click_product_id) AS product_id"],
-            f"max(if(click_category_id >= 0, click_category_id, {_NO_CATEGORY})) AS category",
-        )
+    products = cut_lineage(_products(seen))
+    clicked = look_up(seen.drop("category"), products, ["product_id"], products.count())
+    interests = cut_lineage(
+        _on_shelves(clicked).groupBy("user_id", "shelf").agg(F.count("*").alias("clicked"))
     )
-    products, product_count = settled(_products(seen))
-    both_shelves = f"explode(array(category, {_WHOLE_SHOP})) AS shelf"
-
-    clicked = seen.drop("category").join(broadcast_if_few(products, product_count), "product_id")
-    interests, _ = settled(aggregate(clicked.selectExpr("user_id", both_shelves), ["user_id", "shelf"], "count(*) AS clicked"))
-    deepest = interests.selectExpr(f"coalesce(max(clicked), 0) + {per_user:d}").first()[0]
-    shelves, spot_count = settled(_shelves(products.selectExpr("product_id", "users", both_shelves), deepest))
-
-    spots = interests.selectExpr(
-        "user_id",
-        "shelf",
-        f"if(shelf = {_WHOLE_SHOP}, {_WHOLE_SHOP_INTEREST}, clicked) AS interest",
-        f"explode(sequence(1, INT(clicked) + {per_user:d})) AS spot",
-    )
-    offers = spots.join(broadcast_if_few(shelves, spot_count), ["shelf", "spot"]).selectExpr(
-        "user_id", "product_id", "interest * share AS score", "false AS seen"
-    )
-    scored = aggregate(
-        offers.union(seen.selectExpr("user_id", "product_id", "0D", "true")),
-        ["user_id", "product_id"],
-        "max(score) AS score",
-        "max(seen) AS seen",
+    deepest = (interests.agg(F.max("clicked")).first()[0] or 0) + per_user
+    shelves = cut_lineage(_shelf_fronts(_on_shelves(products), deepest))
+
+    reach = F.sequence(F.lit(1), F.col("clicked").cast("int") + per_user)
+    spots = interests.withColumn("spot", F.explode(reach))
+    interest = F.when(F.col("shelf") == _WHOLE_SHOP, _WHOLE_SHOP_INTEREST).otherwise(F.col("clicked"))
+    return (
+        look_up(spots, shelves, ["shelf", "spot"], shelves.count())
+        .where(F.col("product_id").isNotNull())
+        .select("user_id", "product_id", (interest * F.col("share")).alias("score"))
     )
-    best = top_per_group(scored.where("NOT seen"), ["user_id"], "score DESC, product_id", per_user)
-    return best.select("user_id", "place", "product_id", "score")
 
 
 def _products(seen: DataFrame) -> DataFrame:
     """Each product's distinct ``users`` and the ``category`` that most of them clicked it in."""
-    return aggregate(
-        aggregate(seen, ["product_id", "category"], "count(*) AS users"),
-        ["product_id"],
-        "sum(users) AS users",
-        "max(struct(users, category)).category AS category",
+    by_category = seen.groupBy("product_id", "category").agg(F.count("*").alias("users"))
+    return by_category.groupBy("product_id").agg(
+        F.sum("users").alias("users"),
+        F.max(F.struct("users", "category"))["category"].alias("category"),
     )
 
 
-def _shelves(placed: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` products of each shelf, with their ``spot`` and ``share`` of its users."""
-    totals = aggregate(placed, ["shelf"], "sum(users) AS shelf_users")
-    front = top_per_group(placed, ["shelf"], "users DESC, product_id", depth).join(totals, "shelf")
-    return front.selectExpr("shelf", "place AS spot", "product_id", "users / shelf_users AS share")
+def _on_shelves(products: DataFrame) -> DataFrame:
+    return products.withColumn("shelf", F.explode(F.array("category", F.lit(_WHOLE_SHOP))))
+
+
+def _shelf_fronts(placed: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` products of each shelf, with their ``spot`` and ``share`` of its use."""
+    totals = placed.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
+    fronts = top_per_group(placed, ["shelf"], [F.desc("users"), "product_id"], depth)
+    share = F.col("users") / F.col("shelf_users")
+    return fronts.join(totals, "shelf").select(
+        "shelf", F.col("place").alias("spot"), "product_id", share.alias("share")
+    )

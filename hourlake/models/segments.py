@@ -3,9 +3,10 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hourlake.functions.actions import HAS_USER, KINDS
-from hourlake.operators.frames import aggregate, cached, settled
+from hourlake.functions.actions import KINDS, has_user, kind_tests
+from hourlake.operators.frames import cached, tasks_for
 from hourlake.session import cut_lineage
 
 _SHARES = [f"{kind}_share" for kind in KINDS]
@@ -19,24 +20,22 @@ def segment_users(actions: DataFrame, segments: int = 3, attempts: int = 3) -> D
     The centres are fitted to the weighted means of small grid cells, so every user counts while an
     iteration stays cheap however many there are. The tightest of several attempts is kept.
     """
-    shares = (f"count_if({condition}) / count(*) AS {kind}_share" for kind, condition in KINDS.items())
-    users = cut_lineage(aggregate(actions.where(HAS_USER), ["user_id"], *shares))
-    cells, cell_count = settled(
-        aggregate(
-            users,
-            [f"INT({share} * {_GRID_STEPS})" for share in _SHARES],
-            "count(*) AS users",
-            *(f"avg({share}) AS {share}" for share in _SHARES),
+    shares = (
+        (F.count_if(test) / F.count("*")).alias(f"{kind}_share") for kind, test in kind_tests().items()
+    )
+    users = cut_lineage(actions.where(has_user()).groupBy("user_id").agg(*shares))
+    cells = cut_lineage(
+        users.groupBy(*(F.floor(F.col(share) * _GRID_STEPS) for share in _SHARES)).agg(
+            F.count("*").alias("users"), *(F.avg(share).alias(share) for share in _SHARES)
         )
     )
-    if cell_count < 2:
-        return users.selectExpr("*", "0 AS segment")
+    if (cell_count := cells.count()) < 2:
+        return users.withColumn("segment", F.lit(0))
 
     as_point = VectorAssembler(inputCols=_SHARES, outputCol="features")
-    with cached(as_point.transform(cells).select("features", "users")) as points:
-        fits = (
-            KMeans(k=segments, weightCol="users", predictionCol="segment", seed=seed, tol=1e-3, maxIter=50).fit(points)
-            for seed in range(attempts)
-        )
-        best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(as_point.transform(users)).drop("features")
+    kmeans = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=1e-3, maxIter=50)
+    points = as_point.transform(cells).select("features", "users").coalesce(tasks_for(cell_count))
+    with cached(points):
+        fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
+    tightest = min(fits, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(as_point.transform(users)).drop("features")

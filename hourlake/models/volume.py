@@ -1,9 +1,12 @@
 """How many rows should an hour have? A daily curve, scaled for weekdays and weekends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from hourlake.functions.clock import DAY_MS, HOUR_MS, epoch_ms, partition_keys
-from hourlake.operators.frames import aggregate
+from hourlake.functions.actions import action_time, happened_between
+from hourlake.functions.clock import HOUR_MS, epoch_ms, partition_keys, period_start
+
+_SATURDAY = 5
 
 
 def forecast_volume(
@@ -11,31 +14,36 @@ def forecast_volume(
 ) -> DataFrame:
     """The actual and expected rows of each hour from ``cutoff`` up to ``end``.
 
-    The expectation is learned from the hours from ``start`` up to ``cutoff``, by medians, so that a
-    past outage or spike does not bend it. An hour is ``too_low`` below ``alarm_share`` of it.
+    The expectation is learned from the hours from ``start`` up to ``cutoff``. The curve is made of
+    medians, so that a past outage or spike does not bend it. An hour is ``too_low`` below
+    ``alarm_share`` of what was expected.
     """
-    start_ms, cutoff_ms, end_ms = epoch_ms(start), epoch_ms(cutoff), epoch_ms(end)
-    if not start_ms < cutoff_ms < end_ms or any(ms % HOUR_MS for ms in (start_ms, cutoff_ms, end_ms)):
+    start_ms, cutoff_ms, end_ms = moments = epoch_ms(start), epoch_ms(cutoff), epoch_ms(end)
+    if not start_ms < cutoff_ms < end_ms or any(moment % HOUR_MS for moment in moments):
         raise ValueError("start, cutoff and end must be full hours, in that order")
-    counts = aggregate(
-        actions.where(f"action_time_ms >= {start_ms} AND action_time_ms < {end_ms}"),
-        [f"action_time_ms - pmod(action_time_ms, {HOUR_MS}) AS id"],
-        "count(*) AS row_count",
-    )
-    # From here on there is one row per hour of the period.
-    hours = actions.sparkSession.range(start_ms, end_ms, HOUR_MS, 1).join(counts, "id", "left").selectExpr(
-        "id AS hour_ms",
-        "coalesce(row_count, 0) AS actual_rows",
-        f"if(id < {cutoff_ms}, coalesce(row_count, 0), NULL) AS known_rows",
-        f"pmod(id, {DAY_MS}) AS time_of_day",
-        f"weekday(date_from_unix_date(INT(floor(id / {DAY_MS})))) >= 5 AS weekend",
+
+    # There is one row per hour of the period, which bounds the windows below.
+    hours = _hourly_rows(actions, start_ms, end_ms)
+    known_rows = F.when(F.col("hour_ms") < cutoff_ms, F.col("actual_rows"))
+    like_days = Window.partitionBy(F.weekday("dt") >= _SATURDAY)
+    level = F.coalesce(F.avg(known_rows).over(like_days), F.avg(known_rows).over(Window.partitionBy()))
+    curve = F.median(F.try_divide(known_rows, F.col("level"))).over(Window.partitionBy("hr"))
+    too_low = F.col("actual_rows") < F.col("expected_rows") * alarm_share
+    return (
+        hours.withColumn("level", level)
+        .withColumn("expected_rows", F.col("level") * F.coalesce(curve, F.lit(1)))
+        .where(F.col("hour_ms") >= cutoff_ms)
+        .select("dt", "hr", "actual_rows", "expected_rows", too_low.alias("too_low"))
     )
-    level = "coalesce(avg(known_rows) OVER (PARTITION BY weekend), avg(known_rows) OVER ()) AS level"
-    curve = "percentile(try_divide(known_rows, level), 0.5) OVER (PARTITION BY time_of_day)"
-    forecast = hours.selectExpr("*", level).selectExpr("*", f"level * coalesce({curve}, 1) AS expected_rows")
-    return forecast.where(f"hour_ms >= {cutoff_ms}").selectExpr(
-        *partition_keys("hour_ms"),
-        "actual_rows",
-        "expected_rows",
-        f"actual_rows < {alarm_share}D * expected_rows AS too_low",
+
+
+def _hourly_rows(actions: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """Every hour of the period with its ``actual_rows``, which may be 0."""
+    counts = (
+        actions.where(happened_between(start_ms, end_ms))
+        .groupBy(period_start(action_time(), HOUR_MS).alias("hour_ms"))
+        .agg(F.count("*").alias("actual_rows"))
     )
+    period = actions.sparkSession.range(start_ms, end_ms, HOUR_MS, 1).toDF("hour_ms")
+    hours = period.join(counts, "hour_ms", "left").fillna(0, "actual_rows")
+    return hours.select("*", *partition_keys(F.col("hour_ms")))

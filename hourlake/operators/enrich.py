@@ -4,10 +4,12 @@ No join here forces a broadcast. Spark broadcasts a lookup while its files are u
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles and splits hot ids adaptively.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hourlake.functions.actions import IS_ORDER, IS_PAYMENT, mentioned_ids
-from hourlake.functions.sql import let
+from hourlake.functions.actions import is_order, is_payment, mentioned_ids
+from hourlake.functions.basics import bind
+from hourlake.schemas import PARTITION_KEYS
 
 LOOKED_UP = ("city_name", "area", "product_name", "seller_type")
 
@@ -25,23 +27,33 @@ def with_lookups(actions: DataFrame, cities: DataFrame, products: DataFrame) ->
 def product_lines(actions: DataFrame, products: DataFrame) -> DataFrame:
     """One line per action, ``stage`` (order or pay) and product in that stage's id list.
 
-    ``mention_count`` says how often the list names the product. It is counted within the row, from
-    the runs of the sorted list, so the lines need no shuffle and repeated actions stay apart.
+    ``mention_count`` says how often the list names the product. It is counted within the row, so
+    the lines need no shuffle and repeated actions stay apart.
     """
-    counted_ids = let(
-        """transform(run_ends, (last, run) -> struct(
-               ids[last] AS product_id, last - coalesce(get(run_ends, run - 1), -1) AS mention_count))""",
-        ids=f"sort_array({mentioned_ids('id_list')})",
-        run_ends="array_compact(transform(ids, (id, at) -> if(id = get(ids, at + 1), NULL, at)))",
-    )
-    action = ("user_id", "session_id", "action_time_ms")
-    stages = "stack(2, 'order', order_product_ids, 'pay', pay_product_ids) AS (stage, id_list)"
+    action = ["user_id", "session_id", "action_time_ms"]
+    lists = [F.col("order_product_ids").alias("order"), F.col("pay_product_ids").alias("pay")]
+    counted = bind(F.sort_array(mentioned_ids(F.col("id_list"))), _run_lengths)
     lines = (
-        actions.where(f"{IS_ORDER} OR {IS_PAYMENT}")
-        .selectExpr(*action, "dt", "hr", stages)
-        .where("id_list IS NOT NULL")
-        .selectExpr("*", f"inline({counted_ids})")
+        actions.where(is_order() | is_payment())
+        .unpivot([*action, *PARTITION_KEYS], lists, "stage", "id_list")
+        .select("*", F.inline(counted))
     )
     return lines.join(products, "product_id", "left").select(
-        *action, "stage", "product_id", "mention_count", "seller_type", "dt", "hr"
+        *action, "stage", "product_id", "mention_count", "seller_type", *PARTITION_KEYS
     )
+
+
+def _run_lengths(ids: Column) -> Column:
+    """Each ``product_id`` of a sorted array with its ``mention_count``, in linear time."""
+
+    def from_ends(ends: Column) -> Column:
+        return F.transform(
+            ends,
+            lambda end, run: F.struct(
+                F.get(ids, end).alias("product_id"),
+                (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("mention_count"),
+            ),
+        )
+
+    ends = F.transform(ids, lambda product, at: F.when(~product.eqNullSafe(F.get(ids, at + 1)), at))
+    return bind(F.array_compact(ends), from_ends)

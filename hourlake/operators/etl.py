@@ -1,16 +1,11 @@
-"""From typed actions to lake rows."""
+"""From typed actions to lake rows, and back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.functions.clock import partition_keys
-from hourlake.schemas import EVENT_COLUMNS
-
-# The select list of the ingestion, shared by its DataFrame and SQL forms.
-LAKE_ROW = (
-    *("action_time AS action_time_ms" if name == "action_time_ms" else name for name in EVENT_COLUMNS),
-    *partition_keys("action_time"),
-)
+from hourlake.functions.actions import action_time, has_time
+from hourlake.functions.clock import DAY_MS, partition_keys, period_start
+from hourlake.schemas import ACTION_FIELDS, EVENT_COLUMNS
 
 
 def to_lake_rows(actions: DataFrame, *keep: str) -> DataFrame:
@@ -19,7 +14,23 @@ def to_lake_rows(actions: DataFrame, *keep: str) -> DataFrame:
     ``dt`` and ``hr`` depend on nothing but the action's own time, so a late action joins its old
     partition and needs no watermark. The ``date`` field is dropped.
     """
-    return actions.selectExpr(*keep, *LAKE_ROW)
+    events = actions.withColumnRenamed("action_time", "action_time_ms")
+    return events.select(*keep, *EVENT_COLUMNS, *partition_keys(action_time()))
+
+
+def under_true_hour(events: DataFrame) -> DataFrame:
+    """Lake rows whose ``dt`` and ``hr`` follow from their time, whatever was stored with them."""
+    return events.select(*EVENT_COLUMNS, *partition_keys(action_time()))
+
+
+def to_actions(lake_rows: DataFrame) -> DataFrame:
+    """Lake rows as typed actions again.
+
+    The lake does not keep the ``date`` field, so it is rebuilt as the action's UTC midnight. For a
+    null or negative time it repeats that time.
+    """
+    date = F.when(has_time(), period_start(action_time(), DAY_MS)).otherwise(action_time())
+    return lake_rows.withColumns({"date": date, "action_time": action_time()}).select(*ACTION_FIELDS)
 
 
 def with_processing_time(actions: DataFrame) -> DataFrame:
@@ -27,5 +38,5 @@ def with_processing_time(actions: DataFrame) -> DataFrame:
 
     The lag is null where the action has no usable time.
     """
-    stamped = actions.withColumn("proc_time_ms", F.unix_millis(F.current_timestamp()))
-    return stamped.selectExpr("*", "if(action_time >= 0, proc_time_ms - action_time, NULL) AS lag_ms")
+    now, then = F.unix_millis(F.current_timestamp()), F.col("action_time")
+    return actions.withColumns({"proc_time_ms": now, "lag_ms": F.when(then >= 0, now - then)})

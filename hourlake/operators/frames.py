@@ -1,44 +1,53 @@
-"""Small helpers for how rows are spread, kept and summed up."""
+"""Small helpers for how rows are spread, kept and computed."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hourlake.session import cut_lineage
-
 # Rows of a few numbers each; this many make a hash table of well under 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_NARROW_ROWS_PER_TASK = 100_000
+
 
-def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """``groupBy`` and ``agg`` with SQL select items for both."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that must be computed only once per row.
+
+    Catalyst copies a projected expression into every filter that it pushes below the projection,
+    which would parse a message again for each condition on it. Filters stay above a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle freshly read rows by near-unique ``keys`` if they would leave most cores idle.
+    """Shuffle freshly read rows by near-unique ``keys`` if they would leave cores idle.
 
-    A compressed log file or a lone Parquet row group is read by one task. Parsing costs much more
-    than moving the text, so it pays to spread it first. Larger inputs are left as they are.
+    A Parquet row group is read by one task. Parsing costs much more than moving the text, so for a
+    small input it pays to spread it first. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows of a known number for broadcast if they are few; otherwise they shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+def tasks_for(row_count: int) -> int:
+    """How many tasks to give narrow rows that a loop reads again and again."""
+    return max(math.ceil(row_count / _NARROW_ROWS_PER_TASK), 1)
+
+
+def are_few(row_count: int) -> bool:
+    """Whether this many narrow rows may be broadcast."""
+    return row_count <= BROADCAST_ROW_LIMIT
 
 
-def settled(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``rows`` computed once into the shared folder, and their number."""
-    saved = cut_lineage(rows)
-    return saved, saved.count()
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow rows of a known number for broadcast if they are few; otherwise they shuffle."""
+    return F.broadcast(rows) if are_few(row_count) else rows
 
 
 @contextmanager

@@ -1,42 +1,41 @@
 """Graph algorithms as repeated joins and aggregations, with reliable checkpoints in between."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.operators.frames import BROADCAST_ROW_LIMIT, aggregate, broadcast_if_few, cached, settled
-from hourlake.session import cut_lineage
+from hourlake.operators.frames import are_few, cached, tasks_for
+from hourlake.operators.salting import look_up
+from hourlake.session import cut_lineage, using_settings
 
 # Node ids are 0 or more, which leaves this one free for the state of a walker in mid-jump.
 _JUMPING = -1
-_STEPS_PER_CHECKPOINT = 10
+# The chance that a walker stays in that state for another step. It keeps the walk from oscillating.
+_LINGERING = 0.5
+_STEPS_PER_CHECKPOINT = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``node`` of the undirected links ``(a, b)``.
+    """A ``component`` label for each ``node`` that the undirected links ``(a, b)`` tie to another.
 
     In every pass each node joins whichever of itself and its neighbours comes first in a freshly
     hashed order, and the groups become the nodes of a smaller graph. The passes grow with the
     logarithm of a component's size, even for a long chain (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
-    passes = []
-    links, link_count = settled(_simple(links, "a", "b"))
-    while link_count or not passes:
-        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        first = f"min_by(neighbour, xxhash64(neighbour, {len(passes)})) AS component"
-        groups, node_count = settled(aggregate(neighbours, ["node"], first))
-        passes.append((groups, node_count))
+    passes: list[tuple[DataFrame, int]] = []
+    links = cut_lineage(_simple(links, F.col("a"), F.col("b")))
+    while (most_nodes := 2 * links.count()) or not passes:
+        groups = cut_lineage(_first_neighbours(links, seed=len(passes)))
+        passes.append((groups, most_nodes))
         for end in ("a", "b"):
-            links = links.join(broadcast_if_few(groups.toDF(end, f"group_{end}"), node_count), end)
-        links, link_count = settled(_simple(links, "group_a", "group_b"))
-
-    labels, label_count = passes.pop()
-    for groups, node_count in reversed(passes):
-        merged = broadcast_if_few(labels.toDF("component", "merged_into"), label_count)
-        labels = groups.join(merged, "component", "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
-        label_count = node_count
+            links = look_up(links, groups.toDF(end, f"group_{end}"), [end], most_nodes)
+        links = cut_lineage(_simple(links, F.col("group_a"), F.col("group_b")))
+
+    labels, most_labels = passes.pop()
+    for groups, most_nodes in reversed(passes):
+        merged = look_up(groups, labels.toDF("component", "merged"), ["component"], most_labels)
+        labels = merged.select("node", F.coalesce("merged", "component").alias("component"))
+        most_labels = most_nodes
     return labels
 
 
@@ -46,55 +45,79 @@ def page_rank(
     """The PageRank ``score`` of each ``node``, given edges ``(source, target, weight)``.
 
     A walker follows an edge, by weight, with chance ``damping`` and otherwise jumps to any node;
-    from a node without edges it always jumps. Iteration ends once no score moves by more than the
-    share ``tolerance`` from one checkpoint to the next.
+    from a node without edges it always jumps. Iteration ends once all scores together move by no
+    more than ``tolerance`` from one checkpoint to the next.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    nodes, node_count = settled(nodes)
-    if not node_count:
-        return nodes.selectExpr("node", "0D AS score")
-
-    # Stored by target, the moves need no shuffle at all while the scores can be broadcast.
-    layout = "target" if node_count <= BROADCAST_ROW_LIMIT else "source"
-    with cached(_moves(nodes, node_count, edges, damping).repartition(layout)) as moves:
-        scores = nodes.selectExpr("node", f"1D / {node_count} AS score")
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
+    nodes = cut_lineage(nodes)
+    if not (node_count := nodes.count()):
+        return nodes.withColumn("score", F.lit(0.0))
+
+    moves, settings = cut_lineage(_moves(nodes, node_count, edges, damping)), {}
+    if are_few(node_count):
+        # Stored by target and with the scores broadcast, the moves need no shuffle at all, which
+        # leaves adaptive execution nothing to do but plan each step again.
+        moves = moves.repartition(tasks_for(moves.count()), "target")
+        settings = {"spark.sql.adaptive.enabled": "false"}
+    with using_settings(nodes.sparkSession, settings), cached(moves):
+        scores = nodes.withColumn("score", F.lit(1 / node_count))
         while True:
-            before = scores
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                leaving = moves.join(broadcast_if_few(scores.toDF("source", "score"), node_count), "source")
-                scores = aggregate(leaving, ["target AS node"], "sum(score * chance) AS score")
-            scores = cut_lineage(scores)
-            if _largest_change(before, scores) <= tolerance:
+            before, scores = scores, _walk(scores, moves, node_count)
+            if _distance(before, scores) <= tolerance:
                 break
-    jumping = scores.where(f"node = {_JUMPING}").first().score
-    return scores.where(f"node != {_JUMPING}").withColumn("score", F.col("score") / (1 - jumping))
 
+    on_nodes = scores.where(F.col("node") != _JUMPING)
+    return on_nodes.withColumn("score", F.col("score") / on_nodes.agg(F.sum("score")).first()[0])
 
-def _simple(links: DataFrame, a: str, b: str) -> DataFrame:
+
+def _simple(links: DataFrame, a: Column, b: Column) -> DataFrame:
     """The links without loops and repeats."""
-    ends = (f"least({a}, {b}) AS a", f"greatest({a}, {b}) AS b")
-    return links.where(f"{a} != {b}").selectExpr(*ends).distinct()
+    ends = (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    return links.where(a != b).select(*ends).distinct()
+
+
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the first of itself and its neighbours in the order of ``seed``."""
+    rank_a, rank_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
+    ends = links.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("first"),
+        F.least(rank_a, rank_b).alias("rank"),
+    )
+    return ends.groupBy("node").agg(F.min_by("first", "rank").alias("component"))
 
 
 def _moves(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
     """The walk as ``(source, target, chance)``, with jumps routed through one extra state.
 
     That keeps the table linear in the graph and makes a step a single join. Leaving the state out
-    afterwards gives the same shares; lingering in it stops the walk from oscillating.
+    afterwards gives the same shares.
     """
-    outgoing = aggregate(edges, ["source"], "sum(weight) AS outgoing")
-    follow = edges.join(broadcast_if_few(outgoing, node_count), "source").selectExpr(
-        "source", "target", f"{damping}D * weight / outgoing AS chance"
+    jumping, outgoing = F.lit(_JUMPING), F.col("outgoing")
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    follow = look_up(edges, totals, ["source"], node_count).select(
+        "source", "target", (F.col("weight") / outgoing * damping).alias("chance")
     )
-    take_off = nodes.toDF("source").join(outgoing, "source", "left").selectExpr(
-        "source", f"{_JUMPING}", f"if(outgoing IS NULL, 1D, 1 - {damping}D)"
+    take_off = look_up(nodes.toDF("source"), totals, ["source"], node_count).select(
+        "source", jumping, F.when(outgoing.isNull(), 1.0).otherwise(1 - damping)
     )
-    land = nodes.selectExpr(f"{_JUMPING}", "node", f"0.5D / {node_count}")
-    linger = nodes.sparkSession.range(0, 1, 1, 1).selectExpr(f"{_JUMPING}", f"{_JUMPING}", "0.5D")
+    land = nodes.select(jumping, "node", F.lit((1 - _LINGERING) / node_count))
+    linger = nodes.sparkSession.range(0, 1, 1, 1).select(jumping, jumping, F.lit(_LINGERING))
     return follow.union(take_off).union(land).union(linger)
 
 
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    changes = aggregate(before.union(after), ["node"], "1 - min(score) / max(score) AS change")
-    return changes.selectExpr("max(change)").first()[0]
+def _walk(scores: DataFrame, moves: DataFrame, node_count: int) -> DataFrame:
+    """The scores after a few more steps."""
+    arriving = F.sum(F.col("score") * F.col("chance"))
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        leaving = look_up(moves, scores.toDF("source", "score"), ["source"], node_count)
+        scores = leaving.groupBy("target").agg(arriving)
+    return cut_lineage(scores.toDF("node", "score"))
+
+
+def _distance(before: DataFrame, after: DataFrame) -> float:
+    """The summed absolute difference between two sets of scores."""
+    signed = after.union(before.select("node", -F.col("score")))
+    changes = signed.groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
+    return changes.agg(F.sum("change")).first()[0]

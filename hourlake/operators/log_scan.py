@@ -1,16 +1,19 @@
 """From log lines to records of 13 text fields."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.coercion import null_if_missing
-from hourlake.functions.sql import fields_of
 from hourlake.functions.tsv import split_fields
+from hourlake.operators.frames import with_costly_column
 from hourlake.schemas import ACTION_FIELDS
 
-IS_RECORD = "outcome = 'record'"
-IS_BLANK = "outcome = 'blank'"
-IS_REJECTED = "outcome IN ('broken_quoting', 'too_many_fields')"
+RECORD = "record"
+BLANK = "blank"
+BROKEN_QUOTING = "broken_quoting"
+TOO_MANY_FIELDS = "too_many_fields"
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
@@ -20,26 +23,45 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     ``too_many_fields``. Fields that a short line lacks, and missing markers, are null. The text
     in ``line`` is kept only where it is not a record, so that it is not carried twice.
     """
-    outcome = f"""
-        CASE WHEN fields IS NULL THEN 'broken_quoting'
-             WHEN size(fields) > {len(ACTION_FIELDS)} THEN 'too_many_fields'
-             WHEN size(fields) = 1 AND ltrim(line) = '' THEN 'blank'
-             ELSE 'record'
-        END AS outcome"""
-    fields = (
-        f"{null_if_missing(f'get(fields, {position})')} AS {name}"
-        for position, name in enumerate(ACTION_FIELDS)
-    )
-    split = lines.selectExpr("*", fields_of(f"struct({split_fields('line')} AS fields)"))
-    scanned = split.selectExpr(*lines.columns, outcome, *fields)
-    return scanned.withColumn("line", F.expr(f"if({IS_RECORD}, NULL, line)"))
+    split = with_costly_column(lines, "fields", split_fields(F.col("line")))
+    scanned = split.withColumns(_scanned_columns()).drop("fields")
+    return scanned.withColumn("line", F.when(~is_record(), F.col("line")))
+
+
+def is_record() -> Column:
+    """Whether a scanned line holds an action."""
+    return F.col("outcome") == RECORD
+
+
+def is_blank() -> Column:
+    """Whether a scanned line is skipped as empty."""
+    return F.col("outcome") == BLANK
+
+
+def is_rejected() -> Column:
+    """Whether a scanned line cannot be split into the declared fields."""
+    return F.col("outcome").isin(BROKEN_QUOTING, TOO_MANY_FIELDS)
 
 
 def records(scanned: DataFrame) -> DataFrame:
     """The scanned lines that are neither blank nor rejected."""
-    return scanned.where(IS_RECORD).drop("line", "outcome")
+    return scanned.where(is_record()).drop("line", "outcome")
 
 
 def rejected_lines(scanned: DataFrame) -> DataFrame:
     """The scanned lines that cannot be split, with where they stand and what is wrong."""
-    return scanned.where(IS_REJECTED).selectExpr("file_name", "line_no", "outcome AS reason", "line")
+    reason = F.col("outcome").alias("reason")
+    return scanned.where(is_rejected()).select("file_name", "line_no", reason, "line")
+
+
+@cache
+def _scanned_columns() -> dict[str, Column]:
+    fields = F.col("fields")
+    outcome = (
+        F.when(fields.isNull(), BROKEN_QUOTING)
+        .when(F.size(fields) > len(ACTION_FIELDS), TOO_MANY_FIELDS)
+        .when(F.ltrim("line") == "", BLANK)
+        .otherwise(RECORD)
+    )
+    named = {name: null_if_missing(F.get(fields, at)) for at, name in enumerate(ACTION_FIELDS)}
+    return {"outcome": outcome, **named}

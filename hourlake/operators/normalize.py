@@ -1,6 +1,8 @@
 """From records of text to typed actions."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.coercion import int_or_stand_in, null_if_missing, time_or_stand_in
@@ -8,12 +10,6 @@ from hourlake.operators.log_scan import records, scan_lines
 from hourlake.operators.ranking import top_per_group
 from hourlake.schemas import ACTION_FIELDS, INT_FIELDS, TEXT_FIELDS, TIME_FIELDS
 
-_CONVERSIONS = {
-    **{name: time_or_stand_in(name) for name in TIME_FIELDS},
-    **{name: int_or_stand_in(name) for name in INT_FIELDS},
-    **{name: null_if_missing(name) for name in TEXT_FIELDS},
-}
-
 
 def normalize(raw: DataFrame) -> DataFrame:
     """Convert the 13 text fields to their message types; other columns pass through.
@@ -21,7 +17,7 @@ def normalize(raw: DataFrame) -> DataFrame:
     No record is refused: a number that is missing or unreadable becomes -1 and such a time
     -9223372036855. Id lists stay opaque text.
     """
-    return raw.withColumns({name: F.expr(converted) for name, converted in _CONVERSIONS.items()})
+    return raw.withColumns(_conversions())
 
 
 def preview(lines: DataFrame, records_per_file: int = 10) -> DataFrame:
@@ -29,5 +25,15 @@ def preview(lines: DataFrame, records_per_file: int = 10) -> DataFrame:
 
     ``lines`` holds ``file_name``, ``line_no`` and ``line``. Only the chosen records are converted.
     """
-    first = top_per_group(records(scan_lines(lines)), ["file_name"], "line_no", records_per_file)
-    return normalize(first).selectExpr("file_name", "line_no", "place AS record_no", *ACTION_FIELDS)
+    first = top_per_group(records(scan_lines(lines)), ["file_name"], ["line_no"], records_per_file)
+    record_no = F.col("place").alias("record_no")
+    return normalize(first).select("file_name", "line_no", record_no, *ACTION_FIELDS)
+
+
+@cache
+def _conversions() -> dict[str, Column]:
+    return {
+        **{name: time_or_stand_in(F.col(name)) for name in TIME_FIELDS},
+        **{name: int_or_stand_in(F.col(name)) for name in INT_FIELDS},
+        **{name: null_if_missing(F.col(name)) for name in TEXT_FIELDS},
+    }

@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """The first ``count`` rows of each group by the SQL ``order``, with their ``place`` from 1.
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``place`` from 1.
 
     Spark applies the limit inside each task before the shuffle, so a large group costs no more to
     move than a small one.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {count:d}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows overall, with their ``place`` from 1."""
     first = rows.orderBy(*order).limit(count)
     return first.withColumn("place", F.row_number().over(Window.orderBy(*order)))

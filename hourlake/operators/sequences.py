@@ -2,77 +2,93 @@
 
 A window over a session or a topic partition would sort all of its rows in one task. Here each key's
 rows are cut into *slices* of a fixed ``span`` of their position, such as ten minutes of time. The
-row-level window runs inside a slice, and a second one, over a single summary row per slice, carries
-what is needed across the cuts. The results are the same as from one window over the key.
+row-level window runs inside a slice, and a second one, over a summary row per slice, carries what
+is needed across the cuts. The results are the same as from one window over the key.
 
-Callers first collapse repeats, so that the span bounds the rows of a slice.
+Keys and positions may not be null.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from hourlake.functions.basics import quotient
 from hourlake.functions.clock import MINUTE_MS
-from hourlake.operators.frames import aggregate
+from hourlake.operators.salting import key_totals, salt_hot_keys
+from hourlake.session import cut_lineage
 
 TIME_SLICE_MS = 10 * MINUTE_MS
 
 
-def neighbour_pairs(rows: DataFrame, key: str, position: str, value: str, span: int) -> DataFrame:
-    """Each ``value`` with the one that follows it in its key, as ``current`` and ``next``.
+def count_steps(rows: DataFrame, key: str, position: str, value: str, span: int) -> DataFrame:
+    """How many ``steps`` lead from each ``source`` value to the ``target`` that follows it.
 
-    Rows are ordered by ``position`` and then ``value``, and equal ones count once. The last of a
-    key has a null ``next``. None of the three columns may be null.
+    A key's rows are ordered by ``position`` and then ``value``, which may not be null. Equal ones
+    count once. The last of a key makes a step with a null target.
     """
-    in_slice = "OVER (PARTITION BY key, slice ORDER BY position, current)"
-    steps = (
-        rows.selectExpr(f"{key} AS key", f"{position} AS position", f"{value} AS current")
-        .distinct()
-        .selectExpr("*", f"position div {span} AS slice")
-        .selectExpr("*", f"lead(current) {in_slice} AS next", f"first(current) {in_slice} AS opening")
-    )
-    inside = steps.where("next IS NOT NULL").select("current", "next")
-    across = steps.where("next IS NULL").selectExpr(
-        "current", "lead(opening) OVER (PARTITION BY key ORDER BY slice) AS next"
+    in_slice = Window.partitionBy(key, "slice").orderBy(position, "source")
+    distinct = rows.select(key, position, F.col(value).alias("source")).distinct()
+    ordered = _sliced(distinct, position, span).withColumns(
+        {
+            "target": F.lead("source").over(in_slice),
+            "opening": F.first("source").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
+        }
     )
-    return inside.union(across)
+    next_opening = F.lead("opening").over(Window.partitionBy(key).orderBy("slice"))
+    inside = ordered.where(F.col("target").isNotNull())
+    across = ordered.where(F.col("target").isNull()).withColumn("target", next_opening)
+    return inside.union(across).groupBy("source", "target").agg(F.count("*").alias("steps"))
 
 
-def running_max(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, span: int
-) -> DataFrame:
+def running_max(rows: DataFrame, key: str, position: str, value: str, span: int) -> DataFrame:
     """Add ``running_max``, the greatest ``value`` of the key up to and including this position.
 
-    ``keys`` and ``position`` must identify a row and may not be null. Null values are passed over.
+    ``key`` and ``position`` must identify a row, so that the span bounds the rows of a slice.
+    ``rows`` is read twice.
     """
-    by_key = ", ".join(keys)
-    in_slice = f"PARTITION BY {by_key}, slice ORDER BY {position}"
-    within = rows.selectExpr("*", f"{position} div {span} AS slice").selectExpr(
-        "*",
-        f"max({value}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) AS slice_max",
-        f"lead({position}) OVER ({in_slice}) IS NULL AS closes",
-    )
-    earlier_slices = "ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = within.where("closes").selectExpr(
-        *keys, "slice", f"max(slice_max) OVER (PARTITION BY {by_key} {earlier_slices}) AS carried"
-    )
-    return within.join(carried, [*keys, "slice"]).selectExpr(
-        *rows.columns, "greatest(carried, slice_max) AS running_max"
+    sliced = _sliced(rows, position, span)
+    peaks = sliced.groupBy(key, "slice").agg(F.max(value).alias("peak"))
+    so_far = Window.partitionBy(key, "slice").orderBy(position)
+    in_slice = F.max(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    return sliced.join(_with_earlier_peak(peaks, key), [key, "slice"]).select(
+        *rows.columns, F.greatest("earlier_peak", in_slice).alias("running_max")
     )
 
 
-def with_key_totals(
-    rows: DataFrame, key: str, position: str, span: int, totals: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """Add totals over all rows of the same key, each given as ``name: (function, expression)``.
+def as_of_join(rows: DataFrame, facts: DataFrame, key: str, position: str, span: int) -> DataFrame:
+    """Add ``latest``: the key's last fact at or before each row, as a struct, or null if none.
 
-    The function is ``min``, ``max`` or ``sum``. ``key`` and ``position`` may not be null. Repeats
-    may stay: the rows only stream through a join, which Spark splits further if it is skewed.
+    ``key`` and ``position`` must identify a fact. Rows may repeat without limit, since a crowded
+    slice is salted.
     """
-    sliced = rows.selectExpr("*", f"{position} div {span} AS slice")
-    of_slice = (f"{combine}({value}) AS {name}" for name, (combine, value) in totals.items())
-    of_key = (
-        f"{combine}({name}) OVER (PARTITION BY {key}) AS {name}" for name, (combine, _) in totals.items()
+    slot = [key, "slice"]
+    probes = _sliced(rows, position, span).withColumn("is_row", F.lit(True))
+    fact = F.struct(position, *facts.drop(key, position).columns).alias("fact")
+    known = _sliced(facts.select(key, position, fact), position, span)
+
+    sizes = cut_lineage(key_totals(probes, slot))
+    peaks = known.groupBy(*slot).agg(F.max("fact").alias("peak"))
+    carried_in = (
+        _with_earlier_peak(peaks.unionByName(sizes, allowMissingColumns=True), key)
+        .dropna(subset=["key_rows", "earlier_peak"])
+        .select(*slot, f"earlier_peak.{position}", F.col("earlier_peak").alias("fact"))
     )
-    by_slice = aggregate(sliced, [key, "slice"], *of_slice).selectExpr(key, "slice", *of_key)
-    return sliced.join(by_slice, [key, "slice"]).select(*rows.columns, *totals)
+    probes, known = salt_hot_keys(probes, known.unionByName(carried_in), slot, sizes)
+
+    facts_first = Window.partitionBy(*slot, "salt").orderBy(position, F.asc_nulls_first("is_row"))
+    so_far = facts_first.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        probes.unionByName(known, allowMissingColumns=True)
+        .withColumn("latest", F.last("fact", ignorenulls=True).over(so_far))
+        .where("is_row")
+        .select(*rows.columns, "latest")
+    )
+
+
+def _sliced(rows: DataFrame, position: str, span: int) -> DataFrame:
+    return rows.withColumn("slice", quotient(F.col(position), span))
+
+
+def _with_earlier_peak(slices: DataFrame, key: str) -> DataFrame:
+    """Add ``earlier_peak``, the greatest ``peak`` of the key's slices before this one."""
+    earlier = Window.partitionBy(key).orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
+    return slices.withColumn("earlier_peak", F.max("peak").over(earlier))

@@ -1,115 +1,138 @@
 """Typed actions to JSON messages and back."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
+from hourlake.functions.basics import bind
 from hourlake.functions.coercion import int_or_stand_in, time_or_stand_in
-from hourlake.functions.json_text import ERROR_FIELD, is_lone_object, parse_fields
-from hourlake.functions.sql import fields_of, let, text
-from hourlake.schemas import ACTION_FIELDS, NUMBER_FIELDS, TIME_FIELDS, WIRE
-
-IS_VALID = "status = 'valid'"
-IS_TOMBSTONE = "status = 'tombstone'"
-IS_MALFORMED = "status = 'malformed'"
+from hourlake.functions.json_text import ERROR_FIELD, is_lone_object, parse_members
+from hourlake.operators.frames import with_costly_column
+from hourlake.schemas import ACTION_FIELDS, NUMBER_FIELDS, TIME_FIELDS, WIRE, schema_of
 
-_TYPES = {field.name: field.dataType.simpleString() for field in WIRE}
-_EPOCH_MILLIS_TEXT = text(r"\A-?\d{1,18}\z")
-_IS_TIME = f"place < {len(TIME_FIELDS)}"
+VALID = "valid"
+TOMBSTONE = "tombstone"
+MALFORMED = "malformed"
 
 
 def encode(actions: DataFrame) -> DataFrame:
     """Add ``value``: the 13 fields as one line of JSON, with nulls written out."""
-    value = f"to_json(struct({', '.join(ACTION_FIELDS)}), map('ignoreNullFields', 'false'))"
-    return actions.withColumn("value", F.expr(value))
+    value = F.to_json(F.struct(*ACTION_FIELDS), {"ignoreNullFields": "false"})
+    return actions.withColumn("value", value)
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, numbers_only: bool = False) -> DataFrame:
     """Add each message's ``status`` and its 13 fields, which are null unless it is valid.
 
     A null ``value`` is a ``tombstone``. It is ``valid`` if it is exactly one standard JSON object
     whose number fields are absent, null or integer literals in range, and ``malformed`` otherwise.
     Names are case-sensitive, unknown ones are ignored and of a repeated name the last counts. A
     text field that holds something other than a string gets its compact JSON text.
+
+    Text fields never affect the status, and ``numbers_only`` saves reading them.
     """
-    # One typed parse settles a message, unless it objects to a value that a repeat overrides.
-    repeats_a_name = let("size(names) > size(array_distinct(names))", names="json_object_keys(value)")
-    last_values = _reading_numbers(f"if(misfits = 0, {_action('fitting')}, NULL)")
-    action = let(
-        f"""CASE WHEN typed.{ERROR_FIELD} IS NULL THEN if({is_lone_object("value")}, typed, NULL)
-                 WHEN {repeats_a_name} THEN {last_values}
-            END""",
-        typed=parse_fields("value", _TYPES),
+    fields = NUMBER_FIELDS if numbers_only else ACTION_FIELDS
+    typed, action = _decoding_steps(fields)
+    status = (
+        F.when(F.col("action").isNotNull(), VALID)
+        .when(F.col("value").isNull(), TOMBSTONE)
+        .otherwise(MALFORMED)
     )
-    nulls = ", ".join("NULL" for _ in ACTION_FIELDS)
-    types = "".join(f"`{name}`: {sql_type}, " for name, sql_type in _TYPES.items())
-    refused = f"CAST(struct({nulls}, 'refused') AS STRUCT<{types}{ERROR_FIELD}: STRING>)"
-    status = f"""
-        CASE WHEN {ERROR_FIELD} IS NULL THEN 'valid'
-             WHEN value IS NULL THEN 'tombstone'
-             ELSE 'malformed'
-        END AS status"""
-    parsed = messages.selectExpr("*", fields_of(f"coalesce({action}, {refused})"))
-    return parsed.selectExpr(*messages.columns, status, *ACTION_FIELDS)
+    decoded = with_costly_column(messages.withColumn("typed", typed), "action", action)
+    return decoded.select(*messages.columns, status.alias("status"), "action.*").drop(ERROR_FIELD)
+
+
+def is_valid() -> Column:
+    """Whether a decoded message holds an action."""
+    return F.col("status") == VALID
+
+
+def is_malformed() -> Column:
+    """Whether a decoded message is neither an action nor a tombstone."""
+    return F.col("status") == MALFORMED
 
 
-def valid_actions(messages: DataFrame) -> DataFrame:
-    """The valid messages, with their 13 fields in place of ``value``."""
-    return decode(messages).where(IS_VALID).drop("status", "value")
+def valid_actions(messages: DataFrame, numbers_only: bool = False) -> DataFrame:
+    """The valid messages, with their fields in place of ``value``."""
+    return decode(messages, numbers_only).where(is_valid()).drop("status", "value")
+
+
+def malformed_messages(messages: DataFrame) -> DataFrame:
+    """The malformed messages, as they came."""
+    return decode(messages, numbers_only=True).where(is_malformed()).select(*messages.columns)
 
 
 def repair(messages: DataFrame) -> DataFrame:
     """Decode messages leniently, converting number fields that do not fit as log text would be.
 
-    Adds the 13 fields and ``repaired_fields``, the number of fields so converted. It is 0 for a
-    valid message, and null for one that is beyond repair because it is no standard JSON object.
+    Adds the 13 fields and ``misfits``, the names of the fields so converted. That list is empty for
+    a valid message, and null for one that is beyond repair because it is no standard JSON object.
     A time may also be a string of epoch milliseconds.
     """
-    as_time = let(
-        f"if(string RLIKE {_EPOCH_MILLIS_TEXT}, BIGINT(string), {time_or_stand_in('string')})",
-        string="if(schema_of_variant(member) = 'STRING', CAST(member AS STRING), NULL)",
-    )
-    as_int = let(int_or_stand_in("number"), number="CAST(member AS STRING)")
-    converted = f"""
-        transform(sent, (member, place) ->
-            CASE WHEN member IS NULL OR fitting[place] IS NOT NULL THEN fitting[place]
-                 WHEN {_IS_TIME} THEN {as_time}
-                 ELSE {as_int}
-            END)"""
-    repaired = let(
-        f"named_struct('repaired_fields', misfits, 'action', {_action('converted')})",
-        converted=converted,
-    )
-    parsed = messages.selectExpr("*", fields_of(_reading_numbers(repaired)))
-    return parsed.select(*messages.columns, "repaired_fields", "action.*").drop(ERROR_FIELD)
+    parsed = with_costly_column(messages, "loose", _parse_loosely(ACTION_FIELDS))
+    return parsed.withColumns(_repaired_columns()).drop("loose")
 
 
-def _reading_numbers(body: str) -> str:
-    """``body`` for a standard JSON object whatever its number fields hold; null for other text.
+@cache
+def _decoding_steps(fields: tuple[str, ...]) -> tuple[Column, Column]:
+    """The parse against the declared types, and the action that follows from it or else null."""
+    value, typed = F.col("value"), F.col("typed")
 
-    Binds ``loose``, the parsed message; ``sent``, its number fields as variants; ``fitting``,
-    their values where they are integers in range; and ``misfits``, how many are not.
-    """
-    members = ", ".join(f"loose.{name}" for name in NUMBER_FIELDS)
-    with_numbers = let(
-        body,
-        sent=f"transform(array({members}), member -> if(is_variant_null(member), NULL, member))",
-        fitting=f"""
-            transform(sent, (member, place) ->
-                CASE WHEN schema_of_variant(member) != 'BIGINT' THEN NULL
-                     WHEN {_IS_TIME} THEN CAST(member AS BIGINT)
-                     ELSE try_cast(member AS INT)
-                END)""",
-        misfits="size(array_compact(sent)) - size(array_compact(fitting))",
-    )
-    return let(
-        f"if(loose.{ERROR_FIELD} IS NULL AND {is_lone_object('value')}, {with_numbers}, NULL)",
-        loose=parse_fields("value", _TYPES | dict.fromkeys(NUMBER_FIELDS, "VARIANT")),
+    def if_all_fit(loose: Column) -> Column:
+        members = (
+            (_fitting(loose, name) if name in NUMBER_FIELDS else loose[name]).alias(name)
+            for name in (*fields, ERROR_FIELD)
+        )
+        return F.when(F.size(_misfits(loose)) == 0, F.struct(*members))
+
+    # The typed parse also objects to a value that a repeat of its name overrides, so the few
+    # messages that it refuses get a second look.
+    second_look = bind(_parse_loosely(fields), if_all_fit)
+    action = F.when(typed[ERROR_FIELD].isNotNull(), second_look).when(is_lone_object(value), typed)
+    return parse_members(value, schema_of(**{name: WIRE[name].dataType for name in fields})), action
+
+
+@cache
+def _repaired_columns() -> dict[str, Column]:
+    loose = F.col("loose")
+    columns = {"misfits": _misfits(loose), **{name: loose[name] for name in ACTION_FIELDS}}
+    for name in NUMBER_FIELDS:
+        converted = _lenient_time(loose[name]) if name in TIME_FIELDS else _lenient_int(loose[name])
+        columns[name] = F.coalesce(_fitting(loose, name), F.when(_is_sent(loose[name]), converted))
+    return columns
+
+
+def _parse_loosely(fields: tuple[str, ...]) -> Column:
+    """The message with its number fields as variants, which take any JSON value."""
+    types = {name: VariantType() if name in NUMBER_FIELDS else WIRE[name].dataType for name in fields}
+    return parse_members(F.col("value"), schema_of(**types))
+
+
+def _misfits(loose: Column) -> Column:
+    """The number fields that hold no integer in range; null if the message is no JSON object."""
+    names = (
+        F.when(_is_sent(loose[name]) & _fitting(loose, name).isNull(), name) for name in NUMBER_FIELDS
     )
+    is_object = loose[ERROR_FIELD].isNull() & is_lone_object(F.col("value"))
+    return F.when(is_object, F.array_compact(F.array(*names)))
+
+
+def _is_sent(member: Column) -> Column:
+    return member.isNotNull() & ~F.is_variant_null(member)
+
+
+def _fitting(loose: Column, name: str) -> Column:
+    member = loose[name]
+    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast(WIRE[name].dataType))
+
+
+def _lenient_int(member: Column) -> Column:
+    return int_or_stand_in(member.cast("string"))
 
 
-def _action(numbers: str) -> str:
-    """``loose`` in the shape of the typed parse, with number fields from the array ``numbers``."""
-    fields = {name: f"loose.{name}" for name in (*ACTION_FIELDS, ERROR_FIELD)}
-    for place, name in enumerate(NUMBER_FIELDS):
-        fields[name] = f"CAST({numbers}[{place}] AS {_TYPES[name]})"
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+def _lenient_time(member: Column) -> Column:
+    text = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    is_epoch_ms = text.rlike(r"\A-?\d{1,18}\z")
+    return F.when(is_epoch_ms, text.cast("bigint")).otherwise(time_or_stand_in(text))

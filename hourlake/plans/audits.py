@@ -1,11 +1,28 @@
 """Data quality checks on the folder's tables."""
 
+import logging
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from hourlake.audits import lake, records, topic
-from hourlake.plans.working import lookups, topic_messages, user_actions
+from hourlake.audits import columns, lateness, partitions, records, topic
+from hourlake.operators.etl import to_lake_rows
+from hourlake.plans.working import (
+    empty_lake,
+    lookups,
+    new_checkpoint,
+    retained_topic,
+    topic_messages,
+    user_actions,
+    working_lake,
+)
 from hourlake.sinks.lake import Hour
 from hourlake.sources.tables import read_table
+from hourlake.sources.topics import EARLIEST
+from hourlake.streaming.ingest import MalformedMessageError, ingest_topic
+from hourlake.streaming.runner import DRAIN
+
+log = logging.getLogger(__name__)
 
 
 def coercion_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +36,25 @@ def date_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_ingest_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where strict ingestion would stop in each topic partition, and what it would hold up."""
+    """Try a strict ingestion, and show where it stops in each partition and what it holds up."""
+    source, lake = retained_topic(spark, data_dir), empty_lake(spark)
+    trial = ingest_topic(
+        source, lake, new_checkpoint(spark), start=EARLIEST, strict=True, trigger=DRAIN
+    )
+    try:
+        trial.awaitTermination()
+    except StreamingQueryException as failure:
+        if MalformedMessageError.__name__ not in str(failure):
+            raise
+        log.info("strict ingestion halted after %d commits", len(lake.commit_ids()))
     return topic.strict_stops(topic_messages(spark, data_dir))
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages are quarantined: per cause and field, how many and from when to when."""
+    return topic.malformed_reasons(topic_messages(spark, data_dir))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset holes, tombstones and resent messages per topic partition."""
     return topic.offset_audit(read_table(spark, data_dir, "topic_messages"))
@@ -35,43 +67,52 @@ def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the rows that arrive after it has ended and how often they reopen it."""
-    return topic.late_arrivals(topic_messages(spark, data_dir))
+    return lateness.late_arrivals(topic_messages(spark, data_dir))
 
 
 def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each choice of allowed lateness would lose, per topic partition."""
-    return topic.lateness_losses(topic_messages(spark, data_dir))
+    return lateness.lateness_losses(topic_messages(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail delay from action to message, per hour of sending."""
-    return topic.delay_quantiles(topic_messages(spark, data_dir))
+    return lateness.delay_quantiles(topic_messages(spark, data_dir))
 
 
 def reconcile_topic_with_lake(
     spark: SparkSession, data_dir: str, start: str = "2024-03-10T12", end: str = "2024-03-11T00"
 ) -> DataFrame:
     """Per hour of a period that both cover, the events in topic and lake and those in only one."""
-    return topic.reconcile(topic_messages(spark, data_dir), user_actions(spark, data_dir), start, end)
+    messages, actions = topic_messages(spark, data_dir), user_actions(spark, data_dir)
+    return topic.reconcile(messages, actions, start, end)
 
 
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, stand-ins, distinct values and longest text per day and column."""
-    return lake.column_profile(user_actions(spark, data_dir))
+    return columns.column_profile(user_actions(spark, data_dir))
 
 
 def lake_missing_hours(
     spark: SparkSession, data_dir: str, first: str = "2024-02-26T00", last: str = "2024-03-10T23"
 ) -> DataFrame:
     """The stretches of a period in which nothing landed."""
-    return lake.missing_hours(user_actions(spark, data_dir), Hour.parse(first), Hour.parse(last))
+    period = Hour.parse(first), Hour.parse(last)
+    return partitions.missing_hours(user_actions(spark, data_dir), *period)
+
+
+def lake_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the typed actions in the lake, then check each hour's files against the ledger."""
+    lake = working_lake(spark, data_dir)
+    lake.append(to_lake_rows(read_table(spark, data_dir, "wire_events")))
+    return partitions.ledger_audit(lake)
 
 
 def orphan_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city and product ids that are in use but in no lookup."""
-    return lake.orphan_ids(user_actions(spark, data_dir), *lookups(spark, data_dir))
+    return columns.orphan_ids(user_actions(spark, data_dir), *lookups(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, sessions, products and keywords with an outsized share of the rows."""
-    return lake.hot_keys(user_actions(spark, data_dir))
+    return columns.hot_keys(user_actions(spark, data_dir))

@@ -1,31 +1,39 @@
 """The stages of ingestion, one by one and as running jobs."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourlake.audits.lake import file_summary, partition_growth
+from hourlake.audits.partitions import file_summary, partition_growth, partition_summary
 from hourlake.jobs.publish import Producer, republish
 from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.log_scan import records, scan_lines
+from hourlake.operators.log_scan import records, rejected_lines, scan_lines
 from hourlake.operators.normalize import normalize, preview
 from hourlake.operators.wire import decode, encode, valid_actions
 from hourlake.plans import working
 from hourlake.schemas import ACTION_FIELDS
-from hourlake.session import cut_lineage, work_folder
-from hourlake.sinks.catalog import CatalogLake, ingest_statement, register_source
+from hourlake.session import cut_lineage, save_working_copy, work_folder
+from hourlake.sinks.catalog import CatalogLake, ingest_statement, lake_rows_query, register_source
 from hourlake.sinks.lake import Lake
 from hourlake.sinks.table import DEFAULT_FILE_BYTES, ParquetTable
 from hourlake.sources.tables import read_table, stream_table
-from hourlake.sources.topics import EARLIEST, FolderTopic
-from hourlake.streaming.ingest import ingest_actions, ingest_topic
+from hourlake.sources.topics import EARLIEST
+from hourlake.streaming.ingest import ingest_actions, ingest_query, ingest_topic
 from hourlake.streaming.lag import LAGS, record_lag
 from hourlake.streaming.runner import DRAIN
 
 
 def log_scan_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each log record as 13 text fields, with its file and line number."""
-    return records(scan_lines(working.log_lines(spark, data_dir)))
+    """Each log record as 13 text fields, with its file and line number. Rejects are set aside."""
+    save_working_copy(rejected_log_lines(spark, data_dir), "rejected-lines")
+    return records(scan_lines(read_table(spark, data_dir, "log_lines")))
+
+
+def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log lines that cannot be split into fields, each with its place and the reason."""
+    return rejected_lines(scan_lines(read_table(spark, data_dir, "log_lines")))
 
 
 def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +43,7 @@ def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten records of each log file, as they would be published."""
-    return preview(working.log_lines(spark, data_dir))
+    return preview(read_table(spark, data_dir, "log_lines"))
 
 
 def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,29 +64,28 @@ def etl_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the logs and account, per file, for every line: sent, failed or skipped."""
-    topic = FolderTopic(spark, work_folder(spark, "topic"))
-    producer = Producer(spark, topic, work_folder(spark, "journal"))
+    producer = Producer(spark, working.empty_topic(spark), work_folder(spark, "journal"))
     return producer.publish_lines(working.log_lines(spark, data_dir)).by_file.drop("run_id")
 
 
 def lake_republish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed actions to a new topic and read its messages back."""
-    topic = FolderTopic(spark, work_folder(spark, "topic"))
+    topic = working.empty_topic(spark)
     republish(working.user_actions(spark, data_dir), topic)
-    return valid_actions(topic.read()).select(*ACTION_FIELDS)
+    return valid_actions(working.read_back(topic)).select(*ACTION_FIELDS)
 
 
 def stream_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic into a new lake and read that back."""
     topic, lake = working.retained_topic(spark, data_dir), working.empty_lake(spark)
-    checkpoint = work_folder(spark, "checkpoint")
+    checkpoint = working.new_checkpoint(spark)
     ingest_topic(topic, lake, checkpoint, start=EARLIEST, trigger=DRAIN).awaitTermination()
     return lake.read()
 
 
 def stream_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic and give each valid message its processing time and lag."""
-    topic, checkpoint = working.retained_topic(spark, data_dir), work_folder(spark, "checkpoint")
+    topic, checkpoint = working.retained_topic(spark, data_dir), working.new_checkpoint(spark)
     lags = ParquetTable(spark, work_folder(spark, "lags"), LAGS)
     record_lag(topic, lags, checkpoint, start=EARLIEST, trigger=DRAIN).awaitTermination()
     return lags.read()
@@ -90,19 +97,36 @@ def rolling_file_sink(
     """Stream the typed actions into files of bounded size and describe each hour's files."""
     lake = Lake(spark, work_folder(spark, "lake"), max_file_bytes=max_file_bytes)
     actions = stream_table(spark, data_dir, "wire_events")
-    ingest_actions(actions, lake, work_folder(spark, "checkpoint"), trigger=DRAIN).awaitTermination()
-    return file_summary(lake.read())
+    ingest_actions(actions, lake, working.new_checkpoint(spark), trigger=DRAIN).awaitTermination()
+    return file_summary(lake)
 
 
 def sql_insert_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the typed actions to the lake with a SQL insert and show how each hour grew."""
-    suffix = uuid.uuid4().hex
-    source = f"actions_{suffix}"
-    sink = CatalogLake(working.working_lake(spark, data_dir), f"lake_{suffix}")
-    try:
-        register_source(read_table(spark, data_dir, "wire_events"), source)
+    actions = read_table(spark, data_dir, "wire_events")
+    with _named_tables(actions, working.working_lake(spark, data_dir)) as (source, sink):
         sink.insert(ingest_statement(source, sink.name))
         return cut_lineage(partition_growth(working.user_actions(spark, data_dir), sink.read()))
+
+
+def stream_sql_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic by a continuous SQL query and describe the hours under the sink's name."""
+    checkpoint = working.new_checkpoint(spark)
+    messages = working.retained_topic(spark, data_dir).stream(checkpoint, EARLIEST)
+    actions = valid_actions(messages).select(*ACTION_FIELDS)
+    with _named_tables(actions, working.empty_lake(spark)) as (source, sink):
+        ingest_query(lake_rows_query(source), sink, checkpoint, DRAIN).awaitTermination()
+        return cut_lineage(partition_summary(sink.read()))
+
+
+@contextmanager
+def _named_tables(actions: DataFrame, lake: Lake) -> Iterator[tuple[str, CatalogLake]]:
+    """Source and sink under names of their own, which are given up again afterwards."""
+    suffix = uuid.uuid4().hex
+    source, sink = f"actions_{suffix}", CatalogLake(lake, f"lake_{suffix}")
+    try:
+        register_source(actions, source)
+        yield source, sink
     finally:
-        spark.catalog.dropTempView(source)
+        lake.spark.catalog.dropTempView(source)
         sink.unregister()

@@ -1,8 +1,9 @@
 """What the plans return, stated independently as DuckDB SQL over the same tables.
 
 The statements favour plainness over speed; the tests compare each plan with the one of its name.
-Steps that many of them share are files of their own, chained as ``{{wire_events | lake_rows}}``:
-the first name is a table or a file, and each later file reads the one before as ``{{input}}``.
+What several of them share is a file in ``steps``. Files are chained as
+``{{wire_events | lake_rows}}``: the first name is a table or a file, and each later file reads the
+one before as ``{{input}}``.
 """
 
 import re
@@ -11,9 +12,17 @@ from importlib.resources import files
 _CHAIN = re.compile(r"\{\{([\w| ]+)\}\}")
 
 
+def statement_names() -> list[str]:
+    """The plans that have a statement."""
+    names = (file.name for file in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
+
+
 def statement(name: str) -> str:
     """The complete statement of this name."""
-    return expand(_file(name).read_text(encoding="utf-8"))
+    if (template := _template(name)) is None:
+        raise KeyError(name)
+    return expand(template)
 
 
 def expand(template: str, source: str = "") -> str:
@@ -21,15 +30,18 @@ def expand(template: str, source: str = "") -> str:
 
     def chain(match: re.Match) -> str:
         relation = source
-        for step in map(str.strip, match[1].split("|")):
-            if _file(step).is_file():
-                relation = f"(\n{expand(_file(step).read_text(encoding='utf-8'), relation)})"
-            elif step != "input":
-                relation = step
+        for name in map(str.strip, match[1].split("|")):
+            if step := _template(name):
+                relation = f"(\n{expand(step, relation)})"
+            elif name != "input":
+                relation = name
         return relation
 
     return _CHAIN.sub(chain, template)
 
 
-def _file(name: str):
-    return files(__name__) / f"{name}.sql"
+def _template(name: str) -> str | None:
+    for folder in (files(__name__), files(__name__) / "steps"):
+        if (file := folder / f"{name}.sql").is_file():
+            return file.read_text(encoding="utf-8")
+    return None

@@ -7,7 +7,7 @@ WITH split AS (
                lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) AS f
     FROM log_lines
 )
-SELECT file_name, line_no,
+SELECT file_name, line_no, line, well_quoted,
        CASE WHEN regexp_full_match(line, ' *') THEN 'blank'
             WHEN NOT well_quoted OR len(f) > 13 THEN 'rejected'
             ELSE 'record' END AS outcome,

@@ -1,22 +1,22 @@
 """Reading, mending and deriving from a lake that holds the folder's landed actions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourlake.audits.lake import partition_growth
+from hourlake.audits.partitions import partition_growth
 from hourlake.jobs import derive, maintenance
 from hourlake.jobs.merge import backfill
 from hourlake.jobs.quarantine import quarantine_table, repair_quarantine
-from hourlake.operators.etl import to_lake_rows
 from hourlake.operators.enrich import LOOKED_UP
-from hourlake.operators.frames import aggregate
-from hourlake.operators.wire import IS_MALFORMED, decode
+from hourlake.operators.etl import to_lake_rows
+from hourlake.operators.wire import malformed_messages
 from hourlake.plans import working
-from hourlake.schemas import LAKE, MESSAGES, PARTITION_KEYS
+from hourlake.schemas import LAKE, PARTITION_KEYS
 from hourlake.session import work_folder
 from hourlake.sinks.lake import Hour
 from hourlake.sources.tables import read_table
+from hourlake.streaming.hourly import HourlyAudience
 from hourlake.streaming.ingest import replay_topic
-from hourlake.streaming.refresh import HourlyAudience
 
 
 def lake_partition_read(
@@ -35,18 +35,16 @@ def backfill_log_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole topic into the lake and return the rows that this inserted."""
-    lake = working.working_lake(spark, data_dir)
+    topic, lake = working.retained_topic(spark, data_dir), working.working_lake(spark, data_dir)
     earlier = set(lake.commit_ids())
-    topic = working.retained_topic(spark, data_dir)
-    replay_topic(topic, lake, work_folder(spark, "checkpoint")).awaitTermination()
+    replay_topic(topic, lake, working.new_checkpoint(spark)).awaitTermination()
     return lake.read_added(set(lake.commit_ids()) - earlier)
 
 
 def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the topic's malformed messages, land those that can be repaired and list them."""
     lake = working.empty_lake(spark)
-    malformed = decode(working.topic_messages(spark, data_dir)).where(IS_MALFORMED)
-    quarantine_table(lake).append(malformed.select(*MESSAGES.names))
+    quarantine_table(lake).append(malformed_messages(working.topic_messages(spark, data_dir)))
     return repair_quarantine(lake).drop("sent_at")
 
 
@@ -60,16 +58,17 @@ def lake_refile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.refile(working.working_lake(spark, data_dir))
 
 
-def lake_expire_partitions(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-04") -> DataFrame:
+def lake_expire_partitions(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-03-04"
+) -> DataFrame:
     """Drop the days before the cut-off and show each day's rows before and after."""
     lake = working.working_lake(spark, data_dir)
     maintenance.expire(lake, cutoff)
-    return aggregate(
-        partition_growth(working.user_actions(spark, data_dir), lake.read()),
-        ["dt"],
-        "count(*) AS partition_count",
-        "sum(rows_before) AS rows_before",
-        "sum(rows_after) AS rows_after",
+    hours = partition_growth(working.user_actions(spark, data_dir), lake.read())
+    return hours.groupBy("dt").agg(
+        F.count("*").alias("partition_count"),
+        F.sum("rows_before").alias("rows_before"),
+        F.sum("rows_after").alias("rows_after"),
     )
 
 
@@ -86,13 +85,12 @@ def lake_local_time_partitions(
     spark: SparkSession, data_dir: str, zone: str = "America/New_York"
 ) -> DataFrame:
     """Copy the actions into partitions of local time and describe each of those."""
-    copy = derive.write_in_zone(working.user_actions(spark, data_dir), zone, work_folder(spark, "local"))
-    return aggregate(
-        copy.read(),
-        PARTITION_KEYS,
-        "count(*) AS row_count",
-        "min(action_time_ms) AS first_time_ms",
-        "max(action_time_ms) AS last_time_ms",
+    actions = working.user_actions(spark, data_dir)
+    copy = derive.write_in_zone(actions, zone, work_folder(spark, "local-time")).read()
+    return copy.groupBy(*PARTITION_KEYS).agg(
+        F.count("*").alias("row_count"),
+        F.min("action_time_ms").alias("first_time_ms"),
+        F.max("action_time_ms").alias("last_time_ms"),
     )
 
 
@@ -105,5 +103,6 @@ def enrich_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one line per ordered or paid product, and read them back."""
-    actions, products = working.user_actions(spark, data_dir), read_table(spark, data_dir, "product_info")
+    actions = working.user_actions(spark, data_dir)
+    products = read_table(spark, data_dir, "product_info")
     return derive.write_product_lines(actions, products, work_folder(spark, "product-lines")).read()

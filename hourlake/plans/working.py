@@ -1,4 +1,4 @@
-"""What the plans share: inputs ready for parsing, and lakes to work on."""
+"""What the plans share: inputs ready for parsing, and places to work in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,21 @@ def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "topic_messages"))
 
 
+def empty_topic(spark: SparkSession) -> FolderTopic:
+    """A new topic in the shared folder."""
+    return FolderTopic(spark, work_folder(spark, "topic"))
+
+
+def read_back(topic: FolderTopic) -> DataFrame:
+    """What has been published to a topic, spread over the cores that will parse it."""
+    return spread(topic.read(), "partition_id", "msg_offset")
+
+
+def new_checkpoint(spark: SparkSession) -> str:
+    """A place in the shared folder for a new stream's progress."""
+    return work_folder(spark, "checkpoint")
+
+
 def empty_lake(spark: SparkSession) -> Lake:
     """A new lake in the shared folder."""
     return Lake(spark, work_folder(spark, "lake"))

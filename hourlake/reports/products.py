@@ -3,30 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.functions.actions import IN_SESSION_TIMELINE, IS_CLICK, IS_ORDER, listed_ids
-from hourlake.operators.frames import aggregate, broadcast_if_few, settled
+from hourlake.functions.actions import in_session_timeline, is_click, is_order, listed_ids, single_id
+from hourlake.operators.baskets import frequent_pairs
 from hourlake.operators.graphs import page_rank
 from hourlake.operators.ranking import top, top_per_group
-from hourlake.operators.sequences import TIME_SLICE_MS, neighbour_pairs
+from hourlake.operators.sequences import TIME_SLICE_MS, count_steps
 from hourlake.session import cut_lineage
 
-# A long order is matched in stretches of this many products, so that it spreads over tasks.
-_PRODUCTS_PER_STRETCH = 64
-
 
 def top_categories(actions: DataFrame, count: int = 10) -> DataFrame:
     """The most popular categories by clicks, then orders, then payments."""
-    uses = f"""
-        stack(3, 'click', if(click_category_id >= 0, array(BIGINT(click_category_id)), NULL),
-                 'order', {listed_ids("order_category_ids")},
-                 'payment', {listed_ids("pay_category_ids")}) AS (kind, ids)"""
-    kinds = ("click", "order", "payment")
-    categories = aggregate(
-        actions.selectExpr(uses).selectExpr("kind", "explode(ids) AS category_id"),
-        ["category_id"],
-        *(f"count_if(kind = '{kind}') AS {kind}_count" for kind in kinds),
+    ids_by_count = {
+        "click_count": single_id(F.col("click_category_id")),
+        "order_count": listed_ids(F.col("order_category_ids")),
+        "payment_count": listed_ids(F.col("pay_category_ids")),
+    }
+    categories = (
+        actions.withColumns(ids_by_count)
+        .unpivot([], list(ids_by_count), "counts_as", "ids")
+        .withColumn("category_id", F.explode("ids"))
+        .groupBy("category_id")
+        .agg(*(F.count_if(F.col("counts_as") == name).alias(name) for name in ids_by_count))
     )
-    order = [*(F.desc(f"{kind}_count") for kind in kinds), F.asc("category_id")]
+    order = [*map(F.desc, ids_by_count), "category_id"]
     return top(categories, order, count).select("place", *categories.columns)
 
 
@@ -34,84 +33,49 @@ def area_top_products(
     actions: DataFrame, cities: DataFrame, products: DataFrame, per_area: int = 3
 ) -> DataFrame:
     """The most clicked listed products of each area, each with the city that clicks it most."""
-    by_city = aggregate(
-        actions.where(IS_CLICK), ["city_id", "BIGINT(click_product_id) AS product_id"], "count(*) AS clicks"
+    by_city = (
+        actions.where(is_click())
+        .groupBy("city_id", F.col("click_product_id").cast("bigint").alias("product_id"))
+        .agg(F.count("*").alias("clicks"))
     )
-    by_area = aggregate(
-        by_city.join(cities, "city_id").join(products, "product_id"),
-        ["area", "product_id", "product_name"],
-        "sum(clicks) AS click_count",
-        "min(struct(-clicks AS fewer, city_id, city_name, clicks)) AS top_city",
+    by_area = (
+        by_city.join(cities, "city_id")
+        .join(products, "product_id")
+        .groupBy("area", "product_id", "product_name")
+        .agg(
+            F.sum("clicks").alias("click_count"),
+            F.min(F.struct(-F.col("clicks"), "city_id", "city_name", "clicks")).alias("top_city"),
+        )
     )
-    return top_per_group(by_area, ["area"], "click_count DESC, product_id", per_area).selectExpr(
+    return top_per_group(by_area, ["area"], [F.desc("click_count"), "product_id"], per_area).select(
         "area",
         "place",
         "product_id",
         "product_name",
         "click_count",
-        "top_city.city_name AS top_city_name",
-        "top_city.clicks / click_count AS top_city_share",
+        F.col("top_city.city_name").alias("top_city_name"),
+        (F.col("top_city.clicks") / F.col("click_count")).alias("top_city_share"),
     )
 
 
 def ordered_together(actions: DataFrame, min_orders: int = 2) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift.
 
-    The result is exact, but most pairs that cannot qualify are never formed. Equal baskets are
-    handled once, with a weight. Products in too few orders are left out. And a product's longest
-    rare basket proposes no partners, since a qualifying pair must also occur in another one; it is
-    only looked up for the pairs found there. So a huge one-off order costs its length, not its square.
+    Repeated rows are one order, and orders of every length count.
     """
-    baskets = cut_lineage(_baskets(actions))
-    all_orders = baskets.selectExpr("coalesce(sum(weight), 0)").first()[0]
-    items = baskets.selectExpr("basket", "weight", "size(ids) AS length", "posexplode(ids) AS (at, product)")
-    by_product = aggregate(
-        items,
-        ["product"],
-        "sum(weight) AS orders",
-        f"max_by(basket, length) FILTER (WHERE weight < {min_orders:d}) AS spared",
-    )
-    frequent = broadcast_if_few(*settled(by_product.where(f"orders >= {min_orders:d}")))
-    items = items.join(frequent, "product")
-
-    stretch, last_stretch = f"at div {_PRODUCTS_PER_STRETCH}", f"length div {_PRODUCTS_PER_STRETCH}"
-    proposers = items.where("NOT basket <=> spared").selectExpr(
-        "basket",
-        f"explode(sequence({stretch}, {last_stretch})) AS stretch",
-        "product AS product_a",
-        "orders AS orders_a",
-        "spared",
-    )
-    partners = items.selectExpr("basket", f"{stretch} AS stretch", "product AS product_b", "orders AS orders_b", "weight")
-    proposed = aggregate(
-        proposers.join(partners, ["basket", "stretch"]).where("product_a < product_b"),
-        ["product_a", "product_b", "orders_a", "orders_b", "spared"],
-        "sum(weight) AS found",
-    )
-    in_spared = items.selectExpr("basket AS spared", "product AS product_b", "weight")
-    pairs = proposed.join(in_spared, ["spared", "product_b"], "left").selectExpr(
-        "*", "found + coalesce(weight, 0) AS order_count"
-    )
-    return pairs.where(f"order_count >= {min_orders:d}").selectExpr(
-        "product_a",
-        "product_b",
-        "order_count",
-        f"order_count * {all_orders}D / (DOUBLE(orders_a) * orders_b) AS lift",
-    )
+    order = ["user_id", "session_id", "action_time_ms", "order_product_ids"]
+    orders = actions.where(is_order()).select(*order).distinct()
+    baskets = orders.select(listed_ids(F.col("order_product_ids")).alias("items"))
+    return frequent_pairs(baskets, min_orders).toDF("product_a", "product_b", "order_count", "lift")
 
 
 def click_rank(actions: DataFrame) -> DataFrame:
     """The PageRank of each clicked product in the graph of consecutive clicks within sessions."""
-    clicks = actions.where(f"{IN_SESSION_TIMELINE} AND {IS_CLICK}")
-    steps = neighbour_pairs(clicks, "session_id", "action_time_ms", "click_product_id", TIME_SLICE_MS)
-    moves = cut_lineage(aggregate(steps, ["current AS source", "next AS target"], "count(*) AS weight"))
-    scores = page_rank(moves.selectExpr("source AS node").distinct(), moves.where("source != target"))
-    return scores.selectExpr("BIGINT(node) AS product_id", "score")
-
-
-def _baskets(actions: DataFrame) -> DataFrame:
-    """Each set of products that has been ordered: a number, its sorted ``ids`` and how often."""
-    orders = actions.where(IS_ORDER).select("user_id", "session_id", "action_time_ms", "order_product_ids")
-    ids = f"sort_array({listed_ids('order_product_ids')}) AS ids"
-    baskets = aggregate(orders.distinct(), [ids], "count(*) AS weight").where("size(ids) > 0")
-    return baskets.withColumn("basket", F.monotonically_increasing_id())
+    clicks = actions.where(in_session_timeline() & is_click())
+    steps = count_steps(clicks, "session_id", "action_time_ms", "click_product_id", TIME_SLICE_MS)
+    steps = cut_lineage(steps.withColumnRenamed("steps", "weight"))
+    scores = page_rank(
+        nodes=steps.select(F.col("source").alias("node")).distinct(),
+        edges=steps.where(F.col("source") != F.col("target")),
+    )
+    return scores.select(F.col("node").cast("bigint").alias("product_id"), "score")

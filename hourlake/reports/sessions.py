@@ -1,25 +1,28 @@
 """What happens within browser sessions.
 
 A scripted session can hold a large share of all rows, so nothing here puts a whole session into one
-task. See ``hourlake.operators.sequences``.
+task. See ``operators.sequences`` and ``operators.salting``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from hourlake.functions.actions import (
-    HAS_SESSION,
-    HAS_USER,
-    IN_SESSION_TIMELINE,
-    IS_CLICK,
-    IS_SEARCH,
-    KIND_COUNTS,
-    KINDS,
+    action_time,
+    has_session,
+    in_session_timeline,
+    is_click,
+    is_order,
+    is_payment,
+    is_search,
+    kind_counts,
 )
 from hourlake.functions.clock import utc_date
-from hourlake.operators.frames import aggregate
-from hourlake.operators.sequences import TIME_SLICE_MS, neighbour_pairs, running_max, with_key_totals
+from hourlake.operators.salting import key_totals, salted_join
+from hourlake.operators.sequences import TIME_SLICE_MS, as_of_join, count_steps
+from hourlake.session import cut_lineage
 
-_HAS_PAGE = "page_id >= 0"
+_ID_RANGE = 1 << 31
 _SAMPLE_BUCKETS = 1_000_000_000
 
 
@@ -28,18 +31,19 @@ def session_summary(actions: DataFrame) -> DataFrame:
 
     The session belongs to the first user who is signed in during it.
     """
-    sign_in = f"if({HAS_USER}, struct(action_time_ms, user_id), NULL)"
-    view = f"if({_HAS_PAGE}, struct(action_time_ms, page_id), NULL)"
-    return aggregate(
-        actions.where(IN_SESSION_TIMELINE),
-        ["session_id"],
-        f"min({sign_in}).user_id AS user_id",
-        "min(action_time_ms) AS start_ms",
-        "max(action_time_ms) AS end_ms",
-        "count(*) AS row_count",
-        f"min({view}).page_id AS entry_page",
-        f"max({view}).page_id AS exit_page",
-        *KIND_COUNTS,
+    sign_in, view = _timed_id(F.col("user_id")), _timed_id(F.col("page_id"))
+    return (
+        actions.where(in_session_timeline())
+        .groupBy("session_id")
+        .agg(
+            _id_of(F.min(sign_in)).alias("user_id"),
+            F.min(action_time()).alias("start_ms"),
+            F.max(action_time()).alias("end_ms"),
+            F.count("*").alias("row_count"),
+            _id_of(F.min(view)).alias("entry_page"),
+            _id_of(F.max(view)).alias("exit_page"),
+            *kind_counts(),
+        )
     )
 
 
@@ -48,31 +52,46 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
 
     The chain is worked from both ends, which takes two passes instead of four: it is complete if
     the first click after the first search comes no later than the last order before the last
-    payment. Equal times count as being in order.
+    payment. Equal times count as being in order. Only sessions that order need the second pass.
     """
-    times = actions.where(IN_SESSION_TIMELINE).selectExpr(
-        "session_id",
-        "action_time_ms",
-        *(f"if({condition}, action_time_ms, NULL) AS {kind}_ms" for kind, condition in KINDS.items()),
+    time, timeline = action_time(), actions.where(in_session_timeline())
+    sessions = cut_lineage(
+        key_totals(
+            timeline,
+            ["session_id"],
+            utc_date(F.min(time)).alias("start_dt"),
+            F.min(F.when(is_search(), time)).alias("first_search"),
+            F.max(F.when(is_click(), time)).alias("last_click"),
+            F.max(F.when(is_order(), time)).alias("last_order"),
+            F.max(F.when(is_payment(), time)).alias("last_payment"),
+        )
     )
-    ends = {"first_search": ("min", "search_ms"), "last_payment": ("max", "payment_ms")}
-    sessions = aggregate(
-        with_key_totals(times, "session_id", "action_time_ms", TIME_SLICE_MS, ends),
-        ["session_id"],
-        "min(action_time_ms) AS start_ms",
-        "min(first_search) AS first_search",
-        "min(if(click_ms >= first_search, click_ms, NULL)) AS first_click",
-        "max(order_ms) AS last_order",
-        "max(if(order_ms <= last_payment, order_ms, NULL)) AS last_paid_order",
+    first_search = F.col("first_search")
+    clicked = F.col("last_click") >= first_search
+    first_half = sessions.select(
+        "start_dt",
+        F.lit(True).alias("session_count"),
+        first_search.isNotNull().alias("searched"),
+        clicked.alias("clicked"),
     )
-    return aggregate(
-        sessions,
-        [f"{utc_date('start_ms')} AS dt"],
-        "count(*) AS session_count",
-        "count(first_search) AS searched",
-        "count(first_click) AS clicked",
-        "count_if(last_order >= first_click) AS ordered",
-        "count_if(last_paid_order >= first_click) AS paid",
+
+    buyers = sessions.where(clicked & (F.col("last_order") >= first_search))
+    first_click = F.min(F.when(is_click() & (time >= first_search), time))
+    last_paid_order = F.max(F.when(is_order() & (time <= F.col("last_payment")), time))
+    second_half = (
+        salted_join(timeline.where(is_click() | is_order()), buyers, ["session_id"], sizes=buyers)
+        .groupBy("session_id", "start_dt")
+        .agg(
+            (F.max("last_order") >= first_click).alias("ordered"),
+            (last_paid_order >= first_click).alias("paid"),
+        )
+    )
+
+    steps = ("session_count", "searched", "clicked", "ordered", "paid")
+    return (
+        first_half.unionByName(second_half, allowMissingColumns=True)
+        .groupBy(F.col("start_dt").alias("dt"))
+        .agg(*(F.count_if(step).alias(step) for step in steps))
     )
 
 
@@ -81,11 +100,14 @@ def page_transitions(actions: DataFrame) -> DataFrame:
 
     ``move_rate`` is relative to all views of ``from_page``, including those that end a session.
     """
-    views = actions.where(f"{IN_SESSION_TIMELINE} AND {_HAS_PAGE}")
-    steps = neighbour_pairs(views, "session_id", "action_time_ms", "page_id", TIME_SLICE_MS)
-    moves = aggregate(steps, ["current AS from_page", "next AS to_page"], "count(*) AS move_count")
-    rate = "move_count / sum(move_count) OVER (PARTITION BY from_page) AS move_rate"
-    return moves.selectExpr("*", rate).where("to_page IS NOT NULL")
+    views = actions.where(in_session_timeline() & (F.col("page_id") >= 0))
+    steps = count_steps(views, "session_id", "action_time_ms", "page_id", TIME_SLICE_MS)
+    page_views = F.sum("move_count").over(Window.partitionBy("from_page"))
+    return (
+        steps.toDF("from_page", "to_page", "move_count")
+        .withColumn("move_rate", F.col("move_count") / page_views)
+        .where(F.col("to_page").isNotNull())
+    )
 
 
 def click_attribution(actions: DataFrame) -> DataFrame:
@@ -93,15 +115,18 @@ def click_attribution(actions: DataFrame) -> DataFrame:
 
     Of searches at the same time, the greatest keyword counts.
     """
-    moment = ["session_id", "action_time_ms"]
-    timeline = actions.where(IN_SESSION_TIMELINE)
-    moments = aggregate(
-        timeline.where(f"{IS_SEARCH} OR {IS_CLICK}"), moment, "max(search_keyword) AS search_keyword"
+    timeline = actions.where(in_session_timeline())
+    clicks = timeline.where(is_click()).select("session_id", "action_time_ms", "click_product_id")
+    searches = (
+        timeline.where(is_search())
+        .groupBy("session_id", "action_time_ms")
+        .agg(F.max("search_keyword").alias("search_keyword"))
+    )
+    return as_of_join(clicks, searches, "session_id", "action_time_ms", TIME_SLICE_MS).select(
+        *clicks.columns,
+        "latest.search_keyword",
+        F.col("latest.action_time_ms").alias("search_time_ms"),
     )
-    search = f"if({IS_SEARCH}, struct(action_time_ms AS search_time_ms, search_keyword), NULL)"
-    latest = running_max(moments, ["session_id"], "action_time_ms", search, TIME_SLICE_MS)
-    searches = latest.select(*moment, "running_max.search_keyword", "running_max.search_time_ms")
-    return timeline.where(IS_CLICK).select(*moment, "click_product_id").join(searches, moment)
 
 
 def sample_sessions(actions: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:
@@ -112,5 +137,17 @@ def sample_sessions(actions: DataFrame, share: float = 0.1, seed: int = 0) -> Da
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
-    bucket = f"pmod(xxhash64({seed:d}L, session_id), {_SAMPLE_BUCKETS})"
-    return actions.where(f"{HAS_SESSION} AND {bucket} < {int(share * _SAMPLE_BUCKETS)}")
+    bucket = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "session_id"), F.lit(_SAMPLE_BUCKETS))
+    return actions.where(has_session() & (bucket < int(share * _SAMPLE_BUCKETS)))
+
+
+def _timed_id(id_column: Column) -> Column:
+    """The action's time and an id of 0 or more, as one number that sorts by time first.
+
+    The least or greatest number is found in a hash table, whereas a struct would need a sort.
+    """
+    return F.when(id_column >= 0, action_time().cast("decimal(19, 0)") * _ID_RANGE + id_column)
+
+
+def _id_of(timed_id: Column) -> Column:
+    return (timed_id % _ID_RANGE).cast("int")

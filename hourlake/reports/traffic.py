@@ -1,18 +1,20 @@
 """What happens in the shop by hour and by day."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourlake.functions.actions import (
-    HAS_TIME,
-    IS_SEARCH,
-    KIND_COUNTS,
     KINDS,
-    KNOWN_SESSION,
-    KNOWN_USER,
+    action_time,
     folded_keyword,
+    has_time,
+    is_search,
+    kind_counts,
+    known_session,
+    known_user,
 )
 from hourlake.functions.clock import utc_date
-from hourlake.operators.frames import aggregate
+from hourlake.operators.frames import with_costly_column
 from hourlake.operators.ranking import top_per_group
 from hourlake.schemas import PARTITION_KEYS
 
@@ -20,29 +22,26 @@ from hourlake.schemas import PARTITION_KEYS
 def hourly_traffic(actions: DataFrame) -> DataFrame:
     """Per stored hour: rows, exact distinct users and sessions, and actions of each kind."""
     # Two distinct counts triple the rows that they see, so they get visitors rather than actions.
-    visitors = aggregate(
-        actions, [*PARTITION_KEYS, "user_id", "session_id"], "count(*) AS row_count", *KIND_COUNTS
+    visitors = actions.groupBy(*PARTITION_KEYS, "user_id", "session_id").agg(
+        F.count("*").alias("row_count"), *kind_counts()
     )
-    return aggregate(
-        visitors,
-        PARTITION_KEYS,
-        "sum(row_count) AS row_count",
-        f"count(DISTINCT {KNOWN_USER}) AS user_count",
-        f"count(DISTINCT {KNOWN_SESSION}) AS session_count",
-        *(f"sum({kind}_count) AS {kind}_count" for kind in KINDS),
+    return visitors.groupBy(*PARTITION_KEYS).agg(
+        F.sum("row_count").alias("row_count"),
+        F.count_distinct(known_user()).alias("user_count"),
+        F.count_distinct(known_session()).alias("session_count"),
+        *(F.sum(f"{kind}_count").alias(f"{kind}_count") for kind in KINDS),
     )
 
 
 def top_keywords(actions: DataFrame, per_day: int = 20) -> DataFrame:
     """Each UTC day's most searched keywords, regardless of case and spacing, and who searched."""
-    searches = actions.where(f"{IS_SEARCH} AND {HAS_TIME}").selectExpr(
-        f"{utc_date('action_time_ms')} AS dt", f"{folded_keyword('search_keyword')} AS keyword", "user_id"
+    searches = with_costly_column(
+        actions.where(is_search() & has_time()), "keyword", folded_keyword(F.col("search_keyword"))
     )
-    keywords = aggregate(
-        searches.where("keyword != ''"),
-        ["dt", "keyword"],
-        "count(*) AS search_count",
-        f"count(DISTINCT {KNOWN_USER}) AS user_count",
+    keywords = (
+        searches.where(F.col("keyword") != "")
+        .groupBy(utc_date(action_time()).alias("dt"), "keyword")
+        .agg(F.count("*").alias("search_count"), F.count_distinct(known_user()).alias("user_count"))
     )
-    ranked = top_per_group(keywords, ["dt"], "search_count DESC, keyword", per_day)
+    ranked = top_per_group(keywords, ["dt"], [F.desc("search_count"), "keyword"], per_day)
     return ranked.select("dt", "place", "keyword", "search_count", "user_count")

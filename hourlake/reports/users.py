@@ -1,15 +1,16 @@
 """Who the users are: how many, how loyal, how fast, and which accounts belong together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hourlake.functions.actions import HAS_SESSION, HAS_TIME, HAS_USER
-from hourlake.functions.clock import DAY_MS, MINUTE_MS, day_text, epoch_ms, utc_date
-from hourlake.operators.frames import aggregate
+from hourlake.functions.actions import action_time, happened_between, has_session, has_time, has_user
+from hourlake.functions.basics import quotient
+from hourlake.functions.clock import DAY_MS, MINUTE_MS, day_text, epoch_ms, period_start, utc_date
 from hourlake.operators.graphs import connected_components
-from hourlake.operators.sequences import neighbour_pairs, with_key_totals
+from hourlake.operators.salting import key_totals, salted_join, with_key_totals
+from hourlake.session import cut_lineage
 
-_USER_IDS_PER_SLICE = 1 << 16
-_WINDOWS_PER_SLICE = 20
+_WINDOWS_PER_SLICE = 10
 # A sketch is exact up to 2^15 users; beyond that its standard error is about 0.55 percent.
 _SKETCH_SIZE_LOG2 = 15
 
@@ -19,64 +20,70 @@ def retention(actions: DataFrame, first_day: str, last_day: str) -> DataFrame:
 
     Only actions from ``first_day`` to ``last_day`` count, which keeps wrong clocks out.
     """
-    start, end = epoch_ms(first_day), epoch_ms(last_day) + DAY_MS
-    in_period = actions.where(f"{HAS_USER} AND action_time_ms >= {start} AND action_time_ms < {end}")
+    in_period = happened_between(epoch_ms(first_day), epoch_ms(last_day) + DAY_MS)
+    day = F.floor(action_time() / DAY_MS).cast("int").alias("day")
     # From here on a user, like a cohort below, has at most one row per day of the period.
-    days = in_period.selectExpr("user_id", f"INT(floor(action_time_ms / {DAY_MS})) AS day").distinct()
-    cohorts = aggregate(
-        days.selectExpr("day", "min(day) OVER (PARTITION BY user_id) AS cohort"),
-        ["cohort", "day - cohort AS day_offset"],
-        "count(*) AS user_count",
+    active_days = actions.where(has_user() & in_period).select("user_id", day).distinct()
+    cohorts = (
+        active_days.withColumn("cohort", F.min("day").over(Window.partitionBy("user_id")))
+        .groupBy("cohort", (F.col("day") - F.col("cohort")).alias("day_offset"))
+        .agg(F.count("*").alias("user_count"))
     )
-    return cohorts.selectExpr(
-        f"{day_text('cohort')} AS cohort_dt",
+    cohort_size = F.max("user_count").over(Window.partitionBy("cohort"))
+    return cohorts.select(
+        day_text(F.col("cohort")).alias("cohort_dt"),
         "day_offset",
         "user_count",
-        "user_count / max(user_count) OVER (PARTITION BY cohort) AS retained_share",
+        (F.col("user_count") / cohort_size).alias("retained_share"),
     )
 
 
 def bursts(actions: DataFrame, window_ms: int = MINUTE_MS, min_peak: int = 30) -> DataFrame:
     """The users who act at ``min_peak`` or more distinct moments within some ``window_ms``.
 
-    A user's moments are counted in slices of time. Each slice also gets the first window's worth of
-    the next one, so every window is complete in the slice where it starts.
+    A user's moments are counted in slices of time. Each slice also borrows the first window's worth
+    of the next one, so every window is complete in the slice where it starts.
     """
-    span = window_ms * _WINDOWS_PER_SLICE
-    moments = actions.where(f"{HAS_USER} AND {HAS_TIME}").select("user_id", "action_time_ms").distinct()
-    back = f"explode(if(action_time_ms % {span} < {window_ms}, array(0, 1), array(0))) AS back"
-    sliced = moments.selectExpr("*", back).selectExpr(
-        "*", f"action_time_ms div {span} - back AS slice", f"action_time_ms % {span} + back * {span} AS at"
+    span, borrowed = window_ms * _WINDOWS_PER_SLICE, F.col("borrowed")
+    into_slice = action_time() % span
+    moments = (
+        actions.where(has_user() & has_time())
+        .select("user_id", "action_time_ms")
+        .distinct()
+        .withColumn("borrowed", F.explode(F.sequence(F.lit(0), (into_slice < window_ms).cast("int"))))
+        .withColumn("slice", quotient(action_time(), span) - borrowed)
+        .withColumn("position", into_slice + borrowed * span)
     )
+
     # A sliding frame is counted anew for each row; the difference of two growing ones is not.
-    in_slice = "PARTITION BY user_id, slice ORDER BY at"
-    in_window = f"""
-        count(*) OVER ({in_slice} RANGE BETWEEN UNBOUNDED PRECEDING AND {window_ms - 1} FOLLOWING)
-        - row_number() OVER ({in_slice}) + 1 AS in_window"""
-    by_count = aggregate(
-        sliced.selectExpr("*", in_window).where("back = 0"),
-        ["user_id", "in_window"],
-        "min(action_time_ms) AS start_ms",
-        "count(*) AS moments",
+    in_slice = Window.partitionBy("user_id", "slice").orderBy("position")
+    to_window_end = in_slice.rangeBetween(Window.unboundedPreceding, window_ms - 1)
+    in_window = F.count("*").over(to_window_end) - F.row_number().over(in_slice) + 1
+    by_count = (
+        moments.withColumn("in_window", in_window)
+        .where(borrowed == 0)
+        .groupBy("user_id", "in_window")
+        .agg(F.min(action_time()).alias("start_ms"), F.count("*").alias("moments"))
+    )
+    peaks = by_count.groupBy("user_id").agg(
+        F.max("in_window").alias("peak_count"),
+        F.max_by("start_ms", "in_window").alias("peak_start_ms"),
+        F.sum("moments").alias("moment_count"),
     )
-    return aggregate(
-        by_count,
-        ["user_id"],
-        "max(in_window) AS peak_count",
-        "max_by(start_ms, in_window) AS peak_start_ms",
-        "sum(moments) AS moment_count",
-    ).where(f"peak_count >= {min_peak:d}")
+    return peaks.where(F.col("peak_count") >= min_peak)
 
 
 def daily_user_sketches(actions: DataFrame) -> DataFrame:
     """Per UTC day, the rows of signed-in users and a theta sketch of those users."""
-    days = aggregate(
-        actions.where(f"{HAS_USER} AND {HAS_TIME}"),
-        [f"action_time_ms div {DAY_MS} * {DAY_MS} AS day_ms"],
-        "count(*) AS row_count",
-        f"theta_sketch_agg(user_id, {_SKETCH_SIZE_LOG2}) AS users",
+    days = (
+        actions.where(has_user() & has_time())
+        .groupBy(period_start(action_time(), DAY_MS).alias("day_ms"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.theta_sketch_agg("user_id", _SKETCH_SIZE_LOG2).alias("users"),
+        )
     )
-    return days.selectExpr(f"{utc_date('day_ms')} AS dt", "row_count", "users")
+    return days.select(utc_date(F.col("day_ms")).alias("dt"), "row_count", "users")
 
 
 def active_users(sketches: DataFrame) -> DataFrame:
@@ -84,28 +91,48 @@ def active_users(sketches: DataFrame) -> DataFrame:
 
     A day may have several sketches, as when late rows were summarised separately.
     """
-    weeks = sketches.selectExpr("*", "explode(sequence(0, 6)) AS ahead")
-    estimate = f"theta_sketch_estimate(theta_union_agg({{}}, {_SKETCH_SIZE_LOG2}))"
-    return aggregate(
-        weeks,
-        ["STRING(date_add(DATE(dt), ahead)) AS dt"],
-        "sum(if(ahead = 0, row_count, 0)) AS row_count",
-        estimate.format("if(ahead = 0, users, NULL)") + " AS daily_users",
-        estimate.format("users") + " AS weekly_users",
-    ).where("row_count > 0")
+
+    def estimate(users: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(users, _SKETCH_SIZE_LOG2))
+
+    is_own_day = F.col("days_ahead") == 0
+    weeks = (
+        sketches.withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy(F.date_add("dt", "days_ahead").cast("string").alias("dt"))
+        .agg(
+            F.sum(F.when(is_own_day, F.col("row_count"))).alias("row_count"),
+            estimate(F.when(is_own_day, F.col("users"))).alias("daily_users"),
+            estimate(F.col("users")).alias("weekly_users"),
+        )
+    )
+    return weeks.where(F.col("row_count").isNotNull())
 
 
 def linked_groups(actions: DataFrame) -> DataFrame:
     """Each user's group of accounts that share sessions, directly or through other accounts.
 
-    A group is named by its smallest user id. The users of a session are linked in a chain, which
-    connects them just as well as linking every two of them.
+    A group is named by its smallest user id. The users of a session are linked to its smallest one,
+    which connects them just as well as linking every two of them.
     """
-    signed_in = actions.where(HAS_USER)
-    links = neighbour_pairs(signed_in.where(HAS_SESSION), "session_id", "user_id", "user_id", _USER_IDS_PER_SLICE)
-    members = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "user_id")
-    totals = {"group_id": ("min", "user_id"), "group_size": ("sum", "1")}
-    groups = with_key_totals(members, "component", "user_id", _USER_IDS_PER_SLICE, totals)
-    return signed_in.select("user_id").distinct().join(groups, "user_id", "left").selectExpr(
-        "user_id", "coalesce(group_id, user_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+    signed_in = actions.where(has_user()).select("session_id", "user_id")
+    sessions = key_totals(
+        signed_in.where(has_session()),
+        ["session_id"],
+        F.min("user_id").alias("smallest"),
+        F.max("user_id").alias("largest"),
+    )
+    shared = cut_lineage(sessions.where(F.col("smallest") < F.col("largest")))
+    links = salted_join(signed_in, shared, ["session_id"], sizes=shared).select("smallest", "user_id")
+
+    members = cut_lineage(connected_components(links.toDF("a", "b")).toDF("user_id", "component"))
+    groups = with_key_totals(members, ["component"], F.min("user_id").alias("group_id"))
+    return (
+        signed_in.select("user_id")
+        .distinct()
+        .join(groups, "user_id", "left")
+        .select(
+            "user_id",
+            F.coalesce("group_id", "user_id").alias("group_id"),
+            F.coalesce("key_rows", F.lit(1)).alias("group_size"),
+        )
     )

@@ -38,6 +38,14 @@ def require_schema(rows: DataFrame, expected: StructType) -> None:
         raise SchemaMismatchError(f"expected {declared}, found {found}")
 
 
+def bind_by_position(rows: DataFrame, expected: StructType) -> DataFrame:
+    """``rows`` under the expected column names. Raises unless their number and types fit."""
+    if len(rows.columns) == len(expected):
+        rows = rows.toDF(*expected.names)
+    require_schema(rows, expected)
+    return rows
+
+
 # A typed action, as a topic message carries it. The order is that of the fields in a log line.
 WIRE = schema_of(
     date=BIGINT,

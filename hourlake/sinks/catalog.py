@@ -1,25 +1,37 @@
 """Source and lake as named tables, for ingestion written in SQL."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hourlake.functions.sql import text
-from hourlake.operators.etl import LAKE_ROW
+from hourlake.folder import Folder
+from hourlake.functions.clock import FIRST_DATED_MS, LAST_DATED_MS
 from hourlake.schemas import WIRE, require_schema
 from hourlake.session import using_settings
-from hourlake.folder import Folder
-from hourlake.sinks.lake import Lake
-from hourlake.sinks.table import Commit
+from hourlake.sinks.commits import Commit
+from hourlake.sinks.lake import NULL_PARTITION, Lake
+from hourlake.sources.files import literal_path
+
+# The SQL form of ``to_lake_rows``. Plain arithmetic keeps the session's time zone out of it.
+_LAKE_ROWS = """
+    SELECT {hint} user_id, session_id, page_id, action_time AS action_time_ms, search_keyword,
+           click_category_id, click_product_id, order_category_ids, order_product_ids,
+           pay_category_ids, pay_product_ids, city_id,
+           STRING(date_from_unix_date(INT(floor(seconds / 86400)))) AS dt,
+           lpad(STRING(pmod(seconds, 86400) div 3600), 2, '0') AS hr
+    FROM (SELECT *, if(action_time BETWEEN {first} AND {last}, action_time div 1000, NULL) AS seconds
+          FROM {source})
+"""
 
 
 def register_source(actions: DataFrame, name: str) -> None:
-    """Name typed actions, batch or stream, as a view: the 13 fields and a computed ``proc_time``."""
+    """Name typed actions, batch or stream, as a view of the 13 fields and a ``proc_time``."""
     require_schema(actions, WIRE)
-    actions.selectExpr("*", "current_timestamp() AS proc_time").createOrReplaceTempView(name)
+    actions.withColumn("proc_time", F.current_timestamp()).createOrReplaceTempView(name)
 
 
 def lake_rows_query(source: str, hint: str = "") -> str:
     """The ``SELECT`` that makes lake rows of a registered source. It runs on streams as well."""
-    return f"SELECT {hint} {', '.join(LAKE_ROW)} FROM {source}"
+    return _LAKE_ROWS.format(source=source, hint=hint, first=FIRST_DATED_MS, last=LAST_DATED_MS)
 
 
 def ingest_statement(source: str, sink: str) -> str:
@@ -35,13 +47,11 @@ class CatalogLake:
         lake.folder.make()
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({lake.schema.toDDL()}) USING parquet
-                PARTITIONED BY (dt, hr) LOCATION {text(lake.folder.root)}"""
+                PARTITIONED BY (dt, hr) LOCATION {_literal(lake.folder.root)}"""
         )
+        if (found := self._registered_location()) != lake.folder.root:
+            raise ValueError(f"the name {name} is taken by the table at {found}")
         require_schema(self.read(), lake.schema)
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-        location = described.where("col_name = 'Location'").first().data_type
-        if Folder(self.spark, location).root != lake.folder.root:
-            raise ValueError(f"the name {name} is taken by the table at {location}")
         self.refresh()
 
     def read(self) -> DataFrame:
@@ -65,11 +75,31 @@ class CatalogLake:
             self.spark.sql(statement)
         return self.lake.adopt(sorted(self._inserted_paths() - before), "insert")
 
+    def append(self, rows: DataFrame, commit_id: str | None = None) -> Commit:
+        """``Lake.append``, after which the written partitions are visible under the name."""
+        commit = self.lake.append(rows, commit_id)
+        if hours := {file.partition for file in commit.added}:
+            specs = (f"PARTITION (dt = {_literal(dt)}, hr = {_literal(hr)})" for dt, hr in hours)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
+        return commit
+
     def unregister(self) -> None:
         """Give up the name. The table is external, so its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def _registered_location(self) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
+        location = described.where(F.col("col_name") == "Location").first().data_type
+        return Folder(self.spark, location).root
+
     def _inserted_paths(self) -> set[str]:
         """The files with the names that Spark's own writer gives."""
         reader = self.spark.read.schema(self.lake.schema).option("pathGlobFilter", "part-*")
-        return {self.lake.path_of(uri) for uri in reader.parquet(self.lake.folder.root).inputFiles()}
+        inserted = reader.parquet(literal_path(self.lake.folder.root))
+        return {self.lake.path_of(uri) for uri in inserted.inputFiles()}
+
+
+def _literal(text: str | None) -> str:
+    """A SQL string literal. Null is written as the name that its partition has."""
+    escaped = (NULL_PARTITION if text is None else text).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -10,6 +10,8 @@ from hourlake.operators.ranking import top_per_group
 from hourlake.schemas import BIGINT
 from hourlake.sinks.table import META, ParquetTable
 
+_VERSION_PREFIX = "version-"
+
 
 class KeyedTable:
     """An upsert appends only the changed rows, with a version; a read takes the highest per key.
@@ -29,7 +31,8 @@ class KeyedTable:
         self.columns = schema.names
         self.keys = tuple(keys)
         self.fold_every = fold_every
-        self.versions = ParquetTable(spark, root, StructType([*schema, StructField("version", BIGINT)]))
+        with_version = StructType([*schema, StructField("version", BIGINT)])
+        self.versions = ParquetTable(spark, root, with_version)
 
     @property
     def checkpoint(self) -> str:
@@ -41,11 +44,13 @@ class KeyedTable:
 
     def read(self, newer_than: int = -1) -> DataFrame:
         """The current row of every key, or of those that have changed since the given version."""
-        return self._current(self.versions.read().where(f"version > {newer_than:d}")).drop("version")
+        changed = self.versions.read().where(F.col("version") > newer_than)
+        return self._current(changed).drop("version")
 
     def last_version(self) -> int:
-        """The highest version that any row has; -1 for an empty table."""
-        return self.versions.read().selectExpr("coalesce(max(version), -1)").first()[0]
+        """The highest version that has been stored; -1 for an empty table."""
+        upserts = (name for name in self.versions.commit_ids() if name.startswith(_VERSION_PREFIX))
+        return max((int(name.removeprefix(_VERSION_PREFIX)) for name in upserts), default=-1)
 
     def has_version(self, version: int) -> bool:
         """Whether this version has been stored."""
@@ -67,8 +72,8 @@ class KeyedTable:
         self.versions.replace(files, self._current(stored), key_count, "fold")
 
     def _current(self, stored: DataFrame) -> DataFrame:
-        return top_per_group(stored, self.keys, "version DESC", 1).drop("place")
+        return top_per_group(stored, self.keys, [F.desc("version")], 1).drop("place")
 
 
 def _commit_id(version: int) -> str:
-    return f"version-{version:010}"
+    return f"{_VERSION_PREFIX}{version:010}"

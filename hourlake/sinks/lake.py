@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourlake.schemas import LAKE, PARTITION_KEYS
 from hourlake.folder import concurrently
+from hourlake.functions.clock import epoch_ms
+from hourlake.schemas import LAKE, PARTITION_KEYS
+from hourlake.sinks.commits import DataFile
 from hourlake.sinks.table import DEFAULT_FILE_BYTES, LEDGER, MARKER, META, ParquetTable
-from hourlake.sources.files import watch_files
+from hourlake.sources.files import literal_path, watch_files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -32,6 +34,15 @@ class Hour(NamedTuple):
         moment = datetime.strptime(hour, "%Y-%m-%dT%H")
         return cls(moment.date().isoformat(), f"{moment.hour:02}")
 
+    @property
+    def start_ms(self) -> int:
+        """When the hour begins in UTC, in epoch milliseconds."""
+        return epoch_ms(f"{self.dt}T{self.hr}:00")
+
+
+# A first and a last hour, both included.
+HourRange = tuple[Hour, Hour]
+
 
 class Lake(ParquetTable):
     """A table partitioned by date and hour. ``schema`` must end with ``dt`` and ``hr``."""
@@ -54,7 +65,7 @@ class Lake(ParquetTable):
         days = [day for day in self.folder.names() if day.startswith("dt=") and on_day(_key(day))]
         return {
             Hour(_key(day), _key(hour)): f"{day}/{hour}"
-            for day, hours in zip(days, concurrently(self.folder.names, days))
+            for day, hours in zip(days, concurrently(self.folder.names, days), strict=True)
             for hour in hours
         }
 
@@ -74,32 +85,47 @@ class Lake(ParquetTable):
     def read_hours(self, hours: Collection[Hour]) -> DataFrame:
         """The rows stored under the given hours; no other hour's files are listed or read."""
         days = {hour.dt for hour in hours}
-        stored = self.partitions(days.__contains__)
+        stored = self.partitions(lambda dt: dt in days)
         return self.read_paths(stored[hour] for hour in stored.keys() & hours)
 
+    def settled_files(self, between: HourRange | None = None) -> list[DataFile]:
+        """The data files of some or all hours, once interrupted commits have been completed."""
+        self.recover()
+        if between is None:
+            return self.files()
+        return self.files(list(self.partitions_between(*between).values()))
+
     def marked_hours(self) -> list[Hour]:
         """The hours whose folder holds a success marker."""
         stored = self.partitions()
         marked = concurrently(self.folder.exists, (f"{path}/{MARKER}" for path in stored.values()))
-        return [hour for hour, has_marker in zip(stored, marked) if has_marker]
+        return [hour for hour, has_marker in zip(stored, marked, strict=True) if has_marker]
 
     def ledger(self) -> DataFrame:
         """One row per commit and hour that it touched, with the net ``row_count`` that it added."""
-        self.folder.make(LEDGER)
-        return ledger_entries(self.spark.read.schema(_COMMIT_RECORD).json(self.folder.uri(LEDGER)))
+        return ledger_entries(self.spark.read.schema(_COMMIT_RECORD).json(self._ledger_path()))
 
     def commit_stream(self) -> DataFrame:
         """The commit records as a stream, for jobs downstream. See ``ledger_entries``."""
-        self.folder.make(LEDGER)
-        return watch_files(self.spark).schema(_COMMIT_RECORD).json(self.folder.uri(LEDGER))
+        return watch_files(self.spark).schema(_COMMIT_RECORD).json(self._ledger_path())
+
+    def _ledger_path(self) -> str:
+        if not self.folder.exists(LEDGER):
+            self.folder.make(LEDGER)
+        return literal_path(self.folder.uri(LEDGER))
 
 
 def ledger_entries(commit_records: DataFrame) -> DataFrame:
-    """Commit records as rows of ``dt``, ``hr``, ``commit_id``, ``committed_at`` and ``row_count``."""
-    removed = "transform(retired, file -> struct(file.partition AS partition, -file.rows AS rows))"
-    files = commit_records.selectExpr("commit_id", "committed_at", f"inline(added || {removed})")
-    hours = files.selectExpr("partition[0] AS dt", "partition[1] AS hr", "*")
-    return hours.groupBy("dt", "hr", "commit_id", "committed_at").agg(F.sum("rows").alias("row_count"))
+    """Commit records as ``dt``, ``hr``, ``commit_id``, ``committed_at`` and ``row_count``."""
+    commit = ["commit_id", "committed_at"]
+    hour = (F.col("partition")[at].alias(key) for at, key in enumerate(PARTITION_KEYS))
+    net_rows = F.when(F.col("side") == "added", F.col("rows")).otherwise(-F.col("rows"))
+    return (
+        commit_records.unpivot(commit, ["added", "retired"], "side", "files")
+        .select(*commit, "side", F.inline("files"))
+        .groupBy(*hour, *commit)
+        .agg(F.sum(net_rows).alias("row_count"))
+    )
 
 
 def _key(folder_name: str) -> str | None:

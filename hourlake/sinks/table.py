@@ -11,29 +11,34 @@ A failure before step 2 leaves the table as it was. After it, the next attempt r
 does not compute the rows again. Any Parquet reader can read the table without knowing all this.
 
 Files that a commit replaces are not deleted. They are kept under ``_hourlake/retired/<commit>``,
-so every rewrite can be inspected and undone.
+so that a rewrite can be inspected, and how long they stay is left to the store's retention rules.
 """
 
-import json
+import logging
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hourlake.folder import Folder, concurrently
+from hourlake.operators.frames import small_frame
 from hourlake.schemas import require_schema
 from hourlake.session import using_settings
-from hourlake.folder import Folder, concurrently
+from hourlake.sinks.commits import Commit, DataFile, new_commit_id
+from hourlake.sources.files import listing_in_bulk, literal_path
+
+log = logging.getLogger(__name__)
 
 MARKER = "_SUCCESS"
 DEFAULT_FILE_BYTES = 100 * 1024 * 1024
 # A file may be this much over the size limit before it is split.
-SIZE_TOLERANCE = 1.25
+SIZE_TOLERANCE = 1.15
 
 META = "_hourlake"
 STAGING = f"{META}/staging"
@@ -48,57 +53,8 @@ class RowCountError(RuntimeError):
     """A write did not produce the number of rows that it had to."""
 
 
-@dataclass(frozen=True)
-class DataFile:
-    """A Parquet file of a table. Paths are relative to the table's root."""
-
-    path: str
-    partition: tuple[str | None, ...]
-    rows: int
-    size: int
-    staged_as: str | None = None
-
-    @property
-    def folder(self) -> str:
-        return posixpath.dirname(self.path)
-
-    @property
-    def name(self) -> str:
-        return posixpath.basename(self.path)
-
-
-@dataclass(frozen=True)
-class Commit:
-    """What one write did to a table."""
-
-    commit_id: str
-    committed_at: str
-    added: tuple[DataFile, ...]
-    retired: tuple[DataFile, ...]
-
-    @property
-    def rows_added(self) -> int:
-        return sum(file.rows for file in self.added)
-
-    @property
-    def rows_retired(self) -> int:
-        return sum(file.rows for file in self.retired)
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, record: str) -> "Commit":
-        fields = json.loads(record)
-        for side in ("added", "retired"):
-            files = (file | {"partition": tuple(file["partition"])} for file in fields[side])
-            fields[side] = tuple(DataFile(**file) for file in files)
-        return cls(**fields)
-
-
-def new_commit_id(purpose: str) -> str:
-    """A unique name, for a write that is not going to be replayed."""
-    return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+class ConcurrentRewriteError(RuntimeError):
+    """Another job has replaced files that this one was about to replace."""
 
 
 class ParquetTable:
@@ -126,16 +82,13 @@ class ParquetTable:
 
     def read_paths(self, paths: Iterable[str], base: str = "") -> DataFrame:
         """The rows of the given files or partition folders. Nothing else is even listed."""
-        uris = [self.folder.uri(path) for path in paths]
+        uris = [literal_path(self.folder.uri(path)) for path in paths]
         if not uris:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema)
         if self.partition_keys:
             reader = reader.option("basePath", self.folder.uri(base))
-        # Left alone, Spark starts one listing task for every path.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with using_settings(self.spark, listing):
+        with listing_in_bulk(self.spark):
             return reader.parquet(*uris)
 
     def read_files(self, files: Iterable[DataFile]) -> DataFrame:
@@ -151,10 +104,10 @@ class ParquetTable:
         if not paths or not self.folder.exists():
             return []
         keys = (*self.partition_keys, "_metadata.file_path", "_metadata.file_size")
-        counted = self.read_paths(paths, base).groupBy(*keys).count().collect()
+        one_row_per_file = self.read_paths(paths, base).groupBy(*keys).count().collect()
         files = (
             DataFile(posixpath.join(base, self.path_of(uri)), tuple(partition), rows, size)
-            for *partition, uri, size, rows in counted
+            for *partition, uri, size, rows in one_row_per_file
         )
         return sorted(files, key=lambda file: file.path)
 
@@ -167,11 +120,11 @@ class ParquetTable:
         return [name.removesuffix(".json") for name in self.folder.names(LEDGER)]
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged to give few files: small partitions share a task and large ones are split."""
+        """Rows arranged to give few files: small partitions share a task, large ones are split."""
         return rows.hint("rebalance", *self.partition_keys)
 
     def write_settings(self) -> dict[str, str]:
-        """The SQL settings under which balanced rows make tasks, and so files, of the right size."""
+        """The SQL settings under which balanced rows make tasks, and files, of the right size."""
         settings = {
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.max_file_bytes),
@@ -180,17 +133,19 @@ class ParquetTable:
         if self.partition_keys:
             # Many small partitions cost a file each, so they must not all end up in one task.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1"
+            # A task that keeps its few files open does not have to sort its rows by partition.
+            settings["spark.sql.maxConcurrentOutputFileWriters"] = "64"
         return settings
 
     def append(self, rows: DataFrame, commit_id: str | None = None, balance: bool = True) -> Commit:
         """Add ``rows``, unless a commit of this name has been made before.
 
-        ``balance=False`` saves the shuffle where the rows are already spread as the files should be.
+        ``balance=False`` saves the shuffle where the rows are already spread as files should be.
         """
         commit_id = commit_id or new_commit_id("append")
-        return self.finish(commit_id) or self._commit(
-            commit_id, self.balanced(rows) if balance else rows
-        )
+        if earlier := self.finish(commit_id):
+            return earlier
+        return self._commit(commit_id, self.balanced(rows) if balance else rows)
 
     def replace(
         self, files: Sequence[DataFile], rows: DataFrame, expected_rows: int, purpose: str
@@ -204,6 +159,7 @@ class ParquetTable:
 
     def retire(self, files: Sequence[DataFile], purpose: str) -> Commit:
         """Take ``files`` out of the table."""
+        self._require_replaceable(files)
         return self._apply(self._decide(new_commit_id(purpose), (), files))
 
     def adopt(self, paths: Sequence[str], purpose: str) -> Commit:
@@ -214,10 +170,9 @@ class ParquetTable:
         """The named commit, completed first if it was interrupted; None if it was never decided."""
         if not _COMMIT_ID.fullmatch(commit_id):
             raise ValueError(f"{commit_id!r} cannot be part of a file name")
-        pending, done = f"{PENDING}/{commit_id}.json", f"{LEDGER}/{commit_id}.json"
-        if self.folder.exists(pending) and not self.folder.exists(done):
-            return self._apply(Commit.from_json(self.folder.read_text(pending)))
-        return Commit.from_json(self.folder.read_text(done)) if self.folder.exists(done) else None
+        # In this order, a record that another job moves to the ledger meanwhile is still found.
+        pending, done = self._record(PENDING, commit_id), self._record(LEDGER, commit_id)
+        return self._apply(pending) if pending and not done else done
 
     def recover(self) -> None:
         """Complete all interrupted commits. Jobs that read before they write start with this."""
@@ -238,6 +193,7 @@ class ParquetTable:
             written = sum(file.rows for file in staged)
             if expected_rows not in (None, written):
                 raise RowCountError(f"{commit_id} wrote {written} rows, not {expected_rows}")
+            self._require_replaceable(retired)
         except Exception:
             self.folder.discard_scratch(scratch)
             raise
@@ -255,10 +211,11 @@ class ParquetTable:
         Spark can close a file by rows but not by bytes. Tasks are therefore given about the limit
         in shuffled bytes, which Parquet undercuts, and any file that still exceeds it is split.
         """
-        target = f"{scratch}/{uuid.uuid4().hex[:8]}"
+        target = f"{scratch}/{rows_per_file}"
+        options = {**self.folder.writer_options, "maxRecordsPerFile": rows_per_file}
         with using_settings(rows.sparkSession, self.write_settings()):
-            writer = rows.write.partitionBy(*self.partition_keys).options(**self.folder.writer_options)
-            writer.option("maxRecordsPerFile", rows_per_file).parquet(self.folder.uri(target))
+            writer = rows.write.partitionBy(*self.partition_keys).options(**options)
+            writer.parquet(self.folder.uri(target))
 
         fitting, too_large = [], []
         for file in self.files([target], base=target):
@@ -274,35 +231,58 @@ class ParquetTable:
         partition_folders = staged.path.split("/")[-len(self.partition_keys) - 1 : -1]
         return "/".join([*partition_folders, f"{name}.parquet"])
 
+    def _require_replaceable(self, files: Sequence[DataFile]) -> None:
+        if not files:
+            return
+        # An append that broke off after placing one of these files must be able to find it.
+        self.recover()
+        if not all(concurrently(self.folder.exists, (file.path for file in files))):
+            raise ConcurrentRewriteError(f"another job has replaced files of {self.folder.root}")
+
+    def _record(self, stage: str, commit_id: str) -> Commit | None:
+        record = self.folder.read_text(f"{stage}/{commit_id}.json")
+        return None if record is None else Commit.from_json(record)
+
     def _decide(
         self, commit_id: str, added: Sequence[DataFile], retired: Sequence[DataFile]
     ) -> Commit:
         """Save the pending record. Should two attempts race, both go on with the first one's."""
-        if not all(concurrently(self.folder.exists, (file.path for file in retired))):
-            raise RuntimeError(f"another job has replaced files that {commit_id} has read")
         commit = Commit(commit_id, datetime.now(UTC).isoformat(), tuple(added), tuple(retired))
         self.folder.write_once(f"{PENDING}/{commit_id}.json", commit.to_json())
-        return Commit.from_json(self.folder.read_text(f"{PENDING}/{commit_id}.json"))
+        return self._record(PENDING, commit_id) or self._record(LEDGER, commit_id)
 
     def _apply(self, commit: Commit) -> Commit:
         """Carry out a decided commit. Every step may be repeated."""
-        archive = f"{RETIRED}/{commit.commit_id}"
+        name, move = commit.commit_id, self.folder.move
         staged = [file for file in commit.added if file.staged_as]
-        concurrently(lambda file: self.folder.move(file.staged_as, file.path), staged)
-        concurrently(lambda file: self.folder.move(file.path, f"{archive}/{file.path}"), commit.retired)
+        concurrently(lambda file: move(file.staged_as, file.path), staged)
+        concurrently(lambda file: self._retire_file(file.path, name), commit.retired)
         if self.partition_keys:
             written = {file.folder for file in commit.added}
             concurrently(lambda folder: self.folder.touch(f"{folder}/{MARKER}"), written)
             thinned = {file.folder for file in commit.retired} - written
             while thinned:
-                concurrently(lambda folder: self._retire_if_empty(folder, archive), thinned)
+                concurrently(lambda folder: self._retire_if_empty(folder, name), thinned)
                 thinned = {posixpath.dirname(folder) for folder in thinned} - {""}
-        self.folder.move(f"{PENDING}/{commit.commit_id}.json", f"{LEDGER}/{commit.commit_id}.json")
+        move(f"{PENDING}/{name}.json", f"{LEDGER}/{name}.json")
+        log.info(
+            "%s: commit %s added %d rows and retired %d",
+            self.folder.root,
+            name,
+            commit.rows_added,
+            commit.rows_retired,
+        )
         return commit
 
-    def _retire_if_empty(self, folder: str, archive: str) -> None:
+    def _retire_file(self, path: str, commit_id: str) -> None:
+        self.folder.move(path, f"{RETIRED}/{commit_id}/{path}")
+        # An object store renames by copying, so an interrupted move can leave both names.
+        if self.folder.exists(path):
+            self.folder.move(path, f"{RETIRED}/{commit_id}/_doubled/{uuid.uuid4().hex}")
+
+    def _retire_if_empty(self, folder: str, commit_id: str) -> None:
         if self.folder.exists(folder) and not self.folder.names(folder):
-            kept = f"{archive}/_emptied/{uuid.uuid4().hex}"
+            kept = f"{RETIRED}/{commit_id}/_emptied/{uuid.uuid4().hex}"
             self.folder.move(folder, kept)
             self._put_back(kept, folder)
 

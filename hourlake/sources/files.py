@@ -1,15 +1,42 @@
 """What all readers of files share."""
 
 import posixpath
+import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hourlake.folder import Folder
+from hourlake.session import using_settings
 
-# The name of the file that a row was read from. Spark reports it percent-encoded.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Streams that run side by side list files through one session, and so share its settings.
+_LISTING_LOCK = threading.Lock()
+
+
+def source_file_name() -> Column:
+    """The name of the file that a row was read from. Spark reports it percent-encoded."""
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
+def literal_path(path: str) -> str:
+    """The path with its wildcard characters escaped, since Spark's readers take it as a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Let a reader list its paths with one task per core; left alone, it starts one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with _LISTING_LOCK, using_settings(spark, {_LISTING_TASKS: tasks}):
+        yield
 
 
 def watch_files(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
@@ -31,6 +58,6 @@ def stream_parquet(
     reader, location = watch_files(spark, max_files_per_batch).schema(schema), Folder(spark, path)
     if location.is_file():
         # Spark streams folders and globs only, so a lone file is named by a glob of one choice.
-        parent, name = posixpath.split(location.root)
+        parent, name = posixpath.split(literal_path(location.root))
         return reader.parquet(f"{parent}/{{{name}}}")
-    return reader.parquet(location.root)
+    return reader.parquet(literal_path(location.root))

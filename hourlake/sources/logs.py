@@ -4,42 +4,38 @@ Large files are read in parallel splits, so a line's number is not known while i
 carries its position instead, and ``number_lines`` works out the numbers where they are needed.
 """
 
-import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourlake.sources.files import FILE_NAME, watch_files
+from hourlake.sources.files import listing_in_bulk, literal_path, source_file_name, watch_files
 
 _SPLIT = ["file_path", "split_start"]
-_LINE_COLUMNS = (
-    f"{FILE_NAME} AS file_name",
-    "_metadata.file_path AS file_path",
-    "_metadata.file_block_start AS split_start",
-    "value AS line",
-)
 
 
 def list_logs(spark: SparkSession, location: str) -> list[str]:
     """The files that a file, folder or glob names."""
-    return sorted(unquote(uri) for uri in spark.read.text(location).inputFiles())
+    with listing_in_bulk(spark):
+        return sorted(unquote(uri) for uri in spark.read.text(location).inputFiles())
 
 
 def read_logs(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
     """The lines of a file, folder or glob, or of a list of files as from ``list_logs``."""
-    if not isinstance(location, str):
-        location = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in location]
-    return in_reading_order(spark.read.text(location).selectExpr(*_LINE_COLUMNS))
+    paths = location if isinstance(location, str) else [literal_path(path) for path in location]
+    with listing_in_bulk(spark):
+        return in_reading_order(_as_lines(spark.read.text(paths)))
 
 
-def stream_logs(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_logs(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of each file that appears in ``folder``. Files must appear whole, as by a rename.
 
     Pass each batch through ``in_reading_order`` to make it like the result of ``read_logs``.
     """
-    return watch_files(spark, max_files_per_batch).text(folder).selectExpr(*_LINE_COLUMNS)
+    return _as_lines(watch_files(spark, max_files_per_batch).text(folder))
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
@@ -54,7 +50,17 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     if "line_no" in lines.columns:
         return lines
-    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("line_seq").alias("last_seq"))
-    last_line_no = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start)"
-    shifts = splits.selectExpr(*_SPLIT, f"{last_line_no} - last_seq AS shift")
-    return lines.join(shifts, _SPLIT).selectExpr(*lines.columns, "line_seq + shift AS line_no")
+    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("line_seq").alias("last"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = splits.select(*_SPLIT, (last_line_no - F.col("last")).alias("shift"))
+    line_no = (F.col("line_seq") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, _SPLIT).select(*lines.columns, line_no)
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        source_file_name().alias("file_name"),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )

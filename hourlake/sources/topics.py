@@ -11,23 +11,26 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.schemas import MESSAGES
 from hourlake.folder import Folder
+from hourlake.functions.basics import quotient
+from hourlake.schemas import MESSAGES
 from hourlake.sinks.table import ParquetTable
 from hourlake.sources.files import stream_parquet
 
-LATEST, EARLIEST = START_POSITIONS = ("latest", "earliest")
+LATEST = "latest"
+EARLIEST = "earliest"
+START_POSITIONS = (LATEST, EARLIEST)
 
-_FROM_KAFKA = (
-    "CAST(partition AS BIGINT) AS partition_id",
-    "offset AS msg_offset",
-    "timestamp AS sent_at",
-    "CAST(value AS STRING) AS value",
-)
+# Without a limit a topic partition is read by one task, however much it holds.
+_MESSAGES_PER_TASK = 500_000
 _BACKLOG_FILE = "backlog.json"
+# A producer's task writes one file of messages, which is split only if it is larger than this.
+_SEGMENT_BYTES = 1 << 30
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def read(self) -> DataFrame:
         """All messages that the topic retains."""
 
@@ -50,15 +53,15 @@ class KafkaTopic:
     name: str
     group_id: str | None = None
     max_messages_per_batch: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, start: str) -> dict[str, str]:
+        """The connector's options for reading from the given start position."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": _checked(start),
-            # Without this a topic partition is read by one task, however much it holds.
-            "maxRecordsPerPartition": "500000",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
         if self.group_id:
             options["kafka.group.id"] = self.group_id
@@ -67,16 +70,17 @@ class KafkaTopic:
         return options | dict(self.options)
 
     def write_options(self) -> dict[str, str]:
+        """The connector's options for publishing, with every replica acknowledging."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
         return options | dict(self.options)
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.read_options(EARLIEST))
-        return reader.load().selectExpr(*_FROM_KAFKA)
+        return from_kafka_records(reader.load())
 
     def stream(self, checkpoint: str, start: str = LATEST) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
-        return reader.load().selectExpr(*_FROM_KAFKA)
+        return from_kafka_records(reader.load())
 
     def publish(self, messages: DataFrame, commit_id: str) -> int:
         """Delivery is at least once: a task that is retried sends its messages again."""
@@ -87,53 +91,68 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. One producer may publish at a time, each commit exactly once."""
+    """A topic kept as Parquet files. One producer may publish at a time, each commit once."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partitions: int = 8,
-        max_files_per_batch: int | None = None,
+        max_files_per_batch: int | None = 1000,
     ):
         self.spark = spark
-        self.table = ParquetTable(spark, path, MESSAGES)
+        self.table = ParquetTable(spark, path, MESSAGES, max_file_bytes=_SEGMENT_BYTES)
         self.partitions = partitions
         self.max_files_per_batch = max_files_per_batch
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def last_offsets(self) -> dict[int, int]:
         """The highest offset of each topic partition."""
         return dict(self.read().groupBy("partition_id").max("msg_offset").collect())
 
-    def stream(self, checkpoint: str, start: str = LATEST) -> DataFrame:
-        if not self.table.folder.exists():
-            self.table.folder.make()
-        progress = Folder(self.spark, checkpoint)
-        if not progress.exists(_BACKLOG_FILE):
-            skipped = self.last_offsets() if _checked(start) == LATEST else {}
-            progress.write_once(_BACKLOG_FILE, json.dumps(skipped))
-        backlog = json.loads(progress.read_text(_BACKLOG_FILE))
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-        messages = stream_parquet(self.spark, self.table.folder.root, MESSAGES, self.max_files_per_batch)
-        if not backlog:
+    def stream(self, checkpoint: str, start: str = LATEST) -> DataFrame:
+        folder = self.table.folder
+        if not folder.exists():
+            folder.make()
+        messages = stream_parquet(self.spark, folder.root, MESSAGES, self.max_files_per_batch)
+        if not (backlog := self._backlog(checkpoint, start)):
             return messages
-        beyond = (f"WHEN {partition} THEN msg_offset > {last}" for partition, last in backlog.items())
-        return messages.where(f"CASE partition_id {' '.join(beyond)} ELSE true END")
+        ends = F.map_from_arrays(F.lit(list(backlog)), F.lit(list(backlog.values())))
+        backlog_end = F.try_element_at(ends.cast("map<bigint, bigint>"), "partition_id")
+        return messages.where(backlog_end.isNull() | (F.col("msg_offset") > backlog_end))
 
     def publish(self, messages: DataFrame, commit_id: str) -> int:
         """Tasks number their messages independently, so offsets rise but leave holes."""
-        first_offset = max(self.last_offsets().values(), default=-1) + 1
-        placed = messages.withColumn("serial", F.monotonically_increasing_id()).selectExpr(
-            f"serial % {self.partitions} AS partition_id",
-            f"serial div {self.partitions} + {first_offset} AS msg_offset",
-            "current_timestamp() AS sent_at",
+        self.table.recover()
+        first_offset, serial = max(self.last_offsets().values(), default=-1) + 1, F.col("serial")
+        placed = messages.withColumn("serial", F.monotonically_increasing_id()).select(
+            (serial % self.partitions).alias("partition_id"),
+            (quotient(serial, self.partitions) + first_offset).alias("msg_offset"),
+            F.current_timestamp().alias("sent_at"),
             "value",
         )
         return self.table.append(placed, commit_id, balance=False).rows_added
 
+    def _backlog(self, checkpoint: str, start: str) -> dict[int, int]:
+        """The offsets up to which a consumer skips. They are fixed when it first starts."""
+        progress = Folder(self.spark, checkpoint)
+        if not progress.exists(_BACKLOG_FILE):
+            skipped = self.last_offsets() if _checked(start) == LATEST else {}
+            progress.write_once(_BACKLOG_FILE, json.dumps(list(skipped.items())))
+        return dict(json.loads(progress.read_text(_BACKLOG_FILE)))
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka connector as messages."""
+    return records.select(
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("sent_at"),
+        F.col("value").cast("string"),
+    )
+
 
 def _checked(start: str) -> str:
     if start not in START_POSITIONS:

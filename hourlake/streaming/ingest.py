@@ -4,27 +4,29 @@ Every job commits a batch under a name made of its checkpoint's id and the batch
 that is replayed after a crash lands once, and jobs with separate checkpoints can share a lake.
 """
 
-import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourlake.jobs.load import land_lines
+from hourlake.jobs.load import LOG_FILES_PER_COMMIT, land_lines
 from hourlake.jobs.merge import merge_new_events
 from hourlake.jobs.quarantine import quarantine_table
 from hourlake.operators.etl import to_lake_rows
 from hourlake.operators.frames import cached, spread
-from hourlake.operators.wire import IS_MALFORMED, IS_VALID, decode
-from hourlake.schemas import MESSAGES
+from hourlake.operators.wire import decode, is_malformed, is_valid
+from hourlake.schemas import MESSAGES, bind_by_position
+from hourlake.sinks.catalog import CatalogLake
+from hourlake.sinks.commits import Commit
 from hourlake.sinks.lake import Lake
-from hourlake.sinks.table import Commit
 from hourlake.sources.logs import in_reading_order, stream_logs
 from hourlake.sources.topics import EARLIEST, LATEST, Topic
 from hourlake.streaming.runner import DRAIN, EVERY_MINUTE, Batch, Trigger, for_each_batch
 
-log = logging.getLogger(__name__)
+# Stores lake rows under the name of a commit.
+Write = Callable[[DataFrame, str], Commit]
 
 
 class MalformedMessageError(ValueError):
@@ -56,7 +58,9 @@ def ingest_topic(
     )
 
 
-def replay_topic(topic: Topic, lake: Lake, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+def replay_topic(
+    topic: Topic, lake: Lake, checkpoint: str, trigger: Trigger = DRAIN
+) -> StreamingQuery:
     """Recover from a lost checkpoint: read the whole topic and land the events that the lake lacks.
 
     Afterwards ``ingest_topic`` can carry on from the new ``checkpoint``.
@@ -87,8 +91,25 @@ def ingest_actions(
     is the memory for that: a batch is compared with its own hours, so no state builds up.
     """
     write = _writer(lake, drop_repeats)
+
+    def land(batch: Batch) -> None:
+        with cached(batch.rows) if drop_repeats else nullcontext():
+            write(batch.rows, batch.commit_id)
+
+    return for_each_batch(to_lake_rows(actions), land, checkpoint, trigger)
+
+
+def ingest_query(
+    query: str, sink: CatalogLake, checkpoint: str, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
+    """A continuous ``INSERT INTO``: land what a SQL query selects from a registered stream.
+
+    Columns bind by position and must have the sink's types. The partitions of each batch are
+    visible under the sink's name as soon as they are committed.
+    """
+    rows = bind_by_position(sink.spark.sql(query), sink.lake.schema)
     return for_each_batch(
-        to_lake_rows(actions), lambda batch: write(batch.rows, batch.commit_id), checkpoint, trigger
+        rows, lambda batch: sink.append(batch.rows, batch.commit_id), checkpoint, trigger
     )
 
 
@@ -97,7 +118,7 @@ def ingest_log_folder(
     lake: Lake,
     checkpoint: str,
     *,
-    max_files_per_batch: int | None = 5000,
+    max_files_per_batch: int | None = LOG_FILES_PER_COMMIT,
     trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Land the records of each log file that appears in ``folder``, each file exactly once."""
@@ -109,27 +130,20 @@ def ingest_log_folder(
     )
 
 
-def _writer(lake: Lake, drop_repeats: bool) -> Callable[[DataFrame, str], Commit]:
-    if drop_repeats:
-        return lambda rows, commit_id: merge_new_events(rows, lake, commit_id, trust_partitions=True)
-    return lake.append
+def _writer(lake: Lake, drop_repeats: bool) -> Write:
+    def merge(rows: DataFrame, commit_id: str) -> Commit:
+        return merge_new_events(rows, lake, commit_id, trust_partitions=True)
 
+    return merge if drop_repeats else lake.append
 
-def _land_messages(
-    batch: Batch, lake: Lake, write: Callable[[DataFrame, str], Commit], strict: bool
-) -> None:
+
+def _land_messages(batch: Batch, lake: Lake, write: Write, strict: bool) -> None:
     decoded = decode(spread(batch.rows, "partition_id", "msg_offset"))
-    with cached(decoded.withColumn("value", F.expr(f"if({IS_MALFORMED}, value, NULL)"))) as messages:
-        malformed = messages.where(IS_MALFORMED).select(*MESSAGES.names)
-        if strict and (first := malformed.orderBy("partition_id", "msg_offset").drop("value").first()):
-            raise MalformedMessageError(
-                f"malformed message in partition {first.partition_id} at offset {first.msg_offset}"
-            )
-        landed = write(to_lake_rows(messages.where(IS_VALID)), batch.commit_id)
-        set_aside = quarantine_table(lake).append(malformed, batch.commit_id)
-    log.info(
-        "batch %d: %d rows landed, %d messages quarantined",
-        batch.number,
-        landed.rows_added,
-        set_aside.rows_added,
-    )
+    # Only a malformed message's text is needed again, so the others' is not kept.
+    with cached(decoded.withColumn("value", F.when(is_malformed(), F.col("value")))) as messages:
+        malformed = messages.where(is_malformed()).select(*MESSAGES.names)
+        if strict and (culprit := malformed.select("partition_id", "msg_offset").first()):
+            partition, offset = culprit
+            raise MalformedMessageError(f"message in partition {partition} at offset {offset}")
+        write(to_lake_rows(messages.where(is_valid())), batch.commit_id)
+        quarantine_table(lake).append(malformed, batch.commit_id)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
+from hourlake.jobs.load import LOG_FILES_PER_COMMIT
 from hourlake.jobs.publish import Producer
 from hourlake.sinks.lake import Lake
 from hourlake.sources.logs import in_reading_order, stream_logs
@@ -19,7 +20,7 @@ def publish_log_folder(
     producer: Producer,
     checkpoint: str,
     *,
-    max_files_per_batch: int | None = 5000,
+    max_files_per_batch: int | None = LOG_FILES_PER_COMMIT,
     trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Publish the records of each log file that appears in ``folder``."""
@@ -45,10 +46,12 @@ class LogToLake:
     state: str
 
     def start_producer(self, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+        """Start publishing the log files that have not been published yet."""
         producer = Producer(self.lake.spark, self.topic, f"{self.state}/journal")
         return publish_log_folder(self.logs, producer, f"{self.state}/producer", trigger=trigger)
 
     def start_ingestion(self, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+        """Start landing the messages that have not landed yet."""
         checkpoint = f"{self.state}/ingestion"
         return ingest_topic(self.topic, self.lake, checkpoint, start=EARLIEST, trigger=trigger)
 

@@ -8,29 +8,26 @@ state, so a very active user or session does not overload one.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourlake.functions.actions import (
-    HAS_SESSION,
-    HAS_USER,
-    IS_CLICK,
-    IS_ORDER,
-    IS_PAYMENT,
-    KIND_COUNTS,
-    KINDS,
+    action_time,
+    has_time,
+    has_user,
+    in_session_timeline,
+    is_click,
+    is_order,
 )
-from hourlake.functions.clock import MINUTE_MS
+from hourlake.functions.clock import MINUTE_MS, period_start
 from hourlake.operators.enrich import with_lookups
 from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.frames import aggregate
-from hourlake.schemas import BIGINT, INT, PARTITION_KEYS, STRING, schema_of
+from hourlake.schemas import BIGINT, INT, STRING, schema_of
 from hourlake.sinks.keyed import KeyedTable
 from hourlake.streaming.runner import EVERY_MINUTE, Batch, Trigger, for_each_batch
 
-_IS_TIMED = "action_time >= 0"
-
 
 class StatefulView(ABC):
     """A streaming aggregation whose changed keys are upserted into a table after each batch."""
@@ -43,7 +40,7 @@ class StatefulView(ABC):
 
     def follow(self, actions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         """Start updating the view from a stream, or resume where it stopped."""
-        state = self._state(actions)
+        state = self._state(to_lake_rows(actions))
         return for_each_batch(state, self._store, self.table.checkpoint, trigger, "update")
 
     def read(self) -> DataFrame:
@@ -52,7 +49,7 @@ class StatefulView(ABC):
 
     @abstractmethod
     def _state(self, actions: DataFrame) -> DataFrame:
-        """The streaming aggregation."""
+        """The streaming aggregation of lake rows."""
 
     def _rows(self, changed_state: DataFrame) -> DataFrame:
         """The table rows that follow from the changed keys of the aggregation."""
@@ -81,14 +78,20 @@ class UserStates(StatefulView):
     keys = ("user_id",)
 
     def _state(self, actions: DataFrame) -> DataFrame:
-        return aggregate(
-            actions.where(f"{HAS_USER} AND {_IS_TIMED}"),
-            self.keys,
-            "count(*) AS row_count",
-            "min(action_time) AS first_time_ms",
-            """max(struct(action_time AS last_time_ms, page_id AS last_page_id,
-                          city_id AS last_city_id, session_id AS last_session_id)) AS latest""",
-        ).select("*", "latest.*")
+        in_order = F.struct(
+            action_time().alias("last_time_ms"),
+            *(F.col(name).alias(f"last_{name}") for name in ("page_id", "city_id", "session_id")),
+        )
+        return (
+            actions.where(has_user() & has_time())
+            .groupBy("user_id")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min(action_time()).alias("first_time_ms"),
+                F.max(in_order).alias("latest"),
+            )
+            .select("*", "latest.*")
+        )
 
 
 class AreaClicks(StatefulView):
@@ -111,141 +114,123 @@ class AreaClicks(StatefulView):
         self.step_ms, self.steps_per_window = step_ms, steps_per_window
 
     def _state(self, actions: DataFrame) -> DataFrame:
-        clicks = with_lookups(actions.where(f"{IS_CLICK} AND {_IS_TIMED}"), self.cities, self.products)
         # Plain arithmetic, because a wrong clock can lie beyond what ``window()`` can represent.
-        starts = ", ".join(
-            f"(action_time div {self.step_ms} - {back}) * {self.step_ms}"
-            for back in range(self.steps_per_window)
+        latest_start = period_start(action_time(), self.step_ms)
+        starts = (latest_start - back * self.step_ms for back in range(self.steps_per_window))
+        return (
+            with_lookups(actions.where(is_click() & has_time()), self.cities, self.products)
+            .withColumn("window_start_ms", F.explode(F.array(*starts)))
+            .groupBy(*self.keys)
+            .agg(F.count("*").alias("click_count"))
         )
-        in_windows = clicks.selectExpr(f"explode(array({starts})) AS window_start_ms", *self.keys[1:])
-        return aggregate(in_windows, self.keys, "count(*) AS click_count")
 
 
 class UserVisits(StatefulView):
     """Each user's actions cut into visits at pauses of more than ``pause_ms``.
 
-    Time is divided into slots as long as that pause, so a visit cannot end inside a slot. The stream
-    keeps one row per user and slot, and reading joins neighbouring slots. A late action thus changes
-    a single row, even where it merges two visits.
+    Time is divided into slots as long as that pause, so a visit cannot end inside a slot. The
+    stream keeps one row per user and slot, and reading joins neighbouring slots. A late action thus
+    changes a single row, even where it merges two visits.
     """
 
     schema = schema_of(
-        user_id=INT, slot=BIGINT, start_ms=BIGINT, end_ms=BIGINT, row_count=BIGINT, order_count=BIGINT
+        user_id=INT,
+        slot_ms=BIGINT,
+        start_ms=BIGINT,
+        end_ms=BIGINT,
+        row_count=BIGINT,
+        order_count=BIGINT,
     )
-    keys = ("user_id", "slot")
+    keys = ("user_id", "slot_ms")
 
     def __init__(self, spark: SparkSession, root: str, pause_ms: int = 30 * MINUTE_MS):
         super().__init__(spark, root)
         self.pause_ms = pause_ms
 
-    def _state(self, actions: DataFrame) -> DataFrame:
-        return aggregate(
-            actions.where(f"{HAS_USER} AND {_IS_TIMED}"),
-            ["user_id", f"action_time div {self.pause_ms} AS slot"],
-            "min(action_time) AS start_ms",
-            "max(action_time) AS end_ms",
-            "count(*) AS row_count",
-            f"count_if({IS_ORDER}) AS order_count",
-        )
-
     def read(self) -> DataFrame:
-        in_order = "OVER (PARTITION BY user_id ORDER BY slot)"
-        slots = (
+        in_order = Window.partitionBy("user_id").orderBy("slot_ms")
+        pause = F.col("start_ms") - F.lag("end_ms").over(in_order)
+        return (
             self.table.read()
-            .selectExpr("*", f"start_ms - lag(end_ms) {in_order} > {self.pause_ms} AS after_pause")
-            .selectExpr("*", f"count_if(after_pause) {in_order} AS visit")
+            .withColumn("after_pause", pause > self.pause_ms)
+            .withColumn("visit", F.count_if("after_pause").over(in_order))
+            .groupBy("user_id", "visit")
+            .agg(
+                F.min("start_ms").alias("start_ms"),
+                F.max("end_ms").alias("end_ms"),
+                F.sum("row_count").alias("row_count"),
+                F.sum("order_count").alias("order_count"),
+            )
+            .drop("visit")
+        )
+
+    def _state(self, actions: DataFrame) -> DataFrame:
+        return (
+            actions.where(has_user() & has_time())
+            .groupBy("user_id", period_start(action_time(), self.pause_ms).alias("slot_ms"))
+            .agg(
+                F.min(action_time()).alias("start_ms"),
+                F.max(action_time()).alias("end_ms"),
+                F.count("*").alias("row_count"),
+                F.count_if(is_order()).alias("order_count"),
+            )
         )
-        return aggregate(
-            slots,
-            ["user_id", "visit"],
-            "min(start_ms) AS start_ms",
-            "max(end_ms) AS end_ms",
-            "sum(row_count) AS row_count",
-            "sum(order_count) AS order_count",
-        ).drop("visit")
 
 
 class OrderPayments(StatefulView):
     """Each order with the time of its first payment within ``deadline_ms``, or null if unpaid.
 
     A payment fits an order of its session that has the very same id list. It may arrive first, and
-    may serve several orders. The state is kept per slot of time as long as the deadline: an order
-    enters its own slot, a payment also the one before. So a slot has all that its orders need, and
-    never more than two deadlines' worth of distinct times, however long the session lasts.
+    may serve several orders. The state is kept per slot of time as long as the deadline. A slot
+    knows the milliseconds of its own orders and payments and of the next slot's first payment. That
+    is all its orders need, and the deadline bounds it however busy the session is.
     """
 
     schema = schema_of(
         session_id=STRING, order_time_ms=BIGINT, order_product_ids=STRING, pay_time_ms=BIGINT
     )
     keys = ("session_id", "order_time_ms", "order_product_ids")
-    _slot = ("session_id", "order_product_ids", "slot")
+    _slot = ("session_id", "id_list", "slot_ms")
 
     def __init__(self, spark: SparkSession, root: str, deadline_ms: int = 30 * MINUTE_MS):
         super().__init__(spark, root)
         self.deadline_ms = deadline_ms
 
     def _state(self, actions: DataFrame) -> DataFrame:
-        own_slot = f"action_time div {self.deadline_ms}"
-        entries = actions.where(f"{HAS_SESSION} AND {_IS_TIMED} AND ({IS_ORDER} OR {IS_PAYMENT})").selectExpr(
-            "session_id",
-            "action_time",
-            f"""stack(3, false, order_product_ids, {own_slot},
-                         true, pay_product_ids, {own_slot},
-                         true, pay_product_ids, {own_slot} - 1) AS (pays, order_product_ids, slot)""",
-        )
-        return aggregate(
-            entries.where("order_product_ids IS NOT NULL"),
-            self._slot,
-            "collect_set(struct(action_time, pays)) AS moments",
+        id_lists = [
+            F.col("order_product_ids").alias("order"),
+            F.col("pay_product_ids").alias("payment"),
+            F.col("pay_product_ids").alias("next_payment"),
+        ]
+        role, own_slot = F.col("role"), period_start(action_time(), self.deadline_ms)
+        slot = F.when(role == "next_payment", own_slot - self.deadline_ms).otherwise(own_slot)
+        at = (action_time() - slot).cast("int")
+        return (
+            actions.where(in_session_timeline())
+            .unpivot(["session_id", "action_time_ms"], id_lists, "role", "id_list")
+            .where(F.col("id_list").isNotNull())
+            .groupBy("session_id", "id_list", slot.alias("slot_ms"))
+            .agg(
+                F.collect_set(F.when(role == "order", at)).alias("orders"),
+                F.collect_set(F.when(role == "payment", at)).alias("payments"),
+                F.min(F.when(role == "next_payment", at)).alias("next_payment"),
+            )
         )
 
     def _rows(self, changed_state: DataFrame) -> DataFrame:
-        next_payment = f"""
-            min(if(pays, action_time, NULL)) OVER (
-                PARTITION BY {", ".join(self._slot)} ORDER BY action_time DESC) AS next_payment"""
-        moments = changed_state.selectExpr(*self._slot, "inline(moments)").selectExpr("*", next_payment)
-        return moments.where("NOT pays").selectExpr(
-            "session_id",
-            "action_time AS order_time_ms",
-            "order_product_ids",
-            f"if(next_payment - action_time <= {self.deadline_ms}, next_payment, NULL) AS pay_time_ms",
+        at, paid_at, slot_start = F.col("at"), F.col("paid_at"), F.col("slot_ms")
+        from_here_on = Window.partitionBy(*self._slot).orderBy(at.desc())
+        return (
+            changed_state.where(F.size("orders") > 0)
+            .withColumn("payments", F.concat("payments", F.array_compact(F.array("next_payment"))))
+            .unpivot(list(self._slot), ["orders", "payments"], "kind", "moments")
+            .select(*self._slot, "kind", F.explode("moments").alias("at"))
+            .withColumn("paid_at", F.min(F.when(F.col("kind") == "payments", at)).over(from_here_on))
+            .where(F.col("kind") == "orders")
+            .select(
+                "session_id",
+                (slot_start + at).alias("order_time_ms"),
+                F.col("id_list").alias("order_product_ids"),
+                F.when(paid_at - at <= self.deadline_ms, slot_start + paid_at).alias("pay_time_ms"),
+            )
         )
-
-
-class HourlyCounts:
-    """Actions per hour and kind.
-
-    With one row per hour the table is small enough to be its own state: each batch adds its counts
-    to the stored ones. That also lets it start from a lake that already exists.
-    """
-
-    _counts = ("row_count", *(f"{kind}_count" for kind in KINDS))
-    schema = schema_of(dt=STRING, hr=STRING, **dict.fromkeys(_counts, BIGINT))
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, self.schema, PARTITION_KEYS)
-
-    def start_from(self, lake_rows: DataFrame) -> None:
-        """Count the rows that landed before the stream begins. Only the first call counts."""
-        if self.table.has_version(1) and not self.table.has_version(0):
-            raise RuntimeError("the stream has already begun without a starting count")
-        self.table.upsert(self._count(lake_rows), version=0)
-
-    def follow(self, actions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        """Start adding a stream's actions to their hours, or resume where it stopped."""
-        return for_each_batch(to_lake_rows(actions), self._add, self.table.checkpoint, trigger)
-
-    def read(self) -> DataFrame:
-        """The counts as of the last finished batch."""
-        return self.table.read()
-
-    def _add(self, batch: Batch) -> None:
-        stored = self.read().selectExpr("*", "false AS changed")
-        both = self._count(batch.rows).selectExpr("*", "true AS changed").unionByName(stored)
-        sums = (f"sum({count}) AS {count}" for count in self._counts)
-        totals = aggregate(both, PARTITION_KEYS, *sums, "max(changed) AS changed")
-        self.table.upsert(totals.where("changed"), version=batch.number + 1)
-
-    @staticmethod
-    def _count(lake_rows: DataFrame) -> DataFrame:
-        return aggregate(lake_rows, PARTITION_KEYS, "count(*) AS row_count", *KIND_COUNTS)
