@@ -36,9 +36,10 @@ def orphan_ids(actions: DataFrame, cities: DataFrame, products: DataFrame) -> Da
         .withColumn("is_city", F.col("column_name") == "city_id")
         .withColumn("id", F.explode("ids"))
     )
-    listed = cities.select(F.lit(True), "city_id").union(products.select(F.lit(False), "product_id"))
+    city_ids = cities.select(F.lit(True).alias("is_city"), F.col("city_id").alias("id"))
+    listed = city_ids.union(products.select(F.lit(False), "product_id"))
     return (
-        used.join(listed.toDF("is_city", "id"), ["is_city", "id"], "left_anti")
+        used.join(listed, ["is_city", "id"], "left_anti")
         .groupBy("column_name", F.col("id").alias("orphan_id"))
         .agg(F.count("*").alias("row_count"), F.count_distinct(known_user()).alias("user_count"))
     )
@@ -66,7 +67,9 @@ def hot_keys(actions: DataFrame, min_share: float = 0.004) -> DataFrame:
     )
 
 
-def _profile(actions: DataFrame, names: list[str], is_stand_in: Column, length: Column) -> DataFrame:
+def _profile(
+    actions: DataFrame, names: list[str], is_stand_in: Column, length: Column
+) -> DataFrame:
     """The profile of columns of one type. Each distinct value is first counted, then judged."""
 
     def rows_where(condition: Column) -> Column:

@@ -65,7 +65,8 @@ def lateness_losses(
 def delay_quantiles(messages: DataFrame) -> DataFrame:
     """Per hour of sending, the estimated median, 95th and 99th percentile of the sending delay."""
     delay, hour = F.col("sent_ms") - F.col("action_time"), F.col("hour_ms")
-    estimates = F.percentile_approx(delay, [rank / 100 for rank in _PERCENTILES], _QUANTILE_ACCURACY)
+    shares = [rank / 100 for rank in _PERCENTILES]
+    estimates = F.percentile_approx(delay, shares, _QUANTILE_ACCURACY)
     return (
         _timed(messages)
         .groupBy(period_start(F.col("sent_ms"), HOUR_MS).alias("hour_ms"))

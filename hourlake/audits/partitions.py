@@ -40,7 +40,8 @@ def partition_growth(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def file_summary(lake: Lake) -> DataFrame:
     """Per stored hour: its rows, its files and the largest file's size."""
-    files = lake.read().groupBy(*PARTITION_KEYS, "_metadata.file_name", "_metadata.file_size").count()
+    file = ["_metadata.file_name", "_metadata.file_size"]
+    files = lake.read().groupBy(*PARTITION_KEYS, *file).count()
     return files.groupBy(*PARTITION_KEYS).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),
@@ -85,8 +86,8 @@ def missing_hours(actions: DataFrame, first: Hour, last: Hour) -> DataFrame:
     """The runs of consecutive hours from ``first`` to ``last`` under which no row is stored."""
     hour = F.col("id")
     period = actions.sparkSession.range(first.start_ms, last.start_ms + 1, HOUR_MS, 1)
-    stored = actions.where(F.col("dt").between(first.dt, last.dt)).select(*PARTITION_KEYS).distinct()
-    missing = period.select(hour, *partition_keys(hour)).join(stored, [*PARTITION_KEYS], "left_anti")
+    stored = actions.where(F.col("dt").between(first.dt, last.dt)).select("dt", "hr").distinct()
+    missing = period.select(hour, *partition_keys(hour)).join(stored, ["dt", "hr"], "left_anti")
 
     # The window sees one row per missing hour, so the period bounds it.
     run = quotient(hour, HOUR_MS) - F.row_number().over(Window.orderBy(hour))

@@ -92,7 +92,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     message repeats, the last counts. Messages of the same skeleton are parsed only once.
     """
     skeletons = messages.groupBy(skeleton(F.col("value")).alias("skeleton")).agg(
-        F.count("*").alias("messages"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
+        F.count("*").alias("messages"),
+        F.min("sent_at").alias("first"),
+        F.max("sent_at").alias("last"),
     )
     members = skeletons.withColumn("digest", F.sha2("skeleton", 256)).select(
         "*", F.posexplode(member_types(F.col("skeleton"))).alias("at", "member")

@@ -16,7 +16,7 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": ERROR_FIELD,
 }
 
-_IN_BRACES = r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z"
+_IN_BRACES = r"(?s)\A[ \t\r\n]*+\{(.*)\}[ \t\r\n]*+\z"
 _ALL_BUT_BRACES = r'"(?:[^"\\]++|\\.)*+"?|[^"{}]++'
 
 _NAME = r' ?"\w++": ?'
@@ -39,14 +39,16 @@ def is_lone_object(text: Column) -> Column:
     before_first_close = F.octet_length(F.substring_index(text, "}", 1))
     is_flat = text.startswith("{") & (before_first_close == F.octet_length(text) - 1)
 
-    # Once the outer object has closed, any further brace turns the depth into null.
-    later_braces = F.split(F.substr(F.regexp_replace(text, _ALL_BUT_BRACES, ""), F.lit(2)), "")
+    # Between the outer braces the depth must never reach 0. Once it has, it stays there.
+    inner_braces = F.regexp_replace(F.regexp_extract(text, _IN_BRACES, 1), _ALL_BUT_BRACES, "")
     final_depth = F.aggregate(
-        later_braces,
+        F.split(inner_braces, ""),
         F.lit(1),
-        lambda depth, brace: F.when(depth > 0, depth + F.when(brace == "{", 1).otherwise(-1)),
+        lambda depth, brace: F.when(depth == 0, 0).otherwise(
+            depth + (brace == "{").cast("int") - (brace == "}").cast("int")
+        ),
     )
-    return is_flat | (text.rlike(_IN_BRACES) & final_depth.eqNullSafe(0))
+    return is_flat | (text.rlike(_IN_BRACES) & (final_depth == 1))
 
 
 def skeleton(text: Column) -> Column:

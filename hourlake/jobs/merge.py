@@ -46,7 +46,8 @@ def merge_new_events(
     else:
         stored = lake.read()
     row_count = sum(hour.row_count for hour in hours)
-    return lake.append(missing_events(rows, stored.where(_in_times_of(hours)), row_count), commit_id)
+    missing = missing_events(rows, stored.where(_in_times_of(hours)), row_count)
+    return lake.append(missing, commit_id)
 
 
 def backfill(lines: DataFrame, lake: Lake) -> Commit:

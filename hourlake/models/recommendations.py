@@ -55,7 +55,8 @@ def _offers(seen: DataFrame, per_user: int) -> DataFrame:
 
     reach = F.sequence(F.lit(1), F.col("clicked").cast("int") + per_user)
     spots = interests.withColumn("spot", F.explode(reach))
-    interest = F.when(F.col("shelf") == _WHOLE_SHOP, _WHOLE_SHOP_INTEREST).otherwise(F.col("clicked"))
+    is_category = F.col("shelf") != _WHOLE_SHOP
+    interest = F.when(is_category, F.col("clicked")).otherwise(_WHOLE_SHOP_INTEREST)
     return (
         look_up(spots, shelves, ["shelf", "spot"], shelves.count())
         .where(F.col("product_id").isNotNull())

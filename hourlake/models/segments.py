@@ -5,37 +5,32 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.functions.actions import KINDS, has_user, kind_tests
+from hourlake.functions.actions import has_user, kind_tests
 from hourlake.operators.frames import cached, tasks_for
 from hourlake.session import cut_lineage
 
-_SHARES = [f"{kind}_share" for kind in KINDS]
-# Users are pooled on a grid of this many steps per share before the centres are fitted.
-_GRID_STEPS = 100
-
 
 def segment_users(actions: DataFrame, segments: int = 3, attempts: int = 3) -> DataFrame:
     """Each user's shares of searches, clicks, orders and payments, and their ``segment`` from 0.
 
-    The centres are fitted to the weighted means of small grid cells, so every user counts while an
-    iteration stays cheap however many there are. The tightest of several attempts is kept.
+    Users with the same mix are fitted as one point with a weight. K-means can settle on a poor
+    split, so the tightest of several attempts is kept.
     """
-    shares = (
-        (F.count_if(test) / F.count("*")).alias(f"{kind}_share") for kind, test in kind_tests().items()
-    )
-    users = cut_lineage(actions.where(has_user()).groupBy("user_id").agg(*shares))
-    cells = cut_lineage(
-        users.groupBy(*(F.floor(F.col(share) * _GRID_STEPS) for share in _SHARES)).agg(
-            F.count("*").alias("users"), *(F.avg(share).alias(share) for share in _SHARES)
-        )
+    shares = {f"{kind}_share": test for kind, test in kind_tests().items()}
+    users = cut_lineage(
+        actions.where(has_user())
+        .groupBy("user_id")
+        .agg(*((F.count_if(test) / F.count("*")).alias(name) for name, test in shares.items()))
     )
-    if (cell_count := cells.count()) < 2:
+    mixes = cut_lineage(users.groupBy(*shares).count())
+    if (mix_count := mixes.count()) < 2:
         return users.withColumn("segment", F.lit(0))
 
-    as_point = VectorAssembler(inputCols=_SHARES, outputCol="features")
-    kmeans = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=1e-3, maxIter=50)
-    points = as_point.transform(cells).select("features", "users").coalesce(tasks_for(cell_count))
-    with cached(points):
+    as_point = VectorAssembler(inputCols=list(shares), outputCol="features")
+    kmeans = KMeans(
+        k=min(segments, mix_count), weightCol="count", predictionCol="segment", tol=1e-3, maxIter=50
+    )
+    with cached(as_point.transform(mixes).coalesce(tasks_for(mix_count))) as points:
         fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
     return tightest.transform(as_point.transform(users)).drop("features")

@@ -26,7 +26,8 @@ def forecast_volume(
     hours = _hourly_rows(actions, start_ms, end_ms)
     known_rows = F.when(F.col("hour_ms") < cutoff_ms, F.col("actual_rows"))
     like_days = Window.partitionBy(F.weekday("dt") >= _SATURDAY)
-    level = F.coalesce(F.avg(known_rows).over(like_days), F.avg(known_rows).over(Window.partitionBy()))
+    usual = F.avg(known_rows)
+    level = F.coalesce(usual.over(like_days), usual.over(Window.partitionBy()))
     curve = F.median(F.try_divide(known_rows, F.col("level"))).over(Window.partitionBy("hr"))
     too_low = F.col("actual_rows") < F.col("expected_rows") * alarm_share
     return (

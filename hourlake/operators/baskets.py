@@ -46,8 +46,8 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
 
 def _frequent_items(weighted: DataFrame, min_count: int) -> DataFrame:
     """One row per basket and frequent item, with the item's ``count`` and ``spared`` basket."""
-    items = weighted.select(
-        "basket", "weight", F.size("items").alias("length"), F.posexplode("items").alias("at", "item")
+    items = weighted.withColumn("length", F.size("items")).select(
+        "basket", "weight", "length", F.posexplode("items").alias("at", "item")
     )
     length_if_rare = F.when(F.col("weight") < min_count, F.col("length"))
     by_item = key_totals(

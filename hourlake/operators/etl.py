@@ -30,7 +30,8 @@ def to_actions(lake_rows: DataFrame) -> DataFrame:
     null or negative time it repeats that time.
     """
     date = F.when(has_time(), period_start(action_time(), DAY_MS)).otherwise(action_time())
-    return lake_rows.withColumns({"date": date, "action_time": action_time()}).select(*ACTION_FIELDS)
+    actions = lake_rows.withColumns({"date": date, "action_time": action_time()})
+    return actions.select(*ACTION_FIELDS)
 
 
 def with_processing_time(actions: DataFrame) -> DataFrame:

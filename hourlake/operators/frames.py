@@ -26,10 +26,10 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle freshly read rows by near-unique ``keys`` if they would leave cores idle.
+    """Shuffle freshly read rows if they would leave cores idle; larger inputs stay as they are.
 
     A Parquet row group is read by one task. Parsing costs much more than moving the text, so for a
-    small input it pays to spread it first. Larger inputs are left as they are.
+    small input it pays to spread it first. Unique ``keys``, if there are any, make that cheaper.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows

@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``, given edges ``(source, target, weight)``.
 

@@ -23,9 +23,12 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     ``too_many_fields``. Fields that a short line lacks, and missing markers, are null. The text
     in ``line`` is kept only where it is not a record, so that it is not carried twice.
     """
-    split = with_costly_column(lines, "fields", split_fields(F.col("line")))
-    scanned = split.withColumns(_scanned_columns()).drop("fields")
-    return scanned.withColumn("line", F.when(~is_record(), F.col("line")))
+    return _with_fields(lines).withColumn("line", F.when(~is_record(), F.col("line")))
+
+
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold a record, as they are."""
+    return _with_fields(lines).where(is_record()).select(*lines.columns)
 
 
 def is_record() -> Column:
@@ -54,6 +57,11 @@ def rejected_lines(scanned: DataFrame) -> DataFrame:
     return scanned.where(is_rejected()).select("file_name", "line_no", reason, "line")
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    split = with_costly_column(lines, "fields", split_fields(F.col("line")))
+    return split.withColumns(_scanned_columns()).drop("fields")
+
+
 @cache
 def _scanned_columns() -> dict[str, Column]:
     fields = F.col("fields")

@@ -58,7 +58,7 @@ def salted_join(
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
-    """The left join with a narrow ``table`` of at most ``table_rows``: broadcast, or else salted."""
+    """The left join with a narrow ``table`` of at most ``table_rows``: broadcast or salted."""
     if are_few(table_rows):
         return rows.join(F.broadcast(table), list(keys), "left")
     return salted_join(rows, table, keys, key_totals(rows, keys), "left")

@@ -4,7 +4,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import DataType, VariantType
 
 from hourlake.functions.basics import bind
 from hourlake.functions.coercion import int_or_stand_in, time_or_stand_in
@@ -91,7 +91,7 @@ def _decoding_steps(fields: tuple[str, ...]) -> tuple[Column, Column]:
     # messages that it refuses get a second look.
     second_look = bind(_parse_loosely(fields), if_all_fit)
     action = F.when(typed[ERROR_FIELD].isNotNull(), second_look).when(is_lone_object(value), typed)
-    return parse_members(value, schema_of(**{name: WIRE[name].dataType for name in fields})), action
+    return parse_members(value, schema_of(**_declared_types(fields))), action
 
 
 @cache
@@ -106,14 +106,19 @@ def _repaired_columns() -> dict[str, Column]:
 
 def _parse_loosely(fields: tuple[str, ...]) -> Column:
     """The message with its number fields as variants, which take any JSON value."""
-    types = {name: VariantType() if name in NUMBER_FIELDS else WIRE[name].dataType for name in fields}
+    types = _declared_types(fields) | dict.fromkeys(NUMBER_FIELDS, VariantType())
     return parse_members(F.col("value"), schema_of(**types))
 
 
+def _declared_types(fields: tuple[str, ...]) -> dict[str, DataType]:
+    return {name: WIRE[name].dataType for name in fields}
+
+
 def _misfits(loose: Column) -> Column:
     """The number fields that hold no integer in range; null if the message is no JSON object."""
     names = (
-        F.when(_is_sent(loose[name]) & _fitting(loose, name).isNull(), name) for name in NUMBER_FIELDS
+        F.when(_is_sent(loose[name]) & _fitting(loose, name).isNull(), name)
+        for name in NUMBER_FIELDS
     )
     is_object = loose[ERROR_FIELD].isNull() & is_lone_object(F.col("value"))
     return F.when(is_object, F.array_compact(F.array(*names)))

@@ -11,6 +11,7 @@ from hourlake.plans.working import (
     empty_lake,
     lookups,
     new_checkpoint,
+    raw_actions,
     retained_topic,
     topic_messages,
     user_actions,
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 
 def coercion_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per converted field, the values that are missing, unreadable, truncated and clean."""
-    return records.coercion_losses(read_table(spark, data_dir, "raw_actions"))
+    return records.coercion_losses(raw_actions(spark, data_dir))
 
 
 def date_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from hourlake.streaming.runner import DRAIN
 def log_scan_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log record as 13 text fields, with its file and line number. Rejects are set aside."""
     save_working_copy(rejected_log_lines(spark, data_dir), "rejected-lines")
-    return records(scan_lines(read_table(spark, data_dir, "log_lines")))
+    return records(scan_lines(working.log_lines(spark, data_dir)))
 
 
 def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of text converted to its message types, with stand-ins for bad values."""
-    return normalize(read_table(spark, data_dir, "raw_actions"))
+    return normalize(working.raw_actions(spark, data_dir))
 
 
 def preview_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def sql_insert_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the typed actions to the lake with a SQL insert and show how each hour grew."""
     actions = read_table(spark, data_dir, "wire_events")
     with _named_tables(actions, working.working_lake(spark, data_dir)) as (source, sink):
-        sink.insert(ingest_statement(source, sink.name))
+        sink.insert(ingest_statement(source, sink.name), actions)
         return cut_lineage(partition_growth(working.user_actions(spark, data_dir), sink.read()))
 
 

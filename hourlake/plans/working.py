@@ -14,6 +14,11 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "log_lines"), "file_name", "line_no")
 
 
+def raw_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of text, spread over the cores that will convert them."""
+    return spread(read_table(spark, data_dir, "raw_actions"))
+
+
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, spread over the cores that will parse them."""
     return spread(read_table(spark, data_dir, "topic_messages"), "partition_id", "msg_offset")

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.functions.actions import in_session_timeline, is_click, is_order, listed_ids, single_id
+from hourlake.functions.actions import (
+    in_session_timeline,
+    is_click,
+    is_order,
+    listed_ids,
+    single_id,
+)
 from hourlake.operators.baskets import frequent_pairs
 from hourlake.operators.graphs import page_rank
 from hourlake.operators.ranking import top, top_per_group

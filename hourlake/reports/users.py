@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.functions.actions import action_time, happened_between, has_session, has_time, has_user
+from hourlake.functions.actions import (
+    action_time,
+    happened_between,
+    has_session,
+    has_time,
+    has_user,
+)
 from hourlake.functions.basics import quotient
 from hourlake.functions.clock import DAY_MS, MINUTE_MS, day_text, epoch_ms, period_start, utc_date
 from hourlake.operators.graphs import connected_components
@@ -46,11 +52,12 @@ def bursts(actions: DataFrame, window_ms: int = MINUTE_MS, min_peak: int = 30) -
     """
     span, borrowed = window_ms * _WINDOWS_PER_SLICE, F.col("borrowed")
     into_slice = action_time() % span
+    is_lent = (into_slice < window_ms).cast("int")
     moments = (
         actions.where(has_user() & has_time())
         .select("user_id", "action_time_ms")
         .distinct()
-        .withColumn("borrowed", F.explode(F.sequence(F.lit(0), (into_slice < window_ms).cast("int"))))
+        .withColumn("borrowed", F.explode(F.sequence(F.lit(0), is_lent)))
         .withColumn("slice", quotient(action_time(), span) - borrowed)
         .withColumn("position", into_slice + borrowed * span)
     )
@@ -122,9 +129,10 @@ def linked_groups(actions: DataFrame) -> DataFrame:
         F.max("user_id").alias("largest"),
     )
     shared = cut_lineage(sessions.where(F.col("smallest") < F.col("largest")))
-    links = salted_join(signed_in, shared, ["session_id"], sizes=shared).select("smallest", "user_id")
+    sharers = salted_join(signed_in, shared, ["session_id"], sizes=shared)
+    links = sharers.select("smallest", "user_id").toDF("a", "b")
 
-    members = cut_lineage(connected_components(links.toDF("a", "b")).toDF("user_id", "component"))
+    members = cut_lineage(connected_components(links).toDF("user_id", "component"))
     groups = with_key_totals(members, ["component"], F.min("user_id").alias("group_id"))
     return (
         signed_in.select("user_id")

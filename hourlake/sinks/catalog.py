@@ -9,6 +9,7 @@ from hourlake.schemas import WIRE, require_schema
 from hourlake.session import using_settings
 from hourlake.sinks.commits import Commit
 from hourlake.sinks.lake import NULL_PARTITION, Lake
+from hourlake.sinks.sizing import PARTITION_BUCKETS, write_settings
 from hourlake.sources.files import literal_path
 
 # The SQL form of ``to_lake_rows``. Plain arithmetic keeps the session's time zone out of it.
@@ -18,8 +19,10 @@ _LAKE_ROWS = """
            pay_category_ids, pay_product_ids, city_id,
            STRING(date_from_unix_date(INT(floor(seconds / 86400)))) AS dt,
            lpad(STRING(pmod(seconds, 86400) div 3600), 2, '0') AS hr
-    FROM (SELECT *, if(action_time BETWEEN {first} AND {last}, action_time div 1000, NULL) AS seconds
-          FROM {source})
+    FROM (
+        SELECT *, if(action_time BETWEEN {first} AND {last}, action_time div 1000, NULL) AS seconds
+        FROM {source}
+    )
 """
 
 
@@ -36,7 +39,8 @@ def lake_rows_query(source: str, hint: str = "") -> str:
 
 def ingest_statement(source: str, sink: str) -> str:
     """The ``INSERT`` that lands a registered source in a registered lake."""
-    return f"INSERT INTO {sink} {lake_rows_query(source, '/*+ REBALANCE(dt, hr) */')}"
+    hint = f"/*+ REBALANCE({PARTITION_BUCKETS}, dt, hr) */"
+    return f"INSERT INTO {sink} {lake_rows_query(source, hint)}"
 
 
 class CatalogLake:
@@ -63,15 +67,16 @@ class CatalogLake:
         with using_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
-    def insert(self, statement: str) -> Commit:
+    def insert(self, statement: str, source: DataFrame | None = None) -> Commit:
         """Run an ``INSERT INTO`` this table, then mark and record the partitions that it wrote.
 
         Columns bind by position. The statement is refused if their number is wrong or a value
         could be lost in conversion. Like any SQL insert, it appends again when it is run again.
+        ``source``, the rows that the statement reads, only serves to size its tasks.
         """
         before = self._inserted_paths()
-        settings = self.lake.write_settings() | {"spark.sql.storeAssignmentPolicy": "STRICT"}
-        with using_settings(self.spark, settings):
+        settings = write_settings(source, self.lake.partition_keys, self.lake.max_file_bytes)
+        with using_settings(self.spark, settings | {"spark.sql.storeAssignmentPolicy": "STRICT"}):
             self.spark.sql(statement)
         return self.lake.adopt(sorted(self._inserted_paths() - before), "insert")
 

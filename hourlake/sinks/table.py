@@ -31,6 +31,7 @@ from hourlake.operators.frames import small_frame
 from hourlake.schemas import require_schema
 from hourlake.session import using_settings
 from hourlake.sinks.commits import Commit, DataFile, new_commit_id
+from hourlake.sinks.sizing import balanced, write_settings
 from hourlake.sources.files import listing_in_bulk, literal_path
 
 log = logging.getLogger(__name__)
@@ -121,21 +122,7 @@ class ParquetTable:
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Rows arranged to give few files: small partitions share a task, large ones are split."""
-        return rows.hint("rebalance", *self.partition_keys)
-
-    def write_settings(self) -> dict[str, str]:
-        """The SQL settings under which balanced rows make tasks, and files, of the right size."""
-        settings = {
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.max_file_bytes),
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        }
-        if self.partition_keys:
-            # Many small partitions cost a file each, so they must not all end up in one task.
-            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1"
-            # A task that keeps its few files open does not have to sort its rows by partition.
-            settings["spark.sql.maxConcurrentOutputFileWriters"] = "64"
-        return settings
+        return balanced(rows, self.partition_keys)
 
     def append(self, rows: DataFrame, commit_id: str | None = None, balance: bool = True) -> Commit:
         """Add ``rows``, unless a commit of this name has been made before.
@@ -208,12 +195,12 @@ class ParquetTable:
     def _stage(self, rows: DataFrame, scratch: str, rows_per_file: int = 0) -> list[DataFile]:
         """Write ``rows`` below ``scratch`` as files within the size limit.
 
-        Spark can close a file by rows but not by bytes. Tasks are therefore given about the limit
-        in shuffled bytes, which Parquet undercuts, and any file that still exceeds it is split.
+        Tasks are sized so that their files fit. Any file that still exceeds the limit is split.
         """
         target = f"{scratch}/{rows_per_file}"
         options = {**self.folder.writer_options, "maxRecordsPerFile": rows_per_file}
-        with using_settings(rows.sparkSession, self.write_settings()):
+        settings = write_settings(rows, self.partition_keys, self.max_file_bytes)
+        with using_settings(rows.sparkSession, settings):
             writer = rows.write.partitionBy(*self.partition_keys).options(**options)
             writer.parquet(self.folder.uri(target))
 

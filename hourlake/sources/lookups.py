@@ -6,10 +6,10 @@ from hourlake.schemas import CITIES, PRODUCTS
 
 
 def read_cities(spark: SparkSession, path: str) -> DataFrame:
-    """Space-separated ``city_id city_name area``. A line that does not fit is an error."""
+    """Space-separated ``city_id city_name area``. Any other line is an error."""
     return spark.read.csv(path, schema=CITIES, sep=" ", escape='"', mode="FAILFAST")
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated ``product_id product_name seller_type``. A line that does not fit is an error."""
+    """Tab-separated ``product_id product_name seller_type``. Any other line is an error."""
     return spark.read.csv(path, schema=PRODUCTS, sep="\t", escape='"', mode="FAILFAST")

@@ -42,19 +42,21 @@ class HourlyCounts:
         return self.table.read()
 
     def _add(self, batch: Batch) -> None:
+        sums = (F.sum(name).alias(name) for name in self._counts)
         changed_hours = (
             self._count(batch.rows)
             .withColumn("is_new", F.lit(True))
             .unionByName(self.read(), allowMissingColumns=True)
             .groupBy(*PARTITION_KEYS)
-            .agg(F.max("is_new").alias("is_new"), *(F.sum(name).alias(name) for name in self._counts))
+            .agg(F.max("is_new").alias("is_new"), *sums)
             .where("is_new")
         )
         self.table.upsert(changed_hours, version=batch.number + 1)
 
     @staticmethod
     def _count(lake_rows: DataFrame) -> DataFrame:
-        return lake_rows.groupBy(*PARTITION_KEYS).agg(F.count("*").alias("row_count"), *kind_counts())
+        by_hour = lake_rows.groupBy(*PARTITION_KEYS)
+        return by_hour.agg(F.count("*").alias("row_count"), *kind_counts())
 
 
 class HourlyAudience:
@@ -90,9 +92,10 @@ class HourlyAudience:
         touched = ledger_entries(batch.rows).select(*PARTITION_KEYS).distinct()
         hours = [Hour(*row) for row in touched.collect()]
         # An hour that a commit has emptied gets zeros, which take the place of its old counts.
-        zeros = small_frame(batch.rows.sparkSession, ((*hour, 0, 0, 0) for hour in hours), self.schema)
+        zeros = ((*hour, 0, 0, 0) for hour in hours)
         recounted = (
-            zeros.union(hourly_traffic(self.lake.read_hours(hours)).select(*self.schema.names))
+            small_frame(batch.rows.sparkSession, zeros, self.schema)
+            .union(hourly_traffic(self.lake.read_hours(hours)).select(*self.schema.names))
             .groupBy(*PARTITION_KEYS)
             .agg(*(F.max(name).alias(name) for name in self._counts))
         )

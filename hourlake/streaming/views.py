@@ -220,12 +220,13 @@ class OrderPayments(StatefulView):
     def _rows(self, changed_state: DataFrame) -> DataFrame:
         at, paid_at, slot_start = F.col("at"), F.col("paid_at"), F.col("slot_ms")
         from_here_on = Window.partitionBy(*self._slot).orderBy(at.desc())
+        next_payment = F.min(F.when(F.col("kind") == "payments", at)).over(from_here_on)
         return (
             changed_state.where(F.size("orders") > 0)
             .withColumn("payments", F.concat("payments", F.array_compact(F.array("next_payment"))))
             .unpivot(list(self._slot), ["orders", "payments"], "kind", "moments")
             .select(*self._slot, "kind", F.explode("moments").alias("at"))
-            .withColumn("paid_at", F.min(F.when(F.col("kind") == "payments", at)).over(from_here_on))
+            .withColumn("paid_at", next_payment)
             .where(F.col("kind") == "orders")
             .select(
                 "session_id",
