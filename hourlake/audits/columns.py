@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.actions import known_user, listed_ids, single_id
+from hourlake.operators.frames import broadcast_if_small, merge_group
 from hourlake.schemas import BAD_TIME_MS, EVENT_COLUMNS, NO_ID, TEXT_FIELDS
 
 _KEY_COLUMNS = ("user_id", "session_id", "click_product_id", "search_keyword")
@@ -39,7 +40,7 @@ def orphan_ids(actions: DataFrame, cities: DataFrame, products: DataFrame) -> Da
     city_ids = cities.select(F.lit(True).alias("is_city"), F.col("city_id").alias("id"))
     listed = city_ids.union(products.select(F.lit(False), "product_id"))
     return (
-        used.join(listed, ["is_city", "id"], "left_anti")
+        used.join(broadcast_if_small(listed), ["is_city", "id"], "left_anti")
         .groupBy("column_name", F.col("id").alias("orphan_id"))
         .agg(F.count("*").alias("row_count"), F.count_distinct(known_user()).alias("user_count"))
     )
@@ -52,17 +53,25 @@ def hot_keys(actions: DataFrame, min_share: float = 0.004) -> DataFrame:
     estimate is off by at most a tenth of ``min_share`` of the rows.
     """
     most_keys, counters = math.ceil(1.1 / min_share), math.ceil(10 * _SKETCH_ERROR / min_share)
+    sketches = (
+        F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}") for name in _KEY_COLUMNS
+    )
     top_keys = (
-        F.expr(f"approx_top_k({name}, {most_keys}, {counters}) FILTER (WHERE {name} IS NOT NULL)")
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {most_keys})")
         .cast("array<struct<key_value: string, estimated_rows: bigint>>")
         .alias(name)
         for name in _KEY_COLUMNS
     )
     return (
-        actions.agg(F.count("*").alias("row_count"), *top_keys)
-        .unpivot("row_count", None, "column_name", "keys")
+        actions.withColumn("group", merge_group())
+        .groupBy("group")
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("row_count").alias("row_count"), *top_keys)
+        .unpivot("row_count", list(_KEY_COLUMNS), "column_name", "keys")
         .select("row_count", "column_name", F.inline("keys"))
         .where(F.col("estimated_rows") >= F.col("row_count") * min_share)
+        .dropna(subset="key_value")
         .drop("row_count")
     )
 

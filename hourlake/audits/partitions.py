@@ -2,14 +2,13 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions.basics import quotient
 from hourlake.functions.clock import HOUR_MS, partition_keys, utc_date, utc_hour
-from hourlake.operators.frames import small_frame
+from hourlake.operators.frames import small_frame, stack
 from hourlake.schemas import BIGINT, PARTITION_KEYS, STRING, schema_of
 from hourlake.sinks.commits import DataFile
 from hourlake.sinks.lake import Hour, Lake
@@ -117,6 +116,6 @@ def _markers(lake: Lake) -> DataFrame:
 
 def _side_by_side(*by_hour: DataFrame) -> DataFrame:
     """The full outer join of tables that have one row per hour, with null keys matching."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), by_hour)
+    stacked = stack(by_hour)
     others = stacked.drop(*PARTITION_KEYS).columns
     return stacked.groupBy(*PARTITION_KEYS).agg(*(F.max(name).alias(name) for name in others))

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from hourlake.operators.frames import small_frame
 from hourlake.schemas import INT, STRING, schema_of
-from hourlake.sinks.commits import Commit, DataFile
+from hourlake.sinks.commits import FILES_PER_COMMIT, Commit, DataFile
 from hourlake.sinks.lake import HourRange, Lake
 from hourlake.sources.files import source_file_name
 
-# Bounds the list of files that one commit reads, broadcasts and records.
-_FILES_PER_COMMIT = 50_000
 _FILE_TASKS = schema_of(file_dt=STRING, file_hr=STRING, file_name=STRING, task=INT)
 
 Merge = Sequence[DataFile]
@@ -44,7 +42,7 @@ def plan_merges(files: Iterable[DataFile], max_bytes: int) -> list[Merge]:
     for _, in_partition in groupby(ordered, key=lambda file: file.folder):
         room = 0
         for file in in_partition:
-            if file.size > room or len(groups[-1]) == _FILES_PER_COMMIT:
+            if file.size > room or len(groups[-1]) == FILES_PER_COMMIT:
                 groups.append([])
                 room = max_bytes
             groups[-1].append(file)
@@ -53,11 +51,11 @@ def plan_merges(files: Iterable[DataFile], max_bytes: int) -> list[Merge]:
 
 
 def _next_merges(merges: Sequence[Merge]) -> list[Merge]:
-    """As many of the merges as one commit takes."""
+    """As many of the merges as one commit takes, which also bounds their broadcast."""
     chosen, file_count = [], 0
     for merge in merges:
         file_count += len(merge)
-        if file_count > _FILES_PER_COMMIT:
+        if file_count > FILES_PER_COMMIT:
             break
         chosen.append(merge)
     return chosen

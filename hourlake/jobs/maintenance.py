@@ -5,6 +5,7 @@ be stopped at any point and run again, and a second run changes nothing. Run one
 compaction, at a time. Where a job takes ``between``, it looks at no other hours.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,35 +14,28 @@ from pyspark.sql import functions as F
 from hourlake.functions.actions import action_time
 from hourlake.functions.clock import partition_keys
 from hourlake.operators.etl import under_true_hour
-from hourlake.operators.frames import broadcast_if_few, small_frame
+from hourlake.operators.frames import broadcast_if_few, cached, small_frame, stack
 from hourlake.schemas import PARTITION_KEYS, STRING, schema_of
 from hourlake.session import cut_lineage, save_working_copy
-from hourlake.sinks.commits import Commit
+from hourlake.sinks.commits import Commit, DataFile, in_batches
 from hourlake.sinks.lake import HourRange, Lake
 
 
 def deduplicate(lake: Lake, between: HourRange | None = None) -> DataFrame:
     """Keep one of each set of equal rows, rewriting only the partitions that hold repeats.
 
-    Returns the kept rows, each with the ``copy_count`` that it had.
+    Returns the rows that were repeated, each with the ``copy_count`` that it had.
     """
-    files = lake.settled_files(between)
-    equal_rows = lake.read_files(files).groupBy(*lake.schema.names)
-    kept = save_working_copy(equal_rows.agg(F.count("*").alias("copy_count")), "distinct-rows")
-
-    by_hour = kept.groupBy(*PARTITION_KEYS).agg(F.count("*"), F.max("copy_count")).collect()
-    repeating = {(dt, hr): kept_rows for dt, hr, kept_rows, copies in by_hour if copies > 1}
-    if repeating:
-        hours = small_frame(lake.spark, repeating, schema_of(day=STRING, hour=STRING))
-        in_hours = [F.col("dt").eqNullSafe(F.col("day")), F.col("hr").eqNullSafe(F.col("hour"))]
-        rows = kept.join(broadcast_if_few(hours, len(repeating)), in_hours, "left_semi")
-        lake.replace(
-            [file for file in files if file.partition in repeating],
-            lake.balanced(rows.drop("copy_count")),
-            expected_rows=sum(repeating.values()),
-            purpose="deduplicate",
-        )
-    return kept
+    batches = in_batches(lake.settled_files(between)) or [[]]
+    return stack([_deduplicate_files(lake, files) for files in batches])
+
+
+def with_copy_counts(kept: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add to each row of a deduplicated lake how often it was stored, given that job's result."""
+    row = F.struct(*kept.columns)
+    counts = repeats.select(row.alias("repeated"), "copy_count")
+    joined = kept.join(counts, row == F.col("repeated"), "left")
+    return joined.drop("repeated").fillna({"copy_count": 1})
 
 
 def refile(lake: Lake, between: HourRange | None = None) -> DataFrame:
@@ -61,20 +55,39 @@ def refile(lake: Lake, between: HourRange | None = None) -> DataFrame:
     moves = cut_lineage(placed.where(~stays).groupBy(*placed.columns).count())
 
     paths = {lake.path_of(uri) for (uri,) in moves.select("file").distinct().collect()}
-    if affected := [file for file in files if file.path in paths]:
+    for affected in in_batches(file for file in files if file.path in paths):
         rows = lake.balanced(under_true_hour(lake.read_files(affected)))
         lake.replace(affected, rows, sum(file.rows for file in affected), "refile")
     by_move = moves.groupBy("from_dt", "from_hr", *PARTITION_KEYS)
     return by_move.agg(F.sum("count").alias("row_count"))
 
 
-def expire(lake: Lake, cutoff: str) -> Commit | None:
+def expire(lake: Lake, cutoff: str) -> list[Commit]:
     """Drop the partitions of the days before ``cutoff`` (``yyyy-MM-dd``), markers included.
 
-    Rows without a date stay. Returns None if nothing is that old.
+    Rows without a date stay.
     """
     first_kept = date.fromisoformat(cutoff).isoformat()
     lake.recover()
     expired = lake.partitions(lambda dt: dt is not None and dt < first_kept)
     files = lake.files(list(expired.values()))
-    return lake.retire(files, "expire") if files else None
+    return [lake.retire(batch, "expire") for batch in in_batches(files)]
+
+
+def _deduplicate_files(lake: Lake, files: Sequence[DataFile]) -> DataFrame:
+    equal_rows = lake.read_files(files).groupBy(*lake.schema.names)
+    with cached(equal_rows.agg(F.count("*").alias("copy_count"))) as kept:
+        repeats = save_working_copy(kept.where(F.col("copy_count") > 1), "repeats")
+        by_hour = kept.groupBy(*PARTITION_KEYS).agg(F.count("*"), F.max("copy_count")).collect()
+        repeating = {(dt, hr): kept_rows for dt, hr, kept_rows, copies in by_hour if copies > 1}
+        if repeating:
+            hours = small_frame(lake.spark, repeating, schema_of(day=STRING, hour=STRING))
+            in_hours = [F.col("dt").eqNullSafe(F.col("day")), F.col("hr").eqNullSafe(F.col("hour"))]
+            rows = kept.join(broadcast_if_few(hours, len(repeating)), in_hours, "left_semi")
+            lake.replace(
+                [file for file in files if file.partition in repeating],
+                lake.balanced(rows.drop("copy_count")),
+                expected_rows=sum(repeating.values()),
+                purpose="deduplicate",
+            )
+    return repeats

@@ -1,7 +1,7 @@
 """Actions with what the lookups know about their city and products.
 
-No join here forces a broadcast. Spark broadcasts a lookup while its files are under
-``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles and splits hot ids adaptively.
+A lookup is broadcast only while its files are small. Beyond that the join shuffles, and adaptive
+execution splits its hot ids.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.actions import is_order, is_payment, mentioned_ids
 from hourlake.functions.basics import bind
+from hourlake.operators.frames import broadcast_if_small
 from hourlake.schemas import PARTITION_KEYS
 
 LOOKED_UP = ("city_name", "area", "product_name", "seller_type")
@@ -20,8 +21,11 @@ def with_lookups(actions: DataFrame, cities: DataFrame, products: DataFrame) ->
     They are null where the id is null or not listed; every action stays.
     """
     clicked = products.withColumnRenamed("product_id", "click_product_id")
-    joined = actions.join(cities, "city_id", "left").join(clicked, "click_product_id", "left")
-    return joined.select(*actions.columns, *LOOKED_UP)
+    return (
+        actions.join(broadcast_if_small(cities), "city_id", "left")
+        .join(broadcast_if_small(clicked), "click_product_id", "left")
+        .select(*actions.columns, *LOOKED_UP)
+    )
 
 
 def product_lines(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def product_lines(actions: DataFrame, products: DataFrame) -> DataFrame:
         .unpivot([*action, *PARTITION_KEYS], lists, "stage", "id_list")
         .select("*", F.inline(counted))
     )
-    return lines.join(products, "product_id", "left").select(
+    return lines.join(broadcast_if_small(products), "product_id", "left").select(
         *action, "stage", "product_id", "mention_count", "seller_type", *PARTITION_KEYS
     )
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,13 @@ from pyspark.sql.types import StructType
 
 # Rows of a few numbers each; this many make a hash table of well under 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
+# The same for a table with text in it, by the size of its files.
+BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 _NARROW_ROWS_PER_TASK = 100_000
+_MERGE_GROUPS = 256
+_TRIFLING_BYTES = 256 * 1024
+_BYTES_THAT_FILL_A_CORE = 8 * 1024 * 1024
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,14 +31,20 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. For rows read from files it is the size of those files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle freshly read rows if they would leave cores idle; larger inputs stay as they are.
 
     A Parquet row group is read by one task. Parsing costs much more than moving the text, so for a
     small input it pays to spread it first. Unique ``keys``, if there are any, make that cheaper.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    worthwhile = _TRIFLING_BYTES < size < cores * _BYTES_THAT_FILL_A_CORE
+    return rows.repartition(cores, *keys) if worthwhile else rows
 
 
 def tasks_for(row_count: int) -> int:
@@ -40,6 +52,11 @@ def tasks_for(row_count: int) -> int:
     return max(math.ceil(row_count / _NARROW_ROWS_PER_TASK), 1)
 
 
+def merge_group() -> Column:
+    """A key for merging sketches in two levels, so that no task gets one from every other."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def are_few(row_count: int) -> bool:
     """Whether this many narrow rows may be broadcast."""
     return row_count <= BROADCAST_ROW_LIMIT
@@ -50,6 +67,16 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if are_few(row_count) else rows
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its files are small; otherwise it shuffles."""
+    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTE_LIMIT else table
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with nulls in the columns that a part lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. The lineage stays, so lost blocks are computed again."""

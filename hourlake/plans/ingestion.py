@@ -14,10 +14,11 @@ from hourlake.operators.normalize import normalize, preview
 from hourlake.operators.wire import decode, encode, valid_actions
 from hourlake.plans import working
 from hourlake.schemas import ACTION_FIELDS
-from hourlake.session import cut_lineage, save_working_copy, work_folder
+from hourlake.session import cut_lineage, save_working_copy, using_settings, work_folder
 from hourlake.sinks.catalog import CatalogLake, ingest_statement, lake_rows_query, register_source
 from hourlake.sinks.lake import Lake
 from hourlake.sinks.table import DEFAULT_FILE_BYTES, ParquetTable
+from hourlake.sources.files import bulk_listing_settings
 from hourlake.sources.tables import read_table, stream_table
 from hourlake.sources.topics import EARLIEST
 from hourlake.streaming.ingest import ingest_actions, ingest_query, ingest_topic
@@ -126,7 +127,8 @@ def _named_tables(actions: DataFrame, lake: Lake) -> Iterator[tuple[str, Catalog
     source, sink = f"actions_{suffix}", CatalogLake(lake, f"lake_{suffix}")
     try:
         register_source(actions, source)
-        yield source, sink
+        with using_settings(lake.spark, bulk_listing_settings(lake.spark)):
+            yield source, sink
     finally:
         lake.spark.catalog.dropTempView(source)
         sink.unregister()

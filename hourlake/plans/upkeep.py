@@ -50,7 +50,9 @@ def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the lake's repeated rows and return the kept ones with their number of copies."""
-    return maintenance.deduplicate(working.working_lake(spark, data_dir))
+    lake = working.working_lake(spark, data_dir)
+    repeats = maintenance.deduplicate(lake)
+    return maintenance.with_copy_counts(lake.read(), repeats)
 
 
 def lake_refile_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from hourlake.functions.actions import (
     single_id,
 )
 from hourlake.operators.baskets import frequent_pairs
+from hourlake.operators.frames import broadcast_if_small
 from hourlake.operators.graphs import page_rank
 from hourlake.operators.ranking import top, top_per_group
 from hourlake.operators.sequences import TIME_SLICE_MS, count_steps
@@ -45,8 +46,8 @@ def area_top_products(
         .agg(F.count("*").alias("clicks"))
     )
     by_area = (
-        by_city.join(cities, "city_id")
-        .join(products, "product_id")
+        by_city.join(broadcast_if_small(cities), "city_id")
+        .join(broadcast_if_small(products), "product_id")
         .groupBy("area", "product_id", "product_name")
         .agg(
             F.sum("clicks").alias("click_count"),

@@ -12,6 +12,7 @@ from hourlake.functions.actions import (
 )
 from hourlake.functions.basics import quotient
 from hourlake.functions.clock import DAY_MS, MINUTE_MS, day_text, epoch_ms, period_start, utc_date
+from hourlake.operators.frames import merge_group
 from hourlake.operators.graphs import connected_components
 from hourlake.operators.salting import key_totals, salted_join, with_key_totals
 from hourlake.session import cut_lineage
@@ -84,11 +85,17 @@ def daily_user_sketches(actions: DataFrame) -> DataFrame:
     """Per UTC day, the rows of signed-in users and a theta sketch of those users."""
     days = (
         actions.where(has_user() & has_time())
-        .groupBy(period_start(action_time(), DAY_MS).alias("day_ms"))
+        .withColumns({"day_ms": period_start(action_time(), DAY_MS), "group": merge_group()})
+        .groupBy("day_ms", "group")
         .agg(
             F.count("*").alias("row_count"),
             F.theta_sketch_agg("user_id", _SKETCH_SIZE_LOG2).alias("users"),
         )
+        .groupBy("day_ms")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.theta_union_agg("users", _SKETCH_SIZE_LOG2).alias("users"),
+        )
     )
     return days.select(utc_date(F.col("day_ms")).alias("dt"), "row_count", "users")
 

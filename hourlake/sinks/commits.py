@@ -3,8 +3,18 @@
 import json
 import posixpath
 import uuid
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import attrgetter
+
+# What a commit does with a file.
+ADDED = "added"
+RETIRED = "retired"
+
+# Bounds what a rewrite shuffles and records at once, and what it has to redo after a failure.
+FILES_PER_COMMIT = 20_000
 
 
 @dataclass(frozen=True)
@@ -44,17 +54,33 @@ class Commit:
         return sum(file.rows for file in self.retired)
 
     def to_json(self) -> str:
-        """The record as the ledger stores it."""
-        return json.dumps(asdict(self))
+        """The record as the ledger stores it: a line for the commit, then one for each file."""
+        heading = {"commit_id": self.commit_id, "committed_at": self.committed_at}
+        lines = [heading]
+        for change, files in ((ADDED, self.added), (RETIRED, self.retired)):
+            lines += (heading | {"change": change, "file": vars(file)} for file in files)
+        return "\n".join(map(json.dumps, lines))
 
     @classmethod
     def from_json(cls, record: str) -> "Commit":
         """The commit that ``to_json`` wrote."""
-        fields = json.loads(record)
-        for side in ("added", "retired"):
-            files = (file | {"partition": tuple(file["partition"])} for file in fields[side])
-            fields[side] = tuple(DataFile(**file) for file in files)
-        return cls(**fields)
+        heading, *lines = map(json.loads, record.splitlines())
+        files = {ADDED: [], RETIRED: []}
+        for line in lines:
+            fields = line["file"] | {"partition": tuple(line["file"]["partition"])}
+            files[line["change"]].append(DataFile(**fields))
+        return cls(**heading, added=tuple(files[ADDED]), retired=tuple(files[RETIRED]))
+
+
+def in_batches(files: Iterable[DataFile]) -> list[list[DataFile]]:
+    """The files in batches of whole partitions, each about as large as one commit should be."""
+    batches: list[list[DataFile]] = []
+    by_folder = attrgetter("folder")
+    for _, partition in groupby(sorted(files, key=by_folder), key=by_folder):
+        if not batches or len(batches[-1]) >= FILES_PER_COMMIT:
+            batches.append([])
+        batches[-1] += partition
+    return batches
 
 
 def new_commit_id(purpose: str) -> str:

@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 from hourlake.folder import concurrently
 from hourlake.functions.clock import epoch_ms
 from hourlake.schemas import LAKE, PARTITION_KEYS
-from hourlake.sinks.commits import DataFile
+from hourlake.sinks.commits import ADDED, DataFile
 from hourlake.sinks.table import DEFAULT_FILE_BYTES, LEDGER, MARKER, META, ParquetTable
 from hourlake.sources.files import literal_path, watch_files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_FILES = "ARRAY<STRUCT<partition: ARRAY<STRING>, rows: BIGINT>>"
-_COMMIT_RECORD = f"commit_id STRING, committed_at TIMESTAMP_LTZ, added {_FILES}, retired {_FILES}"
+_COMMIT_RECORD = """commit_id STRING, committed_at TIMESTAMP_LTZ, change STRING,
+                    file STRUCT<partition: ARRAY<STRING>, rows: BIGINT>"""
 
 
 class Hour(NamedTuple):
@@ -117,14 +117,12 @@ class Lake(ParquetTable):
 
 def ledger_entries(commit_records: DataFrame) -> DataFrame:
     """Commit records as ``dt``, ``hr``, ``commit_id``, ``committed_at`` and ``row_count``."""
-    commit = ["commit_id", "committed_at"]
-    hour = (F.col("partition")[at].alias(key) for at, key in enumerate(PARTITION_KEYS))
-    net_rows = F.when(F.col("side") == "added", F.col("rows")).otherwise(-F.col("rows"))
+    hour = (F.col("file.partition")[at].alias(key) for at, key in enumerate(PARTITION_KEYS))
+    sign = F.when(F.col("change") == ADDED, 1).otherwise(-1)
     return (
-        commit_records.unpivot(commit, ["added", "retired"], "side", "files")
-        .select(*commit, "side", F.inline("files"))
-        .groupBy(*hour, *commit)
-        .agg(F.sum(net_rows).alias("row_count"))
+        commit_records.where(F.col("change").isNotNull())
+        .groupBy(*hour, "commit_id", "committed_at")
+        .agg(F.sum(sign * F.col("file.rows")).alias("row_count"))
     )
 
 

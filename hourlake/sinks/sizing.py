@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hourlake.operators.frames import estimated_bytes
+
 # Partitions are hashed into this many buckets, so that splitting a busy one seldom splits others.
 PARTITION_BUCKETS = 1000
 
@@ -45,6 +47,5 @@ def write_settings(
 
 def _share_per_core(rows: DataFrame) -> int:
     """The task size at which a write that is too small for full files still uses every core."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(estimate * _SHUFFLE_GROWTH // cores, _MIN_TASK_BYTES)
+    return max(estimated_bytes(rows) * _SHUFFLE_GROWTH // cores, _MIN_TASK_BYTES)

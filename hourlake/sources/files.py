@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from hourlake.folder import Folder
 from hourlake.session import using_settings
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Streams that run side by side list files through one session, and so share its settings.
 _LISTING_LOCK = threading.Lock()
 
@@ -31,11 +30,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def bulk_listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which paths are listed with a task per core rather than a task per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+
 @contextmanager
 def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
-    """Let a reader list its paths with one task per core; left alone, it starts one per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with _LISTING_LOCK, using_settings(spark, {_LISTING_TASKS: tasks}):
+    """Apply ``bulk_listing_settings`` while a reader is opened."""
+    with _LISTING_LOCK, using_settings(spark, bulk_listing_settings(spark)):
         yield
 
 

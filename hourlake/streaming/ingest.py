@@ -48,10 +48,12 @@ def ingest_topic(
     Tombstones are skipped. Malformed messages go to the lake's quarantine or, if ``strict``, stop
     the job before their batch writes anything. ``start`` applies to a new checkpoint only.
     See ``ingest_actions`` for ``drop_repeats``.
+
+    Each batch's progress report carries the observed metrics ``messages``, for monitoring.
     """
     write = _writer(lake, drop_repeats)
     return for_each_batch(
-        topic.stream(checkpoint, start),
+        _observed(topic.stream(checkpoint, start)),
         lambda batch: _land_messages(batch, lake, write, strict),
         checkpoint,
         trigger,
@@ -70,7 +72,7 @@ def replay_topic(
         return merge_new_events(rows, lake, commit_id)
 
     return for_each_batch(
-        topic.stream(checkpoint, EARLIEST),
+        _observed(topic.stream(checkpoint, EARLIEST)),
         lambda batch: _land_messages(batch, lake, merge, strict=False),
         checkpoint,
         trigger,
@@ -130,6 +132,15 @@ def ingest_log_folder(
     )
 
 
+def _observed(messages: DataFrame) -> DataFrame:
+    return messages.observe(
+        "messages",
+        F.count("*").alias("received"),
+        F.count_if(F.col("value").isNull()).alias("tombstones"),
+        F.max(F.unix_millis("sent_at")).alias("last_sent_ms"),
+    )
+
+
 def _writer(lake: Lake, drop_repeats: bool) -> Write:
     def merge(rows: DataFrame, commit_id: str) -> Commit:
         return merge_new_events(rows, lake, commit_id, trust_partitions=True)

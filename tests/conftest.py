@@ -47,4 +47,5 @@ def logs(tmp_path) -> Path:
 def everything_is_large(monkeypatch) -> None:
     """Send a handful of rows down the paths that are meant for very many."""
     monkeypatch.setattr("hourlake.operators.frames.BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr("hourlake.operators.frames.BROADCAST_BYTE_LIMIT", 0)
     monkeypatch.setattr("hourlake.operators.salting.ROWS_PER_SALT", 3)

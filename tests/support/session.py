@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 
 
 def start_session(warehouse: Path) -> SparkSession:
-    """A local session. Its zone is far from UTC, since no result may depend on that."""
+    """A local session that retries tasks. Its zone is not UTC, since no result may rely on that."""
     spark = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4, 2]")
         .appName("hourlake tests")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

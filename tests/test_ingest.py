@@ -29,6 +29,7 @@ def drain(topic, lake, checkpoint):
     def run(start=EARLIEST, **options):
         query = ingest_topic(topic, lake, checkpoint, start=start, trigger=DRAIN, **options)
         query.awaitTermination()
+        return query
 
     return run
 
@@ -40,8 +41,9 @@ def test_checkpoints_are_a_minute_apart_by_default():
 def test_messages_land_are_quarantined_or_are_skipped(topic, lake, drain):
     send(topic, message(), None, "{", message())
 
-    drain()
+    observed = drain().lastProgress.observedMetrics["messages"]
 
+    assert (observed.received, observed.tombstones) == (4, 1)
     assert lake.read().count() == 2
     assert quarantine_table(lake).read().drop("sent_at").collect() == [(0, 1, "{")]
 

@@ -20,6 +20,12 @@ def before_old_files_leave(source: str, target: str) -> bool:
     return "/retired/" in target
 
 
+@pytest.fixture(params=["one commit", "a commit per hour"])
+def any_batching(request, monkeypatch) -> None:
+    if request.param == "a commit per hour":
+        monkeypatch.setattr("hourlake.sinks.commits.FILES_PER_COMMIT", 1)
+
+
 @pytest.fixture
 def scattered(spark, lake) -> Lake:
     """A lake with three files in each of two hours, and one in a third."""
@@ -56,7 +62,7 @@ def test_a_stopped_compaction_can_be_run_again(scattered):
 
 
 def test_compaction_keeps_to_its_hours_and_works_in_bounded_commits(scattered, monkeypatch):
-    monkeypatch.setattr("hourlake.jobs.compaction._FILES_PER_COMMIT", 2)
+    monkeypatch.setattr("hourlake.jobs.compaction.FILES_PER_COMMIT", 2)
     noon = Hour.parse("2024-03-05T12")
 
     commits = compact(scattered, between=(noon, noon))
@@ -78,13 +84,13 @@ def test_merges_stay_within_a_partition_and_the_size_limit():
     assert [[file.size for file in merge] for merge in merges] == [[10, 30, 40], [50, 50]]
 
 
-def test_deduplication_rewrites_only_the_hours_with_repeats(spark, lake):
+def test_deduplication_rewrites_only_the_hours_with_repeats(spark, lake, any_batching):
     near_copies = [lake_row(session_id="S"), lake_row(city_id=-1), lake_row(NOON, hr="13")]
     lake.append(lake_rows(spark, lake_row(), lake_row(None), *near_copies))
     lake.append(lake_rows(spark, lake_row(), lake_row(), lake_row(None)))
     clean_hour = data_files(lake, "dt=*/hr=13")
 
-    assert column(deduplicate(lake), "copy_count") == [1, 1, 1, 2, 3]
+    assert column(deduplicate(lake), "copy_count") == [2, 3]
 
     assert bag(lake.read()) == bag(lake_rows(spark, lake_row(), lake_row(None), *near_copies))
     assert data_files(lake, "dt=*/hr=13") == clean_hour and is_sound(lake)
@@ -93,7 +99,7 @@ def test_deduplication_rewrites_only_the_hours_with_repeats(spark, lake):
     assert data_files(lake) == files
 
 
-def test_refiling_moves_misfiled_rows_and_drops_the_hours_that_it_empties(spark, lake):
+def test_refiling_moves_misfiled_rows_and_drops_emptied_hours(spark, lake, any_batching):
     misfiled = [lake_row(dt="2024-03-06"), lake_row(dt="2024-03-06"), lake_row(None, hr="01")]
     lake.append(lake_rows(spark, *misfiled, lake_row(NOON + HOUR_MS)))
     right_hour = data_files(lake, "dt=*/hr=13")
@@ -109,15 +115,15 @@ def test_refiling_moves_misfiled_rows_and_drops_the_hours_that_it_empties(spark,
     assert refile(lake).isEmpty()
 
 
-def test_expiry_drops_old_days_and_touches_nothing_else(spark, lake):
+def test_expiry_drops_old_days_and_touches_nothing_else(spark, lake, any_batching):
     lake.append(lake_rows(spark, *map(lake_row, [NOON - DAY_MS, -5000, NOON, None])))
     before = data_files(lake)
 
-    assert expire(lake, "2024-03-05").rows_retired == 2
+    assert sum(commit.rows_retired for commit in expire(lake, "2024-03-05")) == 2
 
     assert lake.folder.names() == ["dt=2024-03-05", "dt=__HIVE_DEFAULT_PARTITION__"]
     assert data_files(lake).items() < before.items() and is_sound(lake)
-    assert expire(lake, "2024-03-05") is None
+    assert expire(lake, "2024-03-05") == []
 
 
 def test_expiry_refuses_a_cutoff_that_is_no_date(lake):

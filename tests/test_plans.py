@@ -13,6 +13,7 @@ SIZE_DEPENDENT = [
     "backfill_log_into_lake",
     "lake_deduplicate",
     "linked_user_groups",
+    "orphan_lookup_ids",
     "purchase_funnel",
     "search_click_attribution",
     "strict_ingest_check",

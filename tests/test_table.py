@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hourlake.audits.partitions import commit_summary, file_summary, ledger_audit
@@ -72,6 +73,17 @@ def test_a_repeated_commit_adds_no_rows_and_no_ledger_entry(spark, lake, three_h
     assert lake.ledger().where(F.col("committed_at").isNull()).isEmpty()
 
 
+def test_tasks_that_die_halfway_and_are_retried_leave_each_row_once(spark, lake):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("injected loss of a task")
+
+    lake.append(bulky_rows(spark, 400).mapInArrow(die_on_the_first_attempt, LAKE), balance=False)
+
+    assert bag(lake.read()) == bag(bulky_rows(spark, 400))
+
+
 def test_a_crash_before_the_decision_shows_nothing(any_lake, three_hours):
     with crashing(any_lake.folder, "write_once"):
         any_lake.append(three_hours, "batch-0")
