@@ -9,13 +9,16 @@ from hourlake.cli.options import add_command, open_lake, open_topic, trigger_of
 from hourlake.jobs.load import load_logs
 from hourlake.jobs.publish import Producer
 from hourlake.operators.normalize import preview
+from hourlake.sinks.catalog import CatalogLake, lake_rows_query
 from hourlake.sources.logs import number_lines, read_logs
-from hourlake.streaming.ingest import ingest_log_folder, ingest_topic
+from hourlake.streaming.ingest import ingest_log_folder, ingest_query, ingest_topic
 from hourlake.streaming.services import LogToLake
 
+_SOURCE = "actions"
+
 
 def add_commands(commands: options.Commands) -> None:
-    """Add ``preview``, ``publish``, ``ingest``, ``run``, ``load`` and ``watch``."""
+    """Add the commands that preview, publish and land actions."""
     logs, topic, lake = options.logs, options.topic, options.lake
     stream = options.checkpoint, options.trigger
 
@@ -29,6 +32,14 @@ def add_commands(commands: options.Commands) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on a malformed message")
     parser.add_argument("--drop-repeats", action="store_true", help="land each event only once")
 
+    parser = add_command(commands, "insert", _insert, topic, lake, options.start, *stream)
+    parser.add_argument("--table", required=True, help="the lake's name in the catalog")
+    parser.add_argument(
+        "--select",
+        default=lake_rows_query(_SOURCE),
+        help=f"SQL that makes lake rows of the table '{_SOURCE}' (default: one for each action)",
+    )
+
     parser = add_command(commands, "run", _run, logs, topic, lake, options.trigger)
     parser.add_argument("--state", required=True, help="durable folder for checkpoints and journal")
 
@@ -62,6 +73,19 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Stream the topic through a SQL query into the lake, as a table of the catalog."""
+    ingest_query(
+        open_topic(spark, args),
+        _SOURCE,
+        args.select,
+        CatalogLake(open_lake(spark, args), args.table),
+        args.checkpoint,
+        start=args.start,
+        trigger=trigger_of(args),
+    ).awaitTermination()
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run producer and ingestion together: from log files through the topic into the lake."""
     chain = LogToLake(args.logs, open_topic(spark, args), open_lake(spark, args), args.state)

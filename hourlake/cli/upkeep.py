@@ -12,7 +12,7 @@ from hourlake.jobs.maintenance import deduplicate, expire, refile
 from hourlake.jobs.merge import backfill
 from hourlake.jobs.publish import republish
 from hourlake.jobs.quarantine import repair_quarantine
-from hourlake.sources.logs import read_logs
+from hourlake.sources.logs import read_logs_in_batches
 from hourlake.streaming.ingest import replay_topic
 
 
@@ -53,7 +53,8 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the events from log files that the lake lacks."""
-    backfill(read_logs(spark, args.logs), open_lake(spark, args))
+    for lines in read_logs_in_batches(spark, args.logs):
+        backfill(lines, open_lake(spark, args))
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:

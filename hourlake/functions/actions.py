@@ -29,6 +29,11 @@ def has_user() -> Column:
     return F.col("user_id") >= 0
 
 
+def has_page() -> Column:
+    """Whether the page that was shown is known."""
+    return F.col("page_id") >= 0
+
+
 def has_session() -> Column:
     """Whether the session id is neither null nor empty."""
     return F.col("session_id") != ""

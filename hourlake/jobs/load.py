@@ -13,11 +13,9 @@ from hourlake.schemas import BIGINT, PARTITION_KEYS, REJECTED_LINES, STRING, sch
 from hourlake.sinks.commits import Commit, new_commit_id
 from hourlake.sinks.lake import Lake
 from hourlake.sinks.table import META, ParquetTable
-from hourlake.sources.logs import list_logs, number_lines, read_logs
+from hourlake.sources.logs import FILES_PER_BATCH, list_logs, number_lines, read_logs
 
 FILE_COUNTS = schema_of(file_name=STRING, dt=STRING, hr=STRING, row_count=BIGINT)
-# Bounds what one commit has to keep on the executors, and to redo after a failure.
-LOG_FILES_PER_COMMIT = 5000
 
 _LOADS = f"{META}/loads"
 
@@ -46,9 +44,7 @@ def land_lines(lines: DataFrame, lake: Lake, commit_id: str) -> Commit:
     return commit
 
 
-def load_logs(
-    location: str, lake: Lake, files_per_commit: int = LOG_FILES_PER_COMMIT
-) -> list[Commit]:
+def load_logs(location: str, lake: Lake, files_per_commit: int = FILES_PER_BATCH) -> list[Commit]:
     """Load those files of a folder or glob that this lake has not had yet, known by their path.
 
     The list of files in a commit is saved before any of them is read. A load that is run again

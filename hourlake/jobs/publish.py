@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.operators.etl import to_actions
-from hourlake.operators.frames import cached
+from hourlake.operators.frames import cached, stack
 from hourlake.operators.log_scan import (
     is_blank,
     is_record,
@@ -19,9 +19,9 @@ from hourlake.operators.log_scan import (
 from hourlake.operators.normalize import normalize
 from hourlake.operators.wire import encode
 from hourlake.schemas import BAD_TIME_MS, BIGINT, NO_ID, REJECTED_LINES, STRING, schema_of
-from hourlake.sinks.commits import new_commit_id
+from hourlake.sinks.commits import Commit, new_commit_id
 from hourlake.sinks.table import ParquetTable, RowCountError
-from hourlake.sources.logs import number_lines, read_logs
+from hourlake.sources.logs import number_lines, read_logs_in_batches
 from hourlake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -64,21 +64,28 @@ class Producer:
 
     def publish_logs(self, location: str) -> Delivery:
         """Publish the log files that a file, folder or glob names."""
-        return self.publish_lines(read_logs(self.spark, location))
+        runs = [self.publish_lines(lines) for lines in read_logs_in_batches(self.spark, location)]
+        by_file = stack([self.deliveries.read_files([]), *(run.by_file for run in runs)])
+        return Delivery(sum(run.sent for run in runs), sum(run.failed for run in runs), by_file)
 
     def publish_lines(self, lines: DataFrame, run_id: str | None = None) -> Delivery:
-        """Publish one message per record. The account is written once the topic has them all."""
+        """Publish one message per record, unless a run of this name has been accounted for."""
         run_id = run_id or new_commit_id("publish")
+        account = self.deliveries.finish(run_id) or self._send(lines, run_id)
+        by_file = self.deliveries.read_files(account.added)
+        sent, failed = by_file.agg(F.sum("sent_count"), F.sum("failed_count")).fillna(0).first()
+        log.info("%s: %d records sent, %d lines failed", run_id, sent, failed)
+        return Delivery(sent, failed, by_file)
+
+    def _send(self, lines: DataFrame, run_id: str) -> Commit:
+        """Send the records. Their account is written last, once the topic has them all."""
         with cached(normalize(scan_lines(lines))) as converted:
             actions = records(converted)
             sent = self.topic.publish(encode(actions), run_id)
             if sent != (expected := actions.count()):
                 raise RowCountError(f"{run_id} has {expected} records, but {sent} were delivered")
-            rejected = rejected_lines(number_lines(converted))
-            failed = self.rejected.append(rejected, run_id).rows_added
-            account = self.deliveries.append(_account(converted, run_id), run_id)
-        log.info("%s: %d records sent, %d lines failed", run_id, sent, failed)
-        return Delivery(sent, failed, self.deliveries.read_files(account.added))
+            self.rejected.append(rejected_lines(number_lines(converted)), run_id)
+            return self.deliveries.append(_account(converted, run_id), run_id)
 
 
 def republish(lake_rows: DataFrame, topic: Topic) -> int:

@@ -17,15 +17,16 @@ _STEPS_PER_CHECKPOINT = 6
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that the undirected links ``(a, b)`` tie to another.
 
-    In every pass each node joins whichever of itself and its neighbours comes first in a freshly
-    hashed order, and the groups become the nodes of a smaller graph. The passes grow with the
-    logarithm of a component's size, even for a long chain (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    In every pass each node joins whichever of itself and its neighbours comes first in some order,
+    and the groups become the nodes of a smaller graph. Two orders take turns. That of the ids folds
+    up a star around a small id at once. A freshly hashed one keeps the passes to the logarithm of a
+    component's size, even for a long chain (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
     passes: list[tuple[DataFrame, int]] = []
     links = cut_lineage(_simple(links, F.col("a"), F.col("b")))
     while (most_nodes := 2 * links.count()) or not passes:
-        groups = cut_lineage(_first_neighbours(links, seed=len(passes)))
+        groups = cut_lineage(_first_neighbours(links, turn=len(passes)))
         passes.append((groups, most_nodes))
         for end in ("a", "b"):
             links = look_up(links, groups.toDF(end, f"group_{end}"), [end], most_nodes)
@@ -77,9 +78,9 @@ def _simple(links: DataFrame, a: Column, b: Column) -> DataFrame:
     return links.where(a != b).select(*ends).distinct()
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the first of itself and its neighbours in the order of ``seed``."""
-    rank_a, rank_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
+def _first_neighbours(links: DataFrame, turn: int) -> DataFrame:
+    """For each ``node``, the first of itself and its neighbours in this turn's order."""
+    rank_a, rank_b = (F.xxhash64(end, F.lit(turn)) if turn % 2 else F.col(end) for end in "ab")
     ends = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("first"),

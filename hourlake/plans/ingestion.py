@@ -105,28 +105,28 @@ def rolling_file_sink(
 def sql_insert_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the typed actions to the lake with a SQL insert and show how each hour grew."""
     actions = read_table(spark, data_dir, "wire_events")
-    with _named_tables(actions, working.working_lake(spark, data_dir)) as (source, sink):
+    with _table_names(working.working_lake(spark, data_dir)) as (source, sink):
+        register_source(actions, source)
         sink.insert(ingest_statement(source, sink.name), actions)
         return cut_lineage(partition_growth(working.user_actions(spark, data_dir), sink.read()))
 
 
 def stream_sql_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic by a continuous SQL query and describe the hours under the sink's name."""
-    checkpoint = working.new_checkpoint(spark)
-    messages = working.retained_topic(spark, data_dir).stream(checkpoint, EARLIEST)
-    actions = valid_actions(messages).select(*ACTION_FIELDS)
-    with _named_tables(actions, working.empty_lake(spark)) as (source, sink):
-        ingest_query(lake_rows_query(source), sink, checkpoint, DRAIN).awaitTermination()
+    topic, checkpoint = working.retained_topic(spark, data_dir), working.new_checkpoint(spark)
+    with _table_names(working.empty_lake(spark)) as (source, sink):
+        ingest_query(
+            topic, source, lake_rows_query(source), sink, checkpoint, start=EARLIEST, trigger=DRAIN
+        ).awaitTermination()
         return cut_lineage(partition_summary(sink.read()))
 
 
 @contextmanager
-def _named_tables(actions: DataFrame, lake: Lake) -> Iterator[tuple[str, CatalogLake]]:
-    """Source and sink under names of their own, which are given up again afterwards."""
+def _table_names(lake: Lake) -> Iterator[tuple[str, CatalogLake]]:
+    """A free name for a source, and the lake under another. Both are given up afterwards."""
     suffix = uuid.uuid4().hex
     source, sink = f"actions_{suffix}", CatalogLake(lake, f"lake_{suffix}")
     try:
-        register_source(actions, source)
         with using_settings(lake.spark, bulk_listing_settings(lake.spark)):
             yield source, sink
     finally:

@@ -4,12 +4,14 @@ A scripted session can hold a large share of all rows, so nothing here puts a wh
 task. See ``operators.sequences`` and ``operators.salting``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions.actions import (
     action_time,
+    has_page,
     has_session,
+    has_user,
     in_session_timeline,
     is_click,
     is_order,
@@ -22,7 +24,6 @@ from hourlake.operators.salting import key_totals, salted_join
 from hourlake.operators.sequences import TIME_SLICE_MS, as_of_join, count_steps
 from hourlake.session import cut_lineage
 
-_ID_RANGE = 1 << 31
 _SAMPLE_BUCKETS = 1_000_000_000
 
 
@@ -31,17 +32,18 @@ def session_summary(actions: DataFrame) -> DataFrame:
 
     The session belongs to the first user who is signed in during it.
     """
-    sign_in, view = _timed_id(F.col("user_id")), _timed_id(F.col("page_id"))
+    sign_in = F.when(has_user(), F.struct("action_time_ms", "user_id"))
+    view = F.when(has_page(), F.struct("action_time_ms", "page_id"))
     return (
         actions.where(in_session_timeline())
         .groupBy("session_id")
         .agg(
-            _id_of(F.min(sign_in)).alias("user_id"),
+            F.min(sign_in)["user_id"].alias("user_id"),
             F.min(action_time()).alias("start_ms"),
             F.max(action_time()).alias("end_ms"),
             F.count("*").alias("row_count"),
-            _id_of(F.min(view)).alias("entry_page"),
-            _id_of(F.max(view)).alias("exit_page"),
+            F.min(view)["page_id"].alias("entry_page"),
+            F.max(view)["page_id"].alias("exit_page"),
             *kind_counts(),
         )
     )
@@ -100,7 +102,7 @@ def page_transitions(actions: DataFrame) -> DataFrame:
 
     ``move_rate`` is relative to all views of ``from_page``, including those that end a session.
     """
-    views = actions.where(in_session_timeline() & (F.col("page_id") >= 0))
+    views = actions.where(in_session_timeline() & has_page())
     steps = count_steps(views, "session_id", "action_time_ms", "page_id", TIME_SLICE_MS)
     page_views = F.sum("move_count").over(Window.partitionBy("from_page"))
     return (
@@ -139,15 +141,3 @@ def sample_sessions(actions: DataFrame, share: float = 0.1, seed: int = 0) -> Da
         raise ValueError("share must lie between 0 and 1")
     bucket = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "session_id"), F.lit(_SAMPLE_BUCKETS))
     return actions.where(has_session() & (bucket < int(share * _SAMPLE_BUCKETS)))
-
-
-def _timed_id(id_column: Column) -> Column:
-    """The action's time and an id of 0 or more, as one number that sorts by time first.
-
-    The least or greatest number is found in a hash table, whereas a struct would need a sort.
-    """
-    return F.when(id_column >= 0, action_time().cast("decimal(19, 0)") * _ID_RANGE + id_column)
-
-
-def _id_of(timed_id: Column) -> Column:
-    return (timed_id % _ID_RANGE).cast("int")

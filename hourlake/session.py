@@ -1,5 +1,6 @@
 """The Spark session: its settings, and the shared folder in which jobs keep working data."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 # Results do not depend on any of these, so the library also runs in a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -72,7 +75,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def save_working_copy(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``cut_lineage``, but as Parquet: for wide rows of which readers need few columns."""
+    """Like ``cut_lineage``, but as a Parquet table that other jobs can read as well."""
     path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    log.info("%s saved in %s", purpose, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,8 @@ from hourlake.operators.frames import estimated_bytes
 # Partitions are hashed into this many buckets, so that splitting a busy one seldom splits others.
 PARTITION_BUCKETS = 1000
 
+# How finely a small write may be cut for speed, at the price of smaller files.
+_MAX_SMALL_TASKS = 32
 _MIN_TASK_BYTES = 4 * 1024 * 1024
 # Roughly how much more room rows take in a shuffle than in Parquet.
 _SHUFFLE_GROWTH = 2
@@ -30,7 +32,7 @@ def write_settings(
     rows: DataFrame | None, partition_keys: Sequence[str], max_file_bytes: int
 ) -> dict[str, str]:
     """The SQL settings under which ``balanced`` rows make tasks of the right size."""
-    task_bytes = max_file_bytes if rows is None else min(max_file_bytes, _share_per_core(rows))
+    task_bytes = max_file_bytes if rows is None else min(max_file_bytes, _even_share(rows))
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
@@ -45,7 +47,7 @@ def write_settings(
     return settings
 
 
-def _share_per_core(rows: DataFrame) -> int:
-    """The task size at which a write that is too small for full files still uses every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(estimated_bytes(rows) * _SHUFFLE_GROWTH // cores, _MIN_TASK_BYTES)
+def _even_share(rows: DataFrame) -> int:
+    """The task size at which a write that is too small for full files still runs in parallel."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SMALL_TASKS)
+    return max(estimated_bytes(rows) * _SHUFFLE_GROWTH // tasks, _MIN_TASK_BYTES)

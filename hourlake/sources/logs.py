@@ -4,7 +4,7 @@ Large files are read in parallel splits, so a line's number is not known while i
 carries its position instead, and ``number_lines`` works out the numbers where they are needed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from hourlake.sources.files import listing_in_bulk, literal_path, source_file_name, watch_files
 
+# Bounds what one run keeps on the executors, and what it has to redo after a failure.
+FILES_PER_BATCH = 5000
+
 _SPLIT = ["file_path", "split_start"]
 
 
@@ -28,6 +31,13 @@ def read_logs(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
         return in_reading_order(_as_lines(spark.read.text(paths)))
 
 
+def read_logs_in_batches(spark: SparkSession, location: str) -> Iterator[DataFrame]:
+    """Like ``read_logs``, but a bounded number of files at a time."""
+    paths = list_logs(spark, location)
+    for start in range(0, len(paths), FILES_PER_BATCH):
+        yield read_logs(spark, paths[start : start + FILES_PER_BATCH])
+
+
 def stream_logs(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

@@ -11,22 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourlake.jobs.load import LOG_FILES_PER_COMMIT, land_lines
+from hourlake.jobs.load import land_lines
 from hourlake.jobs.merge import merge_new_events
 from hourlake.jobs.quarantine import quarantine_table
 from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.frames import cached, spread
+from hourlake.operators.frames import cached, small_frame, spread
 from hourlake.operators.wire import decode, is_malformed, is_valid
-from hourlake.schemas import MESSAGES, bind_by_position
-from hourlake.sinks.catalog import CatalogLake
-from hourlake.sinks.commits import Commit
+from hourlake.schemas import ACTION_FIELDS, MESSAGES, WIRE, bind_by_position
+from hourlake.sinks.catalog import CatalogLake, register_source
 from hourlake.sinks.lake import Lake
-from hourlake.sources.logs import in_reading_order, stream_logs
+from hourlake.sources.logs import FILES_PER_BATCH, in_reading_order, stream_logs
 from hourlake.sources.topics import EARLIEST, LATEST, Topic
 from hourlake.streaming.runner import DRAIN, EVERY_MINUTE, Batch, Trigger, for_each_batch
 
-# Stores lake rows under the name of a commit.
-Write = Callable[[DataFrame, str], Commit]
+# Stores a batch of typed actions under the name of a commit.
+Land = Callable[[DataFrame, str], object]
 
 
 class MalformedMessageError(ValueError):
@@ -51,13 +50,11 @@ def ingest_topic(
 
     Each batch's progress report carries the observed metrics ``messages``, for monitoring.
     """
-    write = _writer(lake, drop_repeats)
-    return for_each_batch(
-        _observed(topic.stream(checkpoint, start)),
-        lambda batch: _land_messages(batch, lake, write, strict),
-        checkpoint,
-        trigger,
-    )
+
+    def land(actions: DataFrame, commit_id: str) -> None:
+        _land_actions(actions, lake, commit_id, drop_repeats)
+
+    return _consume(topic.stream(checkpoint, start), land, lake, checkpoint, strict, trigger)
 
 
 def replay_topic(
@@ -68,15 +65,40 @@ def replay_topic(
     Afterwards ``ingest_topic`` can carry on from the new ``checkpoint``.
     """
 
-    def merge(rows: DataFrame, commit_id: str) -> Commit:
-        return merge_new_events(rows, lake, commit_id)
+    def land(actions: DataFrame, commit_id: str) -> None:
+        merge_new_events(to_lake_rows(actions), lake, commit_id)
+
+    messages = topic.stream(checkpoint, EARLIEST)
+    return _consume(messages, land, lake, checkpoint, strict=False, trigger=trigger)
 
-    return for_each_batch(
-        _observed(topic.stream(checkpoint, EARLIEST)),
-        lambda batch: _land_messages(batch, lake, merge, strict=False),
-        checkpoint,
-        trigger,
-    )
+
+def ingest_query(
+    topic: Topic,
+    source: str,
+    query: str,
+    sink: CatalogLake,
+    checkpoint: str,
+    *,
+    start: str = LATEST,
+    strict: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
+) -> StreamingQuery:
+    """``ingest_topic`` as a continuous ``INSERT INTO``: land what a SQL query selects.
+
+    The query finds the valid messages of each batch in the table named ``source``. Its columns bind
+    by position, and it is refused at once unless they have the sink's types. The partitions of a
+    batch are visible under the sink's name as soon as they are committed.
+    """
+
+    def selected(actions: DataFrame) -> DataFrame:
+        register_source(actions, source)
+        return bind_by_position(actions.sparkSession.sql(query), sink.lake.schema)
+
+    def land(actions: DataFrame, commit_id: str) -> None:
+        sink.append(selected(actions), commit_id)
+
+    selected(small_frame(sink.spark, [], WIRE))
+    return _consume(topic.stream(checkpoint, start), land, sink.lake, checkpoint, strict, trigger)
 
 
 def ingest_actions(
@@ -92,27 +114,12 @@ def ingest_actions(
     With ``drop_repeats`` an event lands once, however far apart its copies arrive. The lake itself
     is the memory for that: a batch is compared with its own hours, so no state builds up.
     """
-    write = _writer(lake, drop_repeats)
 
-    def land(batch: Batch) -> None:
+    def handle(batch: Batch) -> None:
         with cached(batch.rows) if drop_repeats else nullcontext():
-            write(batch.rows, batch.commit_id)
-
-    return for_each_batch(to_lake_rows(actions), land, checkpoint, trigger)
+            _land_actions(batch.rows, lake, batch.commit_id, drop_repeats)
 
-
-def ingest_query(
-    query: str, sink: CatalogLake, checkpoint: str, trigger: Trigger = EVERY_MINUTE
-) -> StreamingQuery:
-    """A continuous ``INSERT INTO``: land what a SQL query selects from a registered stream.
-
-    Columns bind by position and must have the sink's types. The partitions of each batch are
-    visible under the sink's name as soon as they are committed.
-    """
-    rows = bind_by_position(sink.spark.sql(query), sink.lake.schema)
-    return for_each_batch(
-        rows, lambda batch: sink.append(batch.rows, batch.commit_id), checkpoint, trigger
-    )
+    return for_each_batch(actions, handle, checkpoint, trigger)
 
 
 def ingest_log_folder(
@@ -120,7 +127,7 @@ def ingest_log_folder(
     lake: Lake,
     checkpoint: str,
     *,
-    max_files_per_batch: int | None = LOG_FILES_PER_COMMIT,
+    max_files_per_batch: int | None = FILES_PER_BATCH,
     trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Land the records of each log file that appears in ``folder``, each file exactly once."""
@@ -132,29 +139,33 @@ def ingest_log_folder(
     )
 
 
-def _observed(messages: DataFrame) -> DataFrame:
-    return messages.observe(
+def _land_actions(actions: DataFrame, lake: Lake, commit_id: str, drop_repeats: bool) -> None:
+    if drop_repeats:
+        merge_new_events(to_lake_rows(actions), lake, commit_id, trust_partitions=True)
+    else:
+        lake.append(to_lake_rows(actions), commit_id)
+
+
+def _consume(
+    messages: DataFrame, land: Land, lake: Lake, checkpoint: str, strict: bool, trigger: Trigger
+) -> StreamingQuery:
+    """Start decoding a stream of messages: valid ones go to ``land``, malformed ones aside."""
+
+    def handle(batch: Batch) -> None:
+        decoded = decode(spread(batch.rows, "partition_id", "msg_offset"))
+        # Only a malformed message's text is needed again, so the others' is not kept.
+        with cached(decoded.withColumn("value", F.when(is_malformed(), F.col("value")))) as kept:
+            malformed = kept.where(is_malformed()).select(*MESSAGES.names)
+            if strict and (culprit := malformed.select("partition_id", "msg_offset").first()):
+                partition, offset = culprit
+                raise MalformedMessageError(f"message in partition {partition} at offset {offset}")
+            land(kept.where(is_valid()).select(*ACTION_FIELDS), batch.commit_id)
+            quarantine_table(lake).append(malformed, batch.commit_id)
+
+    observed = messages.observe(
         "messages",
         F.count("*").alias("received"),
         F.count_if(F.col("value").isNull()).alias("tombstones"),
         F.max(F.unix_millis("sent_at")).alias("last_sent_ms"),
     )
-
-
-def _writer(lake: Lake, drop_repeats: bool) -> Write:
-    def merge(rows: DataFrame, commit_id: str) -> Commit:
-        return merge_new_events(rows, lake, commit_id, trust_partitions=True)
-
-    return merge if drop_repeats else lake.append
-
-
-def _land_messages(batch: Batch, lake: Lake, write: Write, strict: bool) -> None:
-    decoded = decode(spread(batch.rows, "partition_id", "msg_offset"))
-    # Only a malformed message's text is needed again, so the others' is not kept.
-    with cached(decoded.withColumn("value", F.when(is_malformed(), F.col("value")))) as messages:
-        malformed = messages.where(is_malformed()).select(*MESSAGES.names)
-        if strict and (culprit := malformed.select("partition_id", "msg_offset").first()):
-            partition, offset = culprit
-            raise MalformedMessageError(f"message in partition {partition} at offset {offset}")
-        write(to_lake_rows(messages.where(is_valid())), batch.commit_id)
-        quarantine_table(lake).append(malformed, batch.commit_id)
+    return for_each_batch(observed, handle, checkpoint, trigger)

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
-from hourlake.jobs.load import LOG_FILES_PER_COMMIT
 from hourlake.jobs.publish import Producer
 from hourlake.sinks.lake import Lake
-from hourlake.sources.logs import in_reading_order, stream_logs
+from hourlake.sources.logs import FILES_PER_BATCH, in_reading_order, stream_logs
 from hourlake.sources.topics import EARLIEST, Topic
 from hourlake.streaming.ingest import ingest_topic
 from hourlake.streaming.runner import DRAIN, EVERY_MINUTE, Trigger, for_each_batch
@@ -20,7 +19,7 @@ def publish_log_folder(
     producer: Producer,
     checkpoint: str,
     *,
-    max_files_per_batch: int | None = LOG_FILES_PER_COMMIT,
+    max_files_per_batch: int | None = FILES_PER_BATCH,
     trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Publish the records of each log file that appears in ``folder``."""

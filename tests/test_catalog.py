@@ -6,10 +6,11 @@ from pyspark.errors import AnalysisException
 from hourlake.audits.partitions import ledger_audit
 from hourlake.functions.clock import DAY_MS, HOUR_MS
 from hourlake.jobs.maintenance import expire
-from hourlake.operators.wire import valid_actions
+from hourlake.jobs.quarantine import quarantine_table
 from hourlake.schemas import ACTION_FIELDS, WIRE, SchemaMismatchError
 from hourlake.sinks.catalog import CatalogLake, ingest_statement, lake_rows_query, register_source
 from hourlake.sinks.lake import Lake
+from hourlake.sources.topics import EARLIEST
 from hourlake.streaming.ingest import ingest_query
 from hourlake.streaming.runner import DRAIN
 from tests.support.compare import column
@@ -54,18 +55,25 @@ def test_an_insert_that_does_not_fit_is_refused(source, sink, old, new):
 
 
 def test_a_continuous_insert_shows_each_batch_under_the_name(topic, sink, checkpoint):
-    register_source(valid_actions(topic.stream(checkpoint)).select(*ACTION_FIELDS), "live")
-
-    send(topic, message(NOON - 7 * HOUR_MS), message(None))
-    ingest_query(lake_rows_query("live"), sink, checkpoint, DRAIN).awaitTermination()
+    def drain():
+        query = lake_rows_query("live") + " WHERE user_id >= 0 AND proc_time IS NOT NULL"
+        ingest_query(
+            topic, "live", query, sink, checkpoint, start=EARLIEST, trigger=DRAIN
+        ).awaitTermination()
+
+    send(topic, message(NOON - 7 * HOUR_MS), message(None), message(user_id=-1))
+    drain()
     assert column(sink.read(), "hr") == [None, "05", "12"]
 
-    send(topic, message(NOON))
-    ingest_query(lake_rows_query("live"), sink, checkpoint, DRAIN).awaitTermination()
+    send(topic, message(NOON), message(user_id="not a number"))
+    drain()
     assert column(sink.read(), "hr") == [None, "05", "12", "12"]
+    assert quarantine_table(sink.lake).read().count() == 1
+
 
+def test_a_continuous_insert_that_does_not_fit_never_starts(topic, sink, checkpoint):
     with pytest.raises(SchemaMismatchError):
-        ingest_query("SELECT * FROM live", sink, checkpoint, DRAIN)
+        ingest_query(topic, "live", "SELECT * FROM live", sink, checkpoint)
 
 
 def test_a_refresh_picks_up_what_other_jobs_did(spark, sink):

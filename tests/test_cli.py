@@ -9,6 +9,8 @@ from hourlake.streaming.views import UserStates
 from tests.support.compare import column, data_files
 from tests.support.rows import lake_row, lake_rows, log_line, message, send, write_log
 
+FROM_THE_START = "--checkpoint ~/checkpoint --start earliest --once"
+
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
@@ -26,12 +28,20 @@ def test_logs_are_previewed_published_and_ingested(run, logs, lake):
 
     (first,) = run("preview --logs ~/logs --records 1").splitlines()
     report = run("publish --logs ~/logs --topic ~/topic --journal ~/journal")
-    run("ingest --topic ~/topic --lake ~/lake --checkpoint ~/checkpoint --start earliest --once")
+    run(f"ingest --topic ~/topic --lake ~/lake {FROM_THE_START}")
 
     assert "'user_id': 4" in first and report == "2 records sent, 1 lines failed\n"
     assert column(lake.read(), "user_id") == [4, 5]
 
 
+def test_the_topic_is_inserted_into_a_named_table(spark, run, topic):
+    send(topic, message(user_id=6))
+
+    run(f"insert --topic ~/topic --lake ~/lake --table shop {FROM_THE_START}")
+
+    assert spark.sql("SELECT user_id FROM shop WHERE hr = '12'").collect() == [(6,)]
+
+
 def test_a_lake_that_was_fed_three_ways_is_mended(run, logs, lake):
     write_log(logs / "a.txt", log_line(user_id=1), log_line("2020-01-01"))
     run("run --logs ~/logs --topic ~/topic --lake ~/lake --state ~/state --once")

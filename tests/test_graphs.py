@@ -1,4 +1,3 @@
-import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -28,7 +27,7 @@ def exact_page_rank(nodes: list[int], weights: Counter, damping: float = 0.85) -
 
 
 def test_chains_stars_and_pairs_each_form_one_component(spark, either_join):
-    chain = random.Random(2).sample(range(40), 40)
+    chain = range(40)
     star = [(100, leaf) for leaf in range(101, 120)]
     links = [*pairwise(chain), *star, (200, 201), (201, 200), (300, 300)]
 

@@ -52,9 +52,9 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_tables, plan_of, ranking
     assert re.search("WindowGroupLimit .* Partial", plan_of(ranking(spark, odd_tables)))
 
 
-def test_the_session_summary_is_one_shuffle_without_a_sort(spark, odd_tables, plan_of):
+def test_the_session_summary_is_one_shuffle_of_partial_results(spark, odd_tables, plan_of):
     plan = plan_of(reports.session_summary(spark, odd_tables))
-    assert plan.count("Exchange") == 1 and "Sort" not in plan
+    assert plan.count("Exchange") == 1 and "partial_min" in plan and "Window" not in plan
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -47,6 +47,24 @@ def test_a_resumed_run_sends_nothing_twice(spark, producer, topic, logs):
     assert producer.rejected.read().count() == producer.deliveries.read().count() == 1
 
 
+def test_a_finished_run_does_not_reach_the_topic_again(spark, producer, topic, logs):
+    producer.publish_lines(read_logs(spark, str(logs)), "run-1")
+
+    with mock.patch.object(topic, "publish") as publish:
+        assert producer.publish_lines(read_logs(spark, str(logs)), "run-1").sent == 3
+    publish.assert_not_called()
+
+
+def test_many_files_are_published_in_several_runs(producer, topic, logs, monkeypatch):
+    monkeypatch.setattr("hourlake.sources.logs.FILES_PER_BATCH", 1)
+    write_log(logs / "b.txt", log_line())
+
+    delivery = producer.publish_logs(str(logs))
+
+    assert delivery.sent == topic.read().count() == 4
+    assert len(set(column(delivery.by_file, "run_id"))) == 2
+
+
 def test_offsets_in_a_folder_topic_rise_from_commit_to_commit(topic):
     send(topic, "a", "b", "c")
     send(topic, "d", "e")
