@@ -8,6 +8,7 @@ from hourlake.cli import options
 from hourlake.cli.options import add_command, open_lake, open_topic, trigger_of
 from hourlake.jobs.load import load_logs
 from hourlake.jobs.publish import Producer
+from hourlake.operators.log_scan import first_record_lines
 from hourlake.operators.normalize import preview
 from hourlake.sinks.catalog import CatalogLake, lake_rows_query
 from hourlake.sources.logs import number_lines, read_logs
@@ -27,6 +28,7 @@ def add_commands(commands: options.Commands) -> None:
 
     parser = add_command(commands, "publish", _publish, logs, topic)
     parser.add_argument("--journal", required=True, help="folder for rejected lines and counts")
+    parser.add_argument("--first", type=int, help="as a trial, send only so many records per file")
 
     parser = add_command(commands, "ingest", _ingest, topic, lake, options.start, *stream)
     parser.add_argument("--strict", action="store_true", help="fail on a malformed message")
@@ -56,7 +58,12 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish each log record to the topic as a JSON message."""
-    delivery = Producer(spark, open_topic(spark, args), args.journal).publish_logs(args.logs)
+    producer = Producer(spark, open_topic(spark, args), args.journal)
+    if args.first is None:
+        delivery = producer.publish_logs(args.logs)
+    else:
+        lines = number_lines(read_logs(spark, args.logs))
+        delivery = producer.publish_lines(first_record_lines(lines, args.first))
     print(f"{delivery.sent} records sent, {delivery.failed} lines failed")
 
 

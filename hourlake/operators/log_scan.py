@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.coercion import null_if_missing
 from hourlake.functions.tsv import split_fields
 from hourlake.operators.frames import with_costly_column
+from hourlake.operators.ranking import top_per_group
 from hourlake.schemas import ACTION_FIELDS
 
 RECORD = "record"
@@ -26,9 +27,13 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     return _with_fields(lines).withColumn("line", F.when(~is_record(), F.col("line")))
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold a record, as they are."""
-    return _with_fields(lines).where(is_record()).select(*lines.columns)
+def first_record_lines(lines: DataFrame, per_file: int) -> DataFrame:
+    """The first lines of each file that hold a record, as they are, with their ``place`` from 1.
+
+    ``lines`` holds ``file_name``, ``line_no`` and ``line``.
+    """
+    with_records = _with_fields(lines).where(is_record()).select("file_name", "line_no", "line")
+    return top_per_group(with_records, ["file_name"], ["line_no"], per_file)
 
 
 def is_record() -> Column:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.coercion import int_or_stand_in, null_if_missing, time_or_stand_in
-from hourlake.operators.log_scan import record_lines, scan_lines
-from hourlake.operators.ranking import top_per_group
+from hourlake.operators.log_scan import first_record_lines, scan_lines
 from hourlake.schemas import ACTION_FIELDS, INT_FIELDS, TEXT_FIELDS, TIME_FIELDS
 
 
@@ -25,7 +24,7 @@ def preview(lines: DataFrame, records_per_file: int = 10) -> DataFrame:
 
     ``lines`` holds ``file_name``, ``line_no`` and ``line``. Only the chosen records are converted.
     """
-    first = top_per_group(record_lines(lines), ["file_name"], ["line_no"], records_per_file)
+    first = first_record_lines(lines, records_per_file)
     record_no = F.col("place").alias("record_no")
     return normalize(scan_lines(first)).select("file_name", "line_no", record_no, *ACTION_FIELDS)
 

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +19,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, except where the cluster or caller sets others."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+def build_session(name: str) -> SparkSession:
+    """A session with the recommended settings, except where the cluster sets others."""
+    spark = SparkSession.builder.appName(name).getOrCreate()
     for key, value in where_unset(spark, RECOMMENDED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark
@@ -53,12 +54,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hourlake-")
-    if not context.getCheckpointDir():
+    if not in_use or urlsplit(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

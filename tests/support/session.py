@@ -17,6 +17,9 @@ def start_session(warehouse: Path) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(warehouse))
+        # These two only save time: on building columns, and on compiling again for each stream.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")

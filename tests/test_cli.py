@@ -2,6 +2,7 @@ import pytest
 
 from hourlake.cli import build_parser, main
 from hourlake.cli.options import open_topic, trigger_of
+from hourlake.operators.wire import valid_actions
 from hourlake.sources.topics import KafkaTopic
 from hourlake.streaming.hourly import HourlyAudience
 from hourlake.streaming.runner import EVERY_MINUTE
@@ -34,6 +35,14 @@ def test_logs_are_previewed_published_and_ingested(run, logs, lake):
     assert column(lake.read(), "user_id") == [4, 5]
 
 
+def test_a_trial_publishes_the_first_records_only(run, logs, topic):
+    write_log(logs / "a.txt", "", log_line(user_id=4), log_line(user_id=5))
+
+    run("publish --logs ~/logs --topic ~/topic --journal ~/journal --first 1")
+
+    assert column(valid_actions(topic.read()), "user_id") == [4]
+
+
 def test_the_topic_is_inserted_into_a_named_table(spark, run, topic):
     send(topic, message(user_id=6))
 

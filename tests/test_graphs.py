@@ -9,6 +9,7 @@ from hourlake.plans.reports import product_click_rank
 from hourlake.reports.users import linked_groups
 from tests.support.compare import run_sql
 from tests.support.rows import lake_row, lake_rows
+from tests.support.session import sample_tables
 
 
 @pytest.fixture(params=["broadcast", "salted"])
@@ -63,15 +64,17 @@ def test_page_rank_solves_the_walk(spark, either_join):
     assert dict(scores.collect()) == pytest.approx(expected, abs=1e-6)
 
 
-def test_click_rank_follows_consecutive_clicks(spark, odd_tables):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_click_rank_follows_consecutive_clicks(spark, odd_tables, tables):
+    data_dir = odd_tables if tables == "odd" else sample_tables("sf0.001")
     clicks = run_sql(
-        odd_tables,
+        data_dir,
         """SELECT DISTINCT session_id, action_time_ms, click_product_id FROM user_actions
            WHERE session_id <> '' AND action_time_ms >= 0 AND click_product_id >= 0 ORDER BY ALL""",
     ).fetchall()
     weights = Counter((a[2], b[2]) for a, b in pairwise(clicks) if a[0] == b[0] and a[2] != b[2])
     expected = exact_page_rank(sorted({click[2] for click in clicks}), weights)
 
-    scores = product_click_rank(spark, odd_tables)
+    scores = product_click_rank(spark, data_dir)
 
     assert dict(scores.collect()) == pytest.approx(expected, abs=1e-6)

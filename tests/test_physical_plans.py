@@ -1,16 +1,16 @@
 """Properties of the plans that results alone would not show."""
 
 import re
-from unittest import mock
 
 import pytest
 
 from hourlake.operators.etl import to_lake_rows
+from hourlake.operators.frames import broadcast_if_small, spread
 from hourlake.operators.log_scan import records, scan_lines
 from hourlake.operators.normalize import normalize
 from hourlake.operators.wire import decode, encode, valid_actions
 from hourlake.plans import audits, ingestion, reports
-from hourlake.session import shared_folder, using_settings
+from hourlake.session import using_settings
 from hourlake.sources.tables import read_table
 
 
@@ -57,12 +57,10 @@ def test_the_session_summary_is_one_shuffle_of_partial_results(spark, odd_tables
     assert plan.count("Exchange") == 1 and "partial_min" in plan and "Window" not in plan
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
-    cluster.sparkContext.getCheckpointDir.return_value = None
+def test_only_small_inputs_are_spread_and_only_small_lookups_broadcast(spark, plan_of):
+    small, large = spark.range(100_000), spark.range(10**9)
 
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-
-    cluster.conf.get.return_value = "hdfs:///shared/"
-    assert shared_folder(cluster) == "hdfs:///shared"
+    assert "Exchange" in plan_of(spread(small)) and "Exchange" not in plan_of(spread(large))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" in plan_of(large.join(broadcast_if_small(small), "id"))
+        assert "Broadcast" not in plan_of(small.join(broadcast_if_small(large), "id"))
