@@ -42,8 +42,6 @@ def write_settings(
     if partition_keys:
         # Many small partitions cost a file each, so they must not all end up in one task.
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1"
-        # A task that keeps its few files open does not have to sort its rows by partition.
-        settings["spark.sql.maxConcurrentOutputFileWriters"] = "64"
     return settings
 
 
