@@ -4,12 +4,11 @@ A lookup is broadcast only while its files are small. Beyond that the join shuff
 execution splits its hot ids.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.actions import is_order, is_payment, mentioned_ids
-from hourlake.functions.basics import bind
-from hourlake.operators.frames import broadcast_if_small
+from hourlake.operators.frames import broadcast_if_small, with_costly_column
 from hourlake.schemas import PARTITION_KEYS
 
 LOOKED_UP = ("city_name", "area", "product_name", "seller_type")
@@ -36,28 +35,19 @@ def product_lines(actions: DataFrame, products: DataFrame) -> DataFrame:
     """
     action = ["user_id", "session_id", "action_time_ms"]
     lists = [F.col("order_product_ids").alias("order"), F.col("pay_product_ids").alias("pay")]
-    counted = bind(F.sort_array(mentioned_ids(F.col("id_list"))), _run_lengths)
-    lines = (
-        actions.where(is_order() | is_payment())
-        .unpivot([*action, *PARTITION_KEYS], lists, "stage", "id_list")
-        .select("*", F.inline(counted))
+    stages = actions.where(is_order() | is_payment()).unpivot(
+        [*action, *PARTITION_KEYS], lists, "stage", "id_list"
     )
-    return lines.join(broadcast_if_small(products), "product_id", "left").select(
-        *action, "stage", "product_id", "mention_count", "seller_type", *PARTITION_KEYS
-    )
-
-
-def _run_lengths(ids: Column) -> Column:
-    """Each ``product_id`` of a sorted array with its ``mention_count``, in linear time."""
 
-    def from_ends(ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, run: F.struct(
-                F.get(ids, end).alias("product_id"),
-                (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("mention_count"),
-            ),
-        )
-
-    ends = F.transform(ids, lambda product, at: F.when(~product.eqNullSafe(F.get(ids, at + 1)), at))
-    return bind(F.array_compact(ends), from_ends)
+    # In the sorted list a product's mentions are neighbours, and the last of them makes its line.
+    ids, at, product = F.col("ids"), F.col("at"), F.col("product_id")
+    is_repeat = product == F.get(ids, at - 1)
+    first_at = F.when(is_repeat, F.array_position(ids, product) - 1).otherwise(at)
+    return (
+        with_costly_column(stages, "ids", F.sort_array(mentioned_ids(F.col("id_list"))))
+        .select("*", F.posexplode(ids).alias("at", "product_id"))
+        .where(~product.eqNullSafe(F.get(ids, at + 1)))
+        .withColumn("mention_count", (at - first_at + 1).cast("int"))
+        .join(broadcast_if_small(products), "product_id", "left")
+        .select(*action, "stage", "product_id", "mention_count", "seller_type", *PARTITION_KEYS)
+    )

@@ -5,28 +5,33 @@ from pyspark.sql import functions as F
 
 from hourlake.operators.frames import are_few, cached, tasks_for
 from hourlake.operators.salting import look_up
-from hourlake.session import cut_lineage, using_settings
+from hourlake.session import cut_lineage, save_working_copy, using_settings
 
 # Node ids are 0 or more, which leaves this one free for the state of a walker in mid-jump.
 _JUMPING = -1
 # The chance that a walker stays in that state for another step. It keeps the walk from oscillating.
 _LINGERING = 0.5
 _STEPS_PER_CHECKPOINT = 6
+_HOPS_PER_PASS = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that the undirected links ``(a, b)`` tie to another.
 
-    In every pass each node joins whichever of itself and its neighbours comes first in some order,
-    and the groups become the nodes of a smaller graph. Two orders take turns. That of the ids folds
-    up a star around a small id at once. A freshly hashed one keeps the passes to the logarithm of a
-    component's size, even for a long chain (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    In every pass each node points to whichever of itself and its neighbours comes first in a hashed
+    order. Nodes whose pointers lead to the same place become one node of a smaller graph. As in
+    Borůvka's algorithm, the passes grow with the logarithm of a component's size. The hashing keeps
+    the trails of pointers short even in a long chain, so a few hops are enough to follow them.
     """
     passes: list[tuple[DataFrame, int]] = []
     links = cut_lineage(_simple(links, F.col("a"), F.col("b")))
     while (most_nodes := 2 * links.count()) or not passes:
-        groups = cut_lineage(_first_neighbours(links, turn=len(passes)))
+        groups = pointers = cut_lineage(_first_neighbours(links))
+        for _ in range(_HOPS_PER_PASS):
+            groups = _relabel(groups, pointers, most_nodes)
+        # A checkpoint would keep Spark's size estimate, which the joins multiply in every pass
+        # until planning stalls on the number. A written table starts afresh from its true size.
+        groups = save_working_copy(groups, "groups")
         passes.append((groups, most_nodes))
         for end in ("a", "b"):
             links = look_up(links, groups.toDF(end, f"group_{end}"), [end], most_nodes)
@@ -34,9 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels, most_labels = passes.pop()
     for groups, most_nodes in reversed(passes):
-        merged = look_up(groups, labels.toDF("component", "merged"), ["component"], most_labels)
-        labels = merged.select("node", F.coalesce("merged", "component").alias("component"))
-        most_labels = most_nodes
+        labels, most_labels = _relabel(groups, labels, most_labels), most_nodes
     return labels
 
 
@@ -78,9 +81,15 @@ def _simple(links: DataFrame, a: Column, b: Column) -> DataFrame:
     return links.where(a != b).select(*ends).distinct()
 
 
-def _first_neighbours(links: DataFrame, turn: int) -> DataFrame:
-    """For each ``node``, the first of itself and its neighbours in this turn's order."""
-    rank_a, rank_b = (F.xxhash64(end, F.lit(turn)) if turn % 2 else F.col(end) for end in "ab")
+def _relabel(groups: DataFrame, labels: DataFrame, most_labels: int) -> DataFrame:
+    """``groups`` with each ``component`` replaced by its own one in ``labels``, if it has one."""
+    joined = look_up(groups, labels.toDF("component", "label"), ["component"], most_labels)
+    return joined.select("node", F.coalesce("label", "component").alias("component"))
+
+
+def _first_neighbours(links: DataFrame) -> DataFrame:
+    """For each ``node``, the first of itself and its neighbours by hash, as its ``component``."""
+    rank_a, rank_b = F.xxhash64("a"), F.xxhash64("b")
     ends = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("first"),

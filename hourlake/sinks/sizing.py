@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourlake.operators.frames import estimated_bytes
+from hourlake.operators.frames import input_bytes
 
 # Partitions are hashed into this many buckets, so that splitting a busy one seldom splits others.
 PARTITION_BUCKETS = 1000
@@ -48,4 +48,4 @@ def write_settings(
 def _even_share(rows: DataFrame) -> int:
     """The task size at which a write that is too small for full files still runs in parallel."""
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SMALL_TASKS)
-    return max(estimated_bytes(rows) * _SHUFFLE_GROWTH // tasks, _MIN_TASK_BYTES)
+    return max(input_bytes(rows) * _SHUFFLE_GROWTH // tasks, _MIN_TASK_BYTES)

@@ -1,13 +1,16 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hourlake.operators import graphs
 from hourlake.operators.graphs import connected_components, page_rank
 from hourlake.plans.reports import product_click_rank
 from hourlake.reports.users import linked_groups
-from tests.support.compare import run_sql
+from tests.support.compare import column, run_sql
 from tests.support.rows import lake_row, lake_rows
 from tests.support.session import sample_tables
 
@@ -28,7 +31,7 @@ def exact_page_rank(nodes: list[int], weights: Counter, damping: float = 0.85) -
 
 
 def test_chains_stars_and_pairs_each_form_one_component(spark, either_join):
-    chain = range(40)
+    chain = range(8)
     star = [(100, leaf) for leaf in range(101, 120)]
     links = [*pairwise(chain), *star, (200, 201), (201, 200), (300, 300)]
 
@@ -36,10 +39,19 @@ def test_chains_stars_and_pairs_each_form_one_component(spark, either_join):
     for node, label in connected_components(spark.createDataFrame(links, "a int, b int")).collect():
         components[label].append(node)
 
-    expected = [list(range(40)), list(range(100, 120)), [200, 201]]
+    expected = [list(range(8)), list(range(100, 120)), [200, 201]]
     assert sorted(map(sorted, components.values())) == expected
 
 
+def test_a_long_chain_takes_few_passes(spark):
+    links = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+
+    with mock.patch.object(graphs, "save_working_copy", wraps=graphs.save_working_copy) as passes:
+        sizes = connected_components(links).groupBy("component").count()
+
+    assert column(sizes, "count") == [2001] and passes.call_count < 20
+
+
 def test_only_real_sessions_of_signed_in_users_link_accounts(spark):
     visits = [(5, "a"), (3, "a"), (3, "b"), (9, "b"), (1, "A"), (1, ""), (2, ""), (2, None)]
     visits += [(4, None), (-1, "A"), (-1, "b"), (None, "a")]
