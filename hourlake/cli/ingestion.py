@@ -11,7 +11,7 @@ from hourlake.jobs.publish import Producer
 from hourlake.operators.log_scan import first_record_lines
 from hourlake.operators.normalize import preview
 from hourlake.sinks.catalog import CatalogLake, lake_rows_query
-from hourlake.sources.logs import number_lines, read_logs
+from hourlake.sources.logs import read_numbered_logs
 from hourlake.streaming.ingest import ingest_log_folder, ingest_query, ingest_topic
 from hourlake.streaming.services import LogToLake
 
@@ -51,7 +51,7 @@ def add_commands(commands: options.Commands) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Print the first converted records of each log file, without publishing anything."""
-    first = preview(number_lines(read_logs(spark, args.logs)), args.records)
+    first = preview(read_numbered_logs(spark, args.logs), args.records)
     for record in first.orderBy("file_name", "record_no").toLocalIterator():
         print(record.asDict())
 
@@ -62,7 +62,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     if args.first is None:
         delivery = producer.publish_logs(args.logs)
     else:
-        lines = number_lines(read_logs(spark, args.logs))
+        lines = read_numbered_logs(spark, args.logs)
         delivery = producer.publish_lines(first_record_lines(lines, args.first))
     print(f"{delivery.sent} records sent, {delivery.failed} lines failed")
 

@@ -10,6 +10,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourlake.operators.frames import broadcast_if_few
+from hourlake.session import cut_lineage
 from hourlake.sources.files import listing_in_bulk, literal_path, source_file_name, watch_files
 
 # Bounds what one run keeps on the executors, and what it has to redo after a failure.
@@ -56,13 +58,26 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, from 1 in each file, unless it is there. ``lines`` must hold whole files.
 
-    Only one count per split is brought together; the lines of a file never meet in one task.
+    The lines that pass later filters may be shuffled, so this suits picking out a few of them.
     """
-    if "line_no" in lines.columns:
-        return lines
+    return lines if "line_no" in lines.columns else _numbered(lines, _shifts(lines))
+
+
+def read_numbered_logs(spark: SparkSession, location: str) -> DataFrame:
+    """``read_logs`` with ``line_no``. The splits are counted first, so that no line has to move."""
+    lines = read_logs(spark, location)
+    shifts = cut_lineage(_shifts(lines))
+    return _numbered(lines, broadcast_if_few(shifts, shifts.count()))
+
+
+def _shifts(lines: DataFrame) -> DataFrame:
+    """Per split, what turns ``line_seq`` into a line number."""
     splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("line_seq").alias("last"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = splits.select(*_SPLIT, (last_line_no - F.col("last")).alias("shift"))
+    return splits.select(*_SPLIT, (last_line_no - F.col("last")).alias("shift"))
+
+
+def _numbered(lines: DataFrame, shifts: DataFrame) -> DataFrame:
     line_no = (F.col("line_seq") + F.col("shift")).alias("line_no")
     return lines.join(shifts, _SPLIT).select(*lines.columns, line_no)
 

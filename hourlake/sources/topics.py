@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.folder import Folder
@@ -84,10 +84,10 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, commit_id: str) -> int:
         """Delivery is at least once: a task that is retried sends its messages again."""
-        sent = Observation()
-        counted = messages.select("value").observe(sent, F.count("*").alias("messages"))
-        counted.write.format("kafka").options(**self.write_options()).mode("append").save()
-        return sent.get["messages"]
+        values = messages.select("value")
+        values.write.save(format="kafka", mode="append", **self.write_options())
+        # The write fails unless the broker has acknowledged every row.
+        return values.count()
 
 
 class FolderTopic:

@@ -6,7 +6,7 @@ from hourlake.operators.log_scan import records, rejected_lines, scan_lines
 from hourlake.operators.normalize import preview
 from hourlake.schemas import ACTION_FIELDS, LOG_LINES
 from hourlake.session import using_settings
-from hourlake.sources.logs import list_logs, number_lines, read_logs
+from hourlake.sources.logs import list_logs, number_lines, read_logs, read_numbered_logs
 from hourlake.sources.lookups import read_cities, read_products
 from tests.support.compare import bag, column
 from tests.support.rows import frame, log_line, write_log
@@ -76,6 +76,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, logs):
         lines = read_logs(spark, str(logs))
         assert lines.rdd.getNumPartitions() > 5
         numbered = number_lines(lines).collect()
+        assert sorted(read_numbered_logs(spark, str(logs)).collect()) == sorted(numbered)
 
     assert len(numbered) == 2003
     assert all(row.line == str(row.line_no) for row in numbered)

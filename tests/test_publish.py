@@ -1,8 +1,11 @@
+"""The producer and both kinds of topic. Addresses and damaged lines are made up for the tests."""
+
 import json
 from datetime import datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hourlake.jobs.publish import Producer
 from hourlake.schemas import MESSAGES, require_schema
@@ -11,7 +14,7 @@ from hourlake.sources.logs import read_logs
 from hourlake.sources.topics import KafkaTopic, from_kafka_records
 from tests.support.compare import column
 from tests.support.faults import crashing
-from tests.support.rows import NOON, log_line, send, write_log
+from tests.support.rows import NOON, log_line, messages, send, write_log
 
 
 @pytest.fixture
@@ -90,7 +93,17 @@ def test_a_kafka_stream_is_opened_with_the_given_settings(spark):
         "maxOffsetsPerTrigger": "1000",
         "maxRecordsPerPartition": "500000",
     }
-    assert topic.write_options() == secure | {
+
+
+def test_publishing_to_kafka_waits_for_all_replicas(spark):
+    topic = KafkaTopic(spark, "broker:9092", "actions")
+
+    with mock.patch.object(DataFrameWriter, "save") as save:
+        assert topic.publish(messages(spark, ["{}", "{}"]), "run-1") == 2
+
+    assert save.call_args.kwargs == {
+        "format": "kafka",
+        "mode": "append",
         "kafka.bootstrap.servers": "broker:9092",
         "kafka.acks": "all",
         "topic": "actions",
