@@ -1,0 +1,226 @@
+"""Removing lines that resemble an earlier line, by an exact set-similarity join.
+
+With the words of every line ordered from rare to common, two similar lines must share one of their
+first few words (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+Lines meet on those words and must then pass a length, a positional and a bitmap filter. None of
+these can reject a true match, and what passes is verified on the words themselves.
+
+Only built-in functions run on the executors, and the join moves sketches of lines, not their text.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hourlake.functions.basics import bind, quotient
+from hourlake.llm.support.documents import (
+    document_key,
+    edited_documents,
+    fingerprint,
+    lines_of,
+    with_findings,
+    words_of,
+)
+from hourlake.operators.frames import broadcast_if_few, with_costly_column
+from hourlake.operators.salting import look_up
+from hourlake.session import save_working_copy
+
+# Words are counted by hash in this many buckets, which bounds the table that every task gets to a
+# byte each. Any order of words gives the same result; a truer one gives fewer candidates.
+RARITY_BUCKETS = 2**20
+# A long line fills its bitmap. For every so many words its prefix is one word longer, and a partner
+# must share one more word of it (Wang et al., "Can We Beat the Prefix Filtering?", 2012).
+_WORDS_PER_EXTRA_MATCH = 100
+
+
+def remove_similar_lines(
+    docs: DataFrame, threshold: float = 0.8, rarity_buckets: int = RARITY_BUCKETS
+) -> DataFrame:
+    """``docs`` without each line whose set of words resembles that of any earlier line.
+
+    Similarity is Jaccard's, from ``threshold`` on, over words parted by white space. Lines are
+    ordered by ``doc_id`` and then by their place in the text. A line that goes still counts as an
+    earlier one for others. Adds ``n_lines``, as before the removal, and ``n_removed``.
+
+    Lines without words stay, and so do null and empty texts. Null ids come first, and texts under
+    one id are ordered by their hash. Rows that agree in id and text are one document, and each of
+    them gets its result.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    share = Fraction(threshold).limit_denominator(10_000)
+    sketches = _sketches(docs, _rarity_table(docs, rarity_buckets), share)
+    lines = _mark_copies(save_working_copy(sketches, "line-sketches"))
+    suspects = _with_text(_with_any_candidate(lines.where(~F.col("is_copy")), share), docs)
+    removed = lines.where("is_copy").select("place").union(_later_matches(suspects, share))
+
+    by_document = removed.groupBy("place.key").agg(F.collect_set("place.line_no").alias("gone"))
+    text, gone = F.col("document.text"), F.col("gone")
+    remaining = bind(lines_of(text), lambda every_line: _without(every_line, gone))
+    changes = {
+        "text": F.when(gone.isNull(), text).otherwise(F.array_join(remaining, "\n")),
+        "n_lines": _line_count(text),
+        "n_removed": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
+    }
+    return edited_documents(with_findings(docs, by_document), changes)
+
+
+def _rarity_table(docs: DataFrame, buckets: int) -> bytes:
+    """A byte per bucket that grows with the logarithm of its number of words in the corpus."""
+    words = docs.select(F.explode_outer(words_of("text")).alias("word"))
+    seen = words.select(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"))
+    counts = seen.union(docs.sparkSession.range(buckets)).groupBy("bucket").count()
+    level = F.least(F.floor(F.log2("count") * 3), F.lit(127))
+    in_order = F.sort_array(F.collect_list(F.col("bucket") * 256 + level))
+    return counts.agg(F.array_join(F.transform(in_order, F.char), "")).first()[0].encode()
+
+
+def _sketches(docs: DataFrame, rarity: bytes, share: Fraction) -> DataFrame:
+    """For each line that has words: where it stands, and all that the filters need of it."""
+
+    def rank(hashed: Column) -> Column:
+        bucket = F.pmod(hashed, F.lit(len(rarity))).cast("int")
+        level = F.ascii(F.substring(F.lit(rarity), bucket + 1, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), 32).bitwiseOR(F.shiftrightunsigned(hashed, 32))
+
+    lines = docs.select(document_key().alias("key"), "text").select(
+        "key", F.posexplode_outer(lines_of("text")).alias("line_no", "line")
+    )
+    hashes = F.array_distinct(F.transform(words_of("line"), lambda word: F.xxhash64(word)))
+    ranked = with_costly_column(lines, "ranks", F.sort_array(F.transform(hashes, rank)))
+
+    size = F.size("ranks").cast("long")
+    may_differ = quotient(size * (share.denominator - share.numerator), share.denominator)
+    prefix = F.slice("ranks", 1, (may_differ + _matches_needed(size, share)).cast("int"))
+    return ranked.where(size > 0).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.struct("key", "line_no").alias("place"),
+        fingerprint("line").alias("fingerprint"),
+        size.alias("size"),
+        _bitmap_half(F.col("ranks"), 0).alias("low_bits"),
+        _bitmap_half(F.col("ranks"), 64).alias("high_bits"),
+        F.transform(prefix, lambda word: (word % 2**32 - 2**31).cast("int")).alias("prefix"),
+    )
+
+
+def _bitmap_half(ranks: Column, first_bit: int) -> Column:
+    """64 of 128 bits, of which each word flips one. Lines differ in no more bits than words."""
+
+    def flip(bits: Column, word: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+        return F.when(word.bitwiseAND(64) == first_bit, bits.bitwiseXOR(bit)).otherwise(bits)
+
+    return F.aggregate(ranks, F.lit(0).cast("long"), flip)
+
+
+def _matches_needed(size: Column, share: Fraction) -> Column:
+    """How many words a line's prefix shares with that of any similar line which is no shorter."""
+    return quotient(size * share.numerator, share.denominator * _WORDS_PER_EXTRA_MATCH) + 1
+
+
+def _mark_copies(lines: DataFrame) -> DataFrame:
+    """The lines with ``is_copy``, which is true where the very same text stands earlier."""
+    firsts = lines.groupBy("fingerprint").agg(F.min("place").alias("first"), F.count("*"))
+    repeated = save_working_copy(firsts.where(F.col("count(1)") > 1).drop("count(1)"), "copies")
+    marked = look_up(lines, repeated, ["fingerprint"], repeated.count())
+    return marked.withColumn("is_copy", F.coalesce(F.col("place") > F.col("first"), F.lit(False)))
+
+
+def _entries(lines: DataFrame, *carried: str) -> DataFrame:
+    """A row per ``word`` of each prefix; ``rest`` counts that word and those after it."""
+    kept = ("line_id", "size", "low_bits", "high_bits", *carried)
+    entries = lines.select(*kept, F.posexplode("prefix").alias("position", "word"))
+    return entries.select("word", (F.col("size") - F.col("position")).alias("rest"), *kept)
+
+
+def _is_similar(overlap: Column, sizes: Column, share: Fraction) -> Column:
+    """Whether two sets whose sizes add up to ``sizes`` are similar, given their overlap."""
+    return overlap * (share.denominator + share.numerator) >= sizes * share.numerator
+
+
+def _may_match(share: Fraction) -> Column:
+    """The filters on entries ``a`` and ``b``. Each is an upper bound on their lines' overlap."""
+    shorter, sizes = F.least("a.size", "b.size"), F.col("a.size") + F.col("b.size")
+    by_position = F.least("a.rest", "b.rest") + _matches_needed(shorter, share) - 1
+    flipped = sum(
+        F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}")))
+        for half in ("low_bits", "high_bits")
+    )
+    return (
+        (F.col("a.word") == F.col("b.word"))
+        & _is_similar(sizes - flipped, sizes * 2, share)
+        & _is_similar(shorter, sizes, share)
+        & _is_similar(by_position, sizes, share)
+    )
+
+
+def _with_any_candidate(lines: DataFrame, share: Fraction) -> DataFrame:
+    """The lines that pass the filters with some other line. The first such line ends the search."""
+    entries = _entries(lines)
+    other_line = _may_match(share) & (F.col("a.line_id") != F.col("b.line_id"))
+    passed = entries.alias("a").join(entries.hint("merge").alias("b"), other_line, "left_semi")
+    ids = save_working_copy(passed.select("line_id").distinct(), "suspect-ids")
+    return lines.join(broadcast_if_few(ids, ids.count()), "line_id", "left_semi")
+
+
+def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The sketches, each with the text of its ``line``."""
+    sketch = F.struct("line_id", "place", "size", "low_bits", "high_bits", "prefix")
+    wanted = lines.dropDuplicates(["place"]).groupBy("place.key")
+    found = with_findings(docs, wanted.agg(F.collect_list(sketch).alias("wanted")))
+    found = found.where(F.col("wanted").isNotNull()).select("key", "document.text", "wanted")
+
+    def filled(every_line: Column) -> Column:
+        return F.transform(
+            "wanted", lambda line: line.withField("line", every_line[line["place"]["line_no"]])
+        )
+
+    texts = found.select(F.inline_outer(bind(lines_of("text"), filled)))
+    return save_working_copy(texts.dropDuplicates(["line_id"]), "suspect-lines")
+
+
+def _later_matches(lines: DataFrame, share: Fraction) -> DataFrame:
+    """The ``place`` of each line that is similar to an earlier one.
+
+    One match settles a line. Trying the earliest line of its length under each prefix word settles
+    nearly all of a group of near copies at linear cost; only the rest meet all their candidates.
+    """
+    entries = _entries(lines, "place").withColumn("length_class", F.floor(F.log2("size") * 4))
+    earliest = F.min_by(F.struct(*entries.columns), "place").alias("entry")
+    leaders = entries.groupBy("word", "length_class").agg(earliest).select("entry.*")
+    settled = save_working_copy(_verified(entries, leaders, lines, share), "settled-lines")
+    unsettled = _entries(lines.join(settled, "place", "left_anti"), "place")
+    return settled.union(_verified(unsettled, entries, lines, share))
+
+
+def _verified(later: DataFrame, earlier: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
+    """The ``place`` of each line among the ``later`` entries that matches an ``earlier`` one."""
+    in_order = _may_match(share) & (F.col("a.place") > F.col("b.place"))
+    needed = _matches_needed(F.least("a.size", "b.size"), share).alias("needed")
+    pairs = (
+        later.alias("a")
+        .join(earlier.hint("merge").alias("b"), in_order)
+        .groupBy(F.col("a.line_id").alias("line_id"), F.col("b.line_id").alias("other_id"), needed)
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .join(lines.select("line_id", "place", "line"), "line_id")
+        .join(lines.select("line_id", "line").toDF("other_id", "other_line"), "other_id")
+    )
+    both = F.array(*(F.array_distinct(words_of(line)) for line in ("line", "other_line")))
+
+    def similar(sets: Column) -> Column:
+        overlap = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
+        return _is_similar(overlap, F.size(sets[0]).cast("long") + F.size(sets[1]), share)
+
+    return pairs.where(bind(both, similar)).select("place").distinct()
+
+
+def _without(lines: Column, numbers: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    return F.transform(kept, lambda number: lines[number])
+
+
+def _line_count(text: Column) -> Column:
+    feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    return F.coalesce(feeds + 1, F.lit(0)).cast("long")
