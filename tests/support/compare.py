@@ -58,7 +58,11 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result has the statement's columns, and each of its rows as often."""
-    found, expected = result.toArrow(), run_sql(data_dir, statement).to_arrow_table()
+    assert_same_table(result.toArrow(), run_sql(data_dir, statement).to_arrow_table())
+
+
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns, and each row as often."""
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     found_rows, expected_rows = _rounded_bag(found), _rounded_bag(expected)
