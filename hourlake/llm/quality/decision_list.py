@@ -2,12 +2,15 @@
 
 The learner follows Fürnkranz and Widmer, "Incremental Reduced Error Pruning" (1994): grow a
 conjunction on two thirds of the examples, prune it on the rest, set aside what it covers, repeat.
+A rule is grown from each feature and the most precise is taken, since the one with the best start
+tends to lump several causes under a feature that only goes along with them.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations, product
 
 import numpy as np
 from pyspark.sql import Column
@@ -80,53 +83,70 @@ def learn_decision_list(
 ) -> DecisionList:
     """Rules for the rarer of two boolean labels; the other one, or true, is the default.
 
-    Learning ends with the first rule that is wrong more often than right on the pruning examples,
-    or that is right about fewer than two examples or than ``min_share`` of all.
+    A rule must be right more often than wrong, also on the pruning examples alone, and right about
+    two examples and ``min_share`` of all at least. Learning ends when no such rule is left.
     """
     default = bool(2 * labels.sum() >= len(labels))
     wanted, uncovered = labels != default, np.ones(len(labels), bool)
     for_pruning = np.arange(len(labels)) % 3 == 2
-    rules: list[Rule] = []
-    while grown := _grow(examples, wanted, uncovered & ~for_pruning, max_conditions):
-        shortenings = (Rule(grown[:end], not default) for end in range(1, len(grown) + 1))
-        precisions = {
-            rule: _precision(wanted[rule.covers(examples) & uncovered & for_pruning])
-            for rule in shortenings
-        }
-        rule = max(precisions, key=precisions.get)
-        covered = rule.covers(examples) & uncovered
-        too_rare = wanted[covered].sum() < max(2, min_share * len(labels))
-        if too_rare or precisions[rule] < 0.5 or _precision(wanted[covered]) <= 0.5:
-            break
-        rules.append(rule)
-        uncovered &= ~covered
-    return DecisionList(tuple(rules), default)
 
+    def precision(rule: Rule) -> float:
+        """Laplace's estimate, which is a half where there is no evidence."""
+        is_right = wanted[rule.covers(examples) & uncovered]
+        return (is_right.sum() + 1) / (len(is_right) + 2)
 
-def _precision(is_right: np.ndarray) -> float:
-    """Laplace's estimate, which is a half where there is no evidence."""
-    return (is_right.sum() + 1) / (len(is_right) + 2)
+    def merit(rule: Rule) -> int:
+        is_right = wanted[rule.covers(examples) & uncovered & for_pruning]
+        return is_right.sum() - (~is_right).sum()
+
+    def pruned(conditions: tuple[Condition, ...]) -> Rule:
+        """Drop conditions one by one as long as that does no harm on the pruning examples."""
+        rule, fewer = Rule(conditions, not default), combinations(conditions, len(conditions) - 1)
+        best = max([*(Rule(kept, not default) for kept in fewer if kept), rule], key=merit)
+        return rule if best is rule else pruned(best.conditions)
+
+    def is_sound(rule: Rule) -> bool:
+        right = wanted[rule.covers(examples) & uncovered].sum()
+        is_precise = precision(rule) > 0.5 and merit(rule) >= 0
+        return is_precise and right >= max(2, min_share * len(labels))
+
+    def sound_rules() -> list[Rule]:
+        growing = uncovered & ~for_pruning
+        starts = (condition for _, condition in _splits(examples, wanted, growing))
+        grown = (_grow(start, examples, wanted, growing, max_conditions) for start in starts)
+        return list(filter(is_sound, map(pruned, grown)))
+
+    rules: list[Rule] = []
+    while candidates := sound_rules():
+        rules.append(max(candidates, key=lambda rule: (precision(rule), -len(rule.conditions))))
+        uncovered &= ~rules[-1].covers(examples)
+    return DecisionList(tuple(rules), default)
 
 
 def _grow(
-    examples: Examples, wanted: np.ndarray, covered: np.ndarray, max_conditions: int
+    start: Condition, examples: Examples, wanted: np.ndarray, among: np.ndarray, most: int
 ) -> tuple[Condition, ...]:
     """Add the condition with the highest gain until only wanted examples are covered."""
-    conditions: list[Condition] = []
-    while len(conditions) < max_conditions and 0 < wanted[covered].sum() < covered.sum():
-        splits = (
-            _best_split(feature, above, values[covered], wanted[covered])
-            for feature, values in examples.items()
-            for above in (True, False)
-        )
-        gain, condition = max(splits, key=lambda split: split[0])
-        if gain <= 0:
+    conditions = [start]
+    while len(conditions) < most:
+        among = among & conditions[-1].holds(examples)
+        if not (splits := list(_splits(examples, wanted, among))):
             break
-        conditions.append(condition)
-        covered = covered & condition.holds(examples)
+        conditions.append(max(splits, key=lambda split: split[0])[1])
     return tuple(conditions)
 
 
+def _splits(
+    examples: Examples, wanted: np.ndarray, among: np.ndarray
+) -> Iterator[tuple[float, Condition]]:
+    """For each feature and direction, the best condition with its gain, if it has any."""
+    if 0 < wanted[among].sum() < among.sum():
+        for (feature, values), above in product(examples.items(), (True, False)):
+            gain, condition = _best_split(feature, above, values[among], wanted[among])
+            if gain > 0:
+                yield gain, condition
+
+
 def _best_split(
     feature: str, above: bool, values: np.ndarray, wanted: np.ndarray
 ) -> tuple[float, Condition]:
