@@ -3,6 +3,7 @@
 from hourlake.llm.toxicity.span_labels import infer_spans
 from hourlake.llm.toxicity.tagging import (
     THRESHOLD,
+    Scorer,
     fit_tagger,
     learn_toxicity,
     remove_toxic_documents,
@@ -11,6 +12,7 @@ from hourlake.llm.toxicity.tagging import (
 
 __all__ = [
     "THRESHOLD",
+    "Scorer",
     "fit_tagger",
     "infer_spans",
     "learn_toxicity",

@@ -44,7 +44,8 @@ class Tagger:
         def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             transitions, weights = parameters[:4], parameters[4:]
             scores = weights[columns].sum(axis=0).clip(-_LARGEST_SCORE, _LARGEST_SCORE)
-            steps, log_partition = _step_marginals(_potentials(transitions, scores, opens_text))
+            potentials = _potentials(transitions, scores, opens_text)
+            steps, log_partition = _step_marginals(potentials, opens_text)
             excess = steps[:, 1].sum(axis=0) - tags
             by_weight = sum(np.bincount(kind, excess, len(weights)) for kind in columns)
             gradient = np.concatenate([steps.sum(axis=2).ravel() - seen_steps, by_weight])
@@ -104,9 +105,9 @@ def _backward(potentials: np.ndarray) -> np.ndarray:
     return np.column_stack([from_the_end[:, 1:], np.ones(2)])
 
 
-def _step_marginals(potentials: np.ndarray) -> tuple[np.ndarray, float]:
+def _step_marginals(potentials: np.ndarray, opens_text: np.ndarray) -> tuple[np.ndarray, float]:
     """The probability of each pair of tags at each word, and the log of the partition function."""
-    before = np.column_stack([[1, 0], _forward(potentials)[:, :-1]])
+    before = np.where(opens_text, [[1], [0]], np.roll(_forward(potentials), 1, axis=1))
     steps = before[:, None] * potentials
     log_partition = float(np.log(steps.sum(axis=(0, 1))).sum())
     steps *= _backward(potentials)

@@ -2,7 +2,7 @@
 
 A cue is a word or a stem. It counts as toxic when it keeps to toxic documents more than chance
 explains. Copies of one toxic document would make all its rare words look so; therefore the evidence
-for a cue is the number of different contexts that it occurs in, which copies do not raise.
+for a cue is the number of its uses that differ in both neighbours, which copies hardly raise.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.llm.support.batches import batch_slices, offsets_of, span_lists
@@ -36,7 +36,7 @@ def infer_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
 
 
 def _toxic_cues(texts: DataFrame, max_cues: int) -> np.ndarray:
-    toxic, clean, uses = F.col("toxic"), F.col("clean"), F.col("uses")
+    toxic, clean = F.col("toxic"), F.col("clean")
     base_rate = texts.agg(F.avg(F.col("label").cast("double"))).first()[0]
     if not base_rate or base_rate >= _CUE_PRECISION:
         return np.zeros(0, np.int64)
@@ -50,14 +50,15 @@ def _toxic_cues(texts: DataFrame, max_cues: int) -> np.ndarray:
         .toArrow()
     )
     find_uses = partial(_uses, suspects=suspects["cue"].to_numpy())
-    # The inverse of Simpson's index: how many equally common contexts the uses amount to.
+    # Uses that have a neighbour in common, as in edited copies, count as one between them.
+    alike = (F.count("*").over(Window.partitionBy("cue", side)) for side in ("before", "after"))
     contexts = (
         texts.where("label")
-        .mapInArrow(find_uses, "cue long, context long")
-        .groupBy("cue", "context")
-        .agg(F.count("*").cast("double").alias("uses"))
+        .mapInArrow(find_uses, "cue long, before long, after long")
+        .distinct()
+        .withColumn("weight", 1 / F.greatest(*alike))
         .groupBy("cue")
-        .agg((F.sum(uses) ** 2 / F.sum(uses**2)).alias("contexts"))
+        .agg(F.round(F.sum("weight"), 6).alias("contexts"))
         .toArrow()
     )
     return _beyond_chance(suspects.join(contexts, "cue", join_type="inner"), base_rate)
@@ -70,8 +71,8 @@ def _beyond_chance(suspects: pa.Table, base_rate: float) -> np.ndarray:
     evidence = np.minimum(contexts, np.sqrt(contexts * toxic))
     in_favour = evidence * np.log(_CUE_PRECISION / base_rate)
     against = clean * np.log((1 - base_rate) / (1 - _CUE_PRECISION))
-    # Of cues that occur in two documents, the share base_rate² become suspects by chance.
-    return cue[in_favour - against > np.log(max(len(cue), 1) / base_rate**2)]
+    # A cue of one toxic document becomes a suspect by a second, at the chance of the base rate.
+    return cue[in_favour - against > np.log(max(len(cue), 1) / base_rate)]
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +91,13 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _uses(batches: Iterator[pa.RecordBatch], suspects: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each use of a suspect cue, with a hash of the two words around it."""
+    """Each use of a suspect cue, with the words before and after it."""
     for batch in batch_slices(batches):
         words = split_words(batch["text"])
         own = np.stack(cues(words))
         before, after = neighbours(own[0], words.opens_text)
         kinds, places = np.nonzero(_among(own, suspects))
-        columns = {"cue": own[kinds, places], "context": (before ^ after)[places]}
+        columns = {"cue": own[kinds, places], "before": before[places], "after": after[places]}
         yield pa.record_batch({name: hashes.view(np.int64) for name, hashes in columns.items()})
 
 

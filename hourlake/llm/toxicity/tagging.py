@@ -1,6 +1,7 @@
 """Training the tagger on labelled spans, and running it over whole documents."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,23 +26,40 @@ _WINDOW_WORDS = 16
 _SAMPLING_PASSES = 2
 # The weight in sampling of a window that the tagger gets right; one that it gets wrong has 1 more.
 _EASY_WEIGHT = 0.001
+# Training has pressed down the marginals in clean texts, so less is enough to make a word suspect.
+_SUSPICION = 0.05
 
 _WINDOWS = pa.schema({"rank": pa.float64(), "text": pa.string(), "tag_bits": pa.int64()})
 
 
+@dataclass(frozen=True)
+class Scorer:
+    """A tagger, and the share of texts with a ``lone_word`` of offence that count as toxic.
+
+    A text's score is the second highest marginal of its words, plus that share of the gap to the
+    highest. So harmless text around insults neither hides them nor adds up to one.
+    """
+
+    tagger: Tagger
+    lone_word: float = 1.0
+
+
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_windows: int = MAX_TRAINING_WINDOWS,
-) -> Tagger:
-    """A tagger learned from ``labels`` (``doc_id``, ``toxic``) of at most ``max_documents``.
+) -> Scorer:
+    """A scorer learned from ``labels`` (``doc_id``, ``toxic``) of at most ``max_documents``.
 
     It sees nothing of a document but its text. Without both toxic and clean examples, it finds
     nothing.
     """
     sample = cut_lineage(labelled_sample(docs, labels, "toxic", max_documents))
-    return fit_tagger(infer_spans(sample), max_windows)
+    tagger = fit_tagger(infer_spans(sample), max_windows)
+    suspect_spans = toxicity("text", Scorer(tagger), _SUSPICION)["spans"]
+    by_one_word = sample.where(F.size(suspect_spans) == 1)
+    return Scorer(tagger, by_one_word.agg((F.count_if("label") + 1) / (F.count("*") + 2)).first()[0])
 
 
 def fit_tagger(labelled: DataFrame, max_windows: int = MAX_TRAINING_WINDOWS) -> Tagger:
@@ -63,34 +81,34 @@ def fit_tagger(labelled: DataFrame, max_windows: int = MAX_TRAINING_WINDOWS) ->
     return tagger
 
 
-def toxicity(text: Column | str, tagger: Tagger, threshold: float = THRESHOLD) -> Column:
+def toxicity(text: Column | str, scorer: Scorer, threshold: float = THRESHOLD) -> Column:
     """A struct of the whole text's ``score`` and offending ``spans`` (``start``, ``end``).
 
-    The score is the highest marginal probability that any word is toxic, so harmless text around an
-    insult neither hides it nor adds up to one. A span is a run of words whose marginals reach
-    ``threshold``, in code points. Null and texts without words score 0 and have no spans.
+    The score lies between 0 and 1. A span is a run of words whose marginals reach ``threshold``, in
+    code points. Null and texts without words score 0 and have no spans.
     """
 
     @F.arrow_udf("struct<score: double, spans: array<struct<start: long, end: long>>>")
     def tag_toxic_words(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_tag(texts, tagger, threshold) for texts in text_slices(columns))
+        return (_tag(texts, scorer, threshold) for texts in text_slices(columns))
 
     return tag_toxic_words(F.make_valid_utf8(text))
 
 
 def remove_toxic_documents(
-    docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD
+    docs: DataFrame, scorer: Scorer, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows of ``docs`` whose ``text`` scores below ``threshold``, each judged alone."""
-    return docs.where(toxicity("text", tagger, threshold)["score"] < threshold)
+    return docs.where(toxicity("text", scorer, threshold)["score"] < threshold)
 
 
-def _tag(texts: pa.Array, tagger: Tagger, threshold: float) -> pa.Array:
+def _tag(texts: pa.Array, scorer: Scorer, threshold: float) -> pa.Array:
     words = split_words(texts)
     opens_text, numbers = words.opens_text, words.text_numbers
-    marginals = tagger.marginals(word_features(words), opens_text)
-    scores = np.zeros(len(texts))
-    scores[words.counts > 0] = np.maximum.reduceat(marginals, np.flatnonzero(opens_text))
+    marginals = scorer.tagger.marginals(word_features(words), opens_text)
+    by_text = np.split(marginals, words.offsets[1:-1])
+    second, highest = np.array([np.partition(np.append(own, [0, 0]), -2)[-2:] for own in by_text]).T
+    scores = second + scorer.lone_word * (highest - second)
 
     offends = marginals >= threshold
     continues = offends & np.roll(offends, 1) & ~opens_text
