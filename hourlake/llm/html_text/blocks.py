@@ -1,5 +1,6 @@
 """A page as its blocks of text, each with its place in the document tree."""
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -15,6 +16,9 @@ from hourlake.llm.html_text.markup import (
     zone_of,
 )
 
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z!/?]")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
+
 
 class Block(NamedTuple):
     """Text between two block boundaries, with its white space collapsed.
@@ -47,9 +51,9 @@ class _Element(NamedTuple):
 def parse_blocks(html: str) -> list[Block]:
     """The visible blocks in page order. Missing and stray end tags are put up with."""
     parser = _BlockParser()
-    parser.feed(html)
+    # The standard parser raises errors on these two, where browsers see a comment and U+FFFD.
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.replace("<![", "<!_")))
     parser.close()
-    parser.end_block()
     return parser.blocks
 
 
@@ -63,7 +67,7 @@ class _BlockParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             self._imply_ends(tag)
         if tag in VOID_TAGS:
             return
@@ -87,7 +91,7 @@ class _BlockParser(HTMLParser):
         while self._open[tag]:
             closing = self._stack[-1].tag
             if closing in BLOCK_TAGS:
-                self.end_block()
+                self._end_block()
                 self._hops += 1
             self._open[self._stack.pop().tag] -= 1
             if closing == tag:
@@ -99,10 +103,15 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._linked_chars += len(data.strip()) if element.in_link else 0
 
-    def end_block(self) -> None:
-        """Make a block of the text since the last boundary, if there is any."""
+    def close(self) -> None:
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
+        self._end_block(at_end=True)
+
+    def _end_block(self, at_end: bool = False) -> None:
+        """Make a block of the text since the last boundary. Unseen elements hold no boundaries."""
         around = self._stack[-1]
-        if around.unseen and self.rawdata:
+        if around.unseen and not at_end:
             return
         if text := " ".join("".join(self._pieces).split()):
             linked = min(self._linked_chars / len(text), 1.0)

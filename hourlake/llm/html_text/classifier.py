@@ -15,14 +15,14 @@ PRIOR_WEIGHTS = {
     "log_words": 1.0,
     "link_share": -5.0,
     "ends_sentence": 1.0,
-    "is_paragraph": 1.0,
+    "is_paragraph": 2.0,
     "is_heading": 2.0,
 }
 # Log-odds of content that the markup adds. Unmarked blocks lose theirs only beside marked content.
 _ZONE_LOG_ODDS = {Zone.CONTENT: 7.0, Zone.UNMARKED: -4.0, Zone.FRAME: -9.0, Zone.BOILERPLATE: -9.0}
 # A block's looks count up to this much, so that no corpus can teach the model to defy the markup.
 _MOST_BY_LOOKS = 3.0
-_PULL_OF_PRIOR = 0.01
+_PULL_OF_PRIOR = 0.001
 
 
 def block_features(block: Block) -> list[float]:
