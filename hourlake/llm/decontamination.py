@@ -71,7 +71,7 @@ def remove_contaminated_spans(
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each ``document`` beside its ``hit_words`` and ``item_ids``, which are null if it is clean."""
+    """Each ``document`` beside its ``hit_words`` and ``item_ids``, both null if it is clean."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     windows = save_working_copy(_windows(benchmark, window_words), "benchmark-windows")

@@ -81,10 +81,10 @@ class Mix:
         def drawn(words: Column) -> Column:
             return F.array_join(F.flatten(F.transform(spans, lambda span: _cut(words, span))), "")
 
-        taken = F.aggregate(spans, F.lit(0).cast("long"), lambda sum, span: sum + span["n_words"])
+        taken = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["n_words"])
         in_part = bind(F.regexp_extract_all(text, F.lit(_SPACE + WORD + _SPACE), 0), drawn)
-        uses = self._with_documents().withColumn("epoch", F.explode(F.array_distinct("spans.epoch")))
-        whole = taken == F.col("size")
+        epochs, whole = F.array_distinct("spans.epoch"), taken == F.col("size")
+        uses = self._with_documents().withColumn("epoch", F.explode(epochs))
         return edited_documents(uses, {"text": F.when(whole, text).otherwise(in_part)})
 
     def _with_documents(self) -> DataFrame:
@@ -161,7 +161,8 @@ def _spans(laid_out: DataFrame, slots: DataFrame, block_words: int) -> DataFrame
     # Spark sizes the slots by the few rows that they are planned from, and would broadcast them.
     joined = packed.join(slots.hint("merge"), ["source_no", "block"]).where(end > first)
     document, slot = ("key", "source_no", "before", "size"), ("shard", "slot", "epoch")
-    return joined.select(*document, *slot, first.alias("first_word"), (end - first).alias("n_words"))
+    stretch = first.alias("first_word"), (end - first).alias("n_words")
+    return joined.select(*document, *slot, *stretch)
 
 
 def _cut(words: Column, span: Column) -> Column:

@@ -63,7 +63,7 @@ def _key() -> Column:
 
 
 def _grouped_texts(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Each text that has a link: the ``key`` of its first row, its ``leader``'s, and ``n_links``."""
+    """Each linked text: the ``key`` of its first row, its ``leader``'s, and ``n_links``."""
     with_words = docs.where(or_empty("text").rlike(WORD))
     contents = with_words.select(_key().alias("key"), F.make_valid_utf8("text").alias("text"))
     texts = save_working_copy(_distinct_texts(contents, forest), "signatures")

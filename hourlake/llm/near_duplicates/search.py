@@ -50,7 +50,7 @@ def find_links(texts: DataFrame, contents: DataFrame, forest: Forest) -> DataFra
 
 
 def _forks(texts: DataFrame, forest: Forest) -> DataFrame:
-    """A row per text and node above it at which texts part, with that node's number of ``blocks``."""
+    """A row per text and node above it at which texts part, with that node's ``blocks``."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree")
     path = F.substring("signature", F.col("tree") * DEPTH + 1, DEPTH).alias("path")
 

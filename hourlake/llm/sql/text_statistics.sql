@@ -7,7 +7,8 @@ WITH worded AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM worded
 ), windows AS (
-    SELECT doc_id, start, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS phrase
+    SELECT doc_id, start,
+           word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS phrase
     FROM placed
     WINDOW text AS (PARTITION BY doc_id ORDER BY start)
 ), repeated AS (

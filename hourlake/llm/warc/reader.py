@@ -94,13 +94,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _candidates(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
     """Whatever looks like a record in each split, with the ``end`` of its chain in that split."""
     for split in (split for batch in batches for split in batch.to_pylist()):
-        path, links = split["path"], []
+        path, length, links = split["path"], split["length"], []
         compressed = path.endswith(".gz")
         with open_file(path) as archive:
             magic = GZIP_MAGIC if compressed else PLAIN_MAGIC
             for offset in _occurrences(archive, magic, split["start"], split_bytes):
-                record = decode_record(archive, offset, split["length"], compressed, skip_block=True)
-                if record:
+                if record := decode_record(archive, offset, length, compressed, skip_block=True):
                     links.append((offset, record.successor))
         if links:
             offsets, successors = np.array(links).T

@@ -117,7 +117,6 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     dice, is_toxic = random.Random(7), [n in held_out[:30] for n in range(300)]
     texts = (" ".join([*random_words(dice, 9, 50), "grob" * toxic]) for toxic in is_toxic)
     labels = ((n, 1, int(toxic)) for n, toxic in enumerate(is_toxic))
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts), labels=labels)
 
-    scored = toxicity_scores(spark, write_corpus(tmp_path, documents=enumerate(texts), labels=labels))
-
-    assert column(scored, "predicted") == [0] * 300
+    assert column(toxicity_scores(spark, data_dir), "predicted") == [0] * 300
