@@ -1,6 +1,8 @@
 """Words and identities of documents, and how findings about them get back to their rows."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from hourlake.session import save_working_copy
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_RARE_SPACES = "\t\v\f\r"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""
@@ -18,7 +22,12 @@ def or_empty(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. Null has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    # Splitting at one character takes a fraction of the time that matching a pattern does.
+    text = or_empty(text)
+    has_rare_spaces = reduce(operator.or_, map(text.contains, _RARE_SPACES))
+    plain = F.when(has_rare_spaces, F.translate(text, _RARE_SPACES, " " * len(_RARE_SPACES)))
+    spaced = F.replace(plain.otherwise(text), F.lit("\n"), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def lines_of(text: Column | str) -> Column:

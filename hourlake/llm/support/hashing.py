@@ -23,15 +23,16 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 class Words:
-    """The lower-cased words of some texts, in order. Null has none.
+    """The words of some texts, in order and by default lower-cased. Null has none.
 
     A word is ``joined[start:end]``, and text ``i`` has the words ``offsets[i]:offsets[i + 1]``.
     ``joined`` keeps each text's length in code points, and has it at ``text_starts[i]``.
     """
 
-    def __init__(self, texts: pa.Array, separators: str):
+    def __init__(self, texts: pa.Array, separators: str, keep_case: bool = False):
         """``separators`` is a pattern for single characters that part words as a space does."""
-        spaced = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), separators, " ")
+        texts = (texts if keep_case else pc.utf8_lower(texts)).fill_null("")
+        spaced = pc.replace_substring_regex(texts, separators, " ")
         spaced = pc.binary_replace_slice(spaced, 0, 0, " ")
         self.joined = raw_bytes(spaced).tobytes().decode() + " "
         self.text_starts = offsets_of(pc.utf8_length(spaced).to_numpy()) + 1
