@@ -5,10 +5,11 @@ whole shop. A user's score for a product is their interest in the shelf times th
 it, on whichever shelf gives more.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions.actions import happened_between, has_user, is_click
+from hourlake.functions.basics import quotient
 from hourlake.functions.clock import epoch_ms
 from hourlake.operators.ranking import top_per_group
 from hourlake.operators.salting import look_up
@@ -18,6 +19,7 @@ _WHOLE_SHOP = -1
 _NO_CATEGORY = -2
 # Interest in the whole shop weighs as much as this many products clicked in one category.
 _WHOLE_SHOP_INTEREST = 4
+_PRODUCTS_PER_SLICE = 100_000
 
 
 def recommend(actions: DataFrame, cutoff: str, per_user: int = 10) -> DataFrame:
@@ -78,10 +80,22 @@ def _on_shelves(products: DataFrame) -> DataFrame:
 
 
 def _shelf_fronts(placed: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` products of each shelf, with their ``spot`` and ``share`` of its use."""
-    totals = placed.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
-    fronts = top_per_group(placed, ["shelf"], [F.desc("users"), "product_id"], depth)
-    share = F.col("users") / F.col("shelf_users")
-    return fronts.join(totals, "shelf").select(
-        "shelf", F.col("place").alias("spot"), "product_id", share.alias("share")
+    """The first ``depth`` products of each shelf, with their ``spot`` and ``share`` of its use.
+
+    No task sorts a whole shelf. Its equally popular products are cut into slices by id, a count per
+    slice tells how many stand before each, and products are ranked only within their slice.
+    """
+    in_slice, before = ["shelf", "users", "slice"], F.col("before")
+    placed = placed.withColumn("slice", quotient(F.col("product_id"), _PRODUCTS_PER_SLICE))
+    shelf = Window.partitionBy("shelf")
+    up_to_here = F.sum("count").over(shelf.orderBy(F.desc("users"), "slice"))
+    slices = (
+        placed.groupBy(*in_slice)
+        .count()
+        .withColumn("before", up_to_here - F.col("count"))
+        .withColumn("share", F.col("users") / F.sum(F.col("users") * F.col("count")).over(shelf))
+        .where(before < depth)
     )
+    spot = before + F.row_number().over(Window.partitionBy(*in_slice).orderBy("product_id"))
+    ranked = placed.join(slices, in_slice).withColumn("spot", spot.cast("int"))
+    return ranked.where(F.col("spot") <= depth).select("shelf", "spot", "product_id", "share")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.operators.frames import are_few, cached, tasks_for
-from hourlake.operators.salting import look_up
-from hourlake.session import cut_lineage, save_working_copy, using_settings
+from hourlake.operators.frames import cached, tasks_for
+from hourlake.operators.salting import key_totals, look_up, salt_count
+from hourlake.session import cut_lineage, save_working_copy
 
 # Node ids are 0 or more, which leaves this one free for the state of a walker in mid-jump.
 _JUMPING = -1
@@ -58,20 +58,18 @@ def page_rank(
     if not (node_count := nodes.count()):
         return nodes.withColumn("score", F.lit(0.0))
 
-    moves, settings = cut_lineage(_moves(nodes, node_count, edges, damping)), {}
-    if are_few(node_count):
-        # Stored by target and with the scores broadcast, the moves need no shuffle at all, which
-        # leaves adaptive execution nothing to do but plan each step again.
-        moves = moves.repartition(tasks_for(moves.count()), "target")
-        settings = {"spark.sql.adaptive.enabled": "false"}
-    with using_settings(nodes.sparkSession, settings), cached(moves):
-        scores = nodes.withColumn("score", F.lit(1 / node_count))
+    moves = cut_lineage(_moves(nodes, node_count, edges, damping))
+    salts = cut_lineage(key_totals(moves, ["source"]).select("source", salt_count().alias("ways")))
+    salted = _salted(moves, salts, node_count + 1)
+    with cached(salted.repartition(tasks_for(moves.count()), "source", "salt")) as moves:
+        start = salts.where(F.col("source") != _JUMPING).withColumn("score", F.lit(1 / node_count))
+        scores = start.withColumnRenamed("source", "node")
         while True:
-            before, scores = scores, _walk(scores, moves, node_count)
+            before, scores = scores, _walk(scores, moves)
             if _distance(before, scores) <= tolerance:
                 break
 
-    on_nodes = scores.where(F.col("node") != _JUMPING)
+    on_nodes = scores.where(F.col("node") != _JUMPING).drop("ways")
     return on_nodes.withColumn("score", F.col("score") / on_nodes.agg(F.sum("score")).first()[0])
 
 
@@ -117,17 +115,30 @@ def _moves(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float)
     return follow.union(take_off).union(land).union(linger)
 
 
-def _walk(scores: DataFrame, moves: DataFrame, node_count: int) -> DataFrame:
+def _salted(moves: DataFrame, salts: DataFrame, most_nodes: int) -> DataFrame:
+    """The moves with a ``salt`` that parts those of a busy source in so many ``ways``.
+
+    The graph does not change, so this is done once. Moves tell their targets' ways to the scores.
+    """
+    salt = F.pmod(F.xxhash64("target"), F.col("ways")).cast("int").alias("source_salt")
+    by_source = look_up(moves, salts, ["source"], most_nodes).select(*moves.columns, salt)
+    by_target = look_up(by_source, salts.toDF("target", "ways"), ["target"], most_nodes)
+    return by_target.withColumnRenamed("source_salt", "salt")
+
+
+def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
     """The scores after a few more steps."""
-    arriving = F.sum(F.col("score") * F.col("chance"))
+    salt = F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias("salt")
+    arriving = F.sum(F.col("score") * F.col("chance")).alias("score")
     for _ in range(_STEPS_PER_CHECKPOINT):
-        leaving = look_up(moves, scores.toDF("source", "score"), ["source"], node_count)
-        scores = leaving.groupBy("target").agg(arriving)
-    return cut_lineage(scores.toDF("node", "score"))
+        copies = scores.select(F.col("node").alias("source"), salt, "score").hint("shuffle_hash")
+        leaving = moves.join(copies, ["source", "salt"])
+        scores = leaving.groupBy(F.col("target").alias("node"), "ways").agg(arriving)
+    return save_working_copy(scores, "scores")
 
 
 def _distance(before: DataFrame, after: DataFrame) -> float:
     """The summed absolute difference between two sets of scores."""
-    signed = after.union(before.select("node", -F.col("score")))
+    signed = after.union(before.withColumn("score", -F.col("score")))
     changes = signed.groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
     return changes.agg(F.sum("change")).first()[0]

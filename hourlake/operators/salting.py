@@ -23,6 +23,11 @@ def key_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFra
     return rows.groupBy(*keys).agg(F.count("*").alias("key_rows"), *totals)
 
 
+def salt_count() -> Column:
+    """The number of ``salts`` that a key needs for its ``key_rows``."""
+    return F.ceil(F.col("key_rows") / ROWS_PER_SALT).cast("int").alias("salts")
+
+
 def salt_hot_keys(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], sizes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +41,7 @@ def salt_hot_keys(
         sizes.where(size > ROWS_PER_SALT)
         .orderBy(size.desc(), *keys)
         .limit(_MAX_HOT_KEYS)
-        .select(*keys, F.ceil(size / ROWS_PER_SALT).cast("int").alias("salts"))
+        .select(*keys, salt_count())
     )
     salts = F.coalesce("salts", F.lit(1))
 

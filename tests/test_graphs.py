@@ -76,6 +76,18 @@ def test_page_rank_solves_the_walk(spark, either_join):
     assert dict(scores.collect()) == pytest.approx(expected, abs=1e-6)
 
 
+def test_page_rank_counts_its_edges_once_and_changes_no_setting(spark):
+    edges = spark.createDataFrame([(0, 1, 1)], "source bigint, target bigint, weight bigint")
+
+    with (
+        mock.patch.object(graphs, "key_totals", wraps=graphs.key_totals) as counted,
+        mock.patch.object(type(spark.conf), "set") as changed,
+    ):
+        page_rank(spark.range(2).toDF("node"), edges, damping=0.1, tolerance=0.01)
+
+    assert (counted.call_count, changed.call_count) == (1, 0)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_click_rank_follows_consecutive_clicks(spark, odd_tables, tables):
     data_dir = odd_tables if tables == "odd" else sample_tables("sf0.001")

@@ -1,7 +1,9 @@
 """Accuracy on held-out days, and that those days never leak into a model."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import islice
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from hourlake.models.segments import segment_users
 from hourlake.models.volume import forecast_volume
 from hourlake.plans import models
 from hourlake.plans.working import user_actions
+from hourlake.session import cut_lineage
 from tests.support.compare import bag, run_sql
 from tests.support.rows import lake_row, lake_rows
 from tests.support.session import sample_tables
@@ -89,6 +92,20 @@ def test_a_small_shop_recommends_all_that_qualifies(spark, everything_is_large):
     assert sorted(bag(offers, "user_id", "place", "product_id")) == [(2, 1, 11), (2, 2, 12)]
 
 
+def test_no_task_ranks_a_whole_shelf_even_for_a_user_of_very_many_products(spark, capsys):
+    clicks = [(1, n) for n in range(1200)] + [(2, n) for n in range(1190, 1205)]
+    rows = lake_rows(spark, *(lake_row(0, user_id=u, click_product_id=n * 999) for u, n in clicks))
+
+    with mock.patch("hourlake.models.recommendations.cut_lineage", wraps=cut_lineage) as steps:
+        offers = recommend(rows, models.CUTOFF).where("user_id = 1").orderBy("place").collect()
+    for step in steps.call_args_list:
+        step.args[0].explain()
+
+    assert [offer.product_id for offer in offers] == [n * 999 for n in range(1200, 1205)]
+    rankings = re.findall(r"row_number\(\) windowspec(.*?) ASC", capsys.readouterr().out)
+    assert rankings and all("slice" in keys for keys in rankings)
+
+
 def test_segments_are_tight_and_users_are_in_the_nearest(spark):
     users = models.user_segments(spark, sample_tables("sf0.01")).toPandas()
 
