@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.clock import (
@@ -14,6 +14,7 @@ from hourlake.functions.clock import (
     utc_date,
     utc_hour,
 )
+from hourlake.operators.frames import broadcast_if_few
 from hourlake.operators.sequences import running_max
 from hourlake.operators.wire import valid_actions
 from hourlake.session import cut_lineage
@@ -22,6 +23,8 @@ _OFFSETS_PER_SLICE = 50_000
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
 _PERCENTILES = (50, 95, 99)
+# Quantiles are estimated in doubles, which hold all integers only up to this one.
+_LARGEST_EXACT = 2**53 - 1
 
 
 def late_arrivals(messages: DataFrame) -> DataFrame:
@@ -63,23 +66,38 @@ def lateness_losses(
 
 
 def delay_quantiles(messages: DataFrame) -> DataFrame:
-    """Per hour of sending, the estimated median, 95th and 99th percentile of the sending delay."""
-    delay, hour = F.col("sent_ms") - F.col("action_time"), F.col("hour_ms")
+    """Per hour of sending, the estimated median, 95th and 99th percentile of the sending delay.
+
+    Each is a delay that occurs in its hour.
+    """
+    sent, hour, names = F.col("sent_ms"), F.col("hour_ms"), [f"p{rank}_ms" for rank in _PERCENTILES]
+    delays = _timed(messages).select(period_start(sent, HOUR_MS), sent - F.col("action_time"))
+    delays = delays.toDF("hour_ms", "delay")
     shares = [rank / 100 for rank in _PERCENTILES]
-    estimates = F.percentile_approx(delay, shares, _QUANTILE_ACCURACY)
-    return (
-        _timed(messages)
-        .groupBy(period_start(F.col("sent_ms"), HOUR_MS).alias("hour_ms"))
-        .agg(F.count("*").alias("message_count"), estimates.alias("delays"))
-        .select(
-            utc_date(hour).alias("sent_dt"),
-            utc_hour(hour).alias("sent_hr"),
-            "message_count",
-            *(F.col("delays")[at].alias(f"p{rank}_ms") for at, rank in enumerate(_PERCENTILES)),
-        )
+    estimates = F.percentile_approx("delay", shares, _QUANTILE_ACCURACY)
+    quantiles = (estimates[at].alias(name) for at, name in enumerate(names))
+    hours = delays.groupBy(hour).agg(F.count("*").alias("message_count"), *quantiles)
+    return _snapped(cut_lineage(hours), delays, names).select(
+        utc_date(hour).alias("sent_dt"), utc_hour(hour).alias("sent_hr"), "message_count", *names
     )
 
 
+def _snapped(hours: DataFrame, delays: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The hours, with estimates that a double may have altered moved to the nearest real delay."""
+    is_exact = (F.least(*names) >= -_LARGEST_EXACT) & (F.greatest(*names) <= _LARGEST_EXACT)
+    inexact = hours.where(~is_exact)
+    if not (count := inexact.count()):
+        return hours
+
+    def nearest(name: str) -> Column:
+        distance = F.abs(F.col("delay").cast("decimal(20)") - F.col(name))
+        return F.min_by("delay", F.struct(distance, "delay")).alias(name)
+
+    beside_delays = delays.join(broadcast_if_few(inexact, count), "hour_ms")
+    mended = beside_delays.groupBy("hour_ms", "message_count").agg(*map(nearest, names))
+    return hours.where(is_exact).unionByName(mended)
+
+
 def _timed(messages: DataFrame) -> DataFrame:
     """The valid messages whose action has a usable time."""
     actions = valid_actions(messages, numbers_only=True).where(F.col("action_time") >= 0)

@@ -1,13 +1,18 @@
 """Strict reading of JSON objects.
 
-``from_json`` does the parsing, but it ignores whatever follows the first value, and it cannot tell
-``12`` from ``"12"`` when it reads a member as text. The expressions here close those two gaps.
+``from_json`` does the parsing, but it ignores whatever follows the first value. When it reads a
+member as text, it cannot tell ``12`` from ``"12"``, and it passes fractions through a double. The
+expressions here close those gaps.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hourlake.functions.basics import bind
+
 ERROR_FIELD = "_error"
 
 _STANDARD_JSON = {
@@ -26,6 +31,10 @@ _INTEGER = r"-?(?:0|[1-9]\d*+)(?=[,}])"
 _NEXT_PLAIN_VALUE = (
     rf'\G(?<before>[{{,]{_NAME}(?:null,{_NAME})*+)(?:(?<quote>"){_STRING_CONTENT}"|{_INTEGER})'
 )
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Groups: all up to the next number that is neither in a string nor a name, and that number.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)({_NUMBER})(?!\s*+:)'
+_INEXACT_NUMBER = r"[:,\[]\s*+(?:-?\d++[.eE]|-0)"
 
 
 def parse_members(text: Column, members: StructType) -> Column:
@@ -34,6 +43,40 @@ def parse_members(text: Column, members: StructType) -> Column:
     return F.from_json(text, with_error, _STANDARD_JSON)
 
 
+def parse_as_written(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members and ``_error``, which is set if the syntax is wrong.
+
+    Each member is a struct of ``is_number`` and ``text``: a string's content, or the compact JSON
+    text of any other value, in which every number keeps its spelling.
+    """
+
+    def parse(mark: Column) -> Column:
+        quoted = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+        as_strings = StructType([StructField(name, StringType()) for name in names])
+        marked_number = F.concat(F.lit('"?'), mark, F.lit('([^"]++)"?'))
+
+        def restored(member: Column) -> Column:
+            unmarked = F.when(member.contains(mark), F.regexp_replace(member, marked_number, "$1"))
+            is_number, written = member.startswith(mark), unmarked.otherwise(member)
+            return F.struct(is_number.alias("is_number"), written.alias("text"))
+
+        def members(parsed: Column) -> Column:
+            named = (restored(parsed[name]).alias(name) for name in names)
+            return F.struct(*named, parsed[ERROR_FIELD].alias(ERROR_FIELD))
+
+        return bind(parse_members(quoted, as_strings), members)
+
+    # Numbers are parsed as strings that begin with the text's hash, which no text holds itself.
+    return bind(F.md5(text), parse)
+
+
+def may_have_changed_numbers(text: Column, members_as_text: Sequence[Column]) -> Column:
+    """A quick test that holds wherever ``parse_members`` has spelled a number differently."""
+    read = F.concat_ws("", *members_as_text)
+    is_suspect = read.contains(".") | read.contains("Infinity") | text.contains("-0")
+    return is_suspect & text.rlike(_INEXACT_NUMBER)
+
+
 def is_lone_object(text: Column) -> Column:
     """For text whose first JSON value parses: whether that is an object with nothing after it."""
     before_first_close = F.octet_length(F.substring_index(text, "}", 1))

@@ -4,18 +4,26 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, VariantType
+from pyspark.sql.types import StructField, StructType
 
 from hourlake.functions.basics import bind
 from hourlake.functions.coercion import int_or_stand_in, time_or_stand_in
-from hourlake.functions.json_text import ERROR_FIELD, is_lone_object, parse_members
+from hourlake.functions.json_text import (
+    ERROR_FIELD,
+    is_lone_object,
+    may_have_changed_numbers,
+    parse_as_written,
+    parse_members,
+)
 from hourlake.operators.frames import with_costly_column
-from hourlake.schemas import ACTION_FIELDS, NUMBER_FIELDS, TIME_FIELDS, WIRE, schema_of
+from hourlake.schemas import ACTION_FIELDS, NUMBER_FIELDS, STRING, TIME_FIELDS, WIRE, AddedFields
 
 VALID = "valid"
 TOMBSTONE = "tombstone"
 MALFORMED = "malformed"
 
+Fields = tuple[StructField, ...]
+
 
 def encode(actions: DataFrame) -> DataFrame:
     """Add ``value``: the 13 fields as one line of JSON, with nulls written out."""
@@ -23,25 +31,26 @@ def encode(actions: DataFrame) -> DataFrame:
     return actions.withColumn("value", value)
 
 
-def decode(messages: DataFrame, numbers_only: bool = False) -> DataFrame:
+def decode(messages: DataFrame, numbers_only: bool = False, added: AddedFields = ()) -> DataFrame:
     """Add each message's ``status`` and its 13 fields, which are null unless it is valid.
 
     A null ``value`` is a ``tombstone``. It is ``valid`` if it is exactly one standard JSON object
     whose number fields are absent, null or integer literals in range, and ``malformed`` otherwise.
     Names are case-sensitive, unknown ones are ignored and of a repeated name the last counts. A
-    text field that holds something other than a string gets its compact JSON text.
+    text field that holds something other than a string gets its compact JSON text, with numbers
+    as they were written. The same rules hold for the ``added`` fields, which follow the 13.
 
     Text fields never affect the status, and ``numbers_only`` saves reading them.
     """
-    fields = NUMBER_FIELDS if numbers_only else ACTION_FIELDS
-    typed, action = _decoding_steps(fields)
+    fields = (*WIRE, *added)
+    typed, action = _decoding_steps(_numbers(fields) if numbers_only else fields)
     status = (
-        F.when(F.col("action").isNotNull(), VALID)
+        F.when(F.col("_action").isNotNull(), VALID)
         .when(F.col("value").isNull(), TOMBSTONE)
         .otherwise(MALFORMED)
     )
-    decoded = with_costly_column(messages.withColumn("typed", typed), "action", action)
-    return decoded.select(*messages.columns, status.alias("status"), "action.*").drop(ERROR_FIELD)
+    decoded = with_costly_column(messages.withColumn("_typed", typed), "_action", action)
+    return decoded.select(*messages.columns, status.alias("status"), "_action.*").drop(ERROR_FIELD)
 
 
 def is_valid() -> Column:
@@ -54,90 +63,88 @@ def is_malformed() -> Column:
     return F.col("status") == MALFORMED
 
 
-def valid_actions(messages: DataFrame, numbers_only: bool = False) -> DataFrame:
+def valid_actions(
+    messages: DataFrame, numbers_only: bool = False, added: AddedFields = ()
+) -> DataFrame:
     """The valid messages, with their fields in place of ``value``."""
-    return decode(messages, numbers_only).where(is_valid()).drop("status", "value")
+    return decode(messages, numbers_only, added).where(is_valid()).drop("status", "value")
 
 
-def malformed_messages(messages: DataFrame) -> DataFrame:
+def malformed_messages(messages: DataFrame, added: AddedFields = ()) -> DataFrame:
     """The malformed messages, as they came."""
-    return decode(messages, numbers_only=True).where(is_malformed()).select(*messages.columns)
+    decoded = decode(messages, numbers_only=True, added=added)
+    return decoded.where(is_malformed()).select(*messages.columns)
 
 
-def repair(messages: DataFrame) -> DataFrame:
+def repair(messages: DataFrame, added: AddedFields = ()) -> DataFrame:
     """Decode messages leniently, converting number fields that do not fit as log text would be.
 
     Adds the 13 fields and ``misfits``, the names of the fields so converted. That list is empty for
     a valid message, and null for one that is beyond repair because it is no standard JSON object.
     A time may also be a string of epoch milliseconds.
     """
-    parsed = with_costly_column(messages, "loose", _parse_loosely(ACTION_FIELDS))
-    return parsed.withColumns(_repaired_columns()).drop("loose")
+    loose, columns = _repairing_steps((*WIRE, *added))
+    return with_costly_column(messages, "_loose", loose).withColumns(columns).drop("_loose")
 
 
 @cache
-def _decoding_steps(fields: tuple[str, ...]) -> tuple[Column, Column]:
+def _decoding_steps(fields: Fields) -> tuple[Column, Column]:
     """The parse against the declared types, and the action that follows from it or else null."""
-    value, typed = F.col("value"), F.col("typed")
+    value, typed = F.col("value"), F.col("_typed")
 
     def if_all_fit(loose: Column) -> Column:
-        members = (
-            (_fitting(loose, name) if name in NUMBER_FIELDS else loose[name]).alias(name)
-            for name in (*fields, ERROR_FIELD)
-        )
-        return F.when(F.size(_misfits(loose)) == 0, F.struct(*members))
+        members = (_fitting(loose, field).alias(field.name) for field in fields)
+        action = F.struct(*members, loose[ERROR_FIELD].alias(ERROR_FIELD))
+        return F.when(F.size(_misfits(loose, fields)) == 0, action)
 
-    # The typed parse also objects to a value that a repeat of its name overrides, so the few
-    # messages that it refuses get a second look.
-    second_look = bind(_parse_loosely(fields), if_all_fit)
-    action = F.when(typed[ERROR_FIELD].isNotNull(), second_look).when(is_lone_object(value), typed)
-    return parse_members(value, schema_of(**_declared_types(fields))), action
+    # The typed parse objects to a value that a repeat of its name overrides, and respells fractions
+    # in text fields. So the few messages that it refuses or may have altered get a second look.
+    in_doubt = typed[ERROR_FIELD].isNotNull()
+    if texts := [typed[field.name] for field in fields if field.dataType == STRING]:
+        in_doubt |= may_have_changed_numbers(value, texts)
+    second_look = bind(parse_as_written(value, [field.name for field in fields]), if_all_fit)
+    action = F.when(in_doubt, second_look).when(is_lone_object(value), typed)
+    return parse_members(value, StructType(list(fields))), action
 
 
 @cache
-def _repaired_columns() -> dict[str, Column]:
-    loose = F.col("loose")
-    columns = {"misfits": _misfits(loose), **{name: loose[name] for name in ACTION_FIELDS}}
-    for name in NUMBER_FIELDS:
-        converted = _lenient_time(loose[name]) if name in TIME_FIELDS else _lenient_int(loose[name])
-        columns[name] = F.coalesce(_fitting(loose, name), F.when(_is_sent(loose[name]), converted))
-    return columns
-
+def _repairing_steps(fields: Fields) -> tuple[Column, dict[str, Column]]:
+    """The parse that takes any value for any field, and the columns that follow from it."""
+    loose = F.col("_loose")
+    columns = {field.name: _fitting(loose, field) for field in fields}
+    for name in (field.name for field in _numbers(fields)):
+        text = loose[name]["text"]
+        converted = _lenient_time(loose[name]) if name in TIME_FIELDS else int_or_stand_in(text)
+        columns[name] = F.coalesce(columns[name], F.when(text.isNotNull(), converted))
+    parse = parse_as_written(F.col("value"), list(columns))
+    return parse, {"misfits": _misfits(loose, fields), **columns}
 
-def _parse_loosely(fields: tuple[str, ...]) -> Column:
-    """The message with its number fields as variants, which take any JSON value."""
-    types = _declared_types(fields) | dict.fromkeys(NUMBER_FIELDS, VariantType())
-    return parse_members(F.col("value"), schema_of(**types))
 
+def _numbers(fields: Fields) -> Fields:
+    added = (field for field in fields if field.name not in ACTION_FIELDS)
+    declared = (WIRE[name] for name in NUMBER_FIELDS)
+    return (*declared, *(field for field in added if field.dataType != STRING))
 
-def _declared_types(fields: tuple[str, ...]) -> dict[str, DataType]:
-    return {name: WIRE[name].dataType for name in fields}
 
-
-def _misfits(loose: Column) -> Column:
+def _misfits(loose: Column, fields: Fields) -> Column:
     """The number fields that hold no integer in range; null if the message is no JSON object."""
     names = (
-        F.when(_is_sent(loose[name]) & _fitting(loose, name).isNull(), name)
-        for name in NUMBER_FIELDS
+        F.when(loose[field.name]["text"].isNotNull() & _fitting(loose, field).isNull(), field.name)
+        for field in _numbers(fields)
     )
     is_object = loose[ERROR_FIELD].isNull() & is_lone_object(F.col("value"))
     return F.when(is_object, F.array_compact(F.array(*names)))
 
 
-def _is_sent(member: Column) -> Column:
-    return member.isNotNull() & ~F.is_variant_null(member)
-
-
-def _fitting(loose: Column, name: str) -> Column:
-    member = loose[name]
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast(WIRE[name].dataType))
-
-
-def _lenient_int(member: Column) -> Column:
-    return int_or_stand_in(member.cast("string"))
+def _fitting(loose: Column, field: StructField) -> Column:
+    member = loose[field.name]
+    if field.dataType == STRING:
+        return member["text"]
+    is_integer = member["is_number"] & member["text"].rlike(r"\A-?\d++\z")
+    return F.when(is_integer, member["text"].try_cast(field.dataType))
 
 
 def _lenient_time(member: Column) -> Column:
-    text = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    text = F.when(~member["is_number"], member["text"])
     is_epoch_ms = text.rlike(r"\A-?\d{1,18}\z")
     return F.when(is_epoch_ms, text.cast("bigint")).otherwise(time_or_stand_in(text))

@@ -4,6 +4,8 @@ Nothing in this library infers a schema: a guessed type would change with the da
 the partition value ``hr='05'`` into the number 5.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
@@ -95,5 +97,29 @@ EVENT_COLUMNS = tuple(name for name in LAKE.names if name not in PARTITION_KEYS)
 LOG_LINES = schema_of(file_name=STRING, line_no=BIGINT, line=STRING)
 REJECTED_LINES = schema_of(file_name=STRING, line_no=BIGINT, reason=STRING, line=STRING)
 MESSAGES = schema_of(partition_id=BIGINT, msg_offset=BIGINT, sent_at=TIMESTAMP, value=STRING)
+LAKE_COMMITS = schema_of(
+    commit_id=BIGINT, dt=STRING, hr=STRING, row_count=INT, committed_at=TIMESTAMP
+)
+LAKE_MARKERS = schema_of(dt=STRING, hr=STRING)
 CITIES = schema_of(city_id=BIGINT, city_name=STRING, area=STRING)
 PRODUCTS = schema_of(product_id=BIGINT, product_name=STRING, seller_type=STRING)
+
+# What names a log file. Its ``file_name`` only serves to show it, since two folders may share one.
+FILE_PATH = StructField("file_path", STRING)
+
+# Fields that senders have begun to send after the 13. They lie before a lake row's partition keys.
+AddedFields = tuple[StructField, ...]
+_FIELD_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
+_TAKEN_NAMES = {*ACTION_FIELDS, *LAKE.names, *MESSAGES.names, "status", "misfits", "proc_time"}
+
+
+def widened_lake(added: AddedFields) -> StructType:
+    """The schema of a lake with added fields. Each needs a plain new name and a message type."""
+    taken = set(_TAKEN_NAMES)
+    for field in added:
+        if not _FIELD_NAME.fullmatch(field.name) or field.name.lower() in taken:
+            raise ValueError(f"a field cannot be called {field.name!r}")
+        if field.dataType not in (INT, BIGINT, STRING):
+            raise ValueError(f"{field.name} must be int, bigint or string")
+        taken.add(field.name.lower())
+    return StructType([*LAKE[: len(EVENT_COLUMNS)], *added, *LAKE[len(EVENT_COLUMNS) :]])

@@ -5,11 +5,12 @@ import math
 
 import pytest
 
+from hourlake.audits.lateness import delay_quantiles
 from hourlake.plans import audits, reports
 from hourlake.plans.sql import expand
 from hourlake.reports.users import active_users, daily_user_sketches
 from tests.support.compare import bag, run_sql
-from tests.support.rows import lake_row, lake_rows
+from tests.support.rows import NOON, lake_row, lake_rows, message, messages
 from tests.support.session import sample_tables
 
 
@@ -60,6 +61,13 @@ def test_delay_quantiles_are_delays_of_nearly_the_right_rank(spark, data_dir):
             assert any(abs(rank - share * count) <= 0.002 * count + 1 for rank in ranks)
 
 
+def test_the_delay_of_a_nanosecond_clock_keeps_all_its_digits(spark):
+    nanoseconds = 1710115199648256789
+    sent = messages(spark, [message(nanoseconds), message(nanoseconds), message(NOON - 5)])
+
+    assert delay_quantiles(sent).collect() == [("2024-03-05", "12", 3, -1710113490008256789, 5, 5)]
+
+
 def test_hot_keys_hold_all_that_are_frequent_and_none_that_are_rare(spark, data_dir):
     counts = run_sql(
         data_dir,

@@ -27,6 +27,11 @@ VALID = {
     '{"session_id": "", "search_keyword": 15}': {"session_id": "", "search_keyword": "15"},
     '{"search_keyword": [1, {"a": true}]}': {"search_keyword": '[1,{"a":true}]'},
     '{"_error": "a sender\'s own field", "page_id": 3}': {"page_id": 3},
+    '{"user_id": {"a": 1, "a": 2}, "user_id": 3}': {"user_id": 3},
+    '{"search_keyword": 1e400, "session_id": -0}': {"search_keyword": "1e400", "session_id": "-0"},
+    '{"session_id": 0.12345678901234567890123}': {"session_id": "0.12345678901234567890123"},
+    '{"session_id": [1.50, "2.0", {"3": 1E3}]}': {"session_id": '[1.50,"2.0",{"3":1E3}]'},
+    '{"session_id": "\\": 1.50 $1", "page_id": 4}': {"session_id": '": 1.50 $1', "page_id": 4},
 }
 MALFORMED = [
     "", " ", "null", "7", '"text"', "[]", "[{}]", "{", '{"user_id": 1', "{'user_id': 1}",
@@ -35,7 +40,7 @@ MALFORMED = [
     '{"user_id": 01}', '{"user_id": +1}', '{"user_id": "12"}', '{"user_id": ""}',
     '{"user_id": 12.0}', '{"user_id": 1e2}', '{"user_id": true}', '{"user_id": [1]}',
     '{"user_id": {}, "page_id": 1}', '{"user_id": 2147483648}', '{"date": 9223372036854775808}',
-    '{"user_id": 1, "user_id": "x"}',
+    '{"user_id": 1, "user_id": "x"}', '{"user_id": "x", 1: 2, "user_id": 1}',
 ]
 JSON_TYPES = {
     type(None): "null",
@@ -144,6 +149,8 @@ def test_repair_converts_only_the_fields_that_do_not_fit(spark):
             {"user_id": -12, "city_id": 100},
         ),
         '{"user_id": true, "page_id": null}': (["user_id"], {"user_id": -1}),
+        '{"user_id": {"a": 1, "a": 2}}': (["user_id"], {"user_id": -1}),
+        '{"user_id": 0.99999999999999999e0}': (["user_id"], {"user_id": 0}),
         '{"user_id": [3]}': (["user_id"], {"user_id": -1}),
         '{"user_id": 3000000000}': (["user_id"], {"user_id": -1}),
         '{"action_time": "-15"}': (["action_time"], {"action_time": -15}),
