@@ -58,27 +58,33 @@ def compaction_summary(lake: Lake, files_before: Iterable[DataFile]) -> DataFram
     )
     after = file_summary(lake).select(*PARTITION_KEYS, F.col("file_count").alias("files_after"))
     rows = partition_summary(lake.read()).drop("first_time_ms", "last_time_ms")
-    return _side_by_side(rows, before, after)
+    return side_by_side(rows, before, after)
 
 
 def commit_summary(lake: Lake) -> DataFrame:
     """Per hour in the ledger: the rows committed, the commits, and whether its marker is there."""
-    committed = _side_by_side(_committed(lake), _markers(lake)).dropna(subset="commit_count")
+    committed = side_by_side(_committed(lake), _markers(lake)).dropna(subset="commit_count")
     return committed.fillna({"has_marker": False})
 
 
 def ledger_audit(lake: Lake) -> DataFrame:
-    """Per hour, the rows that the ledger accounts for beside the rows that are stored.
+    """``compare_with_ledger`` for a lake, with its own ledger and markers."""
+    return compare_with_ledger(lake.read(), lake.ledger(), _markers(lake))
+
+
+def compare_with_ledger(actions: DataFrame, commits: DataFrame, markers: DataFrame) -> DataFrame:
+    """Per hour, the rows that the commits account for beside the rows that are stored.
 
     An hour is ``sound`` if the two agree and, unless it is empty, it has its marker. One that is
     not has lost files, or has been written to by a job that bypasses the ledger.
     """
-    committed = _committed(lake).withColumnRenamed("row_count", "committed_rows")
-    stored = lake.read().groupBy(*PARTITION_KEYS).agg(F.count("*").alias("stored_rows"))
-    hours = _side_by_side(committed, stored, _markers(lake)).fillna(0).fillna(False)
+    committed = commits.groupBy(*PARTITION_KEYS).agg(F.sum("row_count").alias("committed_rows"))
+    stored = actions.groupBy(*PARTITION_KEYS).agg(F.count("*").alias("stored_rows"))
+    marked = markers.select(*PARTITION_KEYS, F.lit(True).alias("has_marker"))
+    hours = side_by_side(committed, stored, marked).fillna(0).fillna(False)
     rows = F.col("stored_rows")
     sound = (rows == F.col("committed_rows")) & (F.col("has_marker") | (rows == 0))
-    return hours.drop("commit_count").withColumn("sound", sound)
+    return hours.withColumn("sound", sound)
 
 
 def missing_hours(actions: DataFrame, first: Hour, last: Hour) -> DataFrame:
@@ -104,6 +110,13 @@ def missing_hours(actions: DataFrame, first: Hour, last: Hour) -> DataFrame:
     )
 
 
+def side_by_side(*by_hour: DataFrame) -> DataFrame:
+    """The full outer join of tables that have one row per hour, with null keys matching."""
+    stacked = stack(by_hour)
+    others = stacked.drop(*PARTITION_KEYS).columns
+    return stacked.groupBy(*PARTITION_KEYS).agg(*(F.max(name).alias(name) for name in others))
+
+
 def _committed(lake: Lake) -> DataFrame:
     by_hour = lake.ledger().groupBy(*PARTITION_KEYS)
     return by_hour.agg(F.sum("row_count").alias("row_count"), F.count("*").alias("commit_count"))
@@ -112,10 +125,3 @@ def _committed(lake: Lake) -> DataFrame:
 def _markers(lake: Lake) -> DataFrame:
     marked = small_frame(lake.spark, lake.marked_hours(), schema_of(dt=STRING, hr=STRING))
     return marked.withColumn("has_marker", F.lit(True))
-
-
-def _side_by_side(*by_hour: DataFrame) -> DataFrame:
-    """The full outer join of tables that have one row per hour, with null keys matching."""
-    stacked = stack(by_hour)
-    others = stacked.drop(*PARTITION_KEYS).columns
-    return stacked.groupBy(*PARTITION_KEYS).agg(*(F.max(name).alias(name) for name in others))

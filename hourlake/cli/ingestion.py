@@ -3,15 +3,14 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from hourlake.cli import options
 from hourlake.cli.options import add_command, open_lake, open_topic, trigger_of
 from hourlake.jobs.load import load_logs
+from hourlake.jobs.preview import preview_logs
 from hourlake.jobs.publish import Producer
-from hourlake.operators.log_scan import first_record_lines
-from hourlake.operators.normalize import preview
 from hourlake.sinks.catalog import CatalogLake, lake_rows_query
-from hourlake.sources.logs import read_numbered_logs
 from hourlake.streaming.ingest import ingest_log_folder, ingest_query, ingest_topic
 from hourlake.streaming.services import LogToLake
 
@@ -27,8 +26,7 @@ def add_commands(commands: options.Commands) -> None:
     parser.add_argument("--records", type=int, default=10, help="per file (default: %(default)d)")
 
     parser = add_command(commands, "publish", _publish, logs, topic)
-    parser.add_argument("--journal", required=True, help="folder for rejected lines and counts")
-    parser.add_argument("--first", type=int, help="as a trial, send only so many records per file")
+    parser.add_argument("--journal", required=True, help="folder for progress, rejects and counts")
 
     parser = add_command(commands, "ingest", _ingest, topic, lake, options.start, *stream)
     parser.add_argument("--strict", action="store_true", help="fail on a malformed message")
@@ -38,10 +36,12 @@ def add_commands(commands: options.Commands) -> None:
     parser.add_argument("--table", required=True, help="the lake's name in the catalog")
     parser.add_argument(
         "--select",
-        default=lake_rows_query(_SOURCE),
         help=f"SQL that makes lake rows of the table '{_SOURCE}' (default: one for each action)",
     )
 
+    parser = add_command(commands, "add-fields", _add_fields, lake)
+    parser.add_argument("fields", nargs="+", metavar="NAME:TYPE", help="as device:string build:int")
+
     parser = add_command(commands, "run", _run, logs, topic, lake, options.trigger)
     parser.add_argument("--state", required=True, help="durable folder for checkpoints and journal")
 
@@ -51,19 +51,15 @@ def add_commands(commands: options.Commands) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Print the first converted records of each log file, without publishing anything."""
-    first = preview(read_numbered_logs(spark, args.logs), args.records)
-    for record in first.orderBy("file_name", "record_no").toLocalIterator():
-        print(record.asDict())
+    for first in preview_logs(spark, args.logs, args.records):
+        for record in first.orderBy("file_path", "record_no").drop("file_path").toLocalIterator():
+            print(record.asDict())
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish each log record to the topic as a JSON message."""
+    """Publish each record of the log files that are new to the journal as a JSON message."""
     producer = Producer(spark, open_topic(spark, args), args.journal)
-    if args.first is None:
-        delivery = producer.publish_logs(args.logs)
-    else:
-        lines = read_numbered_logs(spark, args.logs)
-        delivery = producer.publish_lines(first_record_lines(lines, args.first))
+    delivery = producer.publish_logs(args.logs)
     print(f"{delivery.sent} records sent, {delivery.failed} lines failed")
 
 
@@ -82,17 +78,23 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _insert(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic through a SQL query into the lake, as a table of the catalog."""
+    lake = open_lake(spark, args)
     ingest_query(
         open_topic(spark, args),
         _SOURCE,
-        args.select,
-        CatalogLake(open_lake(spark, args), args.table),
+        args.select or lake_rows_query(_SOURCE, added=lake.added_fields),
+        CatalogLake(lake, args.table),
         args.checkpoint,
         start=args.start,
         trigger=trigger_of(args),
     ).awaitTermination()
 
 
+def _add_fields(spark: SparkSession, args: Namespace) -> None:
+    """Add message fields to the lake. Ingestion picks them up when it is next started."""
+    open_lake(spark, args).add_fields(StructType.fromDDL(f"struct<{', '.join(args.fields)}>"))
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run producer and ingestion together: from log files through the topic into the lake."""
     chain = LogToLake(args.logs, open_topic(spark, args), open_lake(spark, args), args.state)
@@ -104,8 +106,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the log files that the lake has not had yet, without a topic."""
-    commits = load_logs(args.logs, open_lake(spark, args))
-    print(f"{sum(commit.rows_added for commit in commits)} rows loaded")
+    print(f"{load_logs(args.logs, open_lake(spark, args))} rows loaded")
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:

@@ -8,7 +8,14 @@ from pyspark.sql import SparkSession
 
 from hourlake.sinks.lake import Hour, Lake
 from hourlake.sinks.table import DEFAULT_FILE_BYTES
-from hourlake.sources.topics import LATEST, START_POSITIONS, FolderTopic, KafkaTopic, Topic
+from hourlake.sources.topics import (
+    LATEST,
+    MESSAGES_PER_BATCH,
+    START_POSITIONS,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+)
 from hourlake.streaming.runner import EVERY_MINUTE, Trigger
 
 Commands = _SubParsersAction
@@ -58,7 +65,12 @@ def topic(parser: ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help="a Kafka topic; without --servers, a folder")
     parser.add_argument("--servers", help="Kafka bootstrap servers")
     parser.add_argument("--group", help="Kafka consumer group")
-    parser.add_argument("--max-messages", type=int, help="most Kafka messages in one batch")
+    parser.add_argument(
+        "--max-messages",
+        type=int,
+        default=MESSAGES_PER_BATCH,
+        help="most Kafka messages in one batch; the rest follow later (default: %(default)d)",
+    )
     parser.add_argument(
         "--kafka-option",
         type=key_value,

@@ -10,6 +10,7 @@ from hourlake.cli.options import add_command, open_lake, open_topic, trigger_of
 from hourlake.jobs import derive
 from hourlake.operators.wire import valid_actions
 from hourlake.plans.index import PLANS
+from hourlake.sinks.lake import Lake
 from hourlake.sources.lookups import read_cities, read_products
 from hourlake.streaming.hourly import HourlyAudience, HourlyCounts
 from hourlake.streaming.views import AreaClicks, OrderPayments, UserStates, UserVisits
@@ -38,6 +39,7 @@ def add_commands(commands: options.Commands) -> None:
 
     parser = add_command(commands, "follow", _follow, topic, options.start, _output, trigger)
     parser.add_argument("view", choices=_VIEWS)
+    parser.add_argument("--lake", help="for hourly-counts: the lake whose rows to count first")
     _lookup_files(parser, "cities", "products", required=False)
 
     add_command(commands, "refresh", _refresh, lake, _output, trigger)
@@ -73,24 +75,27 @@ def _lookups(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Write a wide copy of the lake with city, area, product name and seller type."""
-    derive.write_enriched(open_lake(spark, args).read(), *_lookups(spark, args), args.output)
+    derive.write_enriched(spark, args.lake, *_lookups(spark, args), args.output)
 
 
 def _product_lines(spark: SparkSession, args: Namespace) -> None:
     """Write one line per ordered or paid product."""
-    actions = open_lake(spark, args).read()
-    derive.write_product_lines(actions, read_products(spark, args.products), args.output)
+    derive.write_product_lines(spark, args.lake, read_products(spark, args.products), args.output)
 
 
 def _local_time(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the lake that is partitioned by local date and hour."""
-    derive.write_in_zone(open_lake(spark, args).read(), args.zone, args.output)
+    derive.write_in_zone(spark, args.lake, args.zone, args.output)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a view current from the topic."""
     lookups = _lookups(spark, args) if _VIEWS[args.view] is AreaClicks else ()
     view = _VIEWS[args.view](spark, args.output, *lookups)
+    if args.lake:
+        if not isinstance(view, HourlyCounts):
+            raise SystemExit("only hourly-counts can start from a lake")
+        view.start_from(Lake(spark, args.lake).read())
     messages = open_topic(spark, args).stream(view.table.checkpoint, args.start)
     view.follow(valid_actions(messages), trigger_of(args)).awaitTermination()
 

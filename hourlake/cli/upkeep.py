@@ -8,6 +8,7 @@ from hourlake.audits.partitions import ledger_audit
 from hourlake.cli import options
 from hourlake.cli.options import add_command, open_lake, open_topic
 from hourlake.jobs.compaction import compact
+from hourlake.jobs.erasure import erase_users
 from hourlake.jobs.maintenance import deduplicate, expire, refile
 from hourlake.jobs.merge import backfill
 from hourlake.jobs.publish import republish
@@ -24,6 +25,8 @@ def add_commands(commands: options.Commands) -> None:
     add_command(commands, "refile", _refile, lake, hours)
     parser = add_command(commands, "expire", _expire, lake)
     parser.add_argument("--before", required=True, help="the first day to keep, as yyyy-MM-dd")
+    parser = add_command(commands, "erase", _erase, lake)
+    parser.add_argument("--accounts", required=True, help="text file with one user id on each line")
     add_command(commands, "backfill", _backfill, options.logs, lake)
     add_command(commands, "replay", _replay, options.topic, lake, options.checkpoint)
     add_command(commands, "repair", _repair, lake)
@@ -51,6 +54,13 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     expire(open_lake(spark, args), args.before)
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase accounts, with their actions before sign-in."""
+    accounts = spark.read.csv(args.accounts, "user_id int", mode="FAILFAST")
+    hours = erase_users(open_lake(spark, args), accounts)
+    print(f"{hours.selectExpr('sum(account_rows + anonymous_rows)').first()[0] or 0} rows erased")
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the events from log files that the lake lacks."""
     for lines in read_logs_in_batches(spark, args.logs):

@@ -2,6 +2,7 @@
 
 import os
 import posixpath
+import re
 import shutil
 import uuid
 from collections.abc import Callable, Iterable
@@ -15,6 +16,7 @@ from pyspark.sql import SparkSession
 
 # Listing and renaming wait on the store, not on the processor, so many run at once.
 _CONCURRENT_REQUESTS = 32
+_LAST_FOLDER = re.compile(r"(?<!/)/[^/]+\Z")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -42,7 +44,11 @@ class Folder:
 
     def uri(self, path: str = "") -> str:
         """The full address, as Spark's readers and writers take it."""
-        return f"{self.root}/{path}"
+        root = self.root
+        while path.startswith("../"):
+            # The top of a store has nothing above it.
+            root, path = _LAST_FOLDER.sub("", root), path.removeprefix("../")
+        return f"{root}/{path}"
 
     def exists(self, path: str = "") -> bool:
         """Whether there is a file or folder at this path."""
@@ -63,7 +69,11 @@ class Folder:
 
     def touch(self, path: str) -> None:
         """Write an empty file into an existing folder."""
-        self._store.write(self.uri(path), b"")
+        self.overwrite(path, "")
+
+    def overwrite(self, path: str, content: str) -> None:
+        """Write a small file into an existing folder. A crash may leave it cut off."""
+        self._store.write(self.uri(path), content.encode())
 
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if it is not there."""

@@ -24,6 +24,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def may_be_damaged(line: Column, most_fields: int) -> Column:
+    """A quick test that holds for every line with broken quoting or more than ``most_fields``."""
+    return line.contains('"') | (F.substring_index(line, "\t", most_fields) != line)
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.regexp_replace(inside, '""', '"')).otherwise(field)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import functions as F
@@ -18,21 +18,15 @@ _FILE_TASKS = schema_of(file_dt=STRING, file_hr=STRING, file_name=STRING, task=I
 Merge = Sequence[DataFile]
 
 
-def compact(lake: Lake, between: HourRange | None = None) -> list[Commit]:
+def compact(lake: Lake, between: HourRange | None = None) -> list[str]:
     """Merge each partition's small files into files of about the lake's size limit.
 
     Files that are already large are left alone. Small files shrink when they are merged, so the
     results are merged in turn until no two files of a partition fit into one. Ingestion may go on
-    meanwhile, and a compaction that is stopped can simply be run again.
+    meanwhile, and a compaction that is stopped can simply be run again. Returns the commits' names.
     """
-    files, commits = set(lake.settled_files(between)), []
-    while merges := _next_merges(plan_merges(files, lake.max_file_bytes)):
-        commit = _merge_files(lake, merges)
-        commits.append(commit)
-        files -= set(commit.retired)
-        if len(commit.added) < len(commit.retired):
-            files |= set(commit.added)
-    return commits
+    batches = map(set, lake.file_batches(between))
+    return [commit.commit_id for files in batches for commit in _compact(lake, files)]
 
 
 def plan_merges(files: Iterable[DataFile], max_bytes: int) -> list[Merge]:
@@ -50,6 +44,14 @@ def plan_merges(files: Iterable[DataFile], max_bytes: int) -> list[Merge]:
     return [group for group in groups if len(group) > 1]
 
 
+def _compact(lake: Lake, files: set[DataFile]) -> Iterator[Commit]:
+    while merges := _next_merges(plan_merges(files, lake.max_file_bytes)):
+        yield (commit := _merge_files(lake, merges))
+        files -= set(commit.retired)
+        if len(commit.added) < len(commit.retired):
+            files |= set(commit.added)
+
+
 def _next_merges(merges: Sequence[Merge]) -> list[Merge]:
     """As many of the merges as one commit takes, which also bounds their broadcast."""
     chosen, file_count = [], 0

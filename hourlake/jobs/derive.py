@@ -1,45 +1,93 @@
 """Tables derived from the landed actions, stored in the lake's own ``dt=/hr=`` layout.
 
-Each job fills a new location in one commit of a fixed name. Running it again completes an
-interrupted run and otherwise changes nothing.
+``source`` is a lake, or any Parquet file or folder with its columns. Each job takes the source's
+files in bounded commits and remembers them. Run again, it completes an interrupted commit, adds
+what has landed since, however late, and redoes the commits whose files were rewritten or expired.
 """
 
+from collections.abc import Callable
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.actions import action_time, has_time
 from hourlake.functions.clock import partition_keys, wall_clock_ms
+from hourlake.jobs.journal import FileJournal
 from hourlake.operators.enrich import product_lines, with_lookups
-from hourlake.schemas import EVENT_COLUMNS, PARTITION_KEYS
+from hourlake.schemas import PARTITION_KEYS
 from hourlake.sinks.lake import Lake
+from hourlake.sinks.table import META
+from hourlake.sources.files import list_files
 
+SOURCE_FILES_PER_COMMIT = 1000
 
-def write_in_zone(actions: DataFrame, zone: str, target: str) -> Lake:
+_RECIPE = f"{META}/recipe.txt"
+
+
+def write_copy(spark: SparkSession, source: str, target: str) -> Lake:
+    """Copy the actions under their stored date and hour, as to import a table into a lake."""
+    return _derive(spark, source, target, "copy", lambda actions: actions)
+
+
+def write_in_zone(spark: SparkSession, source: str, zone: str, target: str) -> Lake:
     """Copy the actions, partitioned by the date and hour that clocks in ``zone`` showed.
 
     An hour that daylight saving skips has no partition, and one that it repeats has one. Actions
     without a usable time get null keys.
     """
     local_ms = wall_clock_ms(F.when(has_time(), action_time()), ZoneInfo(zone).key)
-    shifted = actions.withColumn("local_ms", local_ms)
-    rows = shifted.select(*EVENT_COLUMNS, *partition_keys(F.col("local_ms")))
-    return _write(rows, target, "local-time")
 
+    def shift(actions: DataFrame) -> DataFrame:
+        shifted = actions.drop(*PARTITION_KEYS).withColumn("local_ms", local_ms)
+        return shifted.select("*", *partition_keys(F.col("local_ms"))).drop("local_ms")
+
+    return _derive(spark, source, target, f"local time in {zone}", shift)
 
-def write_enriched(actions: DataFrame, cities: DataFrame, products: DataFrame, target: str) -> Lake:
+
+def write_enriched(
+    spark: SparkSession, source: str, cities: DataFrame, products: DataFrame, target: str
+) -> Lake:
     """Write a wide copy of the actions, with their city, area, product name and seller type."""
-    return _write(with_lookups(actions, cities, products), target, "enriched")
+    return _derive(spark, source, target, "wide", lambda rows: with_lookups(rows, cities, products))
 
 
-def write_product_lines(actions: DataFrame, products: DataFrame, target: str) -> Lake:
+def write_product_lines(spark: SparkSession, source: str, products: DataFrame, target: str) -> Lake:
     """Write the order and payment id lists unpacked into one line per product."""
-    return _write(product_lines(actions, products), target, "product-lines")
+    return _derive(spark, source, target, "lines", lambda rows: product_lines(rows, products))
+
+
+def _derive(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    recipe: str,
+    transform: Callable[[DataFrame], DataFrame],
+) -> Lake:
+    """Bring ``target`` in line with ``transform`` of ``source``, which must work row by row."""
+    actions = Lake(spark, source)
+
+    def derived(addresses: list[str]) -> DataFrame:
+        rows = transform(actions.read_addresses(addresses))
+        return rows.select(*rows.drop(*PARTITION_KEYS).columns, *PARTITION_KEYS)
+
+    table = Lake(spark, target, derived([]).schema)
+    if (earlier := table.folder.read_text(_RECIPE)) is None:
+        table.folder.write_once(_RECIPE, recipe)
+    elif earlier != recipe:
+        raise ValueError(f"{target} holds another table: {earlier}")
 
+    actions.recover()
+    journal = FileJournal(spark, table.folder.uri(f"{META}/sources"))
+    for commit_id, _ in journal.unfinished():
+        (journal.finish if table.finish(commit_id) else journal.abandon)(commit_id)
 
-def _write(rows: DataFrame, target: str, commit_id: str) -> Lake:
-    keys_last = rows.select(*rows.drop(*PARTITION_KEYS).columns, *PARTITION_KEYS)
-    table = Lake(rows.sparkSession, target, keys_last.schema)
-    table.append(keys_last, commit_id)
+    listing = list_files(spark, actions.folder.root, literal=True)
+    outdated = journal.outdate(listing)
+    for commit_id, addresses in journal.batches(listing, "derive", SOURCE_FILES_PER_COMMIT):
+        table.append(derived(addresses), commit_id)
+        journal.finish(commit_id)
+    for commit_id in outdated:
+        table.retire(table.finish(commit_id).added, f"{commit_id}-outdated")
+        journal.forget(commit_id)
     return table

@@ -1,28 +1,29 @@
 """Log files straight into the lake, without a topic."""
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hourlake.jobs.journal import FileJournal
 from hourlake.operators.etl import to_lake_rows
 from hourlake.operators.frames import cached
 from hourlake.operators.log_scan import records, rejected_lines, scan_lines
 from hourlake.operators.normalize import normalize
-from hourlake.schemas import BIGINT, PARTITION_KEYS, REJECTED_LINES, STRING, schema_of
-from hourlake.sinks.commits import Commit, new_commit_id
+from hourlake.schemas import BIGINT, FILE_PATH, PARTITION_KEYS, REJECTED_LINES, STRING, schema_of
+from hourlake.sinks.commits import Commit
 from hourlake.sinks.lake import Lake
 from hourlake.sinks.table import META, ParquetTable
-from hourlake.sources.logs import FILES_PER_BATCH, list_logs, number_lines, read_logs
+from hourlake.sources.files import list_files
+from hourlake.sources.logs import FILES_PER_BATCH, number_lines, read_logs
 
-FILE_COUNTS = schema_of(file_name=STRING, dt=STRING, hr=STRING, row_count=BIGINT)
+FILE_COUNTS = schema_of(file_name=STRING, dt=STRING, hr=STRING, row_count=BIGINT, file_path=STRING)
 
 _LOADS = f"{META}/loads"
 
 
 def rejected_table(lake: Lake) -> ParquetTable:
     """The log lines that could not be split, with their file, number and reason."""
-    return lake.side_table("rejected_lines", REJECTED_LINES)
+    return lake.side_table("rejected_lines", StructType([*REJECTED_LINES, FILE_PATH]))
 
 
 def file_counts_table(lake: Lake) -> ParquetTable:
@@ -36,35 +37,25 @@ def land_lines(lines: DataFrame, lake: Lake, commit_id: str) -> Commit:
     Repeating the call with the same lines and ``commit_id`` does only what is still undone.
     """
     with cached(normalize(scan_lines(lines)).drop("date")) as converted:
-        rows = to_lake_rows(records(converted), "file_name")
-        commit = lake.append(rows.drop("file_name"), commit_id)
+        rows = to_lake_rows(records(converted), "file_name", "file_path")
+        commit = lake.append(rows.drop("file_name", "file_path"), commit_id)
         rejected_table(lake).append(rejected_lines(number_lines(converted)), commit_id)
-        counts = rows.groupBy("file_name", *PARTITION_KEYS).agg(F.count("*").alias("row_count"))
+        by_file = rows.groupBy("file_name", "file_path", *PARTITION_KEYS)
+        counts = by_file.agg(F.count("*").alias("row_count")).select(*FILE_COUNTS.names)
         file_counts_table(lake).append(counts, commit_id)
     return commit
 
 
-def load_logs(location: str, lake: Lake, files_per_commit: int = FILES_PER_BATCH) -> list[Commit]:
+def load_logs(location: str, lake: Lake, files_per_commit: int = FILES_PER_BATCH) -> int:
     """Load those files of a folder or glob that this lake has not had yet, known by their path.
 
     The list of files in a commit is saved before any of them is read. A load that is run again
     therefore completes interrupted commits with the same files, and then adds only new ones.
+    Returns the number of rows loaded.
     """
-    files_by_commit = {
-        name.removesuffix(".json"): json.loads(lake.folder.read_text(f"{_LOADS}/{name}"))
-        for name in lake.folder.names(_LOADS)
-    }
-    known = set().union(*files_by_commit.values())
-    new = [path for path in list_logs(lake.spark, location) if path not in known]
-    for start in range(0, len(new), files_per_commit):
-        commit_id, paths = new_commit_id("load"), new[start : start + files_per_commit]
-        lake.folder.write_once(f"{_LOADS}/{commit_id}.json", json.dumps(paths))
-        files_by_commit[commit_id] = paths
-
-    # The file counts are the last thing that a commit writes.
-    done = set(file_counts_table(lake).commit_ids())
-    return [
-        land_lines(read_logs(lake.spark, paths), lake, commit_id)
-        for commit_id, paths in files_by_commit.items()
-        if commit_id not in done
-    ]
+    journal, loaded = FileJournal(lake.spark, lake.folder.uri(_LOADS)), 0
+    listing = list_files(lake.spark, location)
+    for commit_id, paths in journal.batches(listing, "load", files_per_commit):
+        loaded += land_lines(read_logs(lake.spark, paths), lake, commit_id).rows_added
+        journal.finish(commit_id)
+    return loaded

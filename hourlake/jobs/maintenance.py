@@ -1,8 +1,8 @@
 """Mending a lake: deduplication, refiling and expiry.
 
-Each job works on the files that it finds when it starts, so ingestion may go on beside it. It can
-be stopped at any point and run again, and a second run changes nothing. Run one of them, or a
-compaction, at a time. Where a job takes ``between``, it looks at no other hours.
+Each job lists, plans and commits a bounded run of hours at a time, and ingestion may go on beside
+it. It can be stopped at any point and run again, and a second run changes nothing. Run one of them,
+a compaction or an erasure at a time. Where a job takes ``between``, it looks at no other hours.
 """
 
 from collections.abc import Sequence
@@ -10,15 +10,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourlake.functions.actions import action_time
 from hourlake.functions.clock import partition_keys
 from hourlake.operators.etl import under_true_hour
-from hourlake.operators.frames import broadcast_if_few, cached, small_frame, stack
-from hourlake.schemas import PARTITION_KEYS, STRING, schema_of
-from hourlake.session import cut_lineage, save_working_copy
-from hourlake.sinks.commits import Commit, DataFile, in_batches
+from hourlake.operators.frames import broadcast_if_few, cached, small_frame
+from hourlake.schemas import BIGINT, PARTITION_KEYS, STRING, schema_of
+from hourlake.session import work_folder
+from hourlake.sinks.commits import DataFile, new_commit_id
 from hourlake.sinks.lake import HourRange, Lake
+from hourlake.sinks.table import ParquetTable
+
+_MOVES = schema_of(from_dt=STRING, from_hr=STRING, dt=STRING, hr=STRING, row_count=BIGINT)
 
 
 def deduplicate(lake: Lake, between: HourRange | None = None) -> DataFrame:
@@ -26,8 +30,11 @@ def deduplicate(lake: Lake, between: HourRange | None = None) -> DataFrame:
 
     Returns the rows that were repeated, each with the ``copy_count`` that it had.
     """
-    batches = in_batches(lake.settled_files(between)) or [[]]
-    return stack([_deduplicate_files(lake, files) for files in batches])
+    schema = StructType([*lake.schema, *schema_of(copy_count=BIGINT)])
+    repeats = ParquetTable(lake.spark, work_folder(lake.spark, "repeats"), schema)
+    for files in lake.file_batches(between):
+        _deduplicate_files(lake, files, repeats)
+    return repeats.read()
 
 
 def with_copy_counts(kept: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -44,40 +51,26 @@ def refile(lake: Lake, between: HourRange | None = None) -> DataFrame:
     Only files that hold such rows are rewritten. Returns the moves: ``from_dt``, ``from_hr``, the
     true ``dt`` and ``hr``, and ``row_count``.
     """
-    files = lake.settled_files(between)
-    placed = lake.read_files(files).select(
-        F.col("dt").alias("from_dt"),
-        F.col("hr").alias("from_hr"),
-        *partition_keys(action_time()),
-        F.input_file_name().alias("file"),
-    )
-    stays = F.col("from_dt").eqNullSafe(F.col("dt")) & F.col("from_hr").eqNullSafe(F.col("hr"))
-    moves = cut_lineage(placed.where(~stays).groupBy(*placed.columns).count())
-
-    paths = {lake.path_of(uri) for (uri,) in moves.select("file").distinct().collect()}
-    for affected in in_batches(file for file in files if file.path in paths):
-        rows = lake.balanced(under_true_hour(lake.read_files(affected)))
-        lake.replace(affected, rows, sum(file.rows for file in affected), "refile")
-    by_move = moves.groupBy("from_dt", "from_hr", *PARTITION_KEYS)
-    return by_move.agg(F.sum("count").alias("row_count"))
+    moves = ParquetTable(lake.spark, work_folder(lake.spark, "moves"), _MOVES)
+    for files in lake.file_batches(between):
+        _refile_files(lake, files, moves)
+    return moves.read()
 
 
-def expire(lake: Lake, cutoff: str) -> list[Commit]:
+def expire(lake: Lake, cutoff: str) -> int:
     """Drop the partitions of the days before ``cutoff`` (``yyyy-MM-dd``), markers included.
 
-    Rows without a date stay.
+    Their files leave the table's folder. Rows without a date stay. Returns the rows dropped.
     """
     first_kept = date.fromisoformat(cutoff).isoformat()
-    lake.recover()
-    expired = lake.partitions(lambda dt: dt is not None and dt < first_kept)
-    files = lake.files(list(expired.values()))
-    return [lake.retire(batch, "expire") for batch in in_batches(files)]
+    expired = lake.file_batches(on_day=lambda dt: dt is not None and dt < first_kept)
+    return sum(lake.retire(files, new_commit_id("expire")).rows_retired for files in expired)
 
 
-def _deduplicate_files(lake: Lake, files: Sequence[DataFile]) -> DataFrame:
+def _deduplicate_files(lake: Lake, files: Sequence[DataFile], repeats: ParquetTable) -> None:
     equal_rows = lake.read_files(files).groupBy(*lake.schema.names)
     with cached(equal_rows.agg(F.count("*").alias("copy_count"))) as kept:
-        repeats = save_working_copy(kept.where(F.col("copy_count") > 1), "repeats")
+        repeats.append(kept.where(F.col("copy_count") > 1))
         by_hour = kept.groupBy(*PARTITION_KEYS).agg(F.count("*"), F.max("copy_count")).collect()
         repeating = {(dt, hr): kept_rows for dt, hr, kept_rows, copies in by_hour if copies > 1}
         if repeating:
@@ -90,4 +83,20 @@ def _deduplicate_files(lake: Lake, files: Sequence[DataFile]) -> DataFrame:
                 expected_rows=sum(repeating.values()),
                 purpose="deduplicate",
             )
-    return repeats
+
+
+def _refile_files(lake: Lake, files: Sequence[DataFile], moves: ParquetTable) -> None:
+    placed = lake.read_files(files).select(
+        F.col("dt").alias("from_dt"),
+        F.col("hr").alias("from_hr"),
+        *partition_keys(action_time()),
+        F.input_file_name().alias("file"),
+    )
+    stays = F.col("from_dt").eqNullSafe(F.col("dt")) & F.col("from_hr").eqNullSafe(F.col("hr"))
+    with cached(placed.where(~stays).groupBy(*placed.columns).count()) as misfiled:
+        by_move = misfiled.groupBy("from_dt", "from_hr", *PARTITION_KEYS)
+        moves.append(by_move.agg(F.sum("count").alias("row_count")))
+        paths = {lake.path_of(uri) for (uri,) in misfiled.select("file").distinct().collect()}
+    if affected := [file for file in files if file.path in paths]:
+        rows = lake.balanced(under_true_hour(lake.read_files(affected)))
+        lake.replace(affected, rows, sum(file.rows for file in affected), "refile")

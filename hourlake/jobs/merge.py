@@ -1,18 +1,18 @@
 """Adding to the lake only the events that it lacks."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.actions import action_time
 from hourlake.operators.etl import to_lake_rows, under_true_hour
-from hourlake.operators.frames import are_few, cached
+from hourlake.operators.frames import are_few, cached, stack
 from hourlake.operators.log_scan import records, scan_lines
 from hourlake.operators.normalize import normalize
 from hourlake.schemas import EVENT_COLUMNS, PARTITION_KEYS
-from hourlake.sinks.commits import Commit, new_commit_id
+from hourlake.sinks.commits import NULL_IN_SPANS, Commit, Span, new_commit_id
 from hourlake.sinks.lake import Hour, Lake
 
 # Beyond this many time ranges, the closest are joined so that the filter stays cheap.
@@ -24,9 +24,9 @@ def merge_new_events(
 ) -> Commit:
     """Append each event among the lake rows ``rows`` that is nowhere in the lake, once.
 
-    Stored rows are never touched. They are looked for by their time, which Parquet's statistics
-    narrow to few row groups, so a copy is found even under a wrong hour. With ``trust_partitions``
-    only the hours of ``rows`` are looked at, which spares listing the rest of the lake.
+    Stored rows are never touched. They are looked for in the files whose times overlap those of
+    ``rows``, so a batch costs what it holds and not what the lake holds. A copy is found even under
+    a wrong hour, unless ``trust_partitions``.
 
     ``rows`` is read up to three times, so cache it if it is costly to compute.
     """
@@ -35,18 +35,12 @@ def merge_new_events(
     if earlier := lake.finish(commit_id):
         return earlier
 
-    by_hour = rows.groupBy(*PARTITION_KEYS).agg(
-        F.count("*").alias("row_count"),
-        F.min(action_time()).alias("first"),
-        F.max(action_time()).alias("last"),
-    )
-    hours = by_hour.collect()
-    if trust_partitions:
-        stored = lake.read_hours([Hour(hour.dt, hour.hr) for hour in hours])
-    else:
-        stored = lake.read()
-    row_count = sum(hour.row_count for hour in hours)
-    missing = missing_events(rows, stored.where(_in_times_of(hours)), row_count)
+    time = F.coalesce(action_time(), F.lit(NULL_IN_SPANS))
+    hours = rows.groupBy(*PARTITION_KEYS).agg(F.min(time), F.max(time), F.count("*")).collect()
+    spans = {Hour(dt, hr): (first, last) for dt, hr, first, last, _ in hours}
+    stored = lake.read_times(spans, misfiled_too=not trust_partitions)
+    stored = stored.where(_in_any(spans.values()))
+    missing = missing_events(rows, stored, sum(row_count for *_, row_count in hours))
     return lake.append(missing, commit_id)
 
 
@@ -67,16 +61,15 @@ def missing_events(rows: DataFrame, stored: DataFrame, row_count: int) -> DataFr
         event_hash = F.xxhash64(*EVENT_COLUMNS)
         hashes = F.broadcast(rows.select(event_hash.alias("batch_hash")))
         stored = stored.join(hashes, event_hash == F.col("batch_hash"), "left_semi")
-    events = (
-        rows.withColumn("is_stored", F.lit(False))
-        .unionByName(stored.withColumn("is_stored", F.lit(True)))
-        .groupBy(*EVENT_COLUMNS)
-        .agg(F.max("is_stored").alias("is_stored"))
-    )
-    return under_true_hour(events.where(~F.col("is_stored")))
+    # Added fields are no part of an event's identity. Where its copies differ, the greatest counts.
+    others = ("is_stored", *rows.drop(*EVENT_COLUMNS, *PARTITION_KEYS).columns)
+    stored = stored.select(*EVENT_COLUMNS, F.lit(True).alias("is_stored"))
+    by_event = stack([rows, stored]).groupBy(*EVENT_COLUMNS)
+    events = by_event.agg(*(F.max(name).alias(name) for name in others))
+    return under_true_hour(events.where(F.col("is_stored").isNull()).drop("is_stored"))
 
 
-def covering_ranges(spans: Sequence[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+def covering_ranges(spans: Collection[Span], most: int) -> list[Span]:
     """At most ``most`` ranges that together hold all ``spans``, parted at the widest gaps."""
     if not spans:
         return []
@@ -86,10 +79,10 @@ def covering_ranges(spans: Sequence[tuple[int, int]], most: int) -> list[tuple[i
     return [(spans[a][0], max(last for _, last in spans[a:b])) for a, b in pairwise(cuts)]
 
 
-def _in_times_of(hours: Sequence[Row]) -> Column:
-    """A filter that keeps at least every time between each hour's ``first`` and ``last``."""
-    spans = [(hour.first, hour.last) for hour in hours if hour.first is not None]
-    wanted = action_time().isNull() if any(hour.dt is None for hour in hours) else F.lit(False)
+def _in_any(spans: Collection[Span]) -> Column:
+    """A filter that keeps at least every time within the spans, and that Parquet can apply."""
+    has_null = any(first == NULL_IN_SPANS for first, _ in spans)
+    wanted = action_time().isNull() if has_null else F.lit(False)
     for first, last in covering_ranges(spans, _MAX_TIME_RANGES):
         wanted |= action_time().between(first, last)
     return wanted

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hourlake.jobs.journal import FileJournal
 from hourlake.operators.etl import to_actions
-from hourlake.operators.frames import cached, stack
+from hourlake.operators.frames import cached
 from hourlake.operators.log_scan import (
     is_blank,
     is_record,
@@ -15,13 +17,23 @@ from hourlake.operators.log_scan import (
     records,
     rejected_lines,
     scan_lines,
+    with_file_path,
 )
 from hourlake.operators.normalize import normalize
 from hourlake.operators.wire import encode
-from hourlake.schemas import BAD_TIME_MS, BIGINT, NO_ID, REJECTED_LINES, STRING, schema_of
-from hourlake.sinks.commits import Commit, new_commit_id
+from hourlake.schemas import (
+    BAD_TIME_MS,
+    BIGINT,
+    FILE_PATH,
+    NO_ID,
+    REJECTED_LINES,
+    STRING,
+    schema_of,
+)
+from hourlake.sinks.commits import new_commit_id
 from hourlake.sinks.table import ParquetTable, RowCountError
-from hourlake.sources.logs import number_lines, read_logs_in_batches
+from hourlake.sources.files import list_files
+from hourlake.sources.logs import FILES_PER_BATCH, number_lines, read_logs
 from hourlake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -37,7 +49,9 @@ DELIVERIES = schema_of(
     first_time_ms=BIGINT,
     last_time_ms=BIGINT,
     run_id=STRING,
+    file_path=STRING,
 )
+_REJECTED = StructType([*REJECTED_LINES, FILE_PATH])
 
 
 @dataclass(frozen=True)
@@ -50,8 +64,9 @@ class Delivery:
 
 
 class Producer:
-    """Publishes log records to ``topic`` and keeps two tables in the folder ``journal``.
+    """Publishes log records to ``topic`` and keeps its books in the folder ``journal``.
 
+    ``files`` holds the log files that have been published, known by their path.
     ``rejected`` holds each line that could not be split, with its file, number and reason.
     ``deliveries`` holds, per run and file, how many lines were sent, failed and skipped.
     """
@@ -59,44 +74,71 @@ class Producer:
     def __init__(self, spark: SparkSession, topic: Topic, journal: str):
         self.spark = spark
         self.topic = topic
-        self.rejected = ParquetTable(spark, f"{journal}/rejected", REJECTED_LINES)
+        self.files = FileJournal(spark, f"{journal}/files")
+        self.rejected = ParquetTable(spark, f"{journal}/rejected", _REJECTED)
         self.deliveries = ParquetTable(spark, f"{journal}/deliveries", DELIVERIES)
 
-    def publish_logs(self, location: str) -> Delivery:
-        """Publish the log files that a file, folder or glob names."""
-        runs = [self.publish_lines(lines) for lines in read_logs_in_batches(self.spark, location)]
-        by_file = stack([self.deliveries.read_files([]), *(run.by_file for run in runs)])
-        return Delivery(sum(run.sent for run in runs), sum(run.failed for run in runs), by_file)
+    def publish_logs(self, location: str, files_per_run: int = FILES_PER_BATCH) -> Delivery:
+        """Publish those files of a file, folder or glob that this journal has not had yet.
+
+        After a crash, the run that was cut short is resumed with the same files and name, and the
+        runs before it are not sent again.
+        """
+        run_ids, listing = [], list_files(self.spark, location)
+        for run_id, paths in self.files.batches(listing, "publish", files_per_run):
+            self.send(read_logs(self.spark, paths), run_id)
+            self.files.finish(run_id)
+            run_ids.append(run_id)
+        return self._delivery(run_ids)
 
     def publish_lines(self, lines: DataFrame, run_id: str | None = None) -> Delivery:
-        """Publish one message per record, unless a run of this name has been accounted for."""
-        run_id = run_id or new_commit_id("publish")
-        account = self.deliveries.finish(run_id) or self._send(lines, run_id)
-        by_file = self.deliveries.read_files(account.added)
-        sent, failed = by_file.agg(F.sum("sent_count"), F.sum("failed_count")).fillna(0).first()
+        """``send`` the lines, and give the outcome."""
+        self.send(lines, run_id := run_id or new_commit_id("publish"))
+        return self._delivery([run_id])
+
+    def send(self, lines: DataFrame, run_id: str) -> None:
+        """Publish one message per record, unless a run of this name has been accounted for.
+
+        The account is written last, once the topic has all the messages.
+        """
+        if self.deliveries.finish(run_id):
+            return
+        with (
+            cached(normalize(scan_lines(lines))) as converted,
+            cached(_account(converted, run_id).select(*DELIVERIES.names)) as account,
+        ):
+            sent, failed = _totals(account)
+            _publish_all(records(converted), sent, self.topic, run_id)
+            if failed:
+                self.rejected.append(rejected_lines(number_lines(converted)), run_id)
+            self.deliveries.append(account, run_id)
         log.info("%s: %d records sent, %d lines failed", run_id, sent, failed)
-        return Delivery(sent, failed, by_file)
 
-    def _send(self, lines: DataFrame, run_id: str) -> Commit:
-        """Send the records. Their account is written last, once the topic has them all."""
-        with cached(normalize(scan_lines(lines))) as converted:
-            actions = records(converted)
-            sent = self.topic.publish(encode(actions), run_id)
-            if sent != (expected := actions.count()):
-                raise RowCountError(f"{run_id} has {expected} records, but {sent} were delivered")
-            self.rejected.append(rejected_lines(number_lines(converted)), run_id)
-            return self.deliveries.append(_account(converted, run_id), run_id)
+    def _delivery(self, run_ids: list[str]) -> Delivery:
+        by_file = self.deliveries.read_added(run_ids)
+        return Delivery(*_totals(by_file), by_file)
 
 
 def republish(lake_rows: DataFrame, topic: Topic) -> int:
     """Send landed rows to a topic again, to give a new consumer history. Returns their number."""
-    return topic.publish(encode(to_actions(lake_rows)), new_commit_id("republish"))
+    count = lake_rows.count()
+    _publish_all(to_actions(lake_rows), count, topic, new_commit_id("republish"))
+    return count
+
+
+def _publish_all(actions: DataFrame, count: int, topic: Topic, run_id: str) -> None:
+    if (stored := topic.publish(encode(actions), run_id)) not in (None, count):
+        raise RowCountError(f"{run_id} has {count} records, but {stored} were delivered")
+
+
+def _totals(account: DataFrame) -> tuple[int, int]:
+    return account.agg(F.sum("sent_count"), F.sum("failed_count")).fillna(0).first()
 
 
 def _account(converted: DataFrame, run_id: str) -> DataFrame:
     time, user = F.when(is_record(), F.col("action_time")), F.when(is_record(), F.col("user_id"))
     readable_time = F.nullif(time, F.lit(BAD_TIME_MS))
-    return converted.groupBy("file_name").agg(
+    return with_file_path(converted).groupBy("file_name", "file_path").agg(
         F.count("*").alias("line_count"),
         F.count_if(is_blank()).alias("skipped_count"),
         F.count_if(is_rejected()).alias("failed_count"),

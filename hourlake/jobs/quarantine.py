@@ -7,13 +7,14 @@ from pyspark.sql.types import StructType
 from hourlake.operators.etl import to_lake_rows
 from hourlake.operators.frames import cached
 from hourlake.operators.wire import repair
-from hourlake.schemas import BIGINT, INT, LAKE, MESSAGES, TIMESTAMP, schema_of
+from hourlake.schemas import BIGINT, INT, MESSAGES, TIMESTAMP, schema_of
 from hourlake.sinks.commits import new_commit_id
 from hourlake.sinks.lake import Lake
-from hourlake.sinks.table import ParquetTable
+from hourlake.sinks.table import META, ParquetTable
 
 _MESSAGE_ID = ["partition_id", "msg_offset", "sent_at"]
 _REPAIR = schema_of(partition_id=BIGINT, msg_offset=BIGINT, sent_at=TIMESTAMP, repaired_fields=INT)
+_LATEST_REPAIR = f"{META}/latest_repair.txt"
 
 
 def quarantine_table(lake: Lake) -> ParquetTable:
@@ -23,7 +24,7 @@ def quarantine_table(lake: Lake) -> ParquetTable:
 
 def repairs_table(lake: Lake) -> ParquetTable:
     """The messages that have been rescued, each with the lake row that it became."""
-    return lake.side_table("repairs", StructType([*_REPAIR, *LAKE]))
+    return lake.side_table("repairs", StructType([*_REPAIR, *lake.schema]))
 
 
 def repair_quarantine(lake: Lake) -> DataFrame:
@@ -35,15 +36,21 @@ def repair_quarantine(lake: Lake) -> DataFrame:
     quarantine, repairs = quarantine_table(lake), repairs_table(lake)
     quarantine.recover()
     repairs.recover()
-    files = quarantine.files()
-    with cached(repair(quarantine.read_files(files).distinct())) as attempts:
+    # Every run lands its predecessor's repairs first, so only the latest can be outstanding.
+    if latest := lake.folder.read_text(_LATEST_REPAIR):
+        _land_recorded(repairs, lake, latest)
+    lake.folder.make(META)
+    lake.folder.overwrite(_LATEST_REPAIR, commit_id := new_commit_id("repair"))
+
+    files, added = quarantine.files(), lake.added_fields
+    with cached(repair(quarantine.read_files(files).distinct(), added)) as attempts:
         rescued = (
             attempts.where(F.col("misfits").isNotNull())
             .join(repairs.read(), _MESSAGE_ID, "left_anti")
             .withColumn("repaired_fields", F.size("misfits"))
         )
-        recorded = repairs.append(to_lake_rows(rescued, *_REPAIR.names), new_commit_id("repair"))
-        _land_recorded(repairs, lake)
+        recorded = repairs.append(to_lake_rows(rescued, *_REPAIR.names, added=added), commit_id)
+        _land_recorded(repairs, lake, commit_id)
 
         beyond_repair = attempts.where(F.col("misfits").isNull()).select(*MESSAGES.names)
         if (kept := beyond_repair.count()) < sum(file.rows for file in files):
@@ -51,8 +58,7 @@ def repair_quarantine(lake: Lake) -> DataFrame:
     return repairs.read_files(recorded.added)
 
 
-def _land_recorded(repairs: ParquetTable, lake: Lake) -> None:
-    """Give each commit of repairs its namesake in the lake, unless it has one."""
-    for commit_id in repairs.commit_ids():
-        if not lake.finish(commit_id):
-            lake.append(repairs.read_added([commit_id]).select(*LAKE.names), commit_id)
+def _land_recorded(repairs: ParquetTable, lake: Lake, commit_id: str) -> None:
+    """Give a commit of repairs, if it was made, its namesake in the lake."""
+    if (recorded := repairs.finish(commit_id)) and not lake.finish(commit_id):
+        lake.append(repairs.read_files(recorded.added).select(*lake.schema.names), commit_id)

@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.actions import action_time, has_time
 from hourlake.functions.clock import DAY_MS, partition_keys, period_start
-from hourlake.schemas import ACTION_FIELDS, EVENT_COLUMNS
+from hourlake.schemas import ACTION_FIELDS, EVENT_COLUMNS, PARTITION_KEYS, AddedFields
 
 
-def to_lake_rows(actions: DataFrame, *keep: str) -> DataFrame:
+def to_lake_rows(actions: DataFrame, *keep: str, added: AddedFields = ()) -> DataFrame:
     """One lake row per action, after any columns named in ``keep``.
 
     ``dt`` and ``hr`` depend on nothing but the action's own time, so a late action joins its old
     partition and needs no watermark. The ``date`` field is dropped.
     """
     events = actions.withColumnRenamed("action_time", "action_time_ms")
-    return events.select(*keep, *EVENT_COLUMNS, *partition_keys(action_time()))
+    columns = (*keep, *EVENT_COLUMNS, *(field.name for field in added))
+    return events.select(*columns, *partition_keys(action_time()))
 
 
 def under_true_hour(events: DataFrame) -> DataFrame:
     """Lake rows whose ``dt`` and ``hr`` follow from their time, whatever was stored with them."""
-    return events.select(*EVENT_COLUMNS, *partition_keys(action_time()))
+    return events.drop(*PARTITION_KEYS).select("*", *partition_keys(action_time()))
 
 
 def to_actions(lake_rows: DataFrame) -> DataFrame:

@@ -18,8 +18,6 @@ BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 _NARROW_ROWS_PER_TASK = 100_000
 _MERGE_GROUPS = 256
-_TRIFLING_BYTES = 256 * 1024
-_BYTES_THAT_FILL_A_CORE = 8 * 1024 * 1024
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -36,23 +34,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` is computed from. Unlike an estimate, no join inflates it."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle freshly read rows if they would leave cores idle; larger inputs stay as they are.
-
-    A Parquet row group is read by one task. Parsing costs much more than moving the text, so for a
-    small input it pays to spread it first. Unique ``keys``, if there are any, make that cheaper.
-    """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    worthwhile = _TRIFLING_BYTES < size < cores * _BYTES_THAT_FILL_A_CORE
-    return rows.repartition(cores, *keys) if worthwhile else rows
-
-
 def tasks_for(row_count: int) -> int:
     """How many tasks to give narrow rows that a loop reads again and again."""
     return max(math.ceil(row_count / _NARROW_ROWS_PER_TASK), 1)

@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.coercion import null_if_missing
-from hourlake.functions.tsv import split_fields
-from hourlake.operators.frames import with_costly_column
+from hourlake.functions.tsv import may_be_damaged, split_fields
+from hourlake.operators.frames import broadcast_if_few, stack, with_costly_column
 from hourlake.operators.ranking import top_per_group
 from hourlake.schemas import ACTION_FIELDS
+from hourlake.session import cut_lineage
 
 RECORD = "record"
 BLANK = "blank"
 BROKEN_QUOTING = "broken_quoting"
 TOO_MANY_FIELDS = "too_many_fields"
 
+# The first records of a file are looked for in this many lines for each that is wanted.
+LINES_PER_RECORD = 10
+
 
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line``'s ``outcome`` and its 13 text fields; no line is dropped.
@@ -30,10 +34,24 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 def first_record_lines(lines: DataFrame, per_file: int) -> DataFrame:
     """The first lines of each file that hold a record, as they are, with their ``place`` from 1.
 
-    ``lines`` holds ``file_name``, ``line_no`` and ``line``.
+    ``lines`` holds ``file_name``, ``line_no`` and ``line``. Only the start of a file is parsed,
+    unless it holds too few records and the file goes on.
     """
-    with_records = _with_fields(lines).where(is_record()).select("file_name", "line_no", "line")
-    return top_per_group(with_records, ["file_name"], ["line_no"], per_file)
+    lines, at_start = with_file_path(lines), F.col("line_no") <= per_file * LINES_PER_RECORD
+
+    def with_records(some: DataFrame) -> DataFrame:
+        return _with_fields(some).where(is_record()).select(*lines.columns)
+
+    found = with_records(lines.where(at_start))
+    seen = stack(part.select("file_path", "line_no") for part in (found, lines.where(~at_start)))
+    falls_short = (F.count_if(at_start) < per_file) & ~F.every(at_start)
+    by_file = seen.groupBy("file_path").agg(falls_short.alias("is_short"))
+    unsettled = cut_lineage(by_file.where("is_short").select(F.xxhash64("file_path").alias("id")))
+    if count := unsettled.count():
+        is_unsettled = F.xxhash64("file_path") == F.col("id")
+        rest = lines.where(~at_start).join(broadcast_if_few(unsettled, count), is_unsettled, "semi")
+        found = found.union(with_records(rest))
+    return top_per_group(found, ["file_path"], ["line_no"], per_file)
 
 
 def is_record() -> Column:
@@ -59,7 +77,20 @@ def records(scanned: DataFrame) -> DataFrame:
 def rejected_lines(scanned: DataFrame) -> DataFrame:
     """The scanned lines that cannot be split, with where they stand and what is wrong."""
     reason = F.col("outcome").alias("reason")
-    return scanned.where(is_rejected()).select("file_name", "line_no", reason, "line")
+    rejected = with_file_path(scanned).where(is_rejected())
+    return rejected.select("file_name", "line_no", reason, "line", "file_path")
+
+
+def find_rejected_lines(lines: DataFrame) -> DataFrame:
+    """``rejected_lines`` where the records are not wanted, so that plain lines need no parsing."""
+    suspects = lines.where(may_be_damaged(F.col("line"), len(ACTION_FIELDS)))
+    return rejected_lines(scan_lines(suspects))
+
+
+def with_file_path(lines: DataFrame) -> DataFrame:
+    """The lines with the ``file_path`` that tells their files apart. In a table it is the name."""
+    has_paths = "file_path" in lines.columns
+    return lines if has_paths else lines.withColumn("file_path", F.col("file_name"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

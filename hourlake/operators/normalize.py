@@ -26,7 +26,8 @@ def preview(lines: DataFrame, records_per_file: int = 10) -> DataFrame:
     """
     first = first_record_lines(lines, records_per_file)
     record_no = F.col("place").alias("record_no")
-    return normalize(scan_lines(first)).select("file_name", "line_no", record_no, *ACTION_FIELDS)
+    converted = normalize(scan_lines(first))
+    return converted.select("file_name", "line_no", record_no, *ACTION_FIELDS, "file_path")
 
 
 @cache

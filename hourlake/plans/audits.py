@@ -6,7 +6,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.audits import columns, lateness, partitions, records, topic
-from hourlake.operators.etl import to_lake_rows
 from hourlake.plans.working import (
     empty_lake,
     lookups,
@@ -15,7 +14,6 @@ from hourlake.plans.working import (
     retained_topic,
     topic_messages,
     user_actions,
-    working_lake,
 )
 from hourlake.sinks.lake import Hour
 from hourlake.sources.tables import read_table
@@ -47,7 +45,7 @@ def strict_ingest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     except StreamingQueryException as failure:
         if MalformedMessageError.__name__ not in str(failure):
             raise
-        log.info("strict ingestion halted after %d commits", len(lake.commit_ids()))
+        log.info("strict ingestion halted after %d rows", lake.read().count())
     return topic.strict_stops(topic_messages(spark, data_dir))
 
 
@@ -103,10 +101,9 @@ def lake_missing_hours(
 
 
 def lake_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the typed actions in the lake, then check each hour's files against the ledger."""
-    lake = working_lake(spark, data_dir)
-    lake.append(to_lake_rows(read_table(spark, data_dir, "wire_events")))
-    return partitions.ledger_audit(lake)
+    """Each hour against the ledger and its marker, to expose lost files and rogue writers."""
+    books = (read_table(spark, data_dir, name) for name in ("lake_commits", "lake_markers"))
+    return partitions.compare_with_ledger(user_actions(spark, data_dir), *books)
 
 
 def orphan_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:

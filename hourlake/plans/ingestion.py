@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hourlake.audits.partitions import file_summary, partition_growth, partition_summary
 from hourlake.jobs.publish import Producer, republish
 from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.log_scan import records, rejected_lines, scan_lines
+from hourlake.operators.log_scan import find_rejected_lines, records, scan_lines
 from hourlake.operators.normalize import normalize, preview
 from hourlake.operators.wire import decode, encode, valid_actions
 from hourlake.plans import working
 from hourlake.schemas import ACTION_FIELDS
-from hourlake.session import cut_lineage, save_working_copy, using_settings, work_folder
+from hourlake.session import save_working_copy, with_settings, work_folder
 from hourlake.sinks.catalog import CatalogLake, ingest_statement, lake_rows_query, register_source
 from hourlake.sinks.lake import Lake
 from hourlake.sinks.table import DEFAULT_FILE_BYTES, ParquetTable
@@ -34,7 +34,7 @@ def log_scan_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log lines that cannot be split into fields, each with its place and the reason."""
-    return rejected_lines(scan_lines(read_table(spark, data_dir, "log_lines")))
+    return find_rejected_lines(working.log_lines(spark, data_dir)).drop("file_path")
 
 
 def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten records of each log file, as they would be published."""
-    return preview(read_table(spark, data_dir, "log_lines"))
+    return preview(working.log_lines(spark, data_dir)).drop("file_path")
 
 
 def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,15 @@ def etl_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the logs and account, per file, for every line: sent, failed or skipped."""
     producer = Producer(spark, working.empty_topic(spark), work_folder(spark, "journal"))
-    return producer.publish_lines(working.log_lines(spark, data_dir)).by_file.drop("run_id")
+    delivery = producer.publish_lines(working.log_lines(spark, data_dir))
+    return delivery.by_file.drop("run_id", "file_path")
 
 
 def lake_republish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed actions to a new topic and read its messages back."""
     topic = working.empty_topic(spark)
     republish(working.user_actions(spark, data_dir), topic)
-    return valid_actions(working.read_back(topic)).select(*ACTION_FIELDS)
+    return valid_actions(topic.read()).select(*ACTION_FIELDS)
 
 
 def stream_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +108,8 @@ def sql_insert_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = read_table(spark, data_dir, "wire_events")
     with _table_names(working.working_lake(spark, data_dir)) as (source, sink):
         register_source(actions, source)
-        sink.insert(ingest_statement(source, sink.name), actions)
-        return cut_lineage(partition_growth(working.user_actions(spark, data_dir), sink.read()))
+        sink.insert(ingest_statement(source, sink.name))
+        return _computed(partition_growth(working.user_actions(spark, data_dir), sink.read()))
 
 
 def stream_sql_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,15 @@ def stream_sql_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_query(
             topic, source, lake_rows_query(source), sink, checkpoint, start=EARLIEST, trigger=DRAIN
         ).awaitTermination()
-        return cut_lineage(partition_summary(sink.read()))
+        return _computed(partition_summary(sink.read()))
+
+
+def _computed(result: DataFrame) -> DataFrame:
+    """A result that outlasts the names of the tables that it reads."""
+    in_bulk = with_settings(result, bulk_listing_settings(result.sparkSession))
+    path = work_folder(result.sparkSession, "result")
+    in_bulk.write.parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
 
 
 @contextmanager
@@ -127,8 +136,7 @@ def _table_names(lake: Lake) -> Iterator[tuple[str, CatalogLake]]:
     suffix = uuid.uuid4().hex
     source, sink = f"actions_{suffix}", CatalogLake(lake, f"lake_{suffix}")
     try:
-        with using_settings(lake.spark, bulk_listing_settings(lake.spark)):
-            yield source, sink
+        yield source, sink
     finally:
         lake.spark.catalog.dropTempView(source)
         sink.unregister()

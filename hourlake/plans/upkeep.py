@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.audits.partitions import partition_growth
+from hourlake.audits.partitions import partition_growth, side_by_side
 from hourlake.jobs import derive, maintenance
+from hourlake.jobs.erasure import erase_users
 from hourlake.jobs.merge import backfill
 from hourlake.jobs.quarantine import quarantine_table, repair_quarantine
 from hourlake.operators.enrich import LOOKED_UP
 from hourlake.operators.etl import to_lake_rows
 from hourlake.operators.wire import malformed_messages
 from hourlake.plans import working
+from hourlake.reports.users import bursts
 from hourlake.schemas import LAKE, PARTITION_KEYS
 from hourlake.session import work_folder
 from hourlake.sinks.lake import Hour
@@ -36,9 +38,9 @@ def backfill_log_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole topic into the lake and return the rows that this inserted."""
     topic, lake = working.retained_topic(spark, data_dir), working.working_lake(spark, data_dir)
-    earlier = set(lake.commit_ids())
-    replay_topic(topic, lake, working.new_checkpoint(spark)).awaitTermination()
-    return lake.read_added(set(lake.commit_ids()) - earlier)
+    replay = replay_topic(topic, lake, working.new_checkpoint(spark))
+    replay.awaitTermination()
+    return lake.read().where(F.col("_metadata.file_name").startswith(str(replay.id)))
 
 
 def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,14 @@ def lake_expire_partitions(
     )
 
 
+def lake_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that act faster than people do, and show what each hour lost."""
+    lake = working.working_lake(spark, data_dir)
+    erased = erase_users(lake, bursts(lake.read()))
+    left = lake.read().groupBy(*PARTITION_KEYS).agg(F.count("*").alias("rows_after"))
+    return side_by_side(erased, left).fillna(0)
+
+
 def refresh_changed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the typed actions in a summarised lake and return the hours that had to be recounted."""
     lake = working.working_lake(spark, data_dir)
@@ -87,8 +97,8 @@ def lake_local_time_partitions(
     spark: SparkSession, data_dir: str, zone: str = "America/New_York"
 ) -> DataFrame:
     """Copy the actions into partitions of local time and describe each of those."""
-    actions = working.user_actions(spark, data_dir)
-    copy = derive.write_in_zone(actions, zone, work_folder(spark, "local-time")).read()
+    actions = working.actions_path(data_dir)
+    copy = derive.write_in_zone(spark, actions, zone, work_folder(spark, "local-time")).read()
     return copy.groupBy(*PARTITION_KEYS).agg(
         F.count("*").alias("row_count"),
         F.min("action_time_ms").alias("first_time_ms"),
@@ -98,13 +108,13 @@ def lake_local_time_partitions(
 
 def enrich_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the actions with their city, area, product name and seller type, and read them back."""
-    actions, lookups = working.user_actions(spark, data_dir), working.lookups(spark, data_dir)
-    wide = derive.write_enriched(actions, *lookups, work_folder(spark, "enriched"))
+    actions, lookups = working.actions_path(data_dir), working.lookups(spark, data_dir)
+    wide = derive.write_enriched(spark, actions, *lookups, work_folder(spark, "enriched"))
     return wide.read().select(*LAKE.names, *LOOKED_UP)
 
 
 def order_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one line per ordered or paid product, and read them back."""
-    actions = working.user_actions(spark, data_dir)
+    actions, target = working.actions_path(data_dir), work_folder(spark, "product-lines")
     products = read_table(spark, data_dir, "product_info")
-    return derive.write_product_lines(actions, products, work_folder(spark, "product-lines")).read()
+    return derive.write_product_lines(spark, actions, products, target).read()

@@ -1,8 +1,8 @@
-"""What the plans share: inputs ready for parsing, and places to work in."""
+"""What the plans share: their inputs, and places to work in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourlake.operators.frames import spread
+from hourlake.jobs.derive import write_copy
 from hourlake.session import work_folder
 from hourlake.sinks.lake import Lake
 from hourlake.sources.tables import read_table, table_path
@@ -10,18 +10,18 @@ from hourlake.sources.topics import FolderTopic
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log lines, spread over the cores that will parse them."""
-    return spread(read_table(spark, data_dir, "log_lines"), "file_name", "line_no")
+    """The log lines."""
+    return read_table(spark, data_dir, "log_lines")
 
 
 def raw_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of text, spread over the cores that will convert them."""
-    return spread(read_table(spark, data_dir, "raw_actions"))
+    """The records of text."""
+    return read_table(spark, data_dir, "raw_actions")
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's messages, spread over the cores that will parse them."""
-    return spread(read_table(spark, data_dir, "topic_messages"), "partition_id", "msg_offset")
+    """The topic's messages."""
+    return read_table(spark, data_dir, "topic_messages")
 
 
 def user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,11 @@ def user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_actions")
 
 
+def actions_path(data_dir: str) -> str:
+    """Where the landed actions lie."""
+    return table_path(data_dir, "user_actions")
+
+
 def lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The cities and the products."""
     return read_table(spark, data_dir, "city_info"), read_table(spark, data_dir, "product_info")
@@ -44,11 +49,6 @@ def empty_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(spark, work_folder(spark, "topic"))
 
 
-def read_back(topic: FolderTopic) -> DataFrame:
-    """What has been published to a topic, spread over the cores that will parse it."""
-    return spread(topic.read(), "partition_id", "msg_offset")
-
-
 def new_checkpoint(spark: SparkSession) -> str:
     """A place in the shared folder for a new stream's progress."""
     return work_folder(spark, "checkpoint")
@@ -61,6 +61,4 @@ def empty_lake(spark: SparkSession) -> Lake:
 
 def working_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds the landed actions under their stored date and hour."""
-    lake = empty_lake(spark)
-    lake.append(user_actions(spark, data_dir), "import")
-    return lake
+    return write_copy(spark, actions_path(data_dir), work_folder(spark, "lake"))

@@ -2,6 +2,7 @@
 
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Jobs that run side by side share one session, and so its settings.
+_SETTINGS_LOCK = threading.Lock()
+# Executors compile generated code anew for each session, so the latest few are used again.
+_SESSIONS_KEPT = 16
+_sessions_by_settings: dict[tuple, SparkSession] = {}
+
 
 def build_session(name: str) -> SparkSession:
     """A session with the recommended settings, except where the cluster sets others."""
@@ -34,7 +41,10 @@ def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards."""
+    """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards.
+
+    Whatever else runs in the session sees them too. See ``while_opening`` and ``with_settings``.
+    """
     earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
@@ -48,6 +58,35 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def while_opening(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that are unset for the moment it takes to open a reader or a stream."""
+    with _SETTINGS_LOCK, using_settings(spark, where_unset(spark, settings)):
+        yield
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, with its views, in which ``settings`` hold."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows``, to be computed under settings that no other job sees."""
+    spark = rows.sparkSession
+    inherited = spark._jsparkSession.conf().getAll().toString()
+    key = (inherited, *settings.items())
+    with _SETTINGS_LOCK:
+        session = _sessions_by_settings.pop(key, None) or session_with(spark, settings)
+        _sessions_by_settings[key] = session
+        if len(_sessions_by_settings) > _SESSIONS_KEPT:
+            del _sessions_by_settings[next(iter(_sessions_by_settings))]
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,22 +1,25 @@
 """Source and lake as named tables, for ingestion written in SQL."""
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourlake.folder import Folder
 from hourlake.functions.clock import FIRST_DATED_MS, LAST_DATED_MS
-from hourlake.schemas import WIRE, require_schema
-from hourlake.session import using_settings
-from hourlake.sinks.commits import Commit
+from hourlake.schemas import WIRE, AddedFields, require_schema
+from hourlake.session import session_with
+from hourlake.sinks.commits import Commit, new_commit_id
 from hourlake.sinks.lake import NULL_PARTITION, Lake
 from hourlake.sinks.sizing import PARTITION_BUCKETS, write_settings
-from hourlake.sources.files import literal_path
 
 # The SQL form of ``to_lake_rows``. Plain arithmetic keeps the session's time zone out of it.
 _LAKE_ROWS = """
     SELECT {hint} user_id, session_id, page_id, action_time AS action_time_ms, search_keyword,
            click_category_id, click_product_id, order_category_ids, order_product_ids,
-           pay_category_ids, pay_product_ids, city_id,
+           pay_category_ids, pay_product_ids, city_id, {added}
            STRING(date_from_unix_date(INT(floor(seconds / 86400)))) AS dt,
            lpad(STRING(pmod(seconds, 86400) div 3600), 2, '0') AS hr
     FROM (
@@ -26,15 +29,17 @@ _LAKE_ROWS = """
 """
 
 
-def register_source(actions: DataFrame, name: str) -> None:
-    """Name typed actions, batch or stream, as a view of the 13 fields and a ``proc_time``."""
-    require_schema(actions, WIRE)
+def register_source(actions: DataFrame, name: str, added: AddedFields = ()) -> None:
+    """Name typed actions, batch or stream, as a view of their fields and a ``proc_time``."""
+    require_schema(actions, StructType([*WIRE, *added]))
     actions.withColumn("proc_time", F.current_timestamp()).createOrReplaceTempView(name)
 
 
-def lake_rows_query(source: str, hint: str = "") -> str:
+def lake_rows_query(source: str, hint: str = "", added: AddedFields = ()) -> str:
     """The ``SELECT`` that makes lake rows of a registered source. It runs on streams as well."""
-    return _LAKE_ROWS.format(source=source, hint=hint, first=FIRST_DATED_MS, last=LAST_DATED_MS)
+    names = "".join(f"`{field.name}`, " for field in added)
+    dated = {"first": FIRST_DATED_MS, "last": LAST_DATED_MS}
+    return _LAKE_ROWS.format(source=source, hint=hint, added=names, **dated)
 
 
 def ingest_statement(source: str, sink: str) -> str:
@@ -49,12 +54,11 @@ class CatalogLake:
     def __init__(self, lake: Lake, name: str):
         self.lake, self.name, self.spark = lake, name, lake.spark
         lake.folder.make()
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({lake.schema.toDDL()}) USING parquet
-                PARTITIONED BY (dt, hr) LOCATION {_literal(lake.folder.root)}"""
-        )
+        self._create(name, lake.folder.root)
         if (found := self._registered_location()) != lake.folder.root:
             raise ValueError(f"the name {name} is taken by the table at {found}")
+        if new := [field for field in lake.added_fields if field.name not in self.read().columns]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(new).toDDL()})")
         require_schema(self.read(), lake.schema)
         self.refresh()
 
@@ -64,29 +68,38 @@ class CatalogLake:
 
     def refresh(self) -> None:
         """Bring the catalog in line with partitions that other jobs have added or dropped."""
-        with using_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        without_statistics = session_with(self.spark, {"spark.sql.hive.gatherFastStats": "false"})
+        without_statistics.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)
 
-    def insert(self, statement: str, source: DataFrame | None = None) -> Commit:
-        """Run an ``INSERT INTO`` this table, then mark and record the partitions that it wrote.
+    def insert(self, statement: str, commit_id: str | None = None) -> Commit:
+        """Run an ``INSERT INTO`` this table as a commit of the lake, unless it has been made.
 
-        Columns bind by position. The statement is refused if their number is wrong or a value
-        could be lost in conversion. Like any SQL insert, it appends again when it is run again.
-        ``source``, the rows that the statement reads, only serves to size its tasks.
+        The statement writes to a staging table of the same shape, whose files are then committed
+        like any others. Columns bind by position. The statement is refused if their number is
+        wrong or a value could be lost in conversion.
         """
-        before = self._inserted_paths()
-        settings = write_settings(source, self.lake.partition_keys, self.lake.max_file_bytes)
-        with using_settings(self.spark, settings | {"spark.sql.storeAssignmentPolicy": "STRICT"}):
-            self.spark.sql(statement)
-        return self.lake.adopt(sorted(self._inserted_paths() - before), "insert")
+        into_this = rf"(?i)(\bINSERT\s+INTO\s+(?:TABLE\s+)?){re.escape(self.name)}(?![\w.])"
+        staging = f"staging_{uuid.uuid4().hex}"
+        redirected, targets = re.subn(into_this, rf"\g<1>{staging}", statement)
+        if targets != 1:
+            raise ValueError(f"the statement must be one INSERT INTO {self.name}")
+        settings = write_settings(self.lake.partition_keys, self.lake.max_file_bytes)
+        session = session_with(self.spark, settings | {"spark.sql.storeAssignmentPolicy": "STRICT"})
+
+        def write(location: str) -> None:
+            Folder(self.spark, location).make()
+            self._create(staging, location)
+            try:
+                session.sql(redirected)
+            finally:
+                self.spark.sql(f"DROP TABLE {staging}")
+
+        return self._show(self.lake.append_by(write, commit_id or new_commit_id("insert")))
 
     def append(self, rows: DataFrame, commit_id: str | None = None) -> Commit:
         """``Lake.append``, after which the written partitions are visible under the name."""
-        commit = self.lake.append(rows, commit_id)
-        if hours := {file.partition for file in commit.added}:
-            specs = (f"PARTITION (dt = {_literal(dt)}, hr = {_literal(hr)})" for dt, hr in hours)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
-        return commit
+        return self._show(self.lake.append(rows, commit_id))
 
     def unregister(self) -> None:
         """Give up the name. The table is external, so its files stay."""
@@ -97,11 +110,20 @@ class CatalogLake:
         location = described.where(F.col("col_name") == "Location").first().data_type
         return Folder(self.spark, location).root
 
-    def _inserted_paths(self) -> set[str]:
-        """The files with the names that Spark's own writer gives."""
-        reader = self.spark.read.schema(self.lake.schema).option("pathGlobFilter", "part-*")
-        inserted = reader.parquet(literal_path(self.lake.folder.root))
-        return {self.lake.path_of(uri) for uri in inserted.inputFiles()}
+    def _create(self, name: str, location: str) -> None:
+        options = {**self.lake.folder.writer_options, "path": location}
+        listed = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options.items())
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({self.lake.schema.toDDL()}) USING parquet
+                PARTITIONED BY (dt, hr) OPTIONS ({listed})"""
+        )
+
+    def _show(self, commit: Commit) -> Commit:
+        """Tell the catalog of the partitions that a commit wrote."""
+        if hours := {file.partition for file in commit.added}:
+            specs = (f"PARTITION (dt = {_literal(dt)}, hr = {_literal(hr)})" for dt, hr in hours)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
+        return commit
 
 
 def _literal(text: str | None) -> str:

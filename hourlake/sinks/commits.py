@@ -2,12 +2,10 @@
 
 import json
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import groupby
-from operator import attrgetter
 
 # What a commit does with a file.
 ADDED = "added"
@@ -16,6 +14,12 @@ RETIRED = "retired"
 # Bounds what a rewrite shuffles and records at once, and what it has to redo after a failure.
 FILES_PER_COMMIT = 20_000
 
+# The least and the greatest value of a column in a file. Null counts as the least there can be.
+Span = tuple[int, int]
+NULL_IN_SPANS = -(2**63)
+
+_SPAN_IN_NAME = re.compile(r"\.(-?\d+)_to_(-?\d+)\.parquet\Z")
+
 
 @dataclass(frozen=True)
 class DataFile:
@@ -72,15 +76,14 @@ class Commit:
         return cls(**heading, added=tuple(files[ADDED]), retired=tuple(files[RETIRED]))
 
 
-def in_batches(files: Iterable[DataFile]) -> list[list[DataFile]]:
-    """The files in batches of whole partitions, each about as large as one commit should be."""
-    batches: list[list[DataFile]] = []
-    by_folder = attrgetter("folder")
-    for _, partition in groupby(sorted(files, key=by_folder), key=by_folder):
-        if not batches or len(batches[-1]) >= FILES_PER_COMMIT:
-            batches.append([])
-        batches[-1] += partition
-    return batches
+def data_file_name(stem: str, span: Span | None) -> str:
+    """A name that tells the file's span, so that a listing is enough to choose among files."""
+    return f"{stem}.{span[0]}_to_{span[1]}.parquet" if span else f"{stem}.parquet"
+
+
+def span_of(path: str) -> Span | None:
+    """The span in a file's name, if it has one."""
+    return (int(found[1]), int(found[2])) if (found := _SPAN_IN_NAME.search(path)) else None
 
 
 def new_commit_id(purpose: str) -> str:

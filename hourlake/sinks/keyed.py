@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from hourlake.operators.ranking import top_per_group
-from hourlake.schemas import BIGINT
+from hourlake.schemas import BIGINT, schema_of
 from hourlake.sinks.table import META, ParquetTable
 
 _VERSION_PREFIX = "version-"
@@ -16,8 +16,9 @@ _VERSION_PREFIX = "version-"
 class KeyedTable:
     """An upsert appends only the changed rows, with a version; a read takes the highest per key.
 
-    So a batch costs what it changes, not what the table holds. Every ``fold_every`` versions the
-    outdated rows are folded away, which also bounds the number of rows that share a key.
+    So a batch costs what it changes, not what the table holds. Keys are stored by ``part``, a
+    number that follows from them, such as their day. A part that has had ``fold_every`` upserts has
+    its outdated rows folded away, and a part that no longer changes is never read again.
     """
 
     def __init__(
@@ -26,13 +27,15 @@ class KeyedTable:
         root: str,
         schema: StructType,
         keys: Sequence[str],
+        part: Column | None = None,
         fold_every: int = 240,
     ):
         self.columns = schema.names
         self.keys = tuple(keys)
         self.fold_every = fold_every
-        with_version = StructType([*schema, StructField("version", BIGINT)])
-        self.versions = ParquetTable(spark, root, with_version)
+        self.part = F.lit(0) if part is None else part
+        stored = StructType([*schema, *schema_of(version=BIGINT, part=BIGINT)])
+        self.versions = ParquetTable(spark, root, stored, ["part"])
 
     @property
     def checkpoint(self) -> str:
@@ -45,12 +48,11 @@ class KeyedTable:
     def read(self, newer_than: int = -1) -> DataFrame:
         """The current row of every key, or of those that have changed since the given version."""
         changed = self.versions.read().where(F.col("version") > newer_than)
-        return self._current(changed).drop("version")
+        return self._current(changed).drop("version", "part")
 
     def last_version(self) -> int:
-        """The highest version that has been stored; -1 for an empty table."""
-        upserts = (name for name in self.versions.commit_ids() if name.startswith(_VERSION_PREFIX))
-        return max((int(name.removeprefix(_VERSION_PREFIX)) for name in upserts), default=-1)
+        """The highest version that has changed any row; -1 for an empty table."""
+        return self.versions.read().agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0]
 
     def has_version(self, version: int) -> bool:
         """Whether this version has been stored."""
@@ -58,15 +60,22 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key once. A repeated version is ignored."""
-        versioned = rows.select(*self.columns, F.lit(version).cast(BIGINT).alias("version"))
-        self.versions.append(versioned, _commit_id(version))
-        if version > 0 and version % self.fold_every == 0:
-            self.fold()
-
-    def fold(self) -> None:
-        """Rewrite the table without its outdated rows."""
+        stamps = {"version": F.lit(version).cast(BIGINT), "part": self.part.cast(BIGINT)}
+        stamped = rows.select(*self.columns).withColumns(stamps)
+        touched = {file.folder for file in self.versions.append(stamped, _commit_id(version)).added}
+        # One part at a time, so that parts which fall due together do not hold up a single batch.
+        upserts, folder = max(((self._upserts_in(path), path) for path in touched), default=(0, ""))
+        if upserts >= self.fold_every:
+            self._fold(folder)
+
+    def _upserts_in(self, folder: str) -> int:
+        names = self.versions.folder.names(folder)
+        return len({name.split("-")[1] for name in names if name.startswith(_VERSION_PREFIX)})
+
+    def _fold(self, folder: str) -> None:
+        """Rewrite a part without its outdated rows."""
         self.versions.recover()
-        files = self.versions.files()
+        files = self.versions.files([folder])
         stored = self.versions.read_files(files)
         key_count = stored.select(*self.keys).distinct().count()
         self.versions.replace(files, self._current(stored), key_count, "fold")

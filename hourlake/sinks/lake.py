@@ -1,23 +1,36 @@
 """The lake: Parquet files in ``dt=yyyy-MM-dd/hr=HH`` folders, each with a ``_SUCCESS`` marker."""
 
-from collections.abc import Callable, Collection
-from datetime import datetime
+import json
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from datetime import datetime, timedelta
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hourlake.folder import concurrently
-from hourlake.functions.clock import epoch_ms
-from hourlake.schemas import LAKE, PARTITION_KEYS
-from hourlake.sinks.commits import ADDED, DataFile
+from hourlake.functions.actions import action_time
+from hourlake.functions.clock import FIRST_DATED_MS, LAST_DATED_MS, epoch_ms, partition_keys
+from hourlake.schemas import (
+    LAKE,
+    PARTITION_KEYS,
+    AddedFields,
+    SchemaMismatchError,
+    widened_lake,
+)
+from hourlake.sinks.commits import ADDED, FILES_PER_COMMIT, Commit, DataFile, Span, span_of
 from hourlake.sinks.table import DEFAULT_FILE_BYTES, LEDGER, MARKER, META, ParquetTable
 from hourlake.sources.files import literal_path, watch_files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_FIELDS = f"{META}/fields"
+# An empty file here for each folder that has held rows whose time lies in another hour.
+_MISFILED = f"{META}/misfiled"
+_ALL_NOTED = f"{_MISFILED}/_complete"
+
 _COMMIT_RECORD = """commit_id STRING, committed_at TIMESTAMP_LTZ, change STRING,
                     file STRUCT<partition: ARRAY<STRING>, rows: BIGINT>"""
 
@@ -34,6 +47,20 @@ class Hour(NamedTuple):
         moment = datetime.strptime(hour, "%Y-%m-%dT%H")
         return cls(moment.date().isoformat(), f"{moment.hour:02}")
 
+    @classmethod
+    def of(cls, millis: int) -> "Hour":
+        """The hour under which a row of this time belongs."""
+        if not FIRST_DATED_MS <= millis <= LAST_DATED_MS:
+            return cls(None, None)
+        moment = datetime(1970, 1, 1) + timedelta(seconds=int(millis / 1000))
+        return cls(moment.date().isoformat(), f"{moment.hour:02}")
+
+    def covers(self, span: Span) -> bool:
+        """Whether all times of the span belong under this hour."""
+        first, last = span
+        spans_all_dates = first < FIRST_DATED_MS and last > LAST_DATED_MS
+        return Hour.of(first) == self == Hour.of(last) and not spans_all_dates
+
     @property
     def start_ms(self) -> int:
         """When the hour begins in UTC, in epoch milliseconds."""
@@ -45,20 +72,46 @@ HourRange = tuple[Hour, Hour]
 
 
 class Lake(ParquetTable):
-    """A table partitioned by date and hour. ``schema`` must end with ``dt`` and ``hr``."""
+    """A table partitioned by date and hour.
+
+    It has the columns of a landed action and the fields that have been added to it, or else those
+    of ``schema``, which must have ``action_time_ms`` and end with ``dt`` and ``hr``.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        schema: StructType = LAKE,
+        schema: StructType | None = None,
         max_file_bytes: int = DEFAULT_FILE_BYTES,
     ):
-        super().__init__(spark, root, schema, PARTITION_KEYS, max_file_bytes)
+        super().__init__(spark, root, LAKE, PARTITION_KEYS, max_file_bytes, "action_time_ms")
+        self.added_fields = self._stored_fields()
+        self.schema = schema or widened_lake(self.added_fields)
+
+    def add_fields(self, fields: Iterable[StructField]) -> None:
+        """Widen the table by those fields that it lacks. Rows that have landed read null in them.
+
+        No file is rewritten. An ingestion decodes the fields from its next start on.
+        """
+        known = self._stored_fields()
+        wanted = (StructField(field.name, field.dataType) for field in fields)
+        new = tuple(field for field in wanted if field not in known)
+        self.schema, self.added_fields = widened_lake(known + new), known + new
+        for number, field in enumerate(new, start=len(known)):
+            self.folder.write_once(f"{_FIELDS}/{number:04}.json", field.json())
+
+    def append(self, rows: DataFrame, commit_id: str | None = None, balance: bool = True) -> Commit:
+        """Rows from a source that knows nothing of the added fields get null in them."""
+        if self.added_fields and rows.columns == LAKE.names:
+            nulls = {field.name: F.lit(None).cast(field.dataType) for field in self.added_fields}
+            rows = rows.withColumns(nulls).select(*self.schema.names)
+        return super().append(rows, commit_id, balance)
 
     def side_table(self, name: str, schema: StructType) -> ParquetTable:
         """A table kept with the lake but hidden from its readers, such as the quarantine."""
-        return ParquetTable(self.spark, self.folder.uri(f"{META}/{name}"), schema)
+        root, retired = self.folder.uri(f"{META}/{name}"), f"../../{self.retired}/{name}"
+        return ParquetTable(self.spark, root, schema, retired=retired)
 
     def partitions(self, on_day: Callable[[str | None], bool] = lambda dt: True) -> dict[Hour, str]:
         """The folder of each stored hour. Only the days that ``on_day`` accepts are listed."""
@@ -88,12 +141,44 @@ class Lake(ParquetTable):
         stored = self.partitions(lambda dt: dt in days)
         return self.read_paths(stored[hour] for hour in stored.keys() & hours)
 
-    def settled_files(self, between: HourRange | None = None) -> list[DataFile]:
-        """The data files of some or all hours, once interrupted commits have been completed."""
+    def read_times(self, spans: Mapping[Hour, Span], misfiled_too: bool = True) -> DataFrame:
+        """The rows of the files that may hold a time within any hour's span.
+
+        Only those hours are listed, and with ``misfiled_too`` the few that hold rows of others.
+        Files are chosen by the span in their names, so the rest are never opened.
+        """
+        days = {hour.dt for hour in spans}
+        stored = self.partitions(lambda dt: dt in days)
+        folders = {stored[hour] for hour in stored.keys() & spans}
+        folders.update(self._misfiled_folders() if misfiled_too else ())
+
+        def may_hold(name: str) -> bool:
+            span = span_of(name)
+            return not span or any(a <= span[1] and span[0] <= b for a, b in spans.values())
+
+        def chosen(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in self.folder.names(folder) if may_hold(name)]
+
+        return self.read_paths(path for paths in concurrently(chosen, folders) for path in paths)
+
+    def file_batches(
+        self,
+        between: HourRange | None = None,
+        on_day: Callable[[str | None], bool] = lambda dt: True,
+    ) -> Iterator[list[DataFile]]:
+        """The data files of some hours or days, in runs of whole hours that each suit one commit.
+
+        A run is listed only when it is asked for. Interrupted commits are completed first.
+        """
         self.recover()
-        if between is None:
-            return self.files()
-        return self.files(list(self.partitions_between(*between).values()))
+        hours = self.partitions_between(*between) if between else self.partitions(on_day)
+        folders, file_count = [], 0
+        for left, folder in enumerate(hours.values(), start=1 - len(hours)):
+            folders.append(folder)
+            file_count += len(self.folder.names(folder))
+            if file_count >= FILES_PER_COMMIT or not left:
+                yield self.files(folders)
+                folders, file_count = [], 0
 
     def marked_hours(self) -> list[Hour]:
         """The hours whose folder holds a success marker."""
@@ -109,6 +194,37 @@ class Lake(ParquetTable):
         """The commit records as a stream, for jobs downstream. See ``ledger_entries``."""
         return watch_files(self.spark).schema(_COMMIT_RECORD).json(self._ledger_path())
 
+    def _stored_fields(self) -> AddedFields:
+        paths = (f"{_FIELDS}/{name}" for name in self.folder.names(_FIELDS))
+        return tuple(map(StructField.fromJson, map(json.loads, map(self.folder.read_text, paths))))
+
+    def _require_replaceable(self, files: Sequence[DataFile]) -> None:
+        if files and self._stored_fields() != self.added_fields:
+            raise SchemaMismatchError("the lake has gained fields that this rewrite would lose")
+        super()._require_replaceable(files)
+
+    def _apply(self, commit: Commit) -> Commit:
+        spans = ((file, span_of(file.path)) for file in commit.added)
+        self._note_misfiled(
+            file.folder for file, span in spans if not (span and Hour(*file.partition).covers(span))
+        )
+        return super()._apply(commit)
+
+    def _note_misfiled(self, folders: Iterable[str]) -> None:
+        if names := {quote(folder, safe="") for folder in folders}:
+            self.folder.make(_MISFILED)
+            concurrently(lambda name: self.folder.touch(f"{_MISFILED}/{name}"), names)
+
+    def _misfiled_folders(self) -> list[str]:
+        """Commits note these. What other writers left before is found by one scan of the times."""
+        if self.folder.exists() and not self.folder.exists(_ALL_NOTED):
+            stored, true = F.struct(*PARTITION_KEYS), F.struct(*partition_keys(action_time()))
+            hours = self.read().where(stored != true).select(*PARTITION_KEYS).distinct().collect()
+            folders = self.partitions()
+            self._note_misfiled(folders[Hour(*hour)] for hour in hours)
+            self.folder.write_once(_ALL_NOTED, "")
+        return [unquote(name) for name in self.folder.names(_MISFILED)]
+
     def _ledger_path(self) -> str:
         if not self.folder.exists(LEDGER):
             self.folder.make(LEDGER)

@@ -3,23 +3,16 @@
 Spark can close a file by rows but not by bytes. So rows are shuffled by partition, and adaptive
 execution gives each task about the size limit in shuffled bytes, which Parquet undercuts. A busy
 hour is thereby split over many tasks, while quiet hours share one and still get one file each.
+The files depend on the size limit alone, not on the size of the input or of the cluster.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourlake.operators.frames import input_bytes
-
 # Partitions are hashed into this many buckets, so that splitting a busy one seldom splits others.
 PARTITION_BUCKETS = 1000
 
-# How finely a small write may be cut for speed, at the price of smaller files.
-_MAX_SMALL_TASKS = 32
-_MIN_TASK_BYTES = 4 * 1024 * 1024
-# Roughly how much more room rows take in a shuffle than in Parquet.
-_SHUFFLE_GROWTH = 2
-
 
 def balanced(rows: DataFrame, partition_keys: Sequence[str]) -> DataFrame:
     """The rows shuffled so that each partition's stay together as far as the task size allows."""
@@ -28,24 +21,14 @@ def balanced(rows: DataFrame, partition_keys: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", PARTITION_BUCKETS, *partition_keys)
 
 
-def write_settings(
-    rows: DataFrame | None, partition_keys: Sequence[str], max_file_bytes: int
-) -> dict[str, str]:
+def write_settings(partition_keys: Sequence[str], max_file_bytes: int) -> dict[str, str]:
     """The SQL settings under which ``balanced`` rows make tasks of the right size."""
-    task_bytes = max_file_bytes if rows is None else min(max_file_bytes, _even_share(rows))
-    settings = {
+    return {
         "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(max_file_bytes),
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Small partitions cost a file each anyway, so they may as well be written side by side.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": str(bool(partition_keys)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
-    if partition_keys:
-        # Many small partitions cost a file each, so they must not all end up in one task.
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1"
-    return settings
-
-
-def _even_share(rows: DataFrame) -> int:
-    """The task size at which a write that is too small for full files still runs in parallel."""
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SMALL_TASKS)
-    return max(input_bytes(rows) * _SHUFFLE_GROWTH // tasks, _MIN_TASK_BYTES)

@@ -10,27 +10,36 @@ one writer and no markers. So a write here is a *commit* with a name, made in th
 A failure before step 2 leaves the table as it was. After it, the next attempt repeats step 3 and
 does not compute the rows again. Any Parquet reader can read the table without knowing all this.
 
-Files that a commit replaces are not deleted. They are kept under ``_hourlake/retired/<commit>``,
-so that a rewrite can be inspected, and how long they stay is left to the store's retention rules.
+Files that a commit replaces are not deleted. They move out of the table, to the folder
+``_retired/<table>/<commit>`` beside it, where a rewrite can be inspected and one retention rule of
+the store can clear them for all tables.
 """
 
 import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourlake.folder import Folder, concurrently
 from hourlake.operators.frames import small_frame
 from hourlake.schemas import require_schema
-from hourlake.session import using_settings
-from hourlake.sinks.commits import Commit, DataFile, new_commit_id
+from hourlake.session import with_settings
+from hourlake.sinks.commits import (
+    NULL_IN_SPANS,
+    Commit,
+    DataFile,
+    Span,
+    data_file_name,
+    new_commit_id,
+)
 from hourlake.sinks.sizing import balanced, write_settings
 from hourlake.sources.files import listing_in_bulk, literal_path
 
@@ -45,7 +54,7 @@ META = "_hourlake"
 STAGING = f"{META}/staging"
 PENDING = f"{META}/pending"
 LEDGER = f"{META}/ledger"
-RETIRED = f"{META}/retired"
+RETIRED = "_retired"
 
 _COMMIT_ID = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
@@ -59,7 +68,11 @@ class ConcurrentRewriteError(RuntimeError):
 
 
 class ParquetTable:
-    """A table at ``root``. Any number of jobs may append at once; only one may replace files."""
+    """A table at ``root``. Any number of jobs may append at once; only one may replace files.
+
+    The name of each file tells its span of ``span_column``, if that integer column is given.
+    ``retired`` is where replaced files go, as a path from ``root``.
+    """
 
     def __init__(
         self,
@@ -68,6 +81,8 @@ class ParquetTable:
         schema: StructType,
         partition_keys: Sequence[str] = (),
         max_file_bytes: int = DEFAULT_FILE_BYTES,
+        span_column: str | None = None,
+        retired: str | None = None,
     ):
         if max_file_bytes <= 0:
             raise ValueError("max_file_bytes must be positive")
@@ -76,6 +91,8 @@ class ParquetTable:
         self.schema = schema
         self.partition_keys = tuple(partition_keys)
         self.max_file_bytes = max_file_bytes
+        self.span_column = span_column
+        self.retired = retired or f"../{RETIRED}/{posixpath.basename(self.folder.root)}"
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
@@ -83,11 +100,14 @@ class ParquetTable:
 
     def read_paths(self, paths: Iterable[str], base: str = "") -> DataFrame:
         """The rows of the given files or partition folders. Nothing else is even listed."""
-        uris = [literal_path(self.folder.uri(path)) for path in paths]
-        if not uris:
+        return self.read_addresses(map(self.folder.uri, paths), base)
+
+    def read_addresses(self, addresses: Iterable[str], base: str = "") -> DataFrame:
+        """``read_paths`` for paths that are written out in full."""
+        if not (uris := list(map(literal_path, addresses))):
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema)
-        if self.partition_keys:
+        if self.partition_keys and not self.folder.is_file(base):
             reader = reader.option("basePath", self.folder.uri(base))
         with listing_in_bulk(self.spark):
             return reader.parquet(*uris)
@@ -100,24 +120,16 @@ class ParquetTable:
         """The rows that the named commits added, as long as their files have not been replaced."""
         return self.read_files(file for name in commit_ids for file in self.finish(name).added)
 
-    def files(self, paths: Sequence[str] = ("",), base: str = "") -> list[DataFile]:
+    def files(self, paths: Sequence[str] = ("",)) -> list[DataFile]:
         """The data files at or below ``paths``. Executors count their rows from the footers."""
-        if not paths or not self.folder.exists():
-            return []
-        keys = (*self.partition_keys, "_metadata.file_path", "_metadata.file_size")
-        one_row_per_file = self.read_paths(paths, base).groupBy(*keys).count().collect()
-        files = (
-            DataFile(posixpath.join(base, self.path_of(uri)), tuple(partition), rows, size)
-            for *partition, uri, size, rows in one_row_per_file
-        )
-        return sorted(files, key=lambda file: file.path)
+        return list(self._described(paths)) if paths and self.folder.exists() else []
 
     def path_of(self, uri: str) -> str:
         """The partition folders and name of a data file whose address Spark has reported."""
         return "/".join(unquote(uri).split("/")[-len(self.partition_keys) - 1 :])
 
     def commit_ids(self) -> list[str]:
-        """The names of the finished commits."""
+        """The names of all finished commits. This lists the whole ledger, so no job uses it."""
         return [name.removesuffix(".json") for name in self.folder.names(LEDGER)]
 
     def balanced(self, rows: DataFrame) -> DataFrame:
@@ -129,10 +141,12 @@ class ParquetTable:
 
         ``balance=False`` saves the shuffle where the rows are already spread as files should be.
         """
+        return self.append_by(self._writer(self.balanced(rows) if balance else rows), commit_id)
+
+    def append_by(self, write: Callable[[str], object], commit_id: str | None = None) -> Commit:
+        """``append`` for the rows that ``write`` stores, in this table's layout, at an address."""
         commit_id = commit_id or new_commit_id("append")
-        if earlier := self.finish(commit_id):
-            return earlier
-        return self._commit(commit_id, self.balanced(rows) if balance else rows)
+        return self.finish(commit_id) or self._commit(commit_id, write)
 
     def replace(
         self, files: Sequence[DataFile], rows: DataFrame, expected_rows: int, purpose: str
@@ -142,16 +156,14 @@ class ParquetTable:
         Nothing changes unless the new files hold ``expected_rows``. The new files arrive before the
         old ones leave, so a reader that lists a folder in between sees rows twice, never too few.
         """
-        return self._commit(new_commit_id(purpose), rows, files, expected_rows)
+        return self._commit(new_commit_id(purpose), self._writer(rows), files, expected_rows)
 
-    def retire(self, files: Sequence[DataFile], purpose: str) -> Commit:
-        """Take ``files`` out of the table."""
+    def retire(self, files: Sequence[DataFile], commit_id: str) -> Commit:
+        """Take ``files`` out of the table, unless a commit of this name has been made before."""
+        if earlier := self.finish(commit_id):
+            return earlier
         self._require_replaceable(files)
-        return self._apply(self._decide(new_commit_id(purpose), (), files))
-
-    def adopt(self, paths: Sequence[str], purpose: str) -> Commit:
-        """Mark and record files that another writer has put into the table's folders."""
-        return self._apply(self._decide(new_commit_id(purpose), self.files(paths), ()))
+        return self._apply(self._decide(commit_id, (), files))
 
     def finish(self, commit_id: str) -> Commit | None:
         """The named commit, completed first if it was interrupted; None if it was never decided."""
@@ -169,14 +181,13 @@ class ParquetTable:
     def _commit(
         self,
         commit_id: str,
-        rows: DataFrame,
+        write: Callable[[str], object],
         retired: Sequence[DataFile] = (),
         expected_rows: int | None = None,
     ) -> Commit:
-        require_schema(rows, self.schema)
         scratch = self.folder.new_scratch(STAGING)
         try:
-            staged = self._stage(rows, scratch)
+            staged = self._stage(write, f"{scratch}/0")
             written = sum(file.rows for file in staged)
             if expected_rows not in (None, written):
                 raise RowCountError(f"{commit_id} wrote {written} rows, not {expected_rows}")
@@ -185,38 +196,53 @@ class ParquetTable:
             self.folder.discard_scratch(scratch)
             raise
         added = [
-            replace(file, path=self._final_path(file, f"{commit_id}-{n:05}"), staged_as=file.path)
-            for n, file in enumerate(staged)
+            self._named(file, data_file_name(f"{commit_id}-{n:05}", span))
+            for n, (file, span) in enumerate(staged.items())
         ]
         commit = self.finish(commit_id) or self._apply(self._decide(commit_id, added, retired))
         self.folder.discard_scratch(scratch)
         return commit
 
-    def _stage(self, rows: DataFrame, scratch: str, rows_per_file: int = 0) -> list[DataFile]:
-        """Write ``rows`` below ``scratch`` as files within the size limit.
+    def _writer(self, rows: DataFrame, rows_per_file: int = 0) -> Callable[[str], None]:
+        """What writes ``rows`` to an address, under settings that no other job sees."""
+        require_schema(rows, self.schema)
+        own = with_settings(rows, write_settings(self.partition_keys, self.max_file_bytes))
+        options = {**self.folder.writer_options, "maxRecordsPerFile": rows_per_file}
+        return own.write.partitionBy(*self.partition_keys).options(**options).parquet
+
+    def _stage(self, write: Callable[[str], object], target: str) -> dict[DataFile, Span | None]:
+        """Write to ``target``, as files within the size limit.
 
         Tasks are sized so that their files fit. Any file that still exceeds the limit is split.
         """
-        target = f"{scratch}/{rows_per_file}"
-        options = {**self.folder.writer_options, "maxRecordsPerFile": rows_per_file}
-        settings = write_settings(rows, self.partition_keys, self.max_file_bytes)
-        with using_settings(rows.sparkSession, settings):
-            writer = rows.write.partitionBy(*self.partition_keys).options(**options)
-            writer.parquet(self.folder.uri(target))
-
-        fitting, too_large = [], []
-        for file in self.files([target], base=target):
-            oversize = file.size > self.max_file_bytes * SIZE_TOLERANCE and file.rows > 1
-            (too_large if oversize else fitting).append(file)
-        if too_large:
+        write(self.folder.uri(target))
+        staged = self._described([target], target, self.span_column)
+        limit = self.max_file_bytes * SIZE_TOLERANCE
+        if too_large := {file for file in staged if file.size > limit and file.rows > 1}:
             fewer = min(file.rows * self.max_file_bytes // file.size for file in too_large)
             again = self.read_paths((file.path for file in too_large), base=target)
-            fitting += self._stage(again, scratch, max(fewer, 1))
-        return fitting
-
-    def _final_path(self, staged: DataFile, name: str) -> str:
+            pieces = self._stage(self._writer(again, max(fewer, 1)), f"{target}-{fewer}")
+            return {file: span for file, span in staged.items() if file not in too_large} | pieces
+        return staged
+
+    def _described(
+        self, paths: Sequence[str], base: str = "", span_column: str | None = None
+    ) -> dict[DataFile, Span | None]:
+        """The data files at or below ``paths`` in order, each with its span of a column."""
+        keys, totals = (*self.partition_keys, "_metadata.file_path", "_metadata.file_size"), []
+        if span_column:
+            value = F.coalesce(span_column, F.lit(NULL_IN_SPANS))
+            totals = [F.min(value), F.max(value)]
+        by_file = self.read_paths(paths, base).groupBy(*keys).agg(F.count("*"), F.array(*totals))
+        files = {
+            DataFile(posixpath.join(base, self.path_of(uri)), tuple(partition), rows, size): span
+            for *partition, uri, size, rows, span in by_file.collect()
+        }
+        return {file: tuple(files[file]) or None for file in sorted(files, key=lambda f: f.path)}
+
+    def _named(self, staged: DataFile, name: str) -> DataFile:
         partition_folders = staged.path.split("/")[-len(self.partition_keys) - 1 : -1]
-        return "/".join([*partition_folders, f"{name}.parquet"])
+        return replace(staged, path="/".join([*partition_folders, name]), staged_as=staged.path)
 
     def _require_replaceable(self, files: Sequence[DataFile]) -> None:
         if not files:
@@ -241,8 +267,7 @@ class ParquetTable:
     def _apply(self, commit: Commit) -> Commit:
         """Carry out a decided commit. Every step may be repeated."""
         name, move = commit.commit_id, self.folder.move
-        staged = [file for file in commit.added if file.staged_as]
-        concurrently(lambda file: move(file.staged_as, file.path), staged)
+        concurrently(lambda file: move(file.staged_as, file.path), commit.added)
         concurrently(lambda file: self._retire_file(file.path, name), commit.retired)
         if self.partition_keys:
             written = {file.folder for file in commit.added}
@@ -262,14 +287,14 @@ class ParquetTable:
         return commit
 
     def _retire_file(self, path: str, commit_id: str) -> None:
-        self.folder.move(path, f"{RETIRED}/{commit_id}/{path}")
+        self.folder.move(path, f"{self.retired}/{commit_id}/{path}")
         # An object store renames by copying, so an interrupted move can leave both names.
         if self.folder.exists(path):
-            self.folder.move(path, f"{RETIRED}/{commit_id}/_doubled/{uuid.uuid4().hex}")
+            self.folder.move(path, f"{self.retired}/{commit_id}/_doubled/{uuid.uuid4().hex}")
 
     def _retire_if_empty(self, folder: str, commit_id: str) -> None:
         if self.folder.exists(folder) and not self.folder.names(folder):
-            kept = f"{RETIRED}/{commit_id}/_emptied/{uuid.uuid4().hex}"
+            kept = f"{self.retired}/{commit_id}/_emptied/{uuid.uuid4().hex}"
             self.folder.move(folder, kept)
             self._put_back(kept, folder)
 

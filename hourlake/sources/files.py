@@ -2,9 +2,7 @@
 
 import posixpath
 import re
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hourlake.folder import Folder
-from hourlake.session import using_settings
-
-# Streams that run side by side list files through one session, and so share its settings.
-_LISTING_LOCK = threading.Lock()
+from hourlake.session import while_opening
 
 
 def source_file_name() -> Column:
@@ -36,11 +31,16 @@ def bulk_listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
 
 
-@contextmanager
-def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """Apply ``bulk_listing_settings`` while a reader is opened."""
-    with _LISTING_LOCK, using_settings(spark, bulk_listing_settings(spark)):
-        yield
+    return while_opening(spark, bulk_listing_settings(spark))
+
+
+def list_files(spark: SparkSession, location: str, literal: bool = False) -> DataFrame:
+    """The ``path`` of each file with any content that a file, folder or glob names."""
+    with listing_in_bulk(spark):
+        files = spark.read.load(literal_path(location) if literal else location, "binaryFile")
+    return files.select(F.regexp_replace("path", r"^(\w+):/(?!/)", "$1:///").alias("path"))
 
 
 def watch_files(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:

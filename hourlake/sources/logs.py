@@ -4,15 +4,25 @@ Large files are read in parallel splits, so a line's number is not known while i
 carries its position instead, and ``number_lines`` works out the numbers where they are needed.
 """
 
+import posixpath
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hourlake.operators.frames import broadcast_if_few
+from hourlake.folder import concurrently
+from hourlake.operators.frames import broadcast_if_few, small_frame
+from hourlake.schemas import FILE_PATH, LOG_LINES
 from hourlake.session import cut_lineage
-from hourlake.sources.files import listing_in_bulk, literal_path, source_file_name, watch_files
+from hourlake.sources.files import (
+    list_files,
+    listing_in_bulk,
+    literal_path,
+    source_file_name,
+    watch_files,
+)
 
 # Bounds what one run keeps on the executors, and what it has to redo after a failure.
 FILES_PER_BATCH = 5000
@@ -20,10 +30,9 @@ FILES_PER_BATCH = 5000
 _SPLIT = ["file_path", "split_start"]
 
 
-def list_logs(spark: SparkSession, location: str) -> list[str]:
-    """The files that a file, folder or glob names."""
-    with listing_in_bulk(spark):
-        return sorted(unquote(uri) for uri in spark.read.text(location).inputFiles())
+def list_logs(spark: SparkSession, location: str) -> Iterator[str]:
+    """The files that a file, folder or glob names, in order."""
+    return (row.path for row in list_files(spark, location).orderBy("path").toLocalIterator())
 
 
 def read_logs(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
@@ -36,8 +45,19 @@ def read_logs(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
 def read_logs_in_batches(spark: SparkSession, location: str) -> Iterator[DataFrame]:
     """Like ``read_logs``, but a bounded number of files at a time."""
     paths = list_logs(spark, location)
-    for start in range(0, len(paths), FILES_PER_BATCH):
-        yield read_logs(spark, paths[start : start + FILES_PER_BATCH])
+    while some := list(islice(paths, FILES_PER_BATCH)):
+        yield read_logs(spark, some)
+
+
+def read_log_starts(spark: SparkSession, paths: Sequence[str], line_count: int) -> DataFrame:
+    """The first numbered lines of a few files. Reading stops there, however large a file is."""
+
+    def start_of(path: str) -> list[tuple]:
+        lines = enumerate(spark.read.text(literal_path(path)).head(line_count), start=1)
+        return [(posixpath.basename(path), number, line.value, path) for number, line in lines]
+
+    rows = (row for start in concurrently(start_of, paths) for row in start)
+    return small_frame(spark, rows, StructType([*LOG_LINES, FILE_PATH]))
 
 
 def stream_logs(
@@ -63,7 +83,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines if "line_no" in lines.columns else _numbered(lines, _shifts(lines))
 
 
-def read_numbered_logs(spark: SparkSession, location: str) -> DataFrame:
+def read_numbered_logs(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
     """``read_logs`` with ``line_no``. The splits are counted first, so that no line has to move."""
     lines = read_logs(spark, location)
     shifts = cut_lineage(_shifts(lines))

@@ -15,6 +15,8 @@ TABLES = {
     "topic_messages": schemas.MESSAGES,
     "wire_events": schemas.WIRE,
     "user_actions": schemas.LAKE,
+    "lake_commits": schemas.LAKE_COMMITS,
+    "lake_markers": schemas.LAKE_MARKERS,
     "city_info": schemas.CITIES,
     "product_info": schemas.PRODUCTS,
 }

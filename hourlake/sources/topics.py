@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from hourlake.folder import Folder
 from hourlake.functions.basics import quotient
 from hourlake.schemas import MESSAGES
-from hourlake.sinks.table import ParquetTable
+from hourlake.sinks.commits import span_of
+from hourlake.sinks.table import META, ParquetTable
 from hourlake.sources.files import stream_parquet
 
 LATEST = "latest"
 EARLIEST = "earliest"
 START_POSITIONS = (LATEST, EARLIEST)
 
+# A backlog, as after an outage, is worked off in batches of this many messages.
+MESSAGES_PER_BATCH = 20_000_000
 # Without a limit a topic partition is read by one task, however much it holds.
 _MESSAGES_PER_TASK = 500_000
 _BACKLOG_FILE = "backlog.json"
+_LATEST_PUBLISH = f"{META}/latest_publish.json"
 # A producer's task writes one file of messages, which is split only if it is larger than this.
 _SEGMENT_BYTES = 1 << 30
 
@@ -37,8 +41,11 @@ class Topic(Protocol):
     def stream(self, checkpoint: str, start: str = LATEST) -> DataFrame:
         """The messages as a stream. ``start`` counts only while ``checkpoint`` is new."""
 
-    def publish(self, messages: DataFrame, commit_id: str) -> int:
-        """Send the ``value`` of each row. Returns their number once all are durably stored."""
+    def publish(self, messages: DataFrame, commit_id: str) -> int | None:
+        """Send the ``value`` of each row, and return once all are durably stored.
+
+        Gives their number if the topic can count what it has stored.
+        """
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,7 @@ class KafkaTopic:
     servers: str
     name: str
     group_id: str | None = None
-    max_messages_per_batch: int | None = None
+    max_messages_per_batch: int | None = MESSAGES_PER_BATCH
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, start: str) -> dict[str, str]:
@@ -82,12 +89,9 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return from_kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame, commit_id: str) -> int:
-        """Delivery is at least once: a task that is retried sends its messages again."""
-        values = messages.select("value")
-        values.write.save(format="kafka", mode="append", **self.write_options())
-        # The write fails unless the broker has acknowledged every row.
-        return values.count()
+    def publish(self, messages: DataFrame, commit_id: str) -> None:
+        """Fails unless the broker acknowledges every row. A retried task sends its rows again."""
+        messages.select("value").write.save(format="kafka", mode="append", **self.write_options())
 
 
 class FolderTopic:
@@ -101,7 +105,9 @@ class FolderTopic:
         max_files_per_batch: int | None = 1000,
     ):
         self.spark = spark
-        self.table = ParquetTable(spark, path, MESSAGES, max_file_bytes=_SEGMENT_BYTES)
+        self.table = ParquetTable(
+            spark, path, MESSAGES, max_file_bytes=_SEGMENT_BYTES, span_column="msg_offset"
+        )
         self.partitions = partitions
         self.max_files_per_batch = max_files_per_batch
 
@@ -126,7 +132,9 @@ class FolderTopic:
     def publish(self, messages: DataFrame, commit_id: str) -> int:
         """Tasks number their messages independently, so offsets rise but leave holes."""
         self.table.recover()
-        first_offset, serial = max(self.last_offsets().values(), default=-1) + 1, F.col("serial")
+        first_offset, serial = self._next_offset(), F.col("serial")
+        self.table.folder.make(META)
+        self.table.folder.overwrite(_LATEST_PUBLISH, json.dumps([commit_id, first_offset]))
         placed = messages.withColumn("serial", F.monotonically_increasing_id()).select(
             (serial % self.partitions).alias("partition_id"),
             (quotient(serial, self.partitions) + first_offset).alias("msg_offset"),
@@ -135,6 +143,15 @@ class FolderTopic:
         )
         return self.table.append(placed, commit_id, balance=False).rows_added
 
+    def _next_offset(self) -> int:
+        """The offset after those of the latest commit. Only without a note of that is all read."""
+        try:
+            commit_id, first_offset = json.loads(self.table.folder.read_text(_LATEST_PUBLISH) or "")
+        except ValueError:
+            return max(self.last_offsets().values(), default=-1) + 1
+        files = latest.added if (latest := self.table.finish(commit_id)) else ()
+        return max([first_offset, *(span_of(file.path)[1] + 1 for file in files)])
+
     def _backlog(self, checkpoint: str, start: str) -> dict[int, int]:
         """The offsets up to which a consumer skips. They are fixed when it first starts."""
         progress = Folder(self.spark, checkpoint)

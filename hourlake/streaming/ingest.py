@@ -15,16 +15,24 @@ from hourlake.jobs.load import land_lines
 from hourlake.jobs.merge import merge_new_events
 from hourlake.jobs.quarantine import quarantine_table
 from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.frames import cached, small_frame, spread
-from hourlake.operators.wire import decode, is_malformed, is_valid
-from hourlake.schemas import ACTION_FIELDS, MESSAGES, WIRE, bind_by_position
+from hourlake.operators.frames import cached, stack
+from hourlake.operators.wire import (
+    MALFORMED,
+    VALID,
+    decode,
+    is_malformed,
+    is_valid,
+    malformed_messages,
+    valid_actions,
+)
+from hourlake.schemas import MESSAGES, bind_by_position
 from hourlake.sinks.catalog import CatalogLake, register_source
 from hourlake.sinks.lake import Lake
 from hourlake.sources.logs import FILES_PER_BATCH, in_reading_order, stream_logs
 from hourlake.sources.topics import EARLIEST, LATEST, Topic
 from hourlake.streaming.runner import DRAIN, EVERY_MINUTE, Batch, Trigger, for_each_batch
 
-# Stores a batch of typed actions under the name of a commit.
+# Stores the valid rows of a batch under the name of a commit.
 Land = Callable[[DataFrame, str], object]
 
 
@@ -46,7 +54,8 @@ def ingest_topic(
 
     Tombstones are skipped. Malformed messages go to the lake's quarantine or, if ``strict``, stop
     the job before their batch writes anything. ``start`` applies to a new checkpoint only.
-    See ``ingest_actions`` for ``drop_repeats``.
+    See ``ingest_actions`` for ``drop_repeats``. Fields that have been added to the lake are decoded
+    too, and a checkpoint stays usable when it gains some.
 
     Each batch's progress report carries the observed metrics ``messages``, for monitoring.
     """
@@ -66,7 +75,7 @@ def replay_topic(
     """
 
     def land(actions: DataFrame, commit_id: str) -> None:
-        merge_new_events(to_lake_rows(actions), lake, commit_id)
+        merge_new_events(to_lake_rows(actions, added=lake.added_fields), lake, commit_id)
 
     messages = topic.stream(checkpoint, EARLIEST)
     return _consume(messages, land, lake, checkpoint, strict=False, trigger=trigger)
@@ -85,20 +94,23 @@ def ingest_query(
 ) -> StreamingQuery:
     """``ingest_topic`` as a continuous ``INSERT INTO``: land what a SQL query selects.
 
-    The query finds the valid messages of each batch in the table named ``source``. Its columns bind
-    by position, and it is refused at once unless they have the sink's types. The partitions of a
-    batch are visible under the sink's name as soon as they are committed.
+    The query finds the stream of valid messages under the name ``source``, and is planned on that
+    stream, so its result never depends on batching. It is refused at once if Spark cannot append
+    that result, as with ``DISTINCT``, or unless its columns, bound by position, have the sink's
+    types. The partitions of a batch are visible under the sink's name once they are committed.
     """
+    messages, added = topic.stream(checkpoint, start), sink.lake.added_fields
+    actions = valid_actions(_observed(messages), added=added).drop(*MESSAGES.names)
+    register_source(actions, source, added)
+    selected = bind_by_position(sink.spark.sql(query), sink.lake.schema)
+    # One stream carries both kinds of row, so that they share a checkpoint.
+    kinds = {VALID: selected, MALFORMED: malformed_messages(messages, added)}
+    classed = stack(rows.withColumn("status", F.lit(status)) for status, rows in kinds.items())
 
-    def selected(actions: DataFrame) -> DataFrame:
-        register_source(actions, source)
-        return bind_by_position(actions.sparkSession.sql(query), sink.lake.schema)
-
-    def land(actions: DataFrame, commit_id: str) -> None:
-        sink.append(selected(actions), commit_id)
+    def handle(batch: Batch) -> None:
+        _settle(batch.rows, batch.commit_id, sink.append, sink.lake, strict)
 
-    selected(small_frame(sink.spark, [], WIRE))
-    return _consume(topic.stream(checkpoint, start), land, sink.lake, checkpoint, strict, trigger)
+    return for_each_batch(classed, handle, checkpoint, trigger)
 
 
 def ingest_actions(
@@ -140,10 +152,12 @@ def ingest_log_folder(
 
 
 def _land_actions(actions: DataFrame, lake: Lake, commit_id: str, drop_repeats: bool) -> None:
+    added = lake.added_fields if {*lake.added_fields} <= {*actions.schema} else ()
+    rows = to_lake_rows(actions, added=added)
     if drop_repeats:
-        merge_new_events(to_lake_rows(actions), lake, commit_id, trust_partitions=True)
+        merge_new_events(rows, lake, commit_id, trust_partitions=True)
     else:
-        lake.append(to_lake_rows(actions), commit_id)
+        lake.append(rows, commit_id)
 
 
 def _consume(
@@ -152,20 +166,29 @@ def _consume(
     """Start decoding a stream of messages: valid ones go to ``land``, malformed ones aside."""
 
     def handle(batch: Batch) -> None:
-        decoded = decode(spread(batch.rows, "partition_id", "msg_offset"))
+        decoded = decode(batch.rows, added=lake.added_fields)
         # Only a malformed message's text is needed again, so the others' is not kept.
-        with cached(decoded.withColumn("value", F.when(is_malformed(), F.col("value")))) as kept:
-            malformed = kept.where(is_malformed()).select(*MESSAGES.names)
-            if strict and (culprit := malformed.select("partition_id", "msg_offset").first()):
-                partition, offset = culprit
-                raise MalformedMessageError(f"message in partition {partition} at offset {offset}")
-            land(kept.where(is_valid()).select(*ACTION_FIELDS), batch.commit_id)
-            quarantine_table(lake).append(malformed, batch.commit_id)
-
-    observed = messages.observe(
+        classed = decoded.withColumn("value", F.when(is_malformed(), F.col("value")))
+        _settle(classed, batch.commit_id, land, lake, strict)
+
+    return for_each_batch(_observed(messages), handle, checkpoint, trigger)
+
+
+def _settle(classed: DataFrame, commit_id: str, land: Land, lake: Lake, strict: bool) -> None:
+    """Land the rows whose ``status`` is valid, and quarantine the malformed ones."""
+    with cached(classed):
+        malformed = classed.where(is_malformed()).select(*MESSAGES.names)
+        if strict and (culprit := malformed.select("partition_id", "msg_offset").first()):
+            partition, offset = culprit
+            raise MalformedMessageError(f"message in partition {partition} at offset {offset}")
+        land(classed.where(is_valid()).drop("status", *MESSAGES.names), commit_id)
+        quarantine_table(lake).append(malformed, commit_id)
+
+
+def _observed(messages: DataFrame) -> DataFrame:
+    return messages.observe(
         "messages",
         F.count("*").alias("received"),
         F.count_if(F.col("value").isNull()).alias("tombstones"),
         F.max(F.unix_millis("sent_at")).alias("last_sent_ms"),
     )
-    return for_each_batch(observed, handle, checkpoint, trigger)

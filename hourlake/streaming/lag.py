@@ -3,7 +3,6 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from hourlake.operators.etl import with_processing_time
-from hourlake.operators.frames import spread
 from hourlake.operators.wire import valid_actions
 from hourlake.schemas import BIGINT, schema_of
 from hourlake.sinks.table import ParquetTable
@@ -26,7 +25,7 @@ def record_lag(
     """Store, for each valid message, when it was processed and how long after its action."""
 
     def stamp(batch: Batch) -> None:
-        actions = valid_actions(spread(batch.rows, "partition_id", "msg_offset"))
-        table.append(with_processing_time(actions).select(*LAGS.names), batch.commit_id)
+        stamped = with_processing_time(valid_actions(batch.rows))
+        table.append(stamped.select(*LAGS.names), batch.commit_id)
 
     return for_each_batch(topic.stream(checkpoint, start), stamp, checkpoint, trigger)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hourlake.session import using_settings, where_unset
+from hourlake.session import while_opening
 
 # State is never evicted, since a row may be any age. RocksDB keeps it on disk instead of the heap.
 _STATE_STORE = {
@@ -65,5 +65,5 @@ def for_each_batch(
         handle(Batch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode)
-    with using_settings(spark, where_unset(spark, _STATE_STORE)):
+    with while_opening(spark, _STATE_STORE):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger.options()).start()

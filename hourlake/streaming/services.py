@@ -25,7 +25,7 @@ def publish_log_folder(
     """Publish the records of each log file that appears in ``folder``."""
     return for_each_batch(
         stream_logs(producer.spark, folder, max_files_per_batch),
-        lambda batch: producer.publish_lines(in_reading_order(batch.rows), batch.commit_id),
+        lambda batch: producer.send(in_reading_order(batch.rows), batch.commit_id),
         checkpoint,
         trigger,
     )

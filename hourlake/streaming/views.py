@@ -8,7 +8,7 @@ state, so a very active user or session does not overload one.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -21,22 +21,27 @@ from hourlake.functions.actions import (
     is_click,
     is_order,
 )
-from hourlake.functions.clock import MINUTE_MS, period_start
+from hourlake.functions.basics import quotient
+from hourlake.functions.clock import DAY_MS, MINUTE_MS, period_start
 from hourlake.operators.enrich import with_lookups
 from hourlake.operators.etl import to_lake_rows
 from hourlake.schemas import BIGINT, INT, STRING, schema_of
 from hourlake.sinks.keyed import KeyedTable
 from hourlake.streaming.runner import EVERY_MINUTE, Batch, Trigger, for_each_batch
 
+_KEY_BUCKETS = 16
+
 
 class StatefulView(ABC):
     """A streaming aggregation whose changed keys are upserted into a table after each batch."""
 
     schema: StructType
     keys: tuple[str, ...]
+    # The key by whose day rows are stored. A view without one stores them by a hash of the keys.
+    time_key: str | None = None
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, self.schema, self.keys)
+        self.table = KeyedTable(spark, root, self.schema, self.keys, self._part())
 
     def follow(self, actions: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         """Start updating the view from a stream, or resume where it stopped."""
@@ -55,6 +60,11 @@ class StatefulView(ABC):
         """The table rows that follow from the changed keys of the aggregation."""
         return changed_state
 
+    def _part(self) -> Column:
+        if self.time_key:
+            return quotient(F.col(self.time_key), DAY_MS)
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_KEY_BUCKETS))
+
     def _store(self, batch: Batch) -> None:
         if self.table.has_version(batch.number):
             # The table has this batch already, but the state is only saved if its rows are read.
@@ -99,6 +109,7 @@ class AreaClicks(StatefulView):
 
     schema = schema_of(window_start_ms=BIGINT, area=STRING, seller_type=STRING, click_count=BIGINT)
     keys = ("window_start_ms", "area", "seller_type")
+    time_key = "window_start_ms"
 
     def __init__(
         self,
@@ -142,6 +153,7 @@ class UserVisits(StatefulView):
         order_count=BIGINT,
     )
     keys = ("user_id", "slot_ms")
+    time_key = "slot_ms"
 
     def __init__(self, spark: SparkSession, root: str, pause_ms: int = 30 * MINUTE_MS):
         super().__init__(spark, root)
@@ -190,6 +202,7 @@ class OrderPayments(StatefulView):
         session_id=STRING, order_time_ms=BIGINT, order_product_ids=STRING, pay_time_ms=BIGINT
     )
     keys = ("session_id", "order_time_ms", "order_product_ids")
+    time_key = "order_time_ms"
     _slot = ("session_id", "id_list", "slot_ms")
 
     def __init__(self, spark: SparkSession, root: str, deadline_ms: int = 30 * MINUTE_MS):

@@ -1,10 +1,12 @@
 """Fixtures for all tests."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from hourlake.session import using_settings
 from hourlake.sinks.lake import Lake
 from hourlake.sources.topics import FolderTopic
 from tests.support.odd_tables import write_odd_tables
@@ -26,6 +28,14 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def hadoop_folder(spark, tmp_path):
+    """The address of a folder that only Hadoop's file system interface can reach."""
+    mount = uuid.uuid4().hex
+    with using_settings(spark, {f"fs.viewfs.mounttable.{mount}.link./data": tmp_path.as_uri()}):
+        yield f"viewfs://{mount}/data"
+
+
 @pytest.fixture
 def topic(spark, tmp_path) -> FolderTopic:
     return FolderTopic(spark, str(tmp_path / "topic"), partitions=2)

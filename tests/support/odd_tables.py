@@ -51,6 +51,7 @@ _ODD_MESSAGES = [
     '{"user_id": 3000000000}', '{"action_time": "1709640000000", "date": "2024-03-05"}',
     '{"action_time": 1.5}', '{"user_id": "x", "user_id": 2}', '{"USER_ID": {"user_id": []}}',
     ' {\n"search_keyword": [1, "a"],\n"session_id": 5} ',
+    '{"device": ["tv"], "build": 7}', '{"build": "7"}',
 ]
 
 
@@ -62,10 +63,15 @@ def write_odd_tables(folder: Path) -> str:
     records = [_raw_record(dice) for _ in range(120)]
     lines = ["\t".join(record[name] or "" for name in ACTION_FIELDS) for record in records[:60]]
     values = [json.dumps(each) for each in arriving] + _ODD_MESSAGES * 2
+    stored = [_stored(dice, each) for each in landed]
+    stored += [lake_row(NOON - HOUR_MS, user_id=user) for user in (None, -1, 3)]
+    lost = lake_row(NOON + 999 * HOUR_MS)
     return write_tables(
         folder,
         {
-            "user_actions": [_stored(dice, each) for each in landed],
+            "user_actions": stored,
+            "lake_commits": [row | {"row_count": 1} for row in [*stored[3:], lost]],
+            "lake_markers": stored[::9],
             "wire_events": arriving,
             "raw_actions": records + records[:9],
             "log_lines": _log_lines(dice, lines + lines[:9] + _ODD_LINES * 2),

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 
 
@@ -28,4 +29,6 @@ def start_session(warehouse: Path) -> SparkSession:
 
 def sample_tables(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / scale)

@@ -1,4 +1,5 @@
 import uuid
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from hourlake.sources.topics import EARLIEST
 from hourlake.streaming.ingest import ingest_query
 from hourlake.streaming.runner import DRAIN
 from tests.support.compare import column
+from tests.support.faults import crashing, into_the_ledger
 from tests.support.rows import NOON, action, frame, lake_row, lake_rows, message, send
 
 
@@ -54,6 +56,43 @@ def test_an_insert_that_does_not_fit_is_refused(source, sink, old, new):
     assert sink.read().count() == 1
 
 
+@pytest.mark.parametrize("method, when", [("write_once", None), ("move", into_the_ledger)])
+def test_an_insert_that_crashed_lands_once_when_it_is_retried(source, sink, method, when):
+    with crashing(sink.lake.folder, method, when):
+        sink.insert(ingest_statement(source, sink.name), "insert-1")
+
+    sink.lake.recover()
+    sink.insert(ingest_statement(source, sink.name), "insert-1")
+
+    assert sink.read().count() == 4
+    assert column(ledger_audit(sink.lake), "sound") == [True] * 3
+
+
+def test_an_insert_keeps_to_the_size_limit_and_lists_only_its_own_files(spark, sink):
+    actions = (action(session_id=uuid.UUID(int=n**9).hex) for n in range(2000))
+    register_source(frame(spark, WIRE, actions), "actions")
+    sink.lake.max_file_bytes = 8000
+
+    with mock.patch.object(sink.lake, "read_paths", wraps=sink.lake.read_paths) as listed:
+        commit = sink.insert(ingest_statement("actions", sink.name))
+
+    assert commit.rows_added == 2000 and max(file.size for file in commit.added) <= 10_000
+    assert all("_hourlake/staging" in str(call) for call in listed.call_args_list)
+
+
+def test_only_an_insert_into_the_table_itself_is_run(source, sink):
+    with pytest.raises(ValueError, match="INSERT INTO"):
+        sink.insert(ingest_statement(source, sink.name).replace("INTO", "OVERWRITE"))
+
+
+def test_a_continuous_insert_whose_result_would_depend_on_batches_never_starts(
+    topic, sink, checkpoint
+):
+    with pytest.raises(AnalysisException, match="(?i)append"):
+        distinct = f"SELECT DISTINCT * FROM ({lake_rows_query('live')})"
+        ingest_query(topic, "live", distinct, sink, checkpoint, trigger=DRAIN)
+
+
 def test_a_continuous_insert_shows_each_batch_under_the_name(topic, sink, checkpoint):
     def drain():
         query = lake_rows_query("live") + " WHERE user_id >= 0 AND proc_time IS NOT NULL"

@@ -2,9 +2,8 @@ import pytest
 
 from hourlake.cli import build_parser, main
 from hourlake.cli.options import open_topic, trigger_of
-from hourlake.operators.wire import valid_actions
 from hourlake.sources.topics import KafkaTopic
-from hourlake.streaming.hourly import HourlyAudience
+from hourlake.streaming.hourly import HourlyAudience, HourlyCounts
 from hourlake.streaming.runner import EVERY_MINUTE
 from hourlake.streaming.views import UserStates
 from tests.support.compare import column, data_files
@@ -35,12 +34,9 @@ def test_logs_are_previewed_published_and_ingested(run, logs, lake):
     assert column(lake.read(), "user_id") == [4, 5]
 
 
-def test_a_trial_publishes_the_first_records_only(run, logs, topic):
-    write_log(logs / "a.txt", "", log_line(user_id=4), log_line(user_id=5))
-
-    run("publish --logs ~/logs --topic ~/topic --journal ~/journal --first 1")
-
-    assert column(valid_actions(topic.read()), "user_id") == [4]
+def test_a_file_cannot_be_published_in_part(run):
+    with pytest.raises(SystemExit):
+        run("publish --logs ~/logs --topic ~/topic --journal ~/journal --first 1")
 
 
 def test_the_topic_is_inserted_into_a_named_table(spark, run, topic):
@@ -50,6 +46,20 @@ def test_the_topic_is_inserted_into_a_named_table(spark, run, topic):
 
     assert spark.sql("SELECT user_id FROM shop WHERE hr = '12'").collect() == [(6,)]
 
+    send(topic, message(user_id=7, device="tv"))
+    run("add-fields --lake ~/lake device:string")
+    run(f"insert --topic ~/topic --lake ~/lake --table shop {FROM_THE_START}")
+
+    assert column(spark.table("shop"), "device") == [None, "tv"]
+
+
+def test_the_accounts_in_a_file_are_erased(spark, run, lake, tmp_path):
+    lake.append(lake_rows(spark, lake_row(user_id=1), lake_row(user_id=2), lake_row(user_id=-1)))
+    write_log(tmp_path / "accounts", "2", "3")
+
+    assert run("erase --lake ~/lake --accounts ~/accounts") == "2 rows erased\n"
+    assert column(lake.read(), "user_id") == [1]
+
 
 def test_a_lake_that_was_fed_three_ways_is_mended(run, logs, lake):
     write_log(logs / "a.txt", log_line(user_id=1), log_line("2020-01-01"))
@@ -106,6 +116,16 @@ def test_a_view_follows_the_topic(spark, run, topic, tmp_path):
     assert column(UserStates(spark, str(tmp_path / "users")).read(), "user_id") == [3]
 
 
+def test_hourly_counts_can_start_from_a_lake(spark, run, topic, lake, tmp_path):
+    lake.append(lake_rows(spark, lake_row(), lake_row()))
+    send(topic, message())
+
+    for start in ("--start earliest", ""):
+        run(f"follow hourly-counts --lake ~/lake --topic ~/topic --output ~/n {start} --once")
+
+    assert column(HourlyCounts(spark, str(tmp_path / "n")).read(), "row_count") == [3]
+
+
 def test_a_query_takes_its_own_parameters_only(spark, run, odd_tables, tmp_path):
     period = "--set first=2030-01-01T22 --set last=2030-01-02T01"
     run(f"query lake_missing_hours --data {odd_tables} {period} --output ~/gaps")

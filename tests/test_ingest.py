@@ -12,8 +12,9 @@ from hourlake.jobs.load import file_counts_table, rejected_table
 from hourlake.jobs.quarantine import quarantine_table
 from hourlake.plans.ingestion import rolling_file_sink, stream_processing_time
 from hourlake.plans.sql import expand
+from hourlake.sinks.lake import Lake
 from hourlake.sinks.table import ParquetTable
-from hourlake.sources.topics import EARLIEST
+from hourlake.sources.topics import EARLIEST, FolderTopic
 from hourlake.streaming.ingest import ingest_log_folder, ingest_topic, replay_topic
 from hourlake.streaming.runner import DRAIN, EVERY_MINUTE, Trigger
 from hourlake.streaming.services import LogToLake
@@ -101,6 +102,24 @@ def test_after_a_crash_every_message_lands_once(topic, lake, drain, point):
     assert column(ledger_audit(lake), "sound") == [True]
 
 
+def test_a_stream_on_a_hadoop_file_system_survives_a_crash(spark, hadoop_folder):
+    topic, lake = FolderTopic(spark, f"{hadoop_folder}/topic"), Lake(spark, f"{hadoop_folder}/lake")
+
+    def drain():
+        checkpoint = f"{hadoop_folder}/checkpoint"
+        ingest_topic(topic, lake, checkpoint, start=EARLIEST, trigger=DRAIN).awaitTermination()
+
+    send(topic, message(user_id=1), message(None, user_id=2), "{")
+    with crashing(lake.folder, "move", lambda _, target: "hr=12" in target):
+        drain()
+    send(topic, message(user_id=3))
+    drain()
+
+    assert column(lake.read(), "user_id") == [1, 2, 3]
+    assert quarantine_table(lake).read().count() == 1
+    assert column(ledger_audit(lake), "sound") == [True, True]
+
+
 def test_repeats_are_dropped_across_restarts(topic, lake, drain):
     send(topic, message(date=1), message(date=2), message(None))
     drain(drop_repeats=True)
@@ -131,11 +150,12 @@ def test_each_log_file_lands_once_however_old_it_looks(lake, logs, checkpoint):
     ingest_log_folder(str(logs), lake, checkpoint, trigger=DRAIN).awaitTermination()
 
     assert lake.read().count() == 3
-    assert sorted(file_counts_table(lake).read().collect()) == [
+    assert sorted(file_counts_table(lake).read().drop("file_path").collect()) == [
         ("new.txt", "2024-03-05", "12", 1),
         ("restored.txt", "2024-03-05", "12", 2),
     ]
-    assert rejected_table(lake).read().collect() == [("new.txt", 2, "broken_quoting", '"open')]
+    rejected = rejected_table(lake).read().drop("file_path")
+    assert rejected.collect() == [("new.txt", 2, "broken_quoting", '"open')]
 
 
 def test_two_streams_with_equal_batch_numbers_share_an_hour(topic, lake, logs, drain, tmp_path):

@@ -1,8 +1,11 @@
-from hourlake.functions.clock import HOUR_MS
+from unittest import mock
+
+from hourlake.folder import Folder
+from hourlake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from hourlake.jobs.load import file_counts_table, load_logs, rejected_table
 from hourlake.jobs.merge import backfill, covering_ranges, merge_new_events
 from hourlake.sources.logs import read_logs
-from tests.support.compare import bag, column, data_files
+from tests.support.compare import bag, column, data_files, folder_of
 from tests.support.faults import crashing, into_the_ledger
 from tests.support.rows import NOON, lake_row, lake_rows, log_line, write_log
 
@@ -12,9 +15,19 @@ def test_a_load_keeps_repeated_lines_and_is_safe_to_repeat(lake, logs):
 
     load_logs(str(logs), lake)
 
-    assert load_logs(str(logs), lake) == []
+    assert load_logs(str(logs), lake) == 0
     assert column(lake.read(), "dt") == ["1677-09-21", "2024-03-05", "2024-03-05"]
-    assert rejected_table(lake).read().collect() == [("a.txt", 3, "too_many_fields", "\t" * 13)]
+    rejected = rejected_table(lake).read().drop("file_path")
+    assert rejected.collect() == [("a.txt", 3, "too_many_fields", "\t" * 13)]
+
+
+def test_a_load_does_not_open_the_lists_of_earlier_ones(lake, logs):
+    write_log(logs / "a.txt", log_line())
+    load_logs(str(logs), lake)
+
+    with mock.patch.object(Folder, "read_text") as read_text:
+        assert load_logs(str(logs), lake) == 0
+    read_text.assert_not_called()
 
 
 def test_an_interrupted_load_is_completed_before_new_files_are_added(lake, logs):
@@ -53,6 +66,24 @@ def test_a_merge_finds_misfiled_and_timeless_copies_and_tells_null_from_stand_in
     assert bag(lake.read_files(commit.added)) == bag(lake_rows(spark, *new))
 
 
+def test_a_merge_opens_no_file_of_other_times(spark, lake):
+    others = [*map(lake_row, [NOON + MINUTE_MS, NOON - DAY_MS, None]), lake_row(0, hr="05")]
+    needless = lake.append(lake_rows(spark, *others)).added
+    merge_new_events(lake_rows(spark, lake_row()), lake)
+    for file in needless:
+        (folder_of(lake) / file.path).write_bytes(b"damaged on purpose, so that opening it fails")
+
+    commit = merge_new_events(lake_rows(spark, lake_row(), lake_row(user_id=2)), lake)
+
+    assert commit.rows_added == 1
+
+
+def test_a_merge_finds_copies_that_an_earlier_writer_misfiled(spark, lake):
+    lake_rows(spark, lake_row(hr="20")).write.partitionBy("dt", "hr").parquet(lake.folder.root)
+
+    assert merge_new_events(lake_rows(spark, lake_row()), lake).rows_added == 0
+
+
 def test_time_ranges_are_parted_at_their_widest_gaps():
     spans = [(100, 110), (0, 5), (7, 9), (50, 60), (61, 62)]
 

@@ -1,8 +1,11 @@
 import gzip
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from hourlake.operators.log_scan import records, rejected_lines, scan_lines
+from hourlake.jobs.preview import preview_logs
+from hourlake.operators.log_scan import find_rejected_lines, records, rejected_lines, scan_lines
 from hourlake.operators.normalize import preview
 from hourlake.schemas import ACTION_FIELDS, LOG_LINES
 from hourlake.session import using_settings
@@ -48,6 +51,7 @@ def test_other_lines_are_skipped_or_rejected_with_their_text(spark):
 
     assert dict(scanned.select("line", "outcome").collect()) == NOT_RECORDS
     assert column(rejected_lines(scanned), "line_no") == [3, 4, 5, 6, 7]
+    assert bag(find_rejected_lines(lines_of(spark, NOT_RECORDS))) == bag(rejected_lines(scanned))
     assert records(scanned).isEmpty()
 
 
@@ -68,6 +72,32 @@ def test_the_preview_counts_records_not_lines(spark):
     ]
 
 
+def test_the_preview_parses_on_only_where_the_start_has_too_few_records(spark):
+    good, poor = [log_line()] * 50, [log_line(), *[""] * 40, log_line(), log_line()]
+    lines = lines_of(spark, good, "good").union(lines_of(spark, poor, "poor")).repartition(2)
+    needless = (F.col("file_name") == "good") & (F.col("line_no") > 30)
+    guarded = F.when(needless, F.raise_error("read too far")).otherwise(F.col("line"))
+
+    first = preview(lines.withColumn("line", guarded), 2)
+
+    expected = [("good", 1), ("good", 2), ("poor", 1), ("poor", 42)]
+    assert sorted(bag(first, "file_name", "line_no")) == expected
+
+
+def test_files_of_one_name_have_their_own_previews_from_their_starts(spark, logs):
+    starts = {"east": [], "north": [""] * 40, "west": [""]}
+    for host, start in starts.items():
+        (logs / host).mkdir()
+        write_log(logs / host / "access.txt", *start, *[log_line(session_id=host)] * 30)
+
+    with mock.patch("hourlake.jobs.preview.read_numbered_logs", wraps=read_numbered_logs) as whole:
+        (first,) = preview_logs(spark, f"{logs}/*/access.txt", 2)
+
+    expected = [(host, len(start) + n) for host, start in starts.items() for n in (1, 2)]
+    assert sorted(bag(first, "session_id", "line_no").elements()) == expected
+    whole.assert_called_once_with(spark, [(logs / "north/access.txt").as_uri()])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, logs):
     write_log(logs / "a.txt", *map(str, range(1, 2001)))
     (logs / "b.txt.gz").write_bytes(gzip.compress(b"1\r\n2\r\n3"))
@@ -87,7 +117,7 @@ def test_file_names_may_hold_any_character(spark, logs):
     for name in names:
         write_log(logs / name, "x")
 
-    assert column(read_logs(spark, list_logs(spark, str(logs))), "file_name") == names
+    assert column(read_logs(spark, [*list_logs(spark, str(logs))]), "file_name") == names
 
 
 def test_lookup_files_are_read_with_their_own_separators(spark, tmp_path):

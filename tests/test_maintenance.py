@@ -1,3 +1,5 @@
+from unittest import mock
+
 import pytest
 
 from hourlake.audits.partitions import compaction_summary, ledger_audit
@@ -7,7 +9,7 @@ from hourlake.jobs.maintenance import deduplicate, expire, refile
 from hourlake.jobs.quarantine import quarantine_table, repair_quarantine
 from hourlake.sinks.commits import DataFile
 from hourlake.sinks.lake import Hour, Lake
-from tests.support.compare import bag, column, data_files
+from tests.support.compare import bag, column, data_files, folder_of
 from tests.support.faults import crashing
 from tests.support.rows import NOON, lake_row, lake_rows, message, messages
 
@@ -17,13 +19,13 @@ def is_sound(lake: Lake) -> bool:
 
 
 def before_old_files_leave(source: str, target: str) -> bool:
-    return "/retired/" in target
+    return "/_retired/" in target
 
 
 @pytest.fixture(params=["one commit", "a commit per hour"])
 def any_batching(request, monkeypatch) -> None:
     if request.param == "a commit per hour":
-        monkeypatch.setattr("hourlake.sinks.commits.FILES_PER_COMMIT", 1)
+        monkeypatch.setattr("hourlake.sinks.lake.FILES_PER_COMMIT", 1)
 
 
 @pytest.fixture
@@ -67,7 +69,7 @@ def test_compaction_keeps_to_its_hours_and_works_in_bounded_commits(scattered, m
 
     commits = compact(scattered, between=(noon, noon))
 
-    assert [len(commit.retired) for commit in commits] == [2, 2]
+    assert [len(scattered.finish(name).retired) for name in commits] == [2, 2]
     assert len(data_files(scattered, "dt=*/hr=12")) == 1 and len(data_files(scattered)) == 5
 
 
@@ -119,11 +121,36 @@ def test_expiry_drops_old_days_and_touches_nothing_else(spark, lake, any_batchin
     lake.append(lake_rows(spark, *map(lake_row, [NOON - DAY_MS, -5000, NOON, None])))
     before = data_files(lake)
 
-    assert sum(commit.rows_retired for commit in expire(lake, "2024-03-05")) == 2
+    assert expire(lake, "2024-03-05") == 2
 
     assert lake.folder.names() == ["dt=2024-03-05", "dt=__HIVE_DEFAULT_PARTITION__"]
     assert data_files(lake).items() < before.items() and is_sound(lake)
-    assert expire(lake, "2024-03-05") == []
+    assert set(folder_of(lake).glob("**/*.parquet")) == data_files(lake).keys()
+    assert expire(lake, "2024-03-05") == 0
+
+
+@pytest.mark.parametrize(
+    "job, rows_left, files_left",
+    [
+        (compact, 6, 3),
+        (deduplicate, 3, 3),
+        (refile, 6, 3),
+        (lambda lake: expire(lake, "2025-01-01"), 0, 0),
+    ],
+    ids=["compact", "deduplicate", "refile", "expire"],
+)
+def test_upkeep_lists_one_batch_at_a_time(spark, lake, monkeypatch, job, rows_left, files_left):
+    monkeypatch.setattr("hourlake.sinks.lake.FILES_PER_COMMIT", 2)
+    for _ in range(2):
+        lake.append(lake_rows(spark, *(lake_row(hr=hour) for hour in ("01", "02", "03"))))
+    before = data_files(lake)
+
+    with mock.patch.object(lake, "files", wraps=lake.files) as listed:
+        job(lake)
+
+    assert listed.call_args_list == [mock.call([f"dt=2024-03-05/hr=0{n}"]) for n in (1, 2, 3)]
+    assert before.keys().isdisjoint(data_files(lake))
+    assert (lake.read().count(), len(data_files(lake))) == (rows_left, files_left)
 
 
 def test_expiry_refuses_a_cutoff_that_is_no_date(lake):

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from hourlake.operators.etl import to_lake_rows
-from hourlake.operators.frames import broadcast_if_small, spread
+from hourlake.operators.frames import broadcast_if_small
 from hourlake.operators.log_scan import records, scan_lines
 from hourlake.operators.normalize import normalize
 from hourlake.operators.wire import decode, encode, valid_actions
 from hourlake.plans import audits, ingestion, reports
 from hourlake.session import using_settings
 from hourlake.sources.tables import read_table
+from tests.support.session import sample_tables
 
 
 @pytest.fixture
@@ -57,10 +58,15 @@ def test_the_session_summary_is_one_shuffle_of_partial_results(spark, odd_tables
     assert plan.count("Exchange") == 1 and "partial_min" in plan and "Window" not in plan
 
 
-def test_only_small_inputs_are_spread_and_only_small_lookups_broadcast(spark, plan_of):
+@pytest.mark.parametrize("stage", [ingestion.normalize_actions, ingestion.wire_decode])
+def test_parsing_has_the_same_plan_without_a_shuffle_at_any_size(spark, plan_of, stage):
+    for scale in ("sf0.001", "sf0.1"):
+        assert "Exchange" not in plan_of(stage(spark, sample_tables(scale)))
+
+
+def test_only_small_lookups_are_broadcast(spark, plan_of):
     small, large = spark.range(100_000), spark.range(10**9)
 
-    assert "Exchange" in plan_of(spread(small)) and "Exchange" not in plan_of(spread(large))
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan_of(large.join(broadcast_if_small(small), "id"))
         assert "Broadcast" not in plan_of(small.join(broadcast_if_small(large), "id"))

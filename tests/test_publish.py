@@ -7,14 +7,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hourlake.jobs.publish import Producer
+from hourlake.jobs.publish import Producer, republish
 from hourlake.schemas import MESSAGES, require_schema
 from hourlake.sinks.table import RowCountError
 from hourlake.sources.logs import read_logs
 from hourlake.sources.topics import KafkaTopic, from_kafka_records
-from tests.support.compare import column
+from tests.support.compare import column, folder_of
 from tests.support.faults import crashing
-from tests.support.rows import NOON, log_line, messages, send, write_log
+from tests.support.rows import NOON, lake_row, lake_rows, log_line, send, write_log
 
 
 @pytest.fixture
@@ -27,8 +27,9 @@ def test_every_line_is_sent_failed_or_skipped(producer, topic, logs):
     delivery = producer.publish_logs(str(logs))
 
     assert (delivery.sent, delivery.failed) == (3, 1)
-    assert delivery.by_file.drop("run_id").collect() == [("a.txt", 5, 1, 1, 3, 1, 1, NOON, NOON)]
-    assert producer.rejected.read().collect() == [("a.txt", 3, "broken_quoting", '"open')]
+    (account,), (rejected,) = delivery.by_file.collect(), producer.rejected.read().collect()
+    assert account[:9] == ("a.txt", 5, 1, 1, 3, 1, 1, NOON, NOON)
+    assert rejected == ("a.txt", 3, "broken_quoting", '"open', f"file:{logs}/a.txt")
     users = [json.loads(value)["user_id"] for value in column(topic.read(), "value")]
     assert sorted(users) == [-1, 1, 1]
 
@@ -58,16 +59,52 @@ def test_a_finished_run_does_not_reach_the_topic_again(spark, producer, topic, l
     publish.assert_not_called()
 
 
-def test_many_files_are_published_in_several_runs(producer, topic, logs, monkeypatch):
-    monkeypatch.setattr("hourlake.sources.logs.FILES_PER_BATCH", 1)
+def test_many_files_are_published_in_several_runs(producer, topic, logs):
     write_log(logs / "b.txt", log_line())
 
-    delivery = producer.publish_logs(str(logs))
+    delivery = producer.publish_logs(str(logs), files_per_run=1)
 
     assert delivery.sent == topic.read().count() == 4
     assert len(set(column(delivery.by_file, "run_id"))) == 2
 
 
+def test_a_crashed_producer_does_not_send_its_finished_runs_again(producer, topic, logs):
+    write_log(logs / "b.txt", log_line())
+    calls = iter([False, True])
+    with crashing(topic, "publish", lambda *_: next(calls)):
+        producer.publish_logs(str(logs), files_per_run=1)
+
+    with mock.patch.object(topic, "publish", wraps=topic.publish) as publish:
+        assert producer.publish_logs(str(logs), files_per_run=1).sent == 1
+    assert publish.call_count == 1 and topic.read().count() == 4
+
+
+def test_files_of_one_name_have_their_own_accounts(producer, logs):
+    for host, count in (("east", 1), ("west", 2)):
+        (logs / host).mkdir()
+        write_log(logs / host / "access.txt", *[log_line()] * count)
+
+    delivery = producer.publish_logs(f"{logs}/*/access.txt")
+
+    assert column(delivery.by_file, "sent_count") == [1, 2]
+
+
+def test_publishing_reads_none_of_the_retained_messages(topic):
+    send(topic, "a", "b", "c")
+    (retained,) = folder_of(topic.table).glob("*.parquet")
+    retained.write_bytes(b"damaged on purpose, so that opening it fails")
+
+    send(topic)
+    send(topic, "d")
+
+    retained.unlink()
+    assert column(topic.read(), "msg_offset") == [2]
+
+
+def test_a_kafka_backlog_is_taken_in_bounded_batches_by_default(spark):
+    assert "maxOffsetsPerTrigger" in KafkaTopic(spark, "broker:9092", "a").read_options("earliest")
+
+
 def test_offsets_in_a_folder_topic_rise_from_commit_to_commit(topic):
     send(topic, "a", "b", "c")
     send(topic, "d", "e")
@@ -99,7 +136,7 @@ def test_publishing_to_kafka_waits_for_all_replicas(spark):
     topic = KafkaTopic(spark, "broker:9092", "actions")
 
     with mock.patch.object(DataFrameWriter, "save") as save:
-        assert topic.publish(messages(spark, ["{}", "{}"]), "run-1") == 2
+        assert republish(lake_rows(spark, lake_row(), lake_row()), topic) == 2
 
     assert save.call_args.kwargs == {
         "format": "kafka",

@@ -1,17 +1,19 @@
 """The commit protocol, on a mounted folder and on a file system that only Hadoop can reach."""
 
-import uuid
+import threading
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hourlake.audits.partitions import commit_summary, file_summary, ledger_audit
+from hourlake.folder import concurrently
 from hourlake.functions.clock import DAY_MS, HOUR_MS
 from hourlake.schemas import LAKE, SchemaMismatchError, require_schema
-from hourlake.session import using_settings
 from hourlake.sinks.lake import Hour, Lake
-from hourlake.sinks.table import PENDING, RETIRED, STAGING, ConcurrentRewriteError, RowCountError
+from hourlake.sinks.table import PENDING, STAGING, ConcurrentRewriteError, RowCountError
 from tests.support.compare import bag, column, data_files, folder_of
 from tests.support.faults import crashing, into_the_ledger
 from tests.support.rows import NOON, lake_row, lake_rows
@@ -20,11 +22,8 @@ from tests.support.rows import NOON, lake_row, lake_rows
 @pytest.fixture(params=["mounted", "hadoop"])
 def any_lake(request, spark, tmp_path):
     if request.param == "mounted":
-        yield Lake(spark, str(tmp_path / "a lake [100%]"))
-        return
-    mount = uuid.uuid4().hex
-    with using_settings(spark, {f"fs.viewfs.mounttable.{mount}.link./data": tmp_path.as_uri()}):
-        yield Lake(spark, f"viewfs://{mount}/data/lake")
+        return Lake(spark, str(tmp_path / "a lake [100%]"))
+    return Lake(spark, f"{request.getfixturevalue('hadoop_folder')}/lake")
 
 
 @pytest.fixture
@@ -144,7 +143,8 @@ def test_replaced_files_are_kept_and_cannot_be_replaced_twice(any_lake, three_ho
 
     assert bag(any_lake.read()) == bag(three_hours)
     for file in files:
-        assert any_lake.folder.is_file(f"{RETIRED}/{rewrite.commit_id}/{file.path}")
+        assert any_lake.folder.is_file(f"{any_lake.retired}/{rewrite.commit_id}/{file.path}")
+    assert not any_lake.folder.uri(any_lake.retired).startswith(any_lake.folder.root)
 
 
 def test_a_rename_that_left_both_names_does_not_double_rows(lake, three_hours):
@@ -179,9 +179,31 @@ def test_a_busy_hour_is_rolled_into_files_within_the_limit(spark, tmp_path):
     assert 50_000 < hour.largest_file_bytes <= 125_000
 
 
-def test_a_busy_hour_is_written_by_several_tasks(spark, lake, monkeypatch):
-    monkeypatch.setattr("hourlake.sinks.sizing._MIN_TASK_BYTES", 1)
-    assert len(lake.append(bulky_rows(spark, 8000)).added) > 1
+def test_an_hour_within_the_limit_is_one_file_however_many_cores_there_are(spark, lake):
+    (file,) = lake.append(bulky_rows(spark, 260_000)).added
+    assert file.size > 32_000_000
+
+
+def test_an_hour_above_the_limit_is_written_by_several_tasks(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), max_file_bytes=400_000)
+
+    staged = [file.staged_as for file in lake.append(bulky_rows(spark, 8000)).added]
+
+    assert len({path.split("/part-")[1][:5] for path in staged if "/0/" in path}) > 1
+
+
+def test_overlapping_appends_leave_the_settings_of_the_session_alone(spark, lake, three_hours):
+    before, seen, write = spark.conf.getAll, [], DataFrameWriter.parquet
+    both_are_writing = threading.Barrier(2, action=lambda: seen.append(spark.conf.getAll))
+
+    def write_together(writer, path):
+        both_are_writing.wait(60)
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_together):
+        concurrently(lake.append, [three_hours] * 2)
+
+    assert seen == [before] and spark.conf.getAll == before and lake.read().count() == 8
 
 
 def test_a_range_of_hours_is_read_from_those_hours_alone(spark, lake):
@@ -202,3 +224,16 @@ def test_the_audit_finds_rows_that_bypassed_the_ledger(spark, lake, three_hours)
     unsound = ledger_audit(lake).where("NOT sound").drop("dt", "sound")
 
     assert sorted(unsound.collect()) == [("12", 2, 3, True), ("13", 0, 1, False)]
+
+
+def test_the_audit_finds_lost_files_and_markers(spark, lake, three_hours):
+    _, at_noon, timeless = lake.append(three_hours).added
+    lake.append(lake_rows(spark, lake_row()))
+    for lost in (at_noon.path, timeless.path, "dt=2024-03-05/hr=05/_SUCCESS"):
+        (folder_of(lake) / lost).unlink()
+
+    assert set(bag(ledger_audit(lake).drop("dt"))) == {
+        ("05", 1, 1, False, False),
+        ("12", 3, 1, True, False),
+        (None, 1, 0, True, False),
+    }

@@ -11,7 +11,7 @@ from hourlake.sources.files import stream_parquet
 from hourlake.streaming.hourly import HourlyAudience, HourlyCounts
 from hourlake.streaming.runner import DRAIN
 from hourlake.streaming.views import AreaClicks, OrderPayments, UserStates, UserVisits
-from tests.support.compare import bag, column
+from tests.support.compare import bag, column, data_files
 from tests.support.faults import crashing, into_the_ledger
 from tests.support.rows import NOON, action, frame, lake_row, lake_rows
 
@@ -74,6 +74,18 @@ def test_folding_drops_outdated_versions_and_keeps_the_result(spark, root, feed)
     assert view.table.versions.read().count() == 2
 
 
+def test_folding_leaves_the_days_alone_that_a_batch_does_not_change(spark, root, feed):
+    view = UserVisits(spark, root)
+    view.table.fold_every = 2
+    feed(view, action(0), action(DAY_MS))
+    first_day = data_files(view.table.versions, "part=0")
+
+    feed(view, action(DAY_MS + 1))
+
+    assert column(view.table.versions.read(), "row_count") == [1, 2]
+    assert data_files(view.table.versions, "part=0") == first_day != {}
+
+
 def test_a_late_action_joins_two_visits(spark, root, feed):
     view = UserVisits(spark, root)
 
