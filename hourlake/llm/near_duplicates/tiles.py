@@ -13,7 +13,14 @@ import numpy as np
 import pyarrow as pa
 
 from hourlake.llm.near_duplicates.forest import DEPTH, Forest
-from hourlake.llm.support.batches import ranges, raw_bytes, runs_within, text_slices, whole_groups
+from hourlake.llm.support.batches import (
+    batch_slices,
+    ranges,
+    raw_bytes,
+    runs_within,
+    text_slices,
+    whole_groups,
+)
 
 TILE = ("tree", "prefix", "first_block", "second_block")
 MEMBER = (*TILE, "block", "text_id")
@@ -50,7 +57,7 @@ def verify(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Rec
     ``links`` counts the documents behind the linked texts, and ``linked_id`` is one text for all
     members that the tile's links connect.
     """
-    for members, tiles in whole_groups(batches, TILE):
+    for members, tiles in whole_groups(batch_slices(batches), TILE):
         found = [_links(members[first:end], forest) for first, end in pairwise(tiles)]
         yield pa.record_batch(list(np.hstack(found)), names=["text_id", "linked_id", "links"])
 

@@ -24,6 +24,8 @@ MAX_TRAINING_WINDOWS = 16_000
 
 _WINDOW_WORDS = 16
 _SAMPLING_PASSES = 2
+# Labelled texts are gathered from however many splits into this many, each of which offers windows.
+_TRAINING_TASKS = 16
 # The weight in sampling of a window that the tagger gets right; one that it gets wrong has 1 more.
 _EASY_WEIGHT = 0.001
 # Training has pressed down the marginals in clean texts, so less is enough to make a word suspect.
@@ -55,11 +57,12 @@ def learn_toxicity(
     It sees nothing of a document but its text. Without both toxic and clean examples, it finds
     nothing.
     """
-    sample = cut_lineage(labelled_sample(docs, labels, "toxic", max_documents))
+    sample = labelled_sample(docs, labels, "toxic", max_documents)
+    sample = cut_lineage(sample.distinct().coalesce(_TRAINING_TASKS))
     tagger = fit_tagger(infer_spans(sample), max_windows)
     suspect_spans = toxicity("text", Scorer(tagger), _SUSPICION)["spans"]
-    by_one_word = sample.where(F.size(suspect_spans) == 1)
-    return Scorer(tagger, by_one_word.agg((F.count_if("label") + 1) / (F.count("*") + 2)).first()[0])
+    toxic_share = (F.count_if("label") + 1) / (F.count("*") + 2)
+    return Scorer(tagger, sample.where(F.size(suspect_spans) == 1).agg(toxic_share).first()[0])
 
 
 def fit_tagger(labelled: DataFrame, max_windows: int = MAX_TRAINING_WINDOWS) -> Tagger:
@@ -68,12 +71,13 @@ def fit_tagger(labelled: DataFrame, max_windows: int = MAX_TRAINING_WINDOWS) ->
     It is fitted on at most ``max_windows`` distinct runs of 16 words. They are drawn in passes
     that favour what the tagger so far gets wrong: first the spans, then words that resemble them.
     """
-    labelled = labelled.select(F.make_valid_utf8("text").alias("text"), "spans")
+    # Stored first, since spans that Python computes would take a second worker for every task.
+    labelled = cut_lineage(labelled.select(F.make_valid_utf8("text").alias("text"), "spans"))
     tagger, drawn, per_pass = Tagger.untrained(), [], max_windows // _SAMPLING_PASSES
     for seed in range(_SAMPLING_PASSES):
         draw = partial(_draw_windows, tagger=tagger, count=per_pass, seed=seed)
-        offered = labelled.mapInArrow(draw, from_arrow_schema(_WINDOWS)).distinct()
-        drawn.append(offered.orderBy(*_WINDOWS.names).limit(per_pass).toArrow())
+        offered = labelled.coalesce(_TRAINING_TASKS).mapInArrow(draw, from_arrow_schema(_WINDOWS))
+        drawn.append(_lowest(offered.toArrow(), per_pass))
         windows = pa.concat_tables(drawn)
         words = split_words(windows["text"].combine_chunks())
         bits = np.repeat(windows["tag_bits"].to_numpy(), words.counts) >> ranges(0, words.counts)
@@ -137,12 +141,15 @@ def _draw_windows(
         limits = zip(words.starts[firsts], words.ends[np.roll(firsts, -1) - 1], strict=True)
         texts = [words.joined[start:end] for start, end in limits]
         found = pa.table([ranks, texts, np.add.reduceat(tags << places, firsts)], _WINDOWS)
-
-        kept = pa.concat_tables([kept, found])
-        kept = kept.take(np.unique(kept["rank"].to_numpy(), return_index=True)[1][:count])
+        kept = _lowest(pa.concat_tables([kept, found]), count)
     yield from kept.to_batches()
 
 
+def _lowest(windows: pa.Table, count: int) -> pa.Table:
+    """The distinct windows of lowest rank. Equal windows have equal ranks."""
+    return windows.take(np.unique(windows["rank"].to_numpy(), return_index=True)[1][:count])
+
+
 def _tags(words: Words, spans: pa.ListArray) -> np.ndarray:
     """For each word, whether it overlaps a span of its text."""
     numbers = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0))
