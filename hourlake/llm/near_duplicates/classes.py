@@ -16,7 +16,6 @@ from hourlake.llm.near_duplicates.forest import Forest
 from hourlake.llm.near_duplicates.search import find_links
 from hourlake.llm.support.batches import batch_slices
 from hourlake.llm.support.documents import WORD, fingerprint, or_empty
-from hourlake.operators.frames import broadcast_if_few
 from hourlake.operators.graphs import connected_components
 from hourlake.operators.salting import look_up, with_key_totals
 from hourlake.session import save_working_copy
@@ -33,7 +32,7 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = DEFAULT_FOREST) ->
     """
     grouped = _grouped_texts(docs, forest)
     known = grouped.select("key.fingerprint", F.col("leader.doc_id").alias("class_id"), "n_links")
-    rows = docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    rows = docs.select(_key().alias("key")).select("key.*")
     return look_up(rows, known, ["fingerprint"], grouped.count()).select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -48,18 +47,16 @@ def remove_near_duplicates(docs: DataFrame, forest: Forest = DEFAULT_FOREST) ->
     without words all stay.
     """
     grouped = _grouped_texts(docs, forest)
-    count = grouped.count()
     rows = docs.select(F.struct("*").alias("document"), _key().alias("key"))
-    in_groups = broadcast_if_few(grouped.select("key.fingerprint"), count)
-    alone = rows.join(in_groups, F.col("key.fingerprint") == F.col("fingerprint"), "left_anti")
-    leaders = broadcast_if_few(grouped.where("key = leader").select("key"), count)
+    leaders = grouped.select("key.fingerprint", "leader")
+    led = look_up(rows.select("*", "key.fingerprint"), leaders, ["fingerprint"], grouped.count())
     one = F.min_by("document", F.xxhash64(F.col("document").cast("string"))).alias("document")
-    chosen = rows.join(leaders, "key", "left_semi").groupBy("key").agg(one)
-    return alone.select("document.*").union(chosen.select("document.*"))
+    chosen = led.where("key = leader").groupBy("key").agg(one)
+    return led.where("leader IS NULL").select("document.*").union(chosen.select("document.*"))
 
 
 def _key() -> Column:
-    return F.struct("doc_id", fingerprint("text").alias("fingerprint"))
+    return F.struct("doc_id", fingerprint(or_empty("text")).alias("fingerprint"))
 
 
 def _grouped_texts(docs: DataFrame, forest: Forest) -> DataFrame:
