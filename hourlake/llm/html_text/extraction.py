@@ -23,7 +23,7 @@ from hourlake.llm.html_text.classifier import (
 from hourlake.llm.html_text.markup import Zone
 from hourlake.llm.html_text.min_cut import cheapest_labels
 from hourlake.llm.support.batches import text_slices
-from hourlake.llm.support.documents import or_empty
+from hourlake.llm.support.documents import first_by_hash, or_empty
 
 MAX_TRAINING_PAGES = 1_000
 MAX_TRAINING_BLOCKS = 20_000
@@ -59,7 +59,7 @@ def learn_block_classifier(
     pages without such markup. It is fitted on at most ``max_blocks`` blocks of the pages behind
     ``max_pages`` ids, both chosen by hash. If there are none, it keeps its prior weights.
     """
-    ids = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    ids = first_by_hash(pages.select("page_id"), "page_id", max_pages)
     sample = pages.select("page_id", "html").join(F.broadcast(ids), "page_id", "left_semi")
     blocks = (
         sample.select(F.make_valid_utf8(or_empty("html")).alias("html"))

@@ -72,18 +72,27 @@ def edited_documents(found: DataFrame, changes: Mapping[str, Column]) -> DataFra
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def first_by_hash(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """At most ``count`` rows, those whose ``key`` has the lowest hash.
+
+    A cut-off lets about twice as many through, so that the tasks do not each offer ``count``.
+    """
+    order = F.xxhash64(key) / 2.0**64 + 0.5
+    cut_off = (2 * count + 50) / max(rows.count(), 1)
+    return rows.where(order <= cut_off).orderBy(order, key).limit(count)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The ``text`` and boolean ``label`` of the documents behind at most ``max_rows`` ids.
 
     Ids are chosen by their hash, so reruns agree. Null ids and labels are left out, and an id with
     several labels has the highest.
     """
-    chosen = (
+    known = (
         labels.where(F.col(label).isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col(label).cast("boolean")).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    chosen = first_by_hash(known, "doc_id", max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
