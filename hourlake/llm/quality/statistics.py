@@ -29,7 +29,6 @@ def text_statistics(text: Column | str) -> Column:
             "n_symbols": characters("[#*$%&|<>]"),
             "n_dup_lines": bind(lines, lambda every: F.size(every) - _distinct_count(every)),
             "n_repeat_words": _repeated_words(words),
-            "n_distinct_words": _distinct_count(words),
             "n_capitals": characters(r"\p{Lu}"),
             "n_digits": characters("[0-9]"),
         }
@@ -49,7 +48,6 @@ def quality_features(counts: Column) -> dict[str, Column]:
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "capital_share": ratio("n_capitals", "word_chars"),
         "digit_share": ratio("n_digits", "word_chars"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
         "repeated_lines_per_word": ratio("n_dup_lines", "n_words"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "n_words": counts["n_words"].cast("double"),
