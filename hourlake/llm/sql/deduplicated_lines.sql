@@ -12,6 +12,7 @@ WITH lines AS (
     SELECT later.place
     FROM members AS later JOIN members AS earlier
       ON later.word = earlier.word AND later.place > earlier.place
+     AND 5 * least(later.size, earlier.size) >= 4 * greatest(later.size, earlier.size)
     GROUP BY later.place, earlier.place, later.size, earlier.size
     HAVING 5 * count(*) >= 4 * (later.size + earlier.size - count(*))
 ), judged AS (
