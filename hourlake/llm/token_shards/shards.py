@@ -28,8 +28,8 @@ SEQUENCE_LENGTH = 2048
 # A task holds this many tokens at a time. Packing so many leaves well under 1% of padding.
 SHARD_TOKENS = 16 * 1024 * 1024
 
-_ENCODED_BYTES = 6 * 1024 * 1024
-_TOKENS_PER_BATCH = 1024 * 1024
+_ENCODED_BYTES = 3 * 1024 * 1024
+_TOKENS_PER_BATCH = 256 * 1024
 _MANIFEST = "shard string, file_stem string, documents long, sequences long, tokens long"
 _SEQUENCES = (
     "shard string, sequence long, n_tokens long, input_ids array<int>, position_ids array<int>, "

@@ -8,9 +8,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
-from hourlake.llm.support.batches import byte_sizes, offsets_of, ranges, raw_bytes
+from hourlake.llm.support.batches import byte_sizes, list_column, offsets_of, ranges, raw_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # The pattern by which these vocabularies cut text into pieces before merging bytes.
@@ -46,15 +47,16 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_of_text``. Null is the empty text.
 
-        No token spans the cut before a space, so each distinct chunk between such cuts is encoded
-        only once, and its ids are copied to wherever it occurs.
+        The texts are cut where no token can span the cut. Each distinct chunk is encoded only once,
+        and its ids are copied to wherever it occurs.
         """
         data, text_cuts = raw_bytes(texts), offsets_of(byte_sizes(texts))
         cuts = _chunk_cuts(data, text_cuts)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        chunks = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
 
-        distinct = _CHUNK_END.join([*chunks.dictionary.to_pylist(), ""])
+        as_one_list = list_column([0, len(chunks.dictionary)], chunks.dictionary)
+        distinct = pc.binary_join(as_one_list, _CHUNK_END)[0].as_py() + _CHUNK_END
         known = self._encoding.encode_to_numpy(distinct, allowed_special="all").astype(self.dtype)
         ends = np.flatnonzero(known == self.end_of_text)
         lengths, uses = np.diff(ends, prepend=-1) - 1, chunks.indices.to_numpy()
@@ -80,9 +82,16 @@ class Vocabulary:
 
 
 def _chunk_cuts(data: np.ndarray, text_cuts: np.ndarray) -> np.ndarray:
-    """The offsets between texts, and before each space that follows a visible ASCII character."""
+    """The offsets between texts, and those at which ASCII alone tells that a new piece begins.
+
+    That is before a space with a visible character on either side, and after a run of letters.
+    """
+    space, visible = data == ord(" "), (data > ord(" ")) & (data <= ord("~"))
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[:-2] = space[:-1] & visible[1:]
+    is_cut[1:-1] |= visible[:-1] & space[1:]
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     is_cut[text_cuts] = True
     cuts = np.flatnonzero(is_cut)
     for at in np.flatnonzero(np.diff(cuts) > MAX_RUN_BYTES):
