@@ -31,6 +31,7 @@ _FIELDS = f"{META}/fields"
 _MISFILED = f"{META}/misfiled"
 _ALL_NOTED = f"{_MISFILED}/_complete"
 
+_COMMITS_PER_BATCH = 1440
 _COMMIT_RECORD = """commit_id STRING, committed_at TIMESTAMP_LTZ, change STRING,
                     file STRUCT<partition: ARRAY<STRING>, rows: BIGINT>"""
 
@@ -173,12 +174,14 @@ class Lake(ParquetTable):
         self.recover()
         hours = self.partitions_between(*between) if between else self.partitions(on_day)
         folders, file_count = [], 0
-        for left, folder in enumerate(hours.values(), start=1 - len(hours)):
+        for folder in hours.values():
             folders.append(folder)
             file_count += len(self.folder.names(folder))
-            if file_count >= FILES_PER_COMMIT or not left:
+            if file_count >= FILES_PER_COMMIT:
                 yield self.files(folders)
                 folders, file_count = [], 0
+        if folders:
+            yield self.files(folders)
 
     def marked_hours(self) -> list[Hour]:
         """The hours whose folder holds a success marker."""
@@ -192,7 +195,8 @@ class Lake(ParquetTable):
 
     def commit_stream(self) -> DataFrame:
         """The commit records as a stream, for jobs downstream. See ``ledger_entries``."""
-        return watch_files(self.spark).schema(_COMMIT_RECORD).json(self._ledger_path())
+        records = watch_files(self.spark, _COMMITS_PER_BATCH).schema(_COMMIT_RECORD)
+        return records.json(self._ledger_path())
 
     def _stored_fields(self) -> AddedFields:
         paths = (f"{_FIELDS}/{name}" for name in self.folder.names(_FIELDS))
