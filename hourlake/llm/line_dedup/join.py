@@ -16,7 +16,7 @@ from hourlake.functions.basics import bind, quotient
 from hourlake.llm.line_dedup.sketches import WORDS_PER_EXTRA_MATCH, rarity_table, sketch_lines
 from hourlake.llm.support.documents import edited_documents, lines_of, with_findings, words_of
 from hourlake.operators.frames import broadcast_if_few
-from hourlake.operators.salting import key_totals, look_up
+from hourlake.operators.salting import key_totals, look_up, salt_hot_keys
 from hourlake.session import save_working_copy
 
 # Words are counted by so many bits of their hash, which bounds the table that every task gets. Any
@@ -24,6 +24,13 @@ from hourlake.session import save_working_copy
 RARITY_BITS = 20
 # More lines than this that meet in one place are taken for a group of near copies.
 _CROWD = 8
+# Meetings of about so many lines are too large for one task. So many sightings reveal one.
+HOT_MEETING_LINES = 50_000
+_HOT_SIGHTINGS = 50
+# Each meeting beyond this many of the largest holds less than a ten-thousandth of the entries.
+_MAX_HOT_MEETINGS = 10_000
+
+_MEETING = ["meeting"]
 
 
 def remove_similar_lines(
@@ -44,7 +51,7 @@ def remove_similar_lines(
     share = Fraction(threshold).limit_denominator(10_000)
     lines = save_working_copy(sketch_lines(docs, rarity_table(docs, rarity_bits), share), "lines")
     copies, distinct = _part_copies(lines)
-    entries = _with_any_candidate(_entries(distinct, share), lines, share)
+    entries = _with_any_candidate(distinct, lines, share)
     removed = copies.select("place").union(_later_matches(entries, lines, docs, share))
 
     by_document = removed.groupBy("place.key").agg(F.collect_set("place.line_no").alias("gone"))
@@ -113,11 +120,26 @@ def _may_match(share: Fraction) -> Column:
     )
 
 
-def _with_any_candidate(entries: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
-    """The entries that pass the filters with another, and their ``doc_id``. No pair is formed."""
-    passed = entries.alias("a").join(entries.hint("merge").alias("b"), _may_match(share), "semi")
+def _with_any_candidate(distinct: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
+    """The entries that pass the filters with another, and their ``doc_id``. No pair is formed.
+
+    Those of hot meetings are all kept without the test.
+    """
+    entries = _entries(distinct, share)
+    is_hot = F.col("meeting").isin(_hot_meetings(distinct, share))
+    tested = entries.where(~is_hot)
+    passed = tested.alias("a").join(tested.hint("merge").alias("b"), _may_match(share), "semi")
+    kept = passed.union(entries.where(is_hot))
     doc_id = F.coalesce("place.key.doc_id", F.lit(-(2**63))).alias("doc_id")
-    return save_working_copy(passed.join(lines.select("line_id", doc_id), "line_id"), "entries")
+    return save_working_copy(kept.join(lines.select("line_id", doc_id), "line_id"), "entries")
+
+
+def _hot_meetings(lines: DataFrame, share: Fraction) -> list[int]:
+    """The largest meetings. They have no bearing on the result, so an estimate will do."""
+    step, sightings = max(HOT_MEETING_LINES // _HOT_SIGHTINGS, 1), F.col("key_rows")
+    sighted = key_totals(_entries(lines.where(F.hash("line_id") % step == 0), share), _MEETING)
+    hot = sighted.where(sightings * step >= HOT_MEETING_LINES).orderBy(sightings.desc())
+    return [row.meeting for row in hot.head(_MAX_HOT_MEETINGS)]
 
 
 def _later_matches(
@@ -134,12 +156,13 @@ def _later_matches(
     tries = look_up(crowded, crowds.drop("key_rows"), ["crowd"], crowds.count())
     settled = _verified(tries.where("line_id != other_id"), lines, docs, share)
 
-    in_order = _may_match(share) & (F.col("a.doc_id") >= F.col("b.doc_id"))
+    in_order = _may_match(share) & F.expr("a.salt = b.salt AND a.doc_id >= b.doc_id")
     needed = _matches_needed(F.least("a.size", "b.size"), share).alias("needed")
+    unsettled = entries.join(broadcast_if_few(settled, settled.count()), "line_id", "anti")
+    others, unsettled = salt_hot_keys(entries, unsettled, _MEETING, key_totals(entries, _MEETING))
     candidates = (
-        entries.join(broadcast_if_few(settled, settled.count()), "line_id", "anti")
-        .alias("a")
-        .join(entries.hint("merge").alias("b"), in_order)
+        unsettled.alias("a")
+        .join(others.hint("merge").alias("b"), in_order)
         .groupBy(F.col("a.line_id"), F.col("b.line_id").alias("other_id"), needed)
         .count()
         .where(F.col("count") >= F.col("needed"))

@@ -29,9 +29,10 @@ def brute_force(texts: list[str], threshold: Fraction) -> list[str]:
 
 
 @pytest.mark.parametrize("threshold, bits, joins", [("0.8", 12, "plain"), ("0.55", 1, "salted")])
-def test_the_filters_lose_no_match(spark, request, threshold, bits, joins):
+def test_the_filters_lose_no_match(spark, request, monkeypatch, threshold, bits, joins):
     if joins == "salted":
         request.getfixturevalue("everything_is_large")
+        monkeypatch.setattr("hourlake.llm.line_dedup.join.HOT_MEETING_LINES", 12)
     dice, lines = random.Random(1), []
     for length in [*range(1, 14), 30, 124, 125, 126, 250, 400]:
         original = random_words(dice, length, vocabulary=12 if length < 10 else 5000)
