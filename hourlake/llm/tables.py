@@ -1,6 +1,8 @@
 """The corpus tables of a data folder, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourlake.sources.tables import table_path
 
@@ -14,5 +16,7 @@ CORPUS_TABLES = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(CORPUS_TABLES[name]).parquet(table_path(data_dir, name))
+    """The declared columns of ``<data_dir>/<name>.parquet``, however wide their stored types."""
+    declared = StructType.fromDDL(CORPUS_TABLES[name])
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in declared))
