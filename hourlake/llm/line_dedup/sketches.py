@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hourlake.llm.support.batches import batch_slices, list_column, offsets_of, ranges
 from hourlake.llm.support.documents import document_key, fingerprint, lines_of
-from hourlake.llm.support.hashing import Words
+from hourlake.llm.support.hashing import hash_words
 
 # A long line fills its bitmap. For every so many words that it must share, its prefix is one word
 # longer and one more of it must match (Wang et al., "Can We Beat the Prefix Filtering?", 2012).
@@ -26,8 +26,7 @@ _BUCKETS_PER_ROW = 4096
 
 def rarity_table(docs: DataFrame, bits: int) -> np.ndarray:
     """For the words whose hash begins with each ``bits``, a byte that grows with their number."""
-    texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    counts = texts.mapInArrow(partial(_count, bits=bits), "first long, counts binary")
+    counts = docs.select("text").mapInArrow(partial(_count, bits=bits), "first long, counts binary")
     levels = counts.repartition("first").mapInArrow(_add_up, "first long, levels binary")
     table = np.zeros(2**bits, np.uint8)
     for first, some in levels.collect():
@@ -41,7 +40,7 @@ def sketch_lines(docs: DataFrame, rarity: np.ndarray, share: Fraction) -> DataFr
     ``size`` counts its distinct words and ``prefix`` holds hashes of the rarest. Each word flips
     one of the ``low_bits`` or ``high_bits``, so two lines differ in no more bits than words.
     """
-    texts = docs.select(document_key().alias("key"), F.make_valid_utf8("text").alias("text"))
+    texts = docs.select(document_key().alias("key"), "text")
     lines = texts.select("key", F.posexplode_outer(lines_of("text")).alias("line_no", "text"))
     place = F.struct("key", "line_no").alias("place")
     placed = lines.select(place, fingerprint("text").alias("fingerprint"), "text")
@@ -51,10 +50,6 @@ def sketch_lines(docs: DataFrame, rarity: np.ndarray, share: Fraction) -> DataFr
     return sketches.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _words(batch: pa.RecordBatch) -> Words:
-    return Words(batch["text"], separators=r"[\t-\r]", keep_case=True)
-
-
 def _buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> (64 - bits)).view(np.int64)
 
@@ -63,7 +58,7 @@ def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
     """The task's count for each bucket, in rows that other tasks can add up side by side."""
     counts = np.zeros(2**bits, np.int64)
     for batch in batch_slices(batches):
-        np.add.at(counts, _buckets(_words(batch).hashes(), bits), 1)
+        np.add.at(counts, _buckets(hash_words(batch["text"])[0], bits), 1)
     firsts = range(0, len(counts), _BUCKETS_PER_ROW)
     rows = [counts[at : at + _BUCKETS_PER_ROW].astype(np.float32).tobytes() for at in firsts]
     yield pa.record_batch({"first": firsts, "counts": rows})
@@ -84,9 +79,10 @@ def _sketch(
     batches: Iterator[pa.RecordBatch], rarity: np.ndarray, share: Fraction
 ) -> Iterator[pa.RecordBatch]:
     for batch in batch_slices(batches):
-        if not len(words := _words(batch)):
+        words, counts = hash_words(batch["text"])
+        if not len(words):
             continue
-        hashes, sizes = _ordered_sets(words, rarity)
+        hashes, sizes = _ordered_sets(words, counts, rarity)
         firsts, bits = offsets_of(sizes)[:-1], np.uint64(1) << (hashes & 63)
         low, high = (np.bitwise_xor.reduceat(bits * (hashes & 64 == at), firsts) for at in (0, 64))
 
@@ -95,7 +91,7 @@ def _sketch(
         lengths = np.minimum(may_differ + extra + 1, sizes)
         rarest = hashes[ranges(firsts, lengths)].astype(np.int32)
 
-        lines = batch.drop_columns("text").filter(words.counts > 0)
+        lines = batch.drop_columns("text").filter(counts > 0)
         sketches = {
             "size": sizes,
             "low_bits": low.view(np.int64),
@@ -105,13 +101,18 @@ def _sketch(
         yield pa.record_batch({name: lines[name] for name in lines.column_names} | sketches)
 
 
-def _ordered_sets(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _ordered_sets(
+    words: np.ndarray, counts: np.ndarray, rarity: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each line's distinct words from rare to common, and how many a line has."""
-    coded = pa.array(words.hashes()).dictionary_encode()
+    coded = pa.array(words).dictionary_encode()
     distinct = coded.dictionary.to_numpy()
-    order = np.lexsort((distinct, rarity[_buckets(distinct, len(rarity).bit_length() - 1)]))
-    ranks = np.argsort(order)[coded.indices.to_numpy()]
-    keys = np.sort(words.text_numbers << 32 | ranks)
+    levels = rarity[_buckets(distinct, len(rarity).bit_length() - 1)]
+    order = np.argsort(levels.astype(np.uint64) << 56 | distinct & (2**56 - 1))
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    lines = np.repeat(np.arange(len(counts)), counts)
+    keys = np.sort(lines << 32 | ranks[coded.indices.to_numpy()])
     keys = keys[np.diff(keys, prepend=-1) != 0]
     sizes = np.bincount(keys >> 32)
     return distinct[order][keys & (2**32 - 1)], sizes[sizes > 0]

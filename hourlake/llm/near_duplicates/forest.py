@@ -10,9 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hourlake.llm.support.batches import offsets_of, ranges
-from hourlake.llm.support.hashing import GOLDEN, Words, scramble
+from hourlake.llm.support.hashing import GOLDEN, hash_words, scramble
 
 DEPTH = 8
 # Signatures of similar texts fall this far short of their expected agreement once in 10^8 pairs.
@@ -67,10 +68,11 @@ class Forest:
         Words are lower-cased and parted by white space. A text with too few words for a shingle
         has one of all of them, and a text without words has none.
         """
-        words = Words(texts, separators=r"[\t-\r]")
-        counts = np.minimum(words.counts, np.maximum(words.counts - self.shingle_words + 1, 1))
-        firsts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
-        hashes, shingles = words.hashes(), np.zeros(len(firsts), np.uint64)
+        hashes, word_counts = hash_words(pc.utf8_lower(texts))
+        counts = np.minimum(word_counts, np.maximum(word_counts - self.shingle_words + 1, 1))
+        text_starts = offsets_of(word_counts)
+        firsts, ends = ranges(text_starts[:-1], counts), np.repeat(text_starts[1:], counts)
+        shingles = np.zeros(len(firsts), np.uint64)
         for at in range(self.shingle_words):
             word = hashes.take(firsts + at, mode="clip") * (firsts + at < ends)
             shingles = shingles * np.uint64(GOLDEN) + word

@@ -4,14 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hourlake.llm.support.batches import offsets_of, raw_bytes
+from hourlake.llm.support.batches import byte_sizes, offsets_of, ranges, raw_bytes
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
-_INVERSE_GOLDEN = pow(GOLDEN, -1, 2**64)
-
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A pseudorandom one-to-one function of 64-bit values, another for each seed."""
@@ -22,55 +20,22 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-class Words:
-    """The words of some texts, in order and by default lower-cased. Null has none.
-
-    A word is ``joined[start:end]``, and text ``i`` has the words ``offsets[i]:offsets[i + 1]``.
-    ``joined`` keeps each text's length in code points, and has it at ``text_starts[i]``.
-    """
-
-    def __init__(self, texts: pa.Array, separators: str, keep_case: bool = False):
-        """``separators`` is a pattern for single characters that part words as a space does."""
-        texts = (texts if keep_case else pc.utf8_lower(texts)).fill_null("")
-        spaced = pc.replace_substring_regex(texts, separators, " ")
-        spaced = pc.binary_replace_slice(spaced, 0, 0, " ")
-        self.joined = raw_bytes(spaced).tobytes().decode() + " "
-        self.text_starts = offsets_of(pc.utf8_length(spaced).to_numpy()) + 1
-
-        characters = np.frombuffer(self.joined.encode("utf-32-le"), np.uint32)
-        edges = np.flatnonzero(np.diff(characters == ord(" "))) + 1
-        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
-        self.offsets = np.searchsorted(self.starts, self.text_starts)
-
-        # With running sums of a polynomial, any stretch is hashed in constant time.
-        self._sums = np.cumsum(_powers(GOLDEN, len(characters)) * characters)
-        self._inverse_powers = _powers(_INVERSE_GOLDEN, len(characters))
-
-    def __len__(self) -> int:
-        return len(self.starts)
-
-    @property
-    def counts(self) -> np.ndarray:
-        """The number of words in each text."""
-        return np.diff(self.offsets)
-
-    @property
-    def text_numbers(self) -> np.ndarray:
-        """For each word, the text that it stands in."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
-
-    @property
-    def opens_text(self) -> np.ndarray:
-        """For each word, whether it is the first of its text."""
-        return np.diff(self.text_numbers, prepend=-1) != 0
-
-    def hashes(self, first: int | None = None, last: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its ``first`` or ``last`` so many characters."""
-        starts = np.maximum(self.starts, self.ends - last) if last else self.starts
-        ends = np.minimum(self.ends, self.starts + first) if first else self.ends
-        plain = (self._sums[ends - 1] - self._sums[starts - 1]) * self._inverse_powers[starts]
-        return scramble(plain, seed=(first or 0) - (last or 0))
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.broadcast_to(np.uint64(base), count))
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word between ASCII white space, and how many each text has. Null has none."""
+    spaced = pc.binary_replace_slice(texts.fill_null(""), 0, 0, " ")
+    data = np.append(raw_bytes(spaced), np.full(8, ord(" "), np.uint8))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    edges = np.flatnonzero(np.diff(is_space))
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def piece_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Up to eight bytes of a word, together with how far they are from its end."""
+        beyond_the_word = (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        return scramble((eight_bytes_at[at] << beyond_the_word) + left.view(np.uint64) * GOLDEN)
+
+    hashes, long = piece_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    words, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    np.add.at(hashes, words, piece_hashes(starts[words] + skipped, lengths[words] - skipped))
+    return hashes, np.diff(np.searchsorted(starts, offsets_of(byte_sizes(spaced))))

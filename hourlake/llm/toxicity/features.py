@@ -1,19 +1,14 @@
 """How a word looks to the tagger: hashes of itself, its beginnings, its end and its neighbours."""
 
 import numpy as np
-import pyarrow as pa
 
-from hourlake.llm.support.hashing import Words, scramble
+from hourlake.llm.support.hashing import scramble
+from hourlake.llm.toxicity.words import Words
 
 _STEM_LENGTHS = (4, 5, 6)
 _ENDING_LENGTH = 4
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits, in any script."""
-    return Words(texts, separators=r"[^\pL\pM\pN ]")
-
-
 def cues(words: Words) -> list[np.ndarray]:
     """Hashes of each word and of its stems, which inflections and compounds share."""
     return [words.hashes(), *(words.hashes(first=length) for length in _STEM_LENGTHS)]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.llm.support.batches import batch_slices, offsets_of, span_lists
-from hourlake.llm.toxicity.features import cues, neighbours, split_words
+from hourlake.llm.toxicity.features import cues, neighbours
+from hourlake.llm.toxicity.words import Words
 
 # The lexicon is part of the model and goes to every task: eight bytes for each cue.
 MAX_CUES = 500_000
@@ -77,7 +78,7 @@ def _beyond_chance(suspects: pa.Table, base_rate: float) -> np.ndarray:
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts of each run of rows a cue occurs."""
     for batch in batch_slices(batches):
-        words = split_words(batch["text"])
+        words = Words(batch["text"])
         labels, numbers = batch["label"].to_numpy(zero_copy_only=False), words.text_numbers
         for hashes in cues(words):
             coded = pa.array(hashes.view(np.int64)).dictionary_encode()
@@ -92,7 +93,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _uses(batches: Iterator[pa.RecordBatch], suspects: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each use of a suspect cue, with the words before and after it."""
     for batch in batch_slices(batches):
-        words = split_words(batch["text"])
+        words = Words(batch["text"])
         own = np.stack(cues(words))
         before, after = neighbours(own[0], words.opens_text)
         kinds, places = np.nonzero(_among(own, suspects))
@@ -103,7 +104,7 @@ def _uses(batches: Iterator[pa.RecordBatch], suspects: np.ndarray) -> Iterator[p
 def _mark(batches: Iterator[pa.RecordBatch], lexicon: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batch_slices(batches):
         is_toxic = batch["label"].to_numpy(zero_copy_only=False)
-        words = split_words(batch["text"].take(pa.array(np.arange(len(batch)), mask=~is_toxic)))
+        words = Words(batch["text"].take(pa.array(np.arange(len(batch)), mask=~is_toxic)))
         marked = _among(np.stack(cues(words)), lexicon).any(axis=0)
         origins = words.text_starts[words.text_numbers[marked]]
         starts, ends = words.starts[marked] - origins, words.ends[marked] - origins

@@ -12,10 +12,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourlake.llm.support.batches import batch_slices, offsets_of, ranges, span_lists, text_slices
 from hourlake.llm.support.documents import labelled_sample
-from hourlake.llm.support.hashing import Words, scramble
+from hourlake.llm.support.hashing import scramble
 from hourlake.llm.toxicity.crf import Tagger
-from hourlake.llm.toxicity.features import split_words, word_features
+from hourlake.llm.toxicity.features import word_features
 from hourlake.llm.toxicity.span_labels import infer_spans
+from hourlake.llm.toxicity.words import Words
 from hourlake.session import cut_lineage
 
 THRESHOLD = 0.3
@@ -79,7 +80,7 @@ def fit_tagger(labelled: DataFrame, max_windows: int = MAX_TRAINING_WINDOWS) ->
         offered = labelled.coalesce(_TRAINING_TASKS).mapInArrow(draw, from_arrow_schema(_WINDOWS))
         drawn.append(_lowest(offered.toArrow(), per_pass))
         windows = pa.concat_tables(drawn)
-        words = split_words(windows["text"].combine_chunks())
+        words = Words(windows["text"].combine_chunks())
         bits = np.repeat(windows["tag_bits"].to_numpy(), words.counts) >> ranges(0, words.counts)
         tagger = Tagger.fit(word_features(words), words.opens_text, bits & 1 == 1)
     return tagger
@@ -107,7 +108,7 @@ def remove_toxic_documents(
 
 
 def _tag(texts: pa.Array, scorer: Scorer, threshold: float) -> pa.Array:
-    words = split_words(texts)
+    words = Words(texts)
     opens_text, numbers = words.opens_text, words.text_numbers
     marginals = scorer.tagger.marginals(word_features(words), opens_text)
     by_text = np.split(marginals, words.offsets[1:-1])
@@ -129,7 +130,7 @@ def _draw_windows(
     """The task's ``count`` windows of lowest rank, which makes a sample weighted by error."""
     kept = _WINDOWS.empty_table()
     for batch in batch_slices(batches):
-        if not len(words := split_words(batch["text"])):
+        if not len(words := Words(batch["text"])):
             continue
         features, tags = word_features(words), _tags(words, batch["spans"])
         errors = np.abs(tagger.marginals(features, words.opens_text) - tags)

@@ -1,9 +1,12 @@
 import random
 from fractions import Fraction
+from itertools import chain
 
+import pyarrow as pa
 import pytest
 
 from hourlake.llm.line_dedup import remove_similar_lines
+from hourlake.llm.support.hashing import hash_words
 from tests.llm.corpus import (
     documents,
     edited,
@@ -75,3 +78,16 @@ def test_odd_rows_have_their_stated_results(spark):
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError):
         remove_similar_lines(documents(spark, []), 0)
+
+
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    dice = random.Random(14)
+    parts = ["a", "b", "\x00", "é", "a" * 7, "b" * 8, *" \t\n\v\f\r\x1f"]
+    texts = [None, *("".join(dice.choices(parts, k=dice.randint(0, 30))) for _ in range(3000))]
+    words = [(text or "").encode().split() for text in texts]
+
+    hashes, counts = hash_words(pa.array(texts))
+
+    assert counts.tolist() == list(map(len, words))
+    pairs = set(zip(chain(*words), hashes.tolist(), strict=True))
+    assert len(pairs) == len(set(chain(*words))) == len(set(hashes))
