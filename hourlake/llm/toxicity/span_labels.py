@@ -3,6 +3,7 @@
 A cue is a word or a stem. It counts as toxic when it keeps to toxic documents more than chance
 explains. Copies of one toxic document would make all its rare words look so; therefore the evidence
 for a cue is the number of its uses that differ in both neighbours, which copies hardly raise.
+Words that only ever occur inside one set phrase are thus not found; they need labelled spans.
 """
 
 from collections.abc import Iterator
