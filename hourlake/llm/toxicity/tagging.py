@@ -137,7 +137,8 @@ def _draw_windows(
 
         places = ranges(0, words.counts) % _WINDOW_WORDS
         firsts = np.flatnonzero(places == 0)
-        uniform = (scramble(np.add.reduceat(features[0], firsts), seed) + 0.5) / 2**64
+        contents = np.add.reduceat(scramble(features[0] + places.view(np.uint64)), firsts)
+        uniform = (scramble(contents, seed) + 0.5) / 2**64
         ranks = -np.log(uniform) / (_EASY_WEIGHT + np.maximum.reduceat(errors, firsts).round(3))
         limits = zip(words.starts[firsts], words.ends[np.roll(firsts, -1) - 1], strict=True)
         texts = [words.joined[start:end] for start, end in limits]
