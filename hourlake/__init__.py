@@ -1,3 +1,3 @@
 """Land a web shop's action logs in an hourly Parquet lake, keep it healthy and report on it."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
