@@ -43,7 +43,7 @@ def find_links(texts: DataFrame, contents: DataFrame, forest: Forest) -> DataFra
     wanted = save_working_copy(described.select("key", "text_id"), "candidate-texts")
     fetched = contents.join(broadcast_if_few(wanted, wanted.count()), "key")
     fetched = fetched.select("text_id", "text").dropDuplicates(["text_id"])
-    members = candidates.join(fetched, "text_id").join(texts.drop("key"), "text_id")
+    members = fetched.join(texts.drop("key"), "text_id").join(candidates, "text_id")
     return _in_tiles(members).mapInArrow(
         partial(verify, forest=forest), "text_id long, linked_id long, links long"
     )
