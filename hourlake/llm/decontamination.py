@@ -25,6 +25,7 @@ HASHES_PER_SCAN = 5_000_000
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
+_SEPARATOR_CHARS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,7 +41,7 @@ def find_contamination(
     """
     return _with_hits(docs.select("doc_id", "text"), benchmark, window_words).select(
         "document.doc_id",
-        F.regexp_count(or_empty("document.text"), F.lit(_WORD)).cast("long").alias("n_words"),
+        F.size(_words("document.text")).cast("long").alias("n_words"),
         F.coalesce("hit_words", F.array()).alias("hit_words"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
@@ -92,9 +93,15 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     return with_findings(docs, findings)
 
 
+def _words(text: Column | str) -> Column:
+    # One pass lowers letters and blanks separators. Matching a pattern takes several times as long.
+    blanks = " " * len(_SEPARATOR_CHARS)
+    plain = F.translate(or_empty(text), _ALPHABET.upper() + _SEPARATOR_CHARS, _ALPHABET + blanks)
+    return F.array_remove(F.split(plain, " "), "")
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
-    lowered = F.translate(or_empty("text"), _ALPHABET.upper(), _ALPHABET)
-    return with_costly_column(rows, "words", F.regexp_extract_all(lowered, F.lit(_WORD), 0))
+    return with_costly_column(rows, "words", _words("text"))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Builders of the made-up documents that the tests feed in."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -55,6 +55,23 @@ def edited(dice: random.Random, words: Sequence[str], edits: int) -> list[str]:
     return words
 
 
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> str:
+    """The physical plans of all that ``action`` runs, with those of its working copies."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList().takeRight(count)
+        return [runs.apply(at) for at in range(runs.size())]
+
+    def last_id() -> int:
+        return max((run.executionId() for run in latest(1)), default=-1)
+
+    before = last_id()
+    action()
+    return "\n".join(run.physicalPlanDescription() for run in latest(last_id() - before))
+
+
 def write_corpus(folder: Path, **rows: Iterable[Sequence]) -> str:
     """Write every corpus table, empty where no rows are given for it."""
     for name, columns in CORPUS_TABLES.items():

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -10,6 +11,7 @@ from hourlake.llm.decontamination import (
 from tests.llm.corpus import (
     documents,
     has_kept_clashing_columns,
+    plans_run_by,
     random_words,
     table,
     with_clashing_columns,
@@ -57,6 +59,18 @@ def test_hits_are_those_of_a_plain_search(spark, monkeypatch, everything_is_larg
     assert [row[1:] for row in found.orderBy("doc_id").collect()] == list(map(searched, texts))
 
 
+def test_words_part_at_every_separator_without_a_pattern_search(spark):
+    texts = [f"{char}One{char}{char}TWO{char}" for char in map(chr, [*range(256), 0x1F600])]
+    inputs, found = (documents(spark, texts), table(spark, "benchmark", [(1, "one two")])), []
+
+    plans = plans_run_by(spark, lambda: found.extend(find_contamination(*inputs).collect()))
+
+    words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()) for text in texts]
+    expected = [(len(some), [0, 1] if some == ["one", "two"] else []) for some in words]
+    assert [row[1:3] for row in sorted(found)] == expected
+    assert "posexplode" in plans and "regexp_" not in plans
+
+
 def test_only_rows_with_a_hit_are_removed(inputs):
     kept = remove_contaminated_documents(*inputs)
 
