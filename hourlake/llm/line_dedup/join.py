@@ -5,6 +5,8 @@ first few words (Xiao et al., "Efficient Similarity Joins for Near Duplicate Det
 Lines meet on those words and must then pass a length, a positional and a bitmap filter. None of
 these can reject a true match, and what passes is verified on the words themselves. The join moves
 sketches of lines, and fetches text only for those that it verifies.
+
+Only built-in functions run on the executors.
 """
 
 from fractions import Fraction
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.basics import bind, quotient
-from hourlake.llm.line_dedup.sketches import WORDS_PER_EXTRA_MATCH, rarity_table, sketch_lines
+from hourlake.llm.line_dedup.sketches import matches_needed, sketch_lines
 from hourlake.llm.support.documents import edited_documents, lines_of, with_findings, words_of
 from hourlake.operators.frames import broadcast_if_few
 from hourlake.operators.salting import key_totals, look_up, salt_hot_keys
@@ -49,7 +51,7 @@ def remove_similar_lines(
     if not (0 < threshold <= 1 and 0 < rarity_bits < 31):
         raise ValueError("threshold must be above 0 and at most 1, and rarity_bits from 1 to 30")
     share = Fraction(threshold).limit_denominator(10_000)
-    lines = save_working_copy(sketch_lines(docs, rarity_table(docs, rarity_bits), share), "lines")
+    lines = sketch_lines(docs, rarity_bits, share)
     copies, distinct = _part_copies(lines)
     entries = _with_any_candidate(distinct, lines, share)
     removed = copies.select("place").union(_later_matches(entries, lines, docs, share))
@@ -59,7 +61,7 @@ def remove_similar_lines(
     remaining = bind(lines_of(text), lambda every_line: _without(every_line, gone))
     changes = {
         "text": F.when(gone.isNull(), text).otherwise(F.array_join(remaining, "\n")),
-        "n_lines": _line_count(text),
+        "n_lines": F.size(lines_of(text)).cast("long"),
         "n_removed": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
     }
     return edited_documents(with_findings(docs, by_document), changes)
@@ -81,7 +83,7 @@ def _entries(lines: DataFrame, share: Fraction) -> DataFrame:
     lines meet under a word and the size class of the larger, which together are the ``meeting``.
     """
     size, largest = F.col("size"), F.col("largest")
-    overlap = F.least(size, size - F.col("position") + _matches_needed(size, share) - 1)
+    overlap = F.least(size, size - F.col("position") + matches_needed(size, share) - 1)
     sizes = quotient(overlap * (share.denominator + share.numerator), share.numerator)
     classes = F.sequence("own_class", _size_class(F.greatest(size, largest)))
     return (
@@ -99,11 +101,6 @@ def _size_class(size: Column, per_doubling: float = 1.5) -> Column:
     return F.floor(F.log2(size) * per_doubling)
 
 
-def _matches_needed(size: Column, share: Fraction) -> Column:
-    """How many words a line's prefix shares with that of any similar line which is no smaller."""
-    return quotient(size * share.numerator, share.denominator * WORDS_PER_EXTRA_MATCH) + 1
-
-
 def _is_similar(overlap: Column, sizes: Column, share: Fraction) -> Column:
     """Whether two sets whose sizes add up to ``sizes`` are similar, given their overlap."""
     return overlap * (share.denominator + share.numerator) >= sizes * share.numerator
@@ -157,7 +154,7 @@ def _later_matches(
     settled = _verified(tries.where("line_id != other_id"), lines, docs, share)
 
     in_order = _may_match(share) & F.expr("a.salt = b.salt AND a.doc_id >= b.doc_id")
-    needed = _matches_needed(F.least("a.size", "b.size"), share).alias("needed")
+    needed = matches_needed(F.least("a.size", "b.size"), share).alias("needed")
     unsettled = entries.join(broadcast_if_few(settled, settled.count()), "line_id", "anti")
     others, unsettled = salt_hot_keys(entries, unsettled, _MEETING, key_totals(entries, _MEETING))
     candidates = (
@@ -206,8 +203,3 @@ def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
 def _without(lines: Column, numbers: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     return F.transform(kept, lambda number: lines[number])
-
-
-def _line_count(text: Column) -> Column:
-    feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    return F.coalesce(feeds + 1, F.lit(0)).cast("long")

@@ -1,118 +1,112 @@
 """What the join needs to know of each line, from two passes over the words of the corpus.
 
-The first counts the words, and the second orders those of each line from rare to common. Both work
-on whole Arrow batches, since Spark's array functions take several times as long for each word.
+The first counts the words, and the second orders those of each line from rare to common. Spark
+interprets a lambda together with its arguments, so each step over the words has a projection of its
+own, and sets are formed and sorted as arrays of numbers in generated code.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm.support.batches import batch_slices, list_column, offsets_of, ranges
-from hourlake.llm.support.documents import document_key, fingerprint, lines_of
-from hourlake.llm.support.hashing import hash_words
+from hourlake.functions.basics import quotient
+from hourlake.llm.support.documents import document_key, fingerprint, lines_of, with_plain_spaces
+from hourlake.operators.frames import estimated_bytes, with_costly_column
+from hourlake.session import with_settings, work_folder
 
 # A long line fills its bitmap. For every so many words that it must share, its prefix is one word
 # longer and one more of it must match (Wang et al., "Can We Beat the Prefix Filtering?", 2012).
 WORDS_PER_EXTRA_MATCH = 100
 
 _BUCKETS_PER_ROW = 4096
+# A task sends on a count for most buckets however little it reads, so small splits are merged.
+_BYTES_PER_COUNT = 128 * 1024 * 1024
+# Room for a million buckets in the faster of the aggregation's two hash maps.
+_COUNT_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
-def rarity_table(docs: DataFrame, bits: int) -> np.ndarray:
-    """For the words whose hash begins with each ``bits``, a byte that grows with their number."""
-    counts = docs.select("text").mapInArrow(partial(_count, bits=bits), "first long, counts binary")
-    levels = counts.repartition("first").mapInArrow(_add_up, "first long, levels binary")
-    table = np.zeros(2**bits, np.uint8)
-    for first, some in levels.collect():
-        table[first : first + len(some)] = np.frombuffer(some, np.uint8)
-    return table
-
-
-def sketch_lines(docs: DataFrame, rarity: np.ndarray, share: Fraction) -> DataFrame:
-    """Each line that has words, with its ``line_id``, ``place`` and ``fingerprint``.
+def sketch_lines(docs: DataFrame, rarity_bits: int, share: Fraction) -> DataFrame:
+    """A saved row for each line that has words, with its ``line_id``, ``place`` and ``fingerprint``.
 
     ``size`` counts its distinct words and ``prefix`` holds hashes of the rarest. Each word flips
     one of the ``low_bits`` or ``high_bits``, so two lines differ in no more bits than words.
     """
-    texts = docs.select(document_key().alias("key"), "text")
-    lines = texts.select("key", F.posexplode_outer(lines_of("text")).alias("line_no", "text"))
-    place = F.struct("key", "line_no").alias("place")
-    placed = lines.select(place, fingerprint("text").alias("fingerprint"), "text")
-    added = "size long, low_bits long, high_bits long, prefix array<int>"
-    schema = f"{placed.drop('text').schema.toNullable().toDDL()}, {added}"
-    sketches = placed.mapInArrow(partial(_sketch, rarity=rarity, share=share), schema)
-    return sketches.withColumn("line_id", F.monotonically_increasing_id())
-
-
-def _buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> (64 - bits)).view(np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """The task's count for each bucket, in rows that other tasks can add up side by side."""
-    counts = np.zeros(2**bits, np.int64)
-    for batch in batch_slices(batches):
-        np.add.at(counts, _buckets(hash_words(batch["text"])[0], bits), 1)
-    firsts = range(0, len(counts), _BUCKETS_PER_ROW)
-    rows = [counts[at : at + _BUCKETS_PER_ROW].astype(np.float32).tobytes() for at in firsts]
-    yield pa.record_batch({"first": firsts, "counts": rows})
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for first, counts in zip(batch["first"].to_pylist(), batch["counts"], strict=True):
-            more = np.frombuffer(counts.as_buffer(), np.float32).astype(float)
-            totals[first] = totals.get(first, 0) + more
-    for first, total in totals.items():
-        levels = (np.log2(total + 1) * 4).astype(np.uint8)
-        yield pa.record_batch({"first": [first], "levels": [levels.tobytes()]})
-
-
-def _sketch(
-    batches: Iterator[pa.RecordBatch], rarity: np.ndarray, share: Fraction
-) -> Iterator[pa.RecordBatch]:
-    for batch in batch_slices(batches):
-        words, counts = hash_words(batch["text"])
-        if not len(words):
-            continue
-        hashes, sizes = _ordered_sets(words, counts, rarity)
-        firsts, bits = offsets_of(sizes)[:-1], np.uint64(1) << (hashes & 63)
-        low, high = (np.bitwise_xor.reduceat(bits * (hashes & 64 == at), firsts) for at in (0, 64))
-
-        may_differ = sizes * (share.denominator - share.numerator) // share.denominator
-        extra = sizes * share.numerator // (share.denominator * WORDS_PER_EXTRA_MATCH)
-        lengths = np.minimum(may_differ + extra + 1, sizes)
-        rarest = hashes[ranges(firsts, lengths)].astype(np.int32)
-
-        lines = batch.drop_columns("text").filter(counts > 0)
-        sketches = {
-            "size": sizes,
-            "low_bits": low.view(np.int64),
-            "high_bits": high.view(np.int64),
-            "prefix": list_column(offsets_of(lengths), rarest),
-        }
-        yield pa.record_batch({name: lines[name] for name in lines.column_names} | sketches)
-
-
-def _ordered_sets(
-    words: np.ndarray, counts: np.ndarray, rarity: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each line's distinct words from rare to common, and how many a line has."""
-    coded = pa.array(words).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    levels = rarity[_buckets(distinct, len(rarity).bit_length() - 1)]
-    order = np.argsort(levels.astype(np.uint64) << 56 | distinct & (2**56 - 1))
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
-    lines = np.repeat(np.arange(len(counts)), counts)
-    keys = np.sort(lines << 32 | ranks[coded.indices.to_numpy()])
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    sizes = np.bincount(keys >> 32)
-    return distinct[order][keys & (2**32 - 1)], sizes[sizes > 0]
+
+    def rank(hashed: Column) -> Column:
+        # Without nulls in its type, an array is sorted as plain numbers.
+        level = F.coalesce(F.col("rarity")[_bucket(hashed, rarity_bits)].cast("long"), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+
+    pieces = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    hashes = F.array_remove(F.array_distinct(pieces), F.xxhash64(F.lit("")))
+    size = F.col("size")
+    may_differ = quotient(size * (share.denominator - share.numerator), share.denominator)
+    rarest = F.slice("ranks", 1, (may_differ + matches_needed(size, share)).cast("int"))
+    lines = (
+        docs.select(document_key().alias("key"), with_plain_spaces("text").alias("spaced"))
+        .select("key", F.posexplode_outer(lines_of("spaced")).alias("line_no", "line"))
+        .where(F.ltrim("line") != "")
+        .withColumns({"place": F.struct("key", "line_no"), "fingerprint": fingerprint("line")})
+    )
+    # A lambda may not name a subquery. As a column that is used once, Spark moves it in there
+    # itself, so the table is not copied into the rows.
+    sketches = (
+        with_costly_column(lines, "hashes", hashes)
+        .withColumn("rarity", _rarity_table(docs, rarity_bits).scalar())
+        .select(
+            "place",
+            "fingerprint",
+            F.size("hashes").cast("long").alias("size"),
+            F.sort_array(F.transform("hashes", rank)).alias("ranks"),
+        )
+        .select(
+            "place",
+            "fingerprint",
+            "size",
+            _bitmap("ranks", 0).alias("low_bits"),
+            _bitmap("ranks", 64).alias("high_bits"),
+            F.transform(rarest, lambda word: F.hash(word)).alias("prefix"),
+            F.monotonically_increasing_id().alias("line_id"),
+        )
+    )
+    path = work_folder(docs.sparkSession, "lines")
+    with_settings(sketches, _COUNT_SETTINGS).write.parquet(path)
+    return docs.sparkSession.read.schema(sketches.schema).parquet(path)
+
+
+def matches_needed(size: Column, share: Fraction) -> Column:
+    """How many words a line's prefix shares with that of any similar line which is no smaller."""
+    return quotient(size * share.numerator, share.denominator * WORDS_PER_EXTRA_MATCH) + 1
+
+
+def _rarity_table(docs: DataFrame, bits: int) -> DataFrame:
+    """One array with a byte for each bucket of hashes, which grows with its number of words."""
+    spark = docs.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // _BYTES_PER_COUNT)
+    texts = docs.select("text").coalesce(min(tasks, 2**31 - 1))
+    lines = texts.select(F.explode_outer(lines_of(with_plain_spaces("text"))).alias("line"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word"), bits).alias("bucket")).count()
+    buckets = spark.range(2**bits).toDF("bucket").join(counts.hint("merge"), "bucket", "left")
+
+    bucket, count = F.col("bucket"), F.coalesce("count", F.lit(0))
+    level = F.least(F.floor(F.log2(count + 1) * 4), F.lit(127))
+    in_order = F.sort_array(F.collect_list(bucket * 128 + level))
+    rows = buckets.groupBy(quotient(bucket, _BUCKETS_PER_ROW).alias("row")).agg(
+        F.transform(in_order, lambda entry: (entry % 128).cast("byte")).alias("levels")
+    )
+    return rows.agg(F.flatten(F.sort_array(F.collect_list(F.struct("row", "levels")))["levels"]))
+
+
+def _bucket(hashed: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - bits)
+
+
+def _bitmap(ranks: str, first_bit: int) -> Column:
+    """64 of the 128 bits, of which each word flips the one that its rank ends in."""
+    masks = [0] * 128
+    masks[first_bit : first_bit + 64] = [*(2**bit for bit in range(63)), -(2**63)]
+    mask_of = F.array(*map(F.lit, masks))
+    empty = F.lit(0).cast("long")
+    return F.aggregate(ranks, empty, lambda bits, at: bits.bitwiseXOR(mask_of[at.bitwiseAND(127)]))

@@ -20,13 +20,18 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def words_of(text: Column | str) -> Column:
-    """The runs of characters between ASCII white space. Null has none."""
-    # Splitting at one character takes a fraction of the time that matching a pattern does.
+def with_plain_spaces(text: Column | str) -> Column:
+    """The text with a space for all ASCII white space but line feeds. Null becomes empty."""
     text = or_empty(text)
     has_rare_spaces = reduce(operator.or_, map(text.contains, _RARE_SPACES))
     plain = F.when(has_rare_spaces, F.translate(text, _RARE_SPACES, " " * len(_RARE_SPACES)))
-    spaced = F.replace(plain.otherwise(text), F.lit("\n"), F.lit(" "))
+    return plain.otherwise(text)
+
+
+def words_of(text: Column | str) -> Column:
+    """The runs of characters between ASCII white space. Null has none."""
+    # Splitting at one character takes a fraction of the time that matching a pattern does.
+    spaced = F.replace(with_plain_spaces(text), F.lit("\n"), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
 
 

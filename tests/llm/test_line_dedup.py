@@ -1,4 +1,5 @@
 import random
+import re
 from fractions import Fraction
 from itertools import chain
 
@@ -6,11 +7,13 @@ import pyarrow as pa
 import pytest
 
 from hourlake.llm.line_dedup import remove_similar_lines
+from hourlake.llm.line_dedup.sketches import sketch_lines
 from hourlake.llm.support.hashing import hash_words
 from tests.llm.corpus import (
     documents,
     edited,
     has_kept_clashing_columns,
+    plans_run_by,
     random_words,
     table,
     with_clashing_columns,
@@ -75,6 +78,24 @@ def test_odd_rows_have_their_stated_results(spark):
     assert has_kept_clashing_columns(kept)
 
 
+def test_no_step_runs_python_on_the_executors(spark):
+    docs, kept = documents(spark, ["a b c d e\nf g", " e  d\vc\fb \nf\tg\nf h"]), []
+
+    plans = plans_run_by(spark, lambda: kept.extend(remove_similar_lines(docs).collect()))
+
+    assert [row.text for row in sorted(kept)] == ["a b c d e\nf g", "f h"]
+    assert "posexplode" in plans and not re.findall("InArrow|InPandas|EvalPython", plans)
+    assert "rarity#" not in plans, "the rarity table must not be copied into every line"
+
+
+def test_prefixes_hold_the_rarest_words(spark):
+    docs = documents(spark, [f"the of and x{n} y{n}" for n in range(30)])
+
+    prefixes = [line.prefix for line in sketch_lines(docs, 16, Fraction(4, 5)).collect()]
+
+    assert len(set(chain(*prefixes))) == sum(map(len, prefixes)) == 60
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError):
         remove_similar_lines(documents(spark, []), 0)
