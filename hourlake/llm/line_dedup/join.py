@@ -9,6 +9,7 @@ sketches of lines, and fetches text only for those that it verifies.
 Only built-in functions run on the executors.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -52,28 +53,21 @@ def remove_similar_lines(
         raise ValueError("threshold must be above 0 and at most 1, and rarity_bits from 1 to 30")
     share = Fraction(threshold).limit_denominator(10_000)
     lines = sketch_lines(docs, rarity_bits, share)
-    copies, distinct = _part_copies(lines)
-    entries = _with_any_candidate(distinct, lines, share)
-    removed = copies.select("place").union(_later_matches(entries, lines, docs, share))
+    copies, distinct = lines.where("is_copy"), lines.where("NOT is_copy")
+    is_hot = F.col("meeting").isin(_hot_meetings(distinct, share))
+    entries = _with_any_candidate(distinct, is_hot, share)
+    removed = copies.select("place").union(_later_matches(entries, is_hot, distinct, docs, share))
 
     by_document = removed.groupBy("place.key").agg(F.collect_set("place.line_no").alias("gone"))
     text, gone = F.col("document.text"), F.col("gone")
-    remaining = bind(lines_of(text), lambda every_line: _without(every_line, gone))
+    found = with_findings(docs, by_document).withColumn("every_line", lines_of(text))
+    remaining = _without(F.col("every_line"), gone)
     changes = {
         "text": F.when(gone.isNull(), text).otherwise(F.array_join(remaining, "\n")),
-        "n_lines": F.size(lines_of(text)).cast("long"),
+        "n_lines": F.size("every_line").cast("long"),
         "n_removed": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
     }
-    return edited_documents(with_findings(docs, by_document), changes)
-
-
-def _part_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines whose very text stands earlier too, and the others."""
-    texts = key_totals(lines, ["fingerprint"], F.min("place").alias("first"))
-    repeated = save_working_copy(texts.where("key_rows > 1").drop("key_rows"), "repeated-lines")
-    marked = look_up(lines, repeated, ["fingerprint"], repeated.count())
-    is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
-    return marked.where(is_copy), marked.where(~is_copy)
+    return edited_documents(found, changes)
 
 
 def _entries(lines: DataFrame, share: Fraction) -> DataFrame:
@@ -85,20 +79,22 @@ def _entries(lines: DataFrame, share: Fraction) -> DataFrame:
     size, largest = F.col("size"), F.col("largest")
     overlap = F.least(size, size - F.col("position") + matches_needed(size, share) - 1)
     sizes = quotient(overlap * (share.denominator + share.numerator), share.numerator)
-    classes = F.sequence("own_class", _size_class(F.greatest(size, largest)))
+    last_class = F.when(largest > size, _size_class(largest)).otherwise(F.col("own_class"))
+    # Spark sorts numbers byte by byte, and skips the high bytes if no key is negative.
+    meeting = F.shiftrightunsigned(F.xxhash64("word", "size_class"), 32)
     return (
-        lines.select("line_id", size, "low_bits", "high_bits", "prefix")
+        lines.select("line_id", size, "all_bits", "half_bits", "prefix")
         .withColumn("own_class", _size_class(size))
         .select("*", F.posexplode("prefix").alias("position", "word"))
         .withColumn("largest", sizes - size)
-        .withColumn("size_class", F.explode(classes))
-        .withColumn("meeting", F.hash("word", "size_class"))
+        .withColumn("size_class", F.explode(F.sequence("own_class", last_class)))
+        .withColumn("meeting", meeting)
         .drop("prefix", "position", "word", "own_class", "size_class")
     )
 
 
 def _size_class(size: Column, per_doubling: float = 1.5) -> Column:
-    return F.floor(F.log2(size) * per_doubling)
+    return F.floor(F.ln(size) * (per_doubling / math.log(2)))
 
 
 def _is_similar(overlap: Column, sizes: Column, share: Fraction) -> Column:
@@ -109,7 +105,9 @@ def _is_similar(overlap: Column, sizes: Column, share: Fraction) -> Column:
 def _may_match(share: Fraction) -> Column:
     """The filters on entries ``a`` and ``b``: prefix, length and position, and bitmap."""
     sizes = F.col("a.size") + F.col("b.size")
-    flipped = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+    in_half = F.expr("coalesce(a.half_bits ^ b.half_bits, 0)")
+    in_rest = F.expr("a.all_bits ^ b.all_bits").bitwiseXOR(in_half)
+    flipped = F.bit_count(in_half) + F.bit_count(in_rest)
     return (
         F.expr("a.meeting = b.meeting AND a.size <= b.largest AND b.size <= a.largest")
         & _is_similar(sizes - flipped, sizes * 2, share)
@@ -117,13 +115,12 @@ def _may_match(share: Fraction) -> Column:
     )
 
 
-def _with_any_candidate(distinct: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
+def _with_any_candidate(lines: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
     """The entries that pass the filters with another, and their ``doc_id``. No pair is formed.
 
     Those of hot meetings are all kept without the test.
     """
-    entries = _entries(distinct, share)
-    is_hot = F.col("meeting").isin(_hot_meetings(distinct, share))
+    entries = _entries(lines, share)
     tested = entries.where(~is_hot)
     passed = tested.alias("a").join(tested.hint("merge").alias("b"), _may_match(share), "semi")
     kept = passed.union(entries.where(is_hot))
@@ -140,7 +137,7 @@ def _hot_meetings(lines: DataFrame, share: Fraction) -> list[int]:
 
 
 def _later_matches(
-    entries: DataFrame, lines: DataFrame, docs: DataFrame, share: Fraction
+    entries: DataFrame, is_hot: Column, lines: DataFrame, docs: DataFrame, share: Fraction
 ) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier one.
 
@@ -156,7 +153,8 @@ def _later_matches(
     in_order = _may_match(share) & F.expr("a.salt = b.salt AND a.doc_id >= b.doc_id")
     needed = matches_needed(F.least("a.size", "b.size"), share).alias("needed")
     unsettled = entries.join(broadcast_if_few(settled, settled.count()), "line_id", "anti")
-    others, unsettled = salt_hot_keys(entries, unsettled, _MEETING, key_totals(entries, _MEETING))
+    hot_sizes = key_totals(entries.where(is_hot), _MEETING)
+    others, unsettled = salt_hot_keys(entries, unsettled, _MEETING, hot_sizes)
     candidates = (
         unsettled.alias("a")
         .join(others.hint("merge").alias("b"), in_order)
@@ -174,22 +172,19 @@ def _verified(pairs: DataFrame, lines: DataFrame, docs: DataFrame, share: Fracti
     involved = lines.join(broadcast_if_few(ids, 2 * pairs.count()), "line_id", "semi")
     texts = save_working_copy(_texts(involved, docs), "paired-lines")
 
-    def similar(sets: Column) -> Column:
-        overlap = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return _is_similar(overlap, F.size(sets[0]).cast("long") + F.size(sets[1]), share)
-
-    both = F.array(*(F.array_distinct(words_of(line)) for line in ("line", "other_line")))
+    overlap = F.size(F.array_intersect(words_of("line"), words_of("other_line"))).cast("long")
+    is_similar = _is_similar(overlap, F.col("size") + F.col("other_size"), share)
     matches = (
         pairs.join(texts, "line_id")
-        .join(texts.toDF("other_id", "other_place", "other_line"), "other_id")
-        .where((F.col("place") > F.col("other_place")) & bind(both, similar))
+        .join(texts.toDF("other_id", "other_place", "other_size", "other_line"), "other_id")
+        .where((F.col("place") > F.col("other_place")) & is_similar)
     )
     return save_working_copy(matches.select("line_id", "place").distinct(), "matched-lines")
 
 
 def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``line_id`` and ``place`` of some lines, with the text of each ``line``."""
-    wanted = F.collect_list(F.struct("line_id", "place")).alias("wanted")
+    """The ``line_id``, ``place`` and ``size`` of some lines, with the text of each ``line``."""
+    wanted = F.collect_list(F.struct("line_id", "place", "size")).alias("wanted")
     found = with_findings(docs, lines.groupBy("place.key").agg(wanted)).where("wanted IS NOT NULL")
 
     def filled(every_line: Column) -> Column:

@@ -1,25 +1,31 @@
-"""What the join needs to know of each line, from two passes over the words of the corpus.
+"""What the join needs to know of each line, from a single pass over the text of the corpus.
 
-The first counts the words, and the second orders those of each line from rare to common. Spark
-interprets a lambda together with its arguments, so each step over the words has a projection of its
-own, and sets are formed and sorted as arrays of numbers in generated code.
+The hashes of all words wait on the executors' disks while they are counted, and are then ordered
+within each line from rare to common. Spark interprets a lambda term by term, so those over the
+words are few and short, and lines that repeat an earlier one skip them.
 """
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.basics import quotient
 from hourlake.llm.support.documents import document_key, fingerprint, lines_of, with_plain_spaces
 from hourlake.operators.frames import estimated_bytes, with_costly_column
-from hourlake.session import with_settings, work_folder
+from hourlake.operators.salting import key_totals, look_up
+from hourlake.session import save_working_copy, with_settings, work_folder
 
 # A long line fills its bitmap. For every so many words that it must share, its prefix is one word
 # longer and one more of it must match (Wang et al., "Can We Beat the Prefix Filtering?", 2012).
 WORDS_PER_EXTRA_MATCH = 100
 
-_BUCKETS_PER_ROW = 4096
+# Unrelated lines differ in about 32 of 64 bits. Where a match may differ in so many, it takes 128.
+_WIDE_BITMAP_FLIPS = 16
+# The bits of a hash that choose one of the eight buckets in a cell of the rarity table.
+_SLOT_MASK = 0b111000
+_CELLS_PER_ROW = 4096
 # A task sends on a count for most buckets however little it reads, so small splits are merged.
 _BYTES_PER_COUNT = 128 * 1024 * 1024
 # Room for a million buckets in the faster of the aggregation's two hash maps.
@@ -27,86 +33,132 @@ _COUNT_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 def sketch_lines(docs: DataFrame, rarity_bits: int, share: Fraction) -> DataFrame:
-    """A saved row for each line that has words, with its ``line_id``, ``place`` and ``fingerprint``.
+    """A saved row for each line that has words, with its ``line_id`` and ``place``.
 
-    ``size`` counts its distinct words and ``prefix`` holds hashes of the rarest. Each word flips
-    one of the ``low_bits`` or ``high_bits``, so two lines differ in no more bits than words.
+    A line ``is_copy`` if its very text stands earlier too, and then has no sketch. Of the others,
+    ``size`` counts the distinct words and ``prefix`` holds hashes of the rarest. Each word flips
+    one of ``all_bits``, so two lines differ in no more bits than words. Long lines also have
+    ``half_bits``, which only half of the vocabulary flips.
     """
+    spark = docs.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // _BYTES_PER_COUNT)
+    path = work_folder(spark, "lines")
+    lines = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        rarity = _rarity_table(lines.select("hashes").coalesce(min(tasks, 2**31 - 1)), rarity_bits)
+        sketches = _sketches(_with_copies_marked(lines), rarity, rarity_bits, share)
+        writer = with_settings(sketches, _COUNT_SETTINGS).write
+        writer.option("parquet.enable.dictionary", False).parquet(path)
+    finally:
+        lines.unpersist(blocking=True)
+    return spark.read.schema(sketches.schema).parquet(path)
 
-    def rank(hashed: Column) -> Column:
-        # Without nulls in its type, an array is sorted as plain numbers.
-        level = F.coalesce(F.col("rarity")[_bucket(hashed, rarity_bits)].cast("long"), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    pieces = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    hashes = F.array_remove(F.array_distinct(pieces), F.xxhash64(F.lit("")))
-    size = F.col("size")
-    may_differ = quotient(size * (share.denominator - share.numerator), share.denominator)
-    rarest = F.slice("ranks", 1, (may_differ + matches_needed(size, share)).cast("int"))
-    lines = (
+def matches_needed(size: Column, share: Fraction) -> Column:
+    """How many words a line's prefix shares with that of any similar line which is no smaller."""
+    return quotient(size * share.numerator, share.denominator * WORDS_PER_EXTRA_MATCH) + 1
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line that has words, with the ``hashes`` of the distinct ones.
+
+    Words are told apart before they are hashed, so two that share a hash still count as two.
+    """
+    words = F.array_except(F.split("line", " "), F.array(F.lit("")))
+    return (
         docs.select(document_key().alias("key"), with_plain_spaces("text").alias("spaced"))
         .select("key", F.posexplode_outer(lines_of("spaced")).alias("line_no", "line"))
         .where(F.ltrim("line") != "")
-        .withColumns({"place": F.struct("key", "line_no"), "fingerprint": fingerprint("line")})
+        .select(
+            "key",
+            "line_no",
+            fingerprint("line").alias("fingerprint"),
+            F.transform(words, lambda word: F.hash(word)).alias("hashes"),
+        )
+    )
+
+
+def _with_copies_marked(lines: DataFrame) -> DataFrame:
+    """Each line's ``place``, whether it ``is_copy``, and its ``hashes`` if it is not."""
+    lines = lines.withColumn("place", F.struct("key", "line_no"))
+    texts = key_totals(lines, ["fingerprint"], F.min("place").alias("first"))
+    repeated = save_working_copy(texts.where("key_rows > 1").drop("key_rows"), "repeated-lines")
+    is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
+    marked = look_up(lines, repeated, ["fingerprint"], repeated.count())
+    marked = marked.select("place", is_copy.alias("is_copy"), "hashes")
+    return with_costly_column(marked, "hashes", F.when(~F.col("is_copy"), F.col("hashes")))
+
+
+def _rarity_table(lines: DataFrame, bits: int) -> DataFrame:
+    """One array with a byte for each bucket of hashes, which grows with its number of words.
+
+    Each cell of the array is a long that holds eight buckets, and there are at least two cells.
+    """
+    word, bucket = F.col("word"), F.col("bucket")
+    words = lines.select(F.explode("hashes").alias("word"))
+    of_word = _cell(word, bits) * 8 + F.shiftright(word.bitwiseAND(_SLOT_MASK), 3)
+    counts = words.groupBy(of_word.alias("bucket")).count()
+    level = F.least(F.floor(F.log2(F.col("count") + 1) * 4), F.lit(127))
+    cells = (
+        lines.sparkSession.range(2 ** _cell_bits(bits))
+        .select(F.col("id").alias("cell"), F.lit(0).alias("levels"))
+        .union(counts.select(quotient(bucket, 8), _shifted(level, 56 - bucket % 8 * 8)))
+        .groupBy("cell")
+        .agg(F.bit_or("levels").alias("levels"))
     )
+
+    def levels_by(key: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(key, "levels")))["levels"]
+
+    by_row = cells.groupBy(quotient(F.col("cell"), _CELLS_PER_ROW).alias("row"))
+    return by_row.agg(levels_by("cell").alias("levels")).agg(F.flatten(levels_by("row")))
+
+
+def _sketches(lines: DataFrame, rarity: DataFrame, bits: int, share: Fraction) -> DataFrame:
+    def rank(word: Column) -> Column:
+        # The byte of the word's bucket moves to the top. Those below it only break ties.
+        level = _shifted(F.col("rarity")[_cell(word, bits)], word.bitwiseAND(_SLOT_MASK))
+        # Without nulls in its type, an array is sorted as plain numbers.
+        return F.coalesce(level + word, F.lit(0))
+
+    def flip(bitmap: Column, word: Column) -> Column:
+        return bitmap.bitwiseXOR(_shifted(F.lit(1), word))
+
+    def flip_half(bitmap: Column, word: Column) -> Column:
+        return F.call_function("if", word < 0, flip(bitmap, word), bitmap)
+
+    size, empty = F.array_size("hashes").cast("long"), F.lit(0).cast("long")
+    is_long = size * float(2 * (1 - share) / (1 + share)) >= _WIDE_BITMAP_FLIPS
     # A lambda may not name a subquery. As a column that is used once, Spark moves it in there
     # itself, so the table is not copied into the rows.
-    sketches = (
-        with_costly_column(lines, "hashes", hashes)
-        .withColumn("rarity", _rarity_table(docs, rarity_bits).scalar())
+    return (
+        lines.withColumn("rarity", rarity.scalar())
         .select(
             "place",
-            "fingerprint",
-            F.size("hashes").cast("long").alias("size"),
-            F.sort_array(F.transform("hashes", rank)).alias("ranks"),
-        )
-        .select(
-            "place",
-            "fingerprint",
-            "size",
-            _bitmap("ranks", 0).alias("low_bits"),
-            _bitmap("ranks", 64).alias("high_bits"),
-            F.transform(rarest, lambda word: F.hash(word)).alias("prefix"),
-            F.monotonically_increasing_id().alias("line_id"),
+            "is_copy",
+            size.alias("size"),
+            F.aggregate("hashes", empty, flip).alias("all_bits"),
+            F.when(is_long, F.aggregate("hashes", empty, flip_half)).alias("half_bits"),
+            F.sort_array(F.transform("hashes", rank)).alias("prefix"),
         )
+        .withColumn("prefix", F.slice("prefix", 1, _prefix_size(F.col("size"), share)))
+        .withColumn("line_id", F.monotonically_increasing_id())
     )
-    path = work_folder(docs.sparkSession, "lines")
-    with_settings(sketches, _COUNT_SETTINGS).write.parquet(path)
-    return docs.sparkSession.read.schema(sketches.schema).parquet(path)
 
 
-def matches_needed(size: Column, share: Fraction) -> Column:
-    """How many words a line's prefix shares with that of any similar line which is no smaller."""
-    return quotient(size * share.numerator, share.denominator * WORDS_PER_EXTRA_MATCH) + 1
+def _prefix_size(size: Column, share: Fraction) -> Column:
+    may_differ = quotient(size * (share.denominator - share.numerator), share.denominator)
+    return (may_differ + matches_needed(size, share)).cast("int")
 
 
-def _rarity_table(docs: DataFrame, bits: int) -> DataFrame:
-    """One array with a byte for each bucket of hashes, which grows with its number of words."""
-    spark = docs.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // _BYTES_PER_COUNT)
-    texts = docs.select("text").coalesce(min(tasks, 2**31 - 1))
-    lines = texts.select(F.explode_outer(lines_of(with_plain_spaces("text"))).alias("line"))
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word"), bits).alias("bucket")).count()
-    buckets = spark.range(2**bits).toDF("bucket").join(counts.hint("merge"), "bucket", "left")
-
-    bucket, count = F.col("bucket"), F.coalesce("count", F.lit(0))
-    level = F.least(F.floor(F.log2(count + 1) * 4), F.lit(127))
-    in_order = F.sort_array(F.collect_list(bucket * 128 + level))
-    rows = buckets.groupBy(quotient(bucket, _BUCKETS_PER_ROW).alias("row")).agg(
-        F.transform(in_order, lambda entry: (entry % 128).cast("byte")).alias("levels")
-    )
-    return rows.agg(F.flatten(F.sort_array(F.collect_list(F.struct("row", "levels")))["levels"]))
+def _cell_bits(rarity_bits: int) -> int:
+    return max(rarity_bits - 3, 1)
 
 
-def _bucket(hashed: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(hashed, 64 - bits)
+def _cell(word: Column, rarity_bits: int) -> Column:
+    return F.shiftrightunsigned(word, 32 - _cell_bits(rarity_bits))
 
 
-def _bitmap(ranks: str, first_bit: int) -> Column:
-    """64 of the 128 bits, of which each word flips the one that its rank ends in."""
-    masks = [0] * 128
-    masks[first_bit : first_bit + 64] = [*(2**bit for bit in range(63)), -(2**63)]
-    mask_of = F.array(*map(F.lit, masks))
-    empty = F.lit(0).cast("long")
-    return F.aggregate(ranks, empty, lambda bits, at: bits.bitwiseXOR(mask_of[at.bitwiseAND(127)]))
+def _shifted(value: Column, places: Column) -> Column:
+    """``value`` as a long, shifted left by the last six bits of ``places``."""
+    return F.call_function("shiftleft", value.cast("long"), places)

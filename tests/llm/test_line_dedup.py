@@ -5,6 +5,7 @@ from itertools import chain
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hourlake.llm.line_dedup import remove_similar_lines
 from hourlake.llm.line_dedup.sketches import sketch_lines
@@ -96,6 +97,48 @@ def test_prefixes_hold_the_rarest_words(spark):
     assert len(set(chain(*prefixes))) == sum(map(len, prefixes)) == 60
 
 
+def test_sketching_reads_each_text_once_and_leaves_nothing_cached(spark):
+    context, docs = spark.sparkContext, documents(spark, ["a b c\nd e", "d e", "f"])
+    reads, cached_before = context.accumulator(0), set(context._jsc.getPersistentRDDs())
+    counted = spark.createDataFrame(docs.rdd.map(lambda row: reads.add(1) or row), docs.schema)
+
+    assert sketch_lines(counted, 8, Fraction(4, 5)).count() == 4
+
+    assert reads.value == 3
+    assert set(context._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_only_the_first_of_equal_lines_is_sketched(spark):
+    lines = sketch_lines(documents(spark, ["a b a\nc\na b a", "c"]), 8, Fraction(4, 5))
+
+    in_order = lines.orderBy("place").select("is_copy", "size", F.array_size("prefix")).collect()
+
+    assert in_order == [(False, 2, 1), (False, 1, 1), (True, None, None), (True, None, None)]
+
+
+def test_words_that_share_a_hash_stay_two_words(spark):
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    by_hash = words.groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
+    one, other = by_hash.where("size(words) = 2").first().words
+    texts = [f"{one} {other} a b", f"{one} {other} a b c", one, other]
+
+    kept = remove_similar_lines(documents(spark, texts))
+
+    assert [row.n_removed for row in kept.orderBy("doc_id").collect()] == [0, 1, 0, 0]
+
+
+def test_lines_match_across_the_two_widths_of_bitmap(spark):
+    def line(size: int, of_words: int) -> str:
+        return " ".join(f"w{of_words}-{n}" for n in range(size))
+
+    sizes = range(52, 80)
+    texts = [f"{line(size, size)}\n{line(size * 5 // 4, size)}" for size in sizes]
+
+    kept = remove_similar_lines(documents(spark, texts)).orderBy("doc_id")
+
+    assert [row.text for row in kept.collect()] == [line(size, size) for size in sizes]
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError):
         remove_similar_lines(documents(spark, []), 0)
