@@ -16,17 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.basics import bind, quotient
-from hourlake.llm.line_dedup.sketches import matches_needed, sketch_lines
+from hourlake.llm.line_dedup.sketches import LANES, matches_needed, sketch_lines, wide_bitmap
 from hourlake.llm.support.documents import edited_documents, lines_of, with_findings, words_of
-from hourlake.operators.frames import broadcast_if_few
+from hourlake.operators.frames import broadcast_if_few, stack
 from hourlake.operators.salting import key_totals, look_up, salt_hot_keys
 from hourlake.session import save_working_copy
 
 # Words are counted by so many bits of their hash, which bounds the table that every task gets. Any
 # order of words gives the same result; a truer one gives fewer candidates.
 RARITY_BITS = 20
-# More lines than this that meet in one place are taken for a group of near copies.
+# A line with about so many candidates or more is taken for one of a group of near copies.
 _CROWD = 8
+# Where a crowd is dealt out over tasks with its text, so many words weigh as much as a row.
+_WORDS_PER_ROW = 32
 # Meetings of about so many lines are too large for one task. So many sightings reveal one.
 HOT_MEETING_LINES = 50_000
 _HOT_SIGHTINGS = 50
@@ -102,15 +104,20 @@ def _is_similar(overlap: Column, sizes: Column, share: Fraction) -> Column:
     return overlap * (share.denominator + share.numerator) >= sizes * share.numerator
 
 
+def _may_differ_in(words: Column, share: Fraction) -> Column:
+    """Whether lines ``a`` and ``b`` are similar if so many words stand in only one of them."""
+    sizes = F.col("a.size") + F.col("b.size")
+    return _is_similar(sizes - words, sizes * 2, share)
+
+
 def _may_match(share: Fraction) -> Column:
     """The filters on entries ``a`` and ``b``: prefix, length and position, and bitmap."""
-    sizes = F.col("a.size") + F.col("b.size")
     in_half = F.expr("coalesce(a.half_bits ^ b.half_bits, 0)")
     in_rest = F.expr("a.all_bits ^ b.all_bits").bitwiseXOR(in_half)
     flipped = F.bit_count(in_half) + F.bit_count(in_rest)
     return (
         F.expr("a.meeting = b.meeting AND a.size <= b.largest AND b.size <= a.largest")
-        & _is_similar(sizes - flipped, sizes * 2, share)
+        & _may_differ_in(flipped, share)
         & (F.col("a.line_id") != F.col("b.line_id"))
     )
 
@@ -141,45 +148,118 @@ def _later_matches(
 ) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier one.
 
-    One match settles a line. So each line of a crowd first tries the crowd's earliest, which does
-    for nearly all of a group of near copies at linear cost. Only the rest meet all candidates.
+    A line with few candidates is paired with each. In a group of near copies those pairs would grow
+    with the square of its size, and one match settles a line. So a line with many candidates is
+    paired only with the leaders of its crowds, and searches the crowds if none of them matches.
     """
-    crowded = entries.withColumn("crowd", F.xxhash64("meeting", _size_class(F.col("size"), 4)))
-    crowds = key_totals(crowded, ["crowd"], F.min_by("line_id", "doc_id").alias("other_id"))
-    crowds = save_working_copy(crowds.where(F.col("key_rows") > _CROWD), "line-crowds")
-    tries = look_up(crowded, crowds.drop("key_rows"), ["crowd"], crowds.count())
-    settled = _verified(tries.where("line_id != other_id"), lines, docs, share)
+    crowded = _crowded_lines(entries, is_hot, share)
+    members = _crowd_members(entries.join(crowded, "line_id", "semi"), entries, is_hot, share)
+    few = _candidates(entries.join(crowded, "line_id", "anti"), entries.where(~is_hot), share)
+    seekers = members.where("seeks")
+    tries = seekers.where("line_id != meeting").select("line_id", "meeting")
+    pairs = save_working_copy(few.union(tries), "line-pairs")
+
+    paired = pairs.select(F.explode(F.array(*pairs.columns)))
+    ids = members.select("line_id").union(paired).distinct()
+    most_ids = members.count() + 2 * pairs.count()
+    involved = lines.join(broadcast_if_few(ids, most_ids), "line_id", "semi")
+    texts = save_working_copy(_texts(involved, docs), "paired-lines")
+
+    later = pairs.join(texts, "line_id").alias("a")
+    matches = later.join(texts.alias("b"), F.expr("a.other_id = b.line_id") & _follows(share))
+    settled = save_working_copy(matches.select("a.line_id", "a.place").distinct(), "matched-lines")
+    seekers = seekers.join(broadcast_if_few(settled, most_ids), "line_id", "anti")
+    return settled.select("place").union(_found_in_crowds(seekers, members, texts, share))
+
+
+def _may_follow(share: Fraction) -> Column:
+    """Whether entry ``b`` is a candidate for ``a``: it passes the filters and may be earlier."""
+    return F.expr("a.doc_id >= b.doc_id") & _may_match(share)
 
-    in_order = _may_match(share) & F.expr("a.salt = b.salt AND a.doc_id >= b.doc_id")
+
+def _follows(share: Fraction) -> Column:
+    """Whether line ``a`` is later than ``b`` and similar to it, by the words themselves."""
+    overlap = F.size(F.array_intersect(words_of("a.line"), words_of("b.line"))).cast("long")
+    return F.expr("a.place > b.place") & _is_similar(overlap, F.expr("a.size + b.size"), share)
+
+
+def _candidates(entries: DataFrame, others: DataFrame, share: Fraction) -> DataFrame:
+    """Each ``line_id`` with every ``other_id`` that is its candidate under enough words."""
     needed = matches_needed(F.least("a.size", "b.size"), share).alias("needed")
-    unsettled = entries.join(broadcast_if_few(settled, settled.count()), "line_id", "anti")
-    hot_sizes = key_totals(entries.where(is_hot), _MEETING)
-    others, unsettled = salt_hot_keys(entries, unsettled, _MEETING, hot_sizes)
-    candidates = (
-        unsettled.alias("a")
-        .join(others.hint("merge").alias("b"), in_order)
+    return (
+        entries.alias("a")
+        .join(others.hint("merge").alias("b"), _may_follow(share))
         .groupBy(F.col("a.line_id"), F.col("b.line_id").alias("other_id"), needed)
         .count()
         .where(F.col("count") >= F.col("needed"))
+        .select("line_id", "other_id")
     )
-    return settled.union(_verified(candidates, lines, docs, share)).select("place")
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, docs: DataFrame, share: Fraction) -> DataFrame:
-    """The ``line_id`` and ``place`` of each line that is similar to an earlier ``other_id``."""
-    pairs = save_working_copy(pairs.select("line_id", "other_id").distinct(), "line-pairs")
-    ids = pairs.select(F.explode(F.array(*pairs.columns)).alias("line_id")).distinct()
-    involved = lines.join(broadcast_if_few(ids, 2 * pairs.count()), "line_id", "semi")
-    texts = save_working_copy(_texts(involved, docs), "paired-lines")
+def _crowded_lines(entries: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
+    """The ``line_id`` of the lines in hot meetings, and of those that seem to have many candidates.
 
-    overlap = F.size(F.array_intersect(words_of("line"), words_of("other_line"))).cast("long")
-    is_similar = _is_similar(overlap, F.col("size") + F.col("other_size"), share)
-    matches = (
-        pairs.join(texts, "line_id")
-        .join(texts.toDF("other_id", "other_place", "other_size", "other_line"), "other_id")
-        .where((F.col("place") > F.col("other_place")) & is_similar)
+    To count candidates would be to form the pairs. Instead, one line in ``_CROWD`` is marked, and
+    whoever has many finds a marked one. That decides how a line is searched, never what is found.
+    """
+    tested = entries.where(~is_hot)
+    marked = _counted_for_broadcast(tested.where(F.hash("line_id") % _CROWD == 0))
+    passed = tested.alias("a").join(marked.alias("b"), _may_follow(share), "semi")
+    is_enough = F.col("key_rows") >= matches_needed(F.col("size"), share)
+    found = key_totals(passed, ["line_id", "size"]).where(is_enough).select("line_id")
+    ids = found.union(entries.where(is_hot).select("line_id")).distinct()
+    return _counted_for_broadcast(save_working_copy(ids, "crowded-lines"))
+
+
+def _crowd_members(
+    seekers: DataFrame, entries: DataFrame, is_hot: Column, share: Fraction
+) -> DataFrame:
+    """One entry for each line and crowd that holds it, either as one that ``seeks`` or as sought.
+
+    A meeting is led by its earliest candidate. All meetings of one leader make a crowd, whose
+    ``meeting`` is the leader's id. So near copies meet a few times, however long their prefixes.
+    """
+    seeking = _counted_for_broadcast(seekers.where(~is_hot)).alias("a")
+    sought = entries.where(~is_hot).alias("b").join(seeking, _may_follow(share), "semi")
+    both = stack([sought, entries.where(is_hot), seekers.withColumn("seeks", F.lit(True))])
+    both = save_working_copy(both, "crowded-entries")
+
+    earliest = F.min_by("line_id", "doc_id").alias("leader")
+    leaders = both.where("seeks IS NULL").groupBy("meeting").agg(earliest)
+    leaders = save_working_copy(leaders, "line-crowds")
+    members = (
+        look_up(both, leaders, _MEETING, leaders.count())
+        .where("leader IS NOT NULL")
+        .groupBy(F.col("leader").alias("meeting"), "line_id", "size", "all_bits", "half_bits")
+        .agg(F.max("largest").alias("largest"), F.max("seeks").alias("seeks"))
     )
-    return save_working_copy(matches.select("line_id", "place").distinct(), "matched-lines")
+    return save_working_copy(members, "crowd-members")
+
+
+def _found_in_crowds(
+    seekers: DataFrame, members: DataFrame, texts: DataFrame, share: Fraction
+) -> DataFrame:
+    """The ``place`` of each seeker that is similar to an earlier member of one of its crowds.
+
+    The words are compared inside a semi join, which ends at the first match and forms no pair. Near
+    copies that just miss each other pass the narrow bitmaps, so a wide one is asked first.
+    """
+    seekers = save_working_copy(seekers, "seekers")
+    searched = broadcast_if_few(seekers.select("meeting").distinct(), seekers.count())
+    others = members.join(searched, "meeting", "semi")
+    texts = texts.join(others, "line_id", "semi").withColumn("wide_bits", wide_bitmap("line"))
+    texts = save_working_copy(texts.drop("size"), "crowd-lines")
+
+    weight = F.sum(F.ceil(F.col("size") / _WORDS_PER_ROW)).alias("key_rows")
+    sizes = others.groupBy("meeting").agg(weight)
+    others, seekers = others.join(texts, "line_id"), seekers.join(texts, "line_id")
+    others, seekers = salt_hot_keys(others, seekers, _MEETING, sizes)
+
+    lanes = (f"bit_count(a.wide_bits[{lane}] ^ b.wide_bits[{lane}])" for lane in range(LANES))
+    is_close = _may_match(share) & _may_differ_in(sum(map(F.expr, lanes)), share)
+    is_match = F.expr("a.salt = b.salt") & is_close & _follows(share)
+    found = seekers.alias("a").join(others.hint("merge").alias("b"), is_match, "semi")
+    return found.select("place")
 
 
 def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -195,6 +275,10 @@ def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return found.select(F.inline(bind(lines_of("document.text"), filled))).distinct()
 
 
+def _counted_for_broadcast(rows: DataFrame) -> DataFrame:
+    return broadcast_if_few(rows, rows.count())
+
+
 def _without(lines: Column, numbers: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     return F.transform(kept, lambda number: lines[number])

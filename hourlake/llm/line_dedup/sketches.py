@@ -11,8 +11,14 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.functions.basics import quotient
-from hourlake.llm.support.documents import document_key, fingerprint, lines_of, with_plain_spaces
+from hourlake.functions.basics import bind, quotient
+from hourlake.llm.support.documents import (
+    document_key,
+    fingerprint,
+    lines_of,
+    with_plain_spaces,
+    words_of,
+)
 from hourlake.operators.frames import estimated_bytes, with_costly_column
 from hourlake.operators.salting import key_totals, look_up
 from hourlake.session import save_working_copy, with_settings, work_folder
@@ -23,8 +29,11 @@ WORDS_PER_EXTRA_MATCH = 100
 
 # Unrelated lines differ in about 32 of 64 bits. Where a match may differ in so many, it takes 128.
 _WIDE_BITMAP_FLIPS = 16
-# The bits of a hash that choose one of the eight buckets in a cell of the rarity table.
-_SLOT_MASK = 0b111000
+# The longs in the bitmap of a line that is searched for among its near copies.
+LANES = 16
+# A word's rank is its hash, with the level of its bucket in place of so many top bits.
+_LEVEL_BITS = 7
+_BUCKETS_PER_CELL = 8
 _CELLS_PER_ROW = 4096
 # A task sends on a count for most buckets however little it reads, so small splits are merged.
 _BYTES_PER_COUNT = 128 * 1024 * 1024
@@ -59,6 +68,18 @@ def matches_needed(size: Column, share: Fraction) -> Column:
     return quotient(size * share.numerator, share.denominator * WORDS_PER_EXTRA_MATCH) + 1
 
 
+def wide_bitmap(line: Column | str) -> Column:
+    """``LANES`` longs, in which each distinct word of the line flips one bit."""
+
+    def lane_of(hashes: Column, lane: Column) -> Column:
+        own = F.filter(hashes, lambda word: word.bitwiseAND((LANES - 1) * 64) == lane)
+        return F.aggregate(own, F.lit(0).cast("long"), _flip)
+
+    lanes = F.lit([lane * 64 for lane in range(LANES)])
+    hashes = F.transform(F.array_distinct(words_of(line)), lambda word: F.hash(word))
+    return bind(hashes, lambda known: F.transform(lanes, lambda lane: lane_of(known, lane)))
+
+
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """Each line that has words, with the ``hashes`` of the distinct ones.
 
@@ -90,42 +111,40 @@ def _with_copies_marked(lines: DataFrame) -> DataFrame:
 
 
 def _rarity_table(lines: DataFrame, bits: int) -> DataFrame:
-    """One array with a byte for each bucket of hashes, which grows with its number of words.
+    """One array with a mask for each bucket of hashes, which turns a hash into its rank.
 
-    Each cell of the array is a long that holds eight buckets, and there are at least two cells.
+    The mask swaps the top bits, which the bucket's hashes share, for a level that grows with its
+    number of words.
     """
-    word, bucket = F.col("word"), F.col("bucket")
+    bucket, middle = F.col("bucket"), 2 ** (_LEVEL_BITS - 1)
     words = lines.select(F.explode("hashes").alias("word"))
-    of_word = _cell(word, bits) * 8 + F.shiftright(word.bitwiseAND(_SLOT_MASK), 3)
-    counts = words.groupBy(of_word.alias("bucket")).count()
-    level = F.least(F.floor(F.log2(F.col("count") + 1) * 4), F.lit(127))
+    counts = words.groupBy(_bucket(F.col("word"), bits).alias("bucket")).count()
+    level = F.least(F.floor(F.log2(F.col("count") + 1) * 4) - middle, F.lit(middle - 1))
+    swap = level.cast("int").bitwiseXOR(F.shiftright(bucket, _bucket_bits(bits) - _LEVEL_BITS))
+    mask = F.shiftleft(swap, 32 - _LEVEL_BITS)
+    in_slots = (F.expr(f"bit_or(if(slot = {slot}, mask, 0))") for slot in range(_BUCKETS_PER_CELL))
     cells = (
-        lines.sparkSession.range(2 ** _cell_bits(bits))
-        .select(F.col("id").alias("cell"), F.lit(0).alias("levels"))
-        .union(counts.select(quotient(bucket, 8), _shifted(level, 56 - bucket % 8 * 8)))
+        lines.sparkSession.range(2 ** _bucket_bits(bits) // _BUCKETS_PER_CELL)
+        .selectExpr("id AS cell", "0 AS slot", "0 AS mask")
+        .union(counts.select(quotient(bucket, _BUCKETS_PER_CELL), bucket % _BUCKETS_PER_CELL, mask))
         .groupBy("cell")
-        .agg(F.bit_or("levels").alias("levels"))
+        .agg(F.array(*in_slots).alias("masks"))
     )
 
-    def levels_by(key: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(key, "levels")))["levels"]
+    def masks_by(key: str) -> Column:
+        return F.flatten(F.sort_array(F.collect_list(F.struct(key, "masks")))["masks"])
 
     by_row = cells.groupBy(quotient(F.col("cell"), _CELLS_PER_ROW).alias("row"))
-    return by_row.agg(levels_by("cell").alias("levels")).agg(F.flatten(levels_by("row")))
+    return by_row.agg(masks_by("cell").alias("masks")).agg(masks_by("row"))
 
 
 def _sketches(lines: DataFrame, rarity: DataFrame, bits: int, share: Fraction) -> DataFrame:
     def rank(word: Column) -> Column:
-        # The byte of the word's bucket moves to the top. Those below it only break ties.
-        level = _shifted(F.col("rarity")[_cell(word, bits)], word.bitwiseAND(_SLOT_MASK))
         # Without nulls in its type, an array is sorted as plain numbers.
-        return F.coalesce(level + word, F.lit(0))
-
-    def flip(bitmap: Column, word: Column) -> Column:
-        return bitmap.bitwiseXOR(_shifted(F.lit(1), word))
+        return F.coalesce(F.col("rarity")[_bucket(word, bits)].bitwiseXOR(word), F.lit(0))
 
     def flip_half(bitmap: Column, word: Column) -> Column:
-        return F.call_function("if", word < 0, flip(bitmap, word), bitmap)
+        return F.call_function("if", word < 0, _flip(bitmap, word), bitmap)
 
     size, empty = F.array_size("hashes").cast("long"), F.lit(0).cast("long")
     is_long = size * float(2 * (1 - share) / (1 + share)) >= _WIDE_BITMAP_FLIPS
@@ -137,7 +156,7 @@ def _sketches(lines: DataFrame, rarity: DataFrame, bits: int, share: Fraction) -
             "place",
             "is_copy",
             size.alias("size"),
-            F.aggregate("hashes", empty, flip).alias("all_bits"),
+            F.aggregate("hashes", empty, _flip).alias("all_bits"),
             F.when(is_long, F.aggregate("hashes", empty, flip_half)).alias("half_bits"),
             F.sort_array(F.transform("hashes", rank)).alias("prefix"),
         )
@@ -151,14 +170,14 @@ def _prefix_size(size: Column, share: Fraction) -> Column:
     return (may_differ + matches_needed(size, share)).cast("int")
 
 
-def _cell_bits(rarity_bits: int) -> int:
-    return max(rarity_bits - 3, 1)
+def _bucket_bits(rarity_bits: int) -> int:
+    return max(rarity_bits, _LEVEL_BITS)
 
 
-def _cell(word: Column, rarity_bits: int) -> Column:
-    return F.shiftrightunsigned(word, 32 - _cell_bits(rarity_bits))
+def _bucket(word: Column, rarity_bits: int) -> Column:
+    return F.shiftrightunsigned(word, 32 - _bucket_bits(rarity_bits))
 
 
-def _shifted(value: Column, places: Column) -> Column:
-    """``value`` as a long, shifted left by the last six bits of ``places``."""
-    return F.call_function("shiftleft", value.cast("long"), places)
+def _flip(bitmap: Column, word: Column) -> Column:
+    """``bitmap`` with the bit flipped that the last six bits of ``word`` name."""
+    return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hourlake.llm.line_dedup import remove_similar_lines
 from hourlake.llm.line_dedup.sketches import sketch_lines
 from hourlake.llm.support.hashing import hash_words
+from hourlake.session import save_working_copy
 from tests.llm.corpus import (
     documents,
     edited,
@@ -139,6 +140,42 @@ def test_lines_match_across_the_two_widths_of_bitmap(spark):
     assert [row.text for row in kept.collect()] == [line(size, size) for size in sizes]
 
 
+@pytest.mark.parametrize("joins", ["plain", "salted"])
+def test_near_copies_that_miss_the_earliest_are_not_all_paired(spark, request, monkeypatch, joins):
+    if joins == "salted":
+        request.getfixturevalue("everything_is_large")
+        monkeypatch.setattr("hourlake.operators.salting.ROWS_PER_SALT", 300)
+        monkeypatch.setattr("hourlake.llm.line_dedup.join.HOT_MEETING_LINES", 100)
+    dice, texts, pair_counts = random.Random(3), [], []
+    for number in range(800):
+        changed = dice.sample(range(40), 3)
+        texts.append(" ".join(f"x{number}-{at}" if at in changed else f"w{at}" for at in range(40)))
+
+    def save_and_count_pairs(rows, purpose):
+        saved = save_working_copy(rows, purpose)
+        if {"line_id", "other_id"} <= set(saved.columns):
+            pair_counts.append(saved.count())
+        return saved
+
+    monkeypatch.setattr("hourlake.llm.line_dedup.join.save_working_copy", save_and_count_pairs)
+
+    kept = remove_similar_lines(documents(spark, texts)).orderBy("doc_id")
+
+    assert [row.text for row in kept.collect()] == brute_force(texts, Fraction(4, 5))
+    assert 0 < sum(pair_counts) <= 10 * len(texts)
+
+
+@pytest.mark.parametrize("bits", [12, 20])
+def test_ranks_take_four_bytes_and_rise_with_the_count_of_a_word(spark, bits):
+    texts = [f"w{power}" for power in range(8) for _ in range(2**power)]
+
+    lines = sketch_lines(documents(spark, texts), bits, Fraction(4, 5)).where("NOT is_copy")
+
+    ranks = [line.prefix[0] for line in lines.orderBy("place").collect()]
+    assert len(ranks) == 8 and ranks == sorted(set(ranks))
+    assert dict(lines.dtypes)["prefix"] == "array<int>"
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError):
         remove_similar_lines(documents(spark, []), 0)
